@@ -1,0 +1,36 @@
+"""Text files that are edited in place. Spark's own file source never reads a file twice."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rillwork.frames import empty
+from rillwork.operators.upserts import changes_between, live
+from rillwork.streaming.job import Job, Run
+
+
+def rescan_changed_files(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
+    """Emit all lines of a text file again whenever its size or modification time changes.
+
+    ``source`` is the file, or a folder of files. They are looked at once per run or, in a live
+    run, at every interval. ``scan_no`` rises with each look, so a file's present content is the
+    lines of its greatest ``scan_no``.
+    """
+    job = Job(spark, source, run)
+    lines, versions = job.append_table("lines"), job.state_table("versions", ["path"])
+
+    def look(_: DataFrame, batch_id: int) -> None:
+        found = spark.read.format("binaryFile").load(job.source).drop("content")
+        versions.write(changes_between(versions.before(batch_id), found, ["path"]), batch_id)
+
+    # What changed is saved before it is read, so a replayed look reads the same files.
+    def rescan(changes: DataFrame, batch_id: int) -> None:
+        paths = [row.path for row in live(changes).collect()]
+        if paths:
+            read = spark.read.text(paths).selectExpr("_metadata.file_name", "value AS line")
+        else:
+            read = empty(spark, "file_name string, line string")
+        lines.write(read.select(F.lit(batch_id).cast("long").alias("scan_no"), "*"), batch_id)
+
+    versions.follow(rescan)
+    job.each_batch("looks", job.ticks(), look)
+    return job.result(lines)
