@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,20 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep rows that have all the columns. Unlike ``dropna``, this reaches the file scan."""
-    return rows.where(reduce(lambda a, b: a & b, map(F.isnotnull, columns), F.lit(True)))
+    return rows.where(reduce(and_, map(F.isnotnull, columns))) if columns else rows
+
+
+def computed_once(expensive: Column) -> Column:
+    """For ``withColumn``: a value that later filters won't each compute again.
+
+    The optimizer copies an expression into every filter it pushes down, but stops at a generator.
+    """
+    return F.explode(F.array(expensive))
+
+
+def run_through(rows: DataFrame) -> None:
+    """Compute every row for the side effects, and keep none."""
+    rows.write.format("noop").mode("append").save()
 
 
 @contextmanager

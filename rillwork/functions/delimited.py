@@ -3,11 +3,13 @@
 import uuid
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rillwork.frames import computed_once
 from rillwork.functions.text import parse_field
 
 # A null is written as nothing and empty text as "". White space is kept.
@@ -87,12 +89,10 @@ def parse_lines(
     contents = {name: dialect.content(F.get("_fields", n)) for n, name in enumerate(types)}
     conditions = [F.isnotnull("_fields"), F.lit(True) if check is None else check]
     conditions += [F.isnotnull(name) | content.isNull() for name, content in contents.items()]
-    # The generator keeps filters on the result from splitting the line again for each field.
-    fields = F.explode(F.array(dialect.split(F.col(column), len(types))))
     return (
-        lines.withColumn("_fields", fields)
+        lines.withColumn("_fields", computed_once(dialect.split(F.col(column), len(types))))
         .withColumns({name: parse_field(contents[name], types[name]) for name in types})
-        .withColumn("is_valid", reduce(lambda a, b: a & b, conditions).eqNullSafe(True))
+        .withColumn("is_valid", reduce(and_, conditions).eqNullSafe(True))
         .withColumns({name: F.when(F.col("is_valid"), F.col(name)) for name in types})
         .drop("_fields")
     )

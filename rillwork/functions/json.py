@@ -15,43 +15,51 @@ DOCUMENT = "_document"
 
 
 def parsed(column: str) -> str:
-    """A generator of one value: the variant of a complete JSON object, or else null.
+    """A generator of one value: the document if the text is a complete JSON object, else null.
 
-    Spark's parser stops after the first value, so the text is put in an array followed by its
+    Spark's parser stops after the first value, so the document is an array of the text and its
     own hash; the hash comes back second only if nothing trailed the value. Being a generator
     keeps the optimizer from repeating the parse in every filter that looks at a field.
     """
     seal = f"xxhash64({column})"
     sealed = f"try_parse_json(concat('[', {column}, ',', {seal}, ']'))"
-    complete = f"try_variant_get(pair, '$[1]', 'bigint') = {seal} AND {is_object('[0]', 'pair')}"
-    first = f"IF({complete}, try_variant_get(pair, '$[0]'), NULL)"
-    return f"explode(transform(array({sealed}), pair -> {first}))"
+    complete = f"{value('[1]', 'bigint', 'pair')} = {seal} AND {is_object('[0]', 'pair')}"
+    return f"explode(transform(array({sealed}), pair -> IF({complete}, pair, NULL)))"
 
 
-def value(path: str, data_type: str, document: str = DOCUMENT) -> str:
-    """The field at a path such as ``a.b[0]`` as a type; null if missing or not convertible."""
+def value(path: str, data_type: str, within: str | None = None) -> str:
+    """The field at a path such as ``a.b[0]`` as a type; null if missing or not convertible.
+
+    The path starts at the decoded object, or ``within`` a variant column taken from it.
+    """
+    variant, root = (DOCUMENT, "$[0]") if within is None else (within, "$")
     dot = "" if path.startswith("[") else "."
-    return f"try_variant_get({document}, '${dot}{path}', '{data_type}')"
+    return f"try_variant_get({variant}, '{root}{dot}{path}', '{data_type}')"
 
 
-def text(path: str, document: str = DOCUMENT) -> str:
+def text(path: str, within: str | None = None) -> str:
     """A string field with its escapes decoded. Other values are given as their JSON text."""
-    return value(path, "string", document)
+    return value(path, "string", within)
 
 
-def integer(path: str, data_type: str = "bigint", document: str = DOCUMENT) -> str:
+def integer(path: str, data_type: str = "bigint", within: str | None = None) -> str:
     """A field written as a JSON integer that fits the type; not ``"7"``, ``7.0`` or ``true``."""
-    is_integer = f"schema_of_variant({value(path, 'variant', document)}) = 'BIGINT'"
-    return f"IF({is_integer}, {value(path, data_type, document)}, NULL)"
+    is_integer = f"schema_of_variant({value(path, 'variant', within)}) = 'BIGINT'"
+    return f"IF({is_integer}, {value(path, data_type, within)}, NULL)"
 
 
-def elements(path: str, document: str = DOCUMENT) -> str:
+def elements(path: str) -> str:
     """The entries of an array field as variants, null entries included; null for a non-array."""
-    return value(path, "array<variant>", document)
+    return value(path, "array<variant>")
+
+
+def length(path: str) -> str:
+    """The number of ``elements``, found without copying them."""
+    return f"array_size({value(path, 'array<struct<>>')})"
 
 
-def is_object(path: str, document: str = DOCUMENT) -> str:
-    return f"({value(path, 'struct<>', document)} IS NOT NULL)"
+def is_object(path: str, within: str | None = None) -> str:
+    return f"({value(path, 'struct<>', within)} IS NOT NULL)"
 
 
 def was_object() -> str:

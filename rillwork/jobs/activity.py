@@ -1,4 +1,8 @@
-"""What users do, summarized in windows of event time. A late event revises its windows."""
+"""What users do, summarized in windows of event time.
+
+By default a late event revises its windows. Live runs can pass ``close_after``: once the newest
+event is that far past a window's end, the window is final and its state is freed.
+"""
 
 from datetime import timedelta
 
@@ -9,16 +13,18 @@ from rillwork.frames import aggregate
 from rillwork.jobs.events import MARKER, timed
 from rillwork.operators.custom import GroupLogic, apply_to_groups
 from rillwork.operators.ranking import RANK, top_n
-from rillwork.operators.windows import BOUNDS, evict, join_in_order, window_aggregate, windowed
-from rillwork.sources.tables import APP_EVENTS
-from rillwork.streaming.groups import (
-    derive_groups,
-    keep_aggregate,
-    keep_sessions,
-    merge_windows,
-    recompute_groups,
+from rillwork.operators.windows import (
+    BOUNDS,
+    by_panes,
+    evict,
+    join_in_order,
+    window_aggregate,
+    windowed,
 )
+from rillwork.sources.tables import APP_EVENTS
+from rillwork.streaming.groups import derive_groups, keep_aggregate
 from rillwork.streaming.job import Job, Run
+from rillwork.streaming.windows import keep_sessions, merge_windows, recompute_windows
 
 WINDOW = timedelta(seconds=30)
 SLIDE = timedelta(seconds=10)
@@ -38,21 +44,42 @@ def user_activity_sliding(
 ) -> DataFrame:
     """Report each user's action count, durations and longest action in sliding windows."""
     job = Job(spark, source, run)
-    seniority = F.bitwise_not("seq").alias("seniority")
-    candidate = F.when(F.isnotnull("duration_ms"), F.struct("duration_ms", seniority, "event_name"))
+    events = timed(job.stream(APP_EVENTS), "guid")
+    has_duration = F.isnotnull("duration_ms")
+    actions = events.select(
+        "guid",
+        "event_at",
+        F.lit(1).alias("event_count"),
+        has_duration.cast("int").alias("timed_count"),
+        F.col("duration_ms").alias("total_ms"),
+        F.col("duration_ms").alias("max_ms"),
+        F.when(has_duration, F.col("seq")).alias("longest_seq"),
+        F.when(has_duration, F.col("event_name")).alias("longest_event"),
+    )
+    activity = merge_windows(
+        job,
+        "user_activity",
+        actions,
+        _USER_WINDOW,
+        summarize=lambda batch: by_panes(batch, "event_at", size, slide, _merge_activity),
+        merge=_merge_activity,
+        time="event_at",
+        close_after=close_after,
+    )
+    return job.result(activity).drop("timed_count")
+
+
+def _merge_activity(parts: DataFrame) -> DataFrame:
+    earlier_wins = F.bitwise_not("longest_seq")
+    longest = F.max(F.struct("max_ms", earlier_wins, "longest_seq", "longest_event"))
     figures = {
-        "event_count": F.count("*"),
-        "total_ms": F.sum("duration_ms"),
-        "avg_ms": F.try_divide(F.sum("duration_ms"), F.count("duration_ms")),
-        "max_ms": F.max(candidate)["duration_ms"],
-        "longest_seq": F.bitwise_not(F.max(candidate)["seniority"]),
-        "longest_event": F.max(candidate)["event_name"],
+        "event_count": F.sum("event_count"),
+        "timed_count": F.sum("timed_count"),
+        "total_ms": F.sum("total_ms"),
+        "avg_ms": F.try_divide(F.sum("total_ms"), F.sum("timed_count")),
+        **{name: longest[name] for name in ("max_ms", "longest_seq", "longest_event")},
     }
-    events = timed(job.stream(APP_EVENTS), "guid")
-    totals = window_aggregate(events, ["guid"], "event_at", figures, size, slide, close_after)
-    activity = totals.select(*_USER_WINDOW, *figures)
-    table = keep_aggregate(job, "user_activity", activity, _USER_WINDOW, close_after is not None)
-    return job.result(table)
+    return aggregate(parts, _USER_WINDOW, figures)
 
 
 def longest_actions_sliding(
@@ -79,9 +106,9 @@ def longest_actions_sliding(
         "longest_actions",
         events.select("guid", "event_at", *action),
         _USER_WINDOW,
+        summarize=lambda batch: by_panes(batch, "event_at", size, slide, rank),
         merge=rank,
-        summarize=lambda batch: windowed(batch, "event_at", size, slide),
-        time=F.col("event_at"),
+        time="event_at",
         close_after=close_after,
     )
     return job.result(longest)
@@ -109,9 +136,7 @@ def page_top_events_sliding(
         slide,
         close_after,
     )
-    by_event = keep_aggregate(
-        job, "mean_durations", means, [*page_window, "event_name"], close_after is not None
-    )
+    by_event = keep_aggregate(job, "mean_durations", means, [*page_window, "event_name"])
 
     def rank(rows: DataFrame) -> DataFrame:
         ranked = top_n(rows, page_window, [F.desc("avg_ms"), "event_name"], n)
@@ -128,6 +153,7 @@ def user_window_trails(
     *,
     size: timedelta = WINDOW,
     logic: GroupLogic | None = None,
+    close_after: timedelta | None = None,
 ) -> DataFrame:
     """List the actions of each user's window in time order, as ``first>second>third``.
 
@@ -145,7 +171,8 @@ def user_window_trails(
         return aggregate(rows, _USER_WINDOW, {"event_count": F.count("*"), "trail": trail})
 
     rows = windowed(events, "event_at", size)
-    return job.result(recompute_groups(job, "trails", rows, _USER_WINDOW, describe))
+    trails = recompute_windows(job, "trails", rows, _USER_WINDOW, describe, "event_at", close_after)
+    return job.result(trails)
 
 
 def evicted_window_counts(
@@ -155,6 +182,7 @@ def evicted_window_counts(
     *,
     size: timedelta = WINDOW,
     keep: timedelta = timedelta(seconds=10),
+    close_after: timedelta | None = None,
 ) -> DataFrame:
     """Summarize only the last seconds of activity in each user's window, without the markers."""
     job = Job(spark, source, run)
@@ -166,24 +194,51 @@ def evicted_window_counts(
         sums = {"kept_ms": F.col("duration_ms")}
         return evict(windows, ["guid"], "event_at", keep, F.col("is_marker"), sums)
 
-    return job.result(recompute_groups(job, "kept_counts", rows, _USER_WINDOW, summarize))
+    kept = recompute_windows(job, "kept", rows, _USER_WINDOW, summarize, "event_at", close_after)
+    return job.result(kept)
 
 
 def user_sessions(
-    spark: SparkSession, source: str, run: Run | None = None, *, gap: timedelta = SESSION_GAP
+    spark: SparkSession,
+    source: str,
+    run: Run | None = None,
+    *,
+    gap: timedelta = SESSION_GAP,
+    close_after: timedelta | None = None,
 ) -> DataFrame:
     """Cut each user's activity into sessions that end after a stretch of silence."""
     job = Job(spark, source, run)
-    events = timed(job.stream(APP_EVENTS), "guid").select("guid", "event_at", "duration_ms")
-    sums = {"event_count": F.lit(1), "total_ms": F.col("duration_ms")}
-    return job.result(keep_sessions(job, "sessions", events, ["guid"], "event_at", gap, sums))
+    sessions = keep_sessions(
+        job,
+        "sessions",
+        timed(job.stream(APP_EVENTS), "guid").select("guid", "event_at", "duration_ms"),
+        ["guid"],
+        time="event_at",
+        gap=gap,
+        sums={"event_count": F.lit(1), "total_ms": F.col("duration_ms")},
+        close_after=close_after,
+    )
+    return job.result(sessions)
 
 
 def site_busy_periods(
-    spark: SparkSession, source: str, run: Run | None = None, *, gap: timedelta = SESSION_GAP
+    spark: SparkSession,
+    source: str,
+    run: Run | None = None,
+    *,
+    gap: timedelta = SESSION_GAP,
+    close_after: timedelta | None = None,
 ) -> DataFrame:
     """Find the periods of unbroken activity across all users. The gaps between them are outages."""
     job = Job(spark, source, run)
-    events = timed(job.stream(APP_EVENTS)).select("event_at")
-    sums = {"event_count": F.lit(1)}
-    return job.result(keep_sessions(job, "busy_periods", events, [], "event_at", gap, sums))
+    periods = keep_sessions(
+        job,
+        "busy_periods",
+        timed(job.stream(APP_EVENTS)).select("event_at"),
+        [],
+        time="event_at",
+        gap=gap,
+        sums={"event_count": F.lit(1)},
+        close_after=close_after,
+    )
+    return job.result(periods)

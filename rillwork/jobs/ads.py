@@ -1,4 +1,8 @@
-"""Matching the ads that users were shown with their clicks, by event time."""
+"""Matching the ads that users were shown with their clicks, by event time.
+
+By default a row counts however late it is. Live runs can pass ``close_after`` to forget rows, and
+to drop late ones, once the newest event is that far past their window.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -10,10 +14,10 @@ from rillwork.frames import aggregate
 from rillwork.functions.times import duration
 from rillwork.jobs.events import named, timed
 from rillwork.operators.joins import followed_within, interval_join, not_in_window, window_join
-from rillwork.operators.windows import period_start
+from rillwork.operators.windows import windowed
 from rillwork.sources.tables import APP_EVENTS
-from rillwork.streaming.groups import recompute_groups
 from rillwork.streaming.job import Job, Run
+from rillwork.streaming.windows import recompute_windows
 
 SHOW, CLICK = "adShow", "adClick"
 WINDOW = timedelta(seconds=10)
@@ -49,10 +53,7 @@ def ad_window_join(
     size: timedelta = WINDOW,
     close_after: timedelta | None = None,
 ) -> DataFrame:
-    """Pair each ad view with the same user's ad clicks in the same window.
-
-    With ``close_after``, rows are forgotten, and late ones dropped, that long after the window.
-    """
+    """Pair each ad view with the same user's ad clicks in the same window."""
     job = Job(spark, source, run)
     shows, clicks = shows_and_clicks(timed(job.stream(APP_EVENTS)), close_after=close_after)
     pairs = window_join(shows, clicks, ["guid"], _TIMES, size).select(
@@ -69,10 +70,7 @@ def ad_click_interval_join(
     within: timedelta = REACTION_TIME,
     close_after: timedelta | None = None,
 ) -> DataFrame:
-    """Pair each ad click with the same user's ad views of the moments before it.
-
-    With ``close_after``, rows later than that are dropped and rows out of reach are forgotten.
-    """
+    """Pair each ad click with the same user's ad views of the moments before it."""
     job = Job(spark, source, run)
     shows, clicks = shows_and_clicks(timed(job.stream(APP_EVENTS)), close_after=close_after)
     delay = (F.col("click_ts") - F.col("show_ts")).alias("delay_ms")
@@ -89,6 +87,7 @@ def ad_window_full_join(
     *,
     size: timedelta = WINDOW,
     how: str = "full",
+    close_after: timedelta | None = None,
 ) -> DataFrame:
     """Pair ad views and clicks per user and window, keeping the unmatched rows of both sides.
 
@@ -100,22 +99,34 @@ def ad_window_full_join(
             "show_seq", "click_seq", "guid", "window_start", "show_ts", "click_ts"
         )
 
-    return _rejoin_windows(Job(spark, source, run), "ad_pairs", ["guid"], size, join)
+    job = Job(spark, source, run)
+    return _rejoin_windows(job, "ad_pairs", ["guid"], join, size, close_after)
 
 
 def ads_clicked_in_window(
-    spark: SparkSession, source: str, run: Run | None = None, *, size: timedelta = WINDOW
+    spark: SparkSession,
+    source: str,
+    run: Run | None = None,
+    *,
+    size: timedelta = WINDOW,
+    close_after: timedelta | None = None,
 ) -> DataFrame:
     """Keep the ad views whose user clicked any ad in the same window."""
 
     def join(shows: DataFrame, clicks: DataFrame) -> DataFrame:
         return _as_events(window_join(shows, clicks, ["guid"], _TIMES, size, "left_semi"))
 
-    return _rejoin_windows(Job(spark, source, run), "clicked_views", ["guid"], size, join)
+    job = Job(spark, source, run)
+    return _rejoin_windows(job, "clicked_views", ["guid"], join, size, close_after)
 
 
 def ads_unclicked_in_window(
-    spark: SparkSession, source: str, run: Run | None = None, *, size: timedelta = WINDOW
+    spark: SparkSession,
+    source: str,
+    run: Run | None = None,
+    *,
+    size: timedelta = WINDOW,
+    close_after: timedelta | None = None,
 ) -> DataFrame:
     """Keep the ad views whose user certainly clicked no ad in the same window.
 
@@ -125,7 +136,8 @@ def ads_unclicked_in_window(
     def join(shows: DataFrame, clicks: DataFrame) -> DataFrame:
         return _as_events(not_in_window(shows, clicks, "guid", _TIMES, size))
 
-    return _rejoin_windows(Job(spark, source, run), "unclicked_views", [], size, join)
+    job = Job(spark, source, run)
+    return _rejoin_windows(job, "unclicked_views", [], join, size, close_after)
 
 
 def ad_click_through(
@@ -149,15 +161,21 @@ def _rejoin_windows(
     job: Job,
     name: str,
     keys: Sequence[str],
-    size: timedelta,
     join: Callable[[DataFrame, DataFrame], DataFrame],
+    size: timedelta,
+    close_after: timedelta | None,
 ) -> DataFrame:
     """Keep a join current in which a late click can take back rows that were already written."""
     events = timed(named(job.stream(APP_EVENTS), SHOW, CLICK))
     rows = events.select("seq", "guid", "event_name", "event_ts", "event_at", "page_id")
-    rows = rows.withColumn("window_start", period_start("event_at", size))
-    table = recompute_groups(
-        job, name, rows, [*keys, "window_start"], lambda group: join(*shows_and_clicks(group))
+    table = recompute_windows(
+        job,
+        name,
+        windowed(rows, "event_at", size),
+        [*keys, "window_start"],
+        compute=lambda windows: join(*shows_and_clicks(windows)),
+        time="event_at",
+        close_after=close_after,
     )
     return job.result(table)
 

@@ -11,12 +11,13 @@ from rillwork.frames import Transform, not_null, stack, summing, unchanged
 from rillwork.jobs.activity import SESSION_GAP, SLIDE, WINDOW
 from rillwork.operators.count_windows import ROW_NO
 from rillwork.operators.sessions import merge_sessions, session_pieces
-from rillwork.operators.windows import BOUNDS, period_start, windowed
+from rillwork.operators.windows import BOUNDS, by_panes, period_start
 from rillwork.session import side_by_side
 from rillwork.sources.tables import APP_EVENTS
 from rillwork.streaming.groups import merge_into
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.ordered import keep_count_windows
+from rillwork.streaming.windows import extend_sessions
 
 _SCOPE = ["scope", "guid"]
 
@@ -104,16 +105,17 @@ def _count_by_clock(
     if size % slide:
         raise ValueError("The window size must be a whole number of slides.")
     fixed = job.keyed_table("fixed_windows", [*_SCOPE, *BOUNDS])
-    sessions = job.keyed_table("sessions", _SCOPE)
+    sessions = job.keyed_table("sessions", [*_SCOPE, "window_start"])
     add_up = summing(fixed.keys, "event_count")
     join_up = partial(merge_sessions, keys=_SCOPE, sums=["event_count"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = _in_both_scopes(batch).withColumn("event_count", F.lit(1))
         pieces = session_pieces(rows, _SCOPE, "clock", gap, {"event_count": F.col("event_count")})
+        panes = by_panes(rows, "clock", size, slide, add_up)
         updates = [
-            partial(merge_into, fixed, windowed(rows, "clock", size, slide), add_up, batch_id),
-            partial(merge_into, sessions, pieces, join_up, batch_id),
+            partial(merge_into, fixed, panes, add_up, batch_id),
+            partial(extend_sessions, sessions, pieces, join_up, batch_id),
         ]
         side_by_side(job.spark, updates)
 

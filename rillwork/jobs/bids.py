@@ -1,8 +1,8 @@
 """Turnover reports and rankings over the stream of bids.
 
 By default a late bid still counts and revises its window. Live runs can pass ``close_after``,
-typically one second: a window is then written once, when the newest bid is that far past its
-end, and its state is freed.
+typically one second: once the newest bid is that far past a window's end, the window is final,
+its state is freed and later bids for it are dropped.
 """
 
 from collections.abc import Sequence
@@ -11,20 +11,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import not_null
+from rillwork.frames import computed_once, not_null
 from rillwork.functions.numbers import is_finite
 from rillwork.functions.times import parse_timestamp
 from rillwork.operators.ranking import RANK, top_n
 from rillwork.operators.windows import BOUNDS, cumulate, period_start, window_aggregate, windowed
 from rillwork.sources.tables import BIDS
-from rillwork.streaming.groups import derive_groups, keep_aggregate, merge_windows
+from rillwork.streaming.groups import derive_groups, keep_aggregate
 from rillwork.streaming.job import Job, Run
+from rillwork.streaming.windows import merge_windows
 
 
 def with_bid_time(bids: DataFrame) -> DataFrame:
     """Add ``bid_at``. It is null for an invalid bid: one without a real time or a finite price."""
     bid_at = F.when(is_finite(F.col("price")), parse_timestamp(F.col("bidtime")))
-    return bids.withColumn("bid_at", bid_at)
+    return bids.withColumn("bid_at", computed_once(bid_at))
 
 
 def turnover(
@@ -54,7 +55,7 @@ def bid_turnover_tumbling(
     bids = job.stream(BIDS)
     job.archive("rejected_bids", with_bid_time(bids).where(F.isnull("bid_at")).drop("bid_at"))
     totals = turnover(bids, size, close_after=close_after)
-    return job.result(keep_aggregate(job, "turnover", totals, BOUNDS, close_after is not None))
+    return job.result(keep_aggregate(job, "turnover", totals, BOUNDS))
 
 
 def bid_turnover_sliding(
@@ -69,7 +70,7 @@ def bid_turnover_sliding(
     """Total the turnover of the last few minutes, once a minute."""
     job = Job(spark, source, run)
     totals = turnover(job.stream(BIDS), size, slide, close_after)
-    return job.result(keep_aggregate(job, "turnover", totals, BOUNDS, close_after is not None))
+    return job.result(keep_aggregate(job, "turnover", totals, BOUNDS))
 
 
 def bid_turnover_day_to_date(
@@ -89,7 +90,7 @@ def bid_turnover_day_to_date(
     job = Job(spark, source, run)
     totals = turnover(job.stream(BIDS), step, close_after=close_after)
     by_period = totals.withColumn("window_start", period_start("window_start", period))
-    steps = keep_aggregate(job, "steps", by_period, BOUNDS, close_after is not None)
+    steps = keep_aggregate(job, "steps", by_period, BOUNDS)
 
     def accumulate(rows: DataFrame) -> DataFrame:
         return cumulate(rows, [], ["price_amt", "bid_cnt"], step, period)
@@ -109,9 +110,7 @@ def top_suppliers_per_window(
     """Rank the suppliers with the highest turnover in each window, with their bid counts."""
     job = Job(spark, source, run)
     totals = turnover(job.stream(BIDS), size, close_after=close_after, keys=["supplier_id"])
-    by_supplier = keep_aggregate(
-        job, "supplier_turnover", totals, [*BOUNDS, "supplier_id"], close_after is not None
-    )
+    by_supplier = keep_aggregate(job, "supplier_turnover", totals, [*BOUNDS, "supplier_id"])
 
     def rank(rows: DataFrame) -> DataFrame:
         # Rounding keeps the order in which prices were added from deciding a tie.
@@ -143,7 +142,7 @@ def top_bids_per_window(
         BOUNDS,
         merge=lambda rows: top_n(rows, BOUNDS, order, n).select(*BOUNDS, RANK, *bids.columns),
         summarize=lambda batch: windowed(batch, "bid_at", size),
-        time=F.col("bid_at"),
+        time="bid_at",
         close_after=close_after,
     )
     return job.result(top)

@@ -15,9 +15,10 @@ from rillwork.sinks.tables import AppendTable, KeyedTable
 from rillwork.sources import logs
 from rillwork.sources.logs import POSITION, Offsets, Start
 from rillwork.sources.tables import CLICK_LOG
-from rillwork.streaming.groups import merge_groups, merge_windows
+from rillwork.streaming.groups import merge_groups
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.outputs import split_outputs
+from rillwork.streaming.windows import merge_windows
 
 CLICK_FIELDS = {
     "guid": json.integer("guid"),
@@ -166,7 +167,8 @@ def _ingest(job: Job, start: Start, strict: bool) -> list[AppendTable]:
 def _first_end(job: Job) -> Offsets:
     """Where the log ended when the job first ran. It is saved, so a restart skips nothing."""
     saved = job.state_log("start_offsets")
-    saved.write(logs.end_offsets(CLICK_LOG.read(job.spark, job.source)), 0)
+    if not saved.batch_ids():
+        saved.write(logs.end_offsets(CLICK_LOG.read(job.spark, job.source)), 0)
     return dict(saved.read().collect())
 
 

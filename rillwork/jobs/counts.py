@@ -3,15 +3,12 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillwork.frames import not_null
 from rillwork.operators.custom import GroupLogic, apply_to_groups
-from rillwork.operators.upserts import live
-from rillwork.operators.windows import period_start
+from rillwork.operators.windows import BOUNDS, windowed
 from rillwork.plans.salting import salted_join
 from rillwork.sources.tables import EVENT_COUNTS, USER_UPDATES
-from rillwork.streaming.groups import recompute_groups
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.two_streams import (
     Side,
@@ -22,6 +19,7 @@ from rillwork.streaming.two_streams import (
     tagged_union,
     when_caught_up,
 )
+from rillwork.streaming.windows import recompute_windows
 
 
 def counts_updates_join(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
@@ -48,9 +46,12 @@ def counts_updates_join(spark: SparkSession, source: str, run: Run | None = None
 
 
 def counts_left_join_changelog(
-    spark: SparkSession, source: str, run: Run | None = None
+    spark: SparkSession, source: str, run: Run | None = None, *, max_wait: timedelta | None = None
 ) -> DataFrame:
-    """Left-join the streams as a changelog: a count without a match is emitted, then retracted."""
+    """Left-join the streams as a changelog: a count without a match is emitted, then retracted.
+
+    The streams are merged by arrival time. ``max_wait`` limits how long a count waits for that.
+    """
     job = Job(spark, source, run)
     log, seen_counts = job.append_table("changelog"), job.state_log("counts")
     times = ("counted_at", "updated_at")
@@ -64,7 +65,7 @@ def counts_left_join_changelog(
 
     counts = _counts(job, "arrived_at AS counted_at", "event_name")
     updates = _updates(job, "arrived_at AS updated_at", "city")
-    when_caught_up(job, "changelog", counts, updates, times, join)
+    when_caught_up(job, "changelog", counts, updates, times, join, max_wait=max_wait)
     return job.result(log)
 
 
@@ -75,18 +76,18 @@ def arrival_window_cogroup(
     *,
     size: timedelta = timedelta(seconds=20),
     logic: GroupLogic | None = None,
+    close_after: timedelta | None = None,
 ) -> DataFrame:
     """Left-join each user's counts and updates that arrive in the same window.
 
     The matched pairs alone are kept in the output ``pairs``. ``logic`` replaces the join: it gets
-    the user and the window's start, a table of the counts and a table of the updates.
+    the user and the window's bounds, a table of the counts and a table of the updates.
     """
     job = Job(spark, source, run)
-    group = ["guid", "window_start"]
-    window_start = period_start("arrived_at", size)
+    group = ["guid", *BOUNDS]
     counts = _counts(job, "arrived_at", "event_name", "cnt")
     updates = not_null(_updates(job, "arrived_at", "age", "city"), "guid")
-    sides = [side.withColumn("window_start", window_start) for side in (counts, updates)]
+    sides = [windowed(side, "arrived_at", size) for side in (counts, updates)]
 
     def combine(rows: DataFrame) -> DataFrame:
         left, right = sides_of(rows)
@@ -96,11 +97,11 @@ def arrival_window_cogroup(
             "count_seq", "update_seq", "window_start", "guid", "event_name", "age", "city"
         )
 
-    combined = recompute_groups(job, "groups", tagged_union(*sides, group), group, combine)
+    rows, keys = tagged_union(*sides, [*group, "arrived_at"]), ["guid", "window_start"]
+    combined = recompute_windows(job, "groups", rows, keys, combine, "arrived_at", close_after)
     if logic is None:
         pairs = job.keyed_table("pairs", ["count_seq", "update_seq"])
-        is_pair = F.isnotnull("update_seq")
-        combined.follow(lambda rows, batch_id: pairs.write(live(rows).where(is_pair), batch_id))
+        combined.follow(lambda new, batch_id: pairs.write(not_null(new, "update_seq"), batch_id))
     return job.result(combined)
 
 

@@ -201,9 +201,8 @@ def custom_source_replay(
     job = Job(spark, source, run)
     register_event_replay(spark)
     needed = APP_EVENTS.read(spark, job.source).select("seq", *_PLAIN, "properties").schema
-    reader = spark.read if job.run.as_batch else spark.readStream
-    reader = reader.format(FORMAT).schema(needed).option("bytesPerShare", bytes_per_share)
-    events = reader.load(Folder(spark, APP_EVENTS.path(job.source)).uri)
+    location = Folder(spark, APP_EVENTS.path(job.source)).uri
+    events = job.stream_python_source(FORMAT, needed, path=location, bytesPerShare=bytes_per_share)
     return job.result(job.archive("events", events.select("seq", *_PLAIN, _property_count())))
 
 

@@ -1,6 +1,11 @@
-"""Attaching what is known about a user to the user's events."""
+"""Attaching what is known about a user to the user's events.
+
+An event waits until the stream of profiles has passed its arrival time. Live runs can pass
+``max_wait``, so that a pause in that stream holds events up for no longer than that.
+"""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +49,9 @@ def event_member_lookup(spark: SparkSession, source: str, run: Run | None = None
     return job.result(enriched)
 
 
-def event_user_enrichment(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
+def event_user_enrichment(
+    spark: SparkSession, source: str, run: Run | None = None, *, max_wait: timedelta | None = None
+) -> DataFrame:
     """Enrich each event with the latest user profile that had arrived by then."""
     job = Job(spark, source, run)
     enriched = job.append_table("enriched_events")
@@ -55,7 +62,7 @@ def event_user_enrichment(spark: SparkSession, source: str, run: Run | None = No
 
     events = job.stream(APP_EVENTS).select("seq", "arrived_at", "guid", "event_name")
     updates = job.stream(USER_UPDATES).select("seq", "arrived_at", "guid", "age", "city")
-    when_caught_up(job, "enriched_events", events, updates, _BY_ARRIVAL, enrich)
+    when_caught_up(job, "enriched_events", events, updates, _BY_ARRIVAL, enrich, max_wait=max_wait)
     return job.result(enriched)
 
 
@@ -74,7 +81,12 @@ def city_top_pages(
 
 
 def enrich_and_rank_events(
-    spark: SparkSession, source: str, run: Run | None = None, *, seed: int = 0
+    spark: SparkSession,
+    source: str,
+    run: Run | None = None,
+    *,
+    seed: int = 0,
+    max_wait: timedelta | None = None,
 ) -> DataFrame:
     """Expand counted events into copies with a random draw each, and find each gender's best.
 
@@ -113,7 +125,7 @@ def enrich_and_rank_events(
 
     counts = job.stream(EVENT_COUNTS).where(F.col("cnt") >= 1)
     updates = job.stream(USER_UPDATES).select("seq", "arrived_at", "guid", "gender", "city")
-    when_caught_up(job, "copies", counts, updates, _BY_ARRIVAL, expand)
+    when_caught_up(job, "copies", counts, updates, _BY_ARRIVAL, expand, max_wait=max_wait)
     job.finish()
 
     copies = stack(

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate, stack
 from rillwork.functions.numbers import is_finite
-from rillwork.functions.times import is_epoch_ms, millis
+from rillwork.functions.times import from_epoch_ms, is_epoch_ms
 from rillwork.operators.as_of import as_of_join
 from rillwork.sinks.tables import AppendTable, KeyedTable
 from rillwork.sources.tables import FX_ORDERS, RATE_CHANGES
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.two_streams import Side, each_batch_of_both, when_caught_up
 
-_TIMES = ("order_time", "update_time")
-
 
 def with_rate(orders: DataFrame, rate_changes: DataFrame) -> DataFrame:
     """Add the ``rate`` at the order's time. It is null while the currency isn't listed."""
     rate = F.when(F.col("op") != "d", F.col("rate")).alias("rate")
-    return as_of_join(orders, rate_changes, ["currency"], _TIMES, "change_no", [rate])
+    times = ("order_time", "update_time")
+    return as_of_join(orders, rate_changes, ["currency"], times, "change_no", [rate])
 
 
 def orders_with_rate_as_of(
@@ -80,7 +79,10 @@ def _rate_when_settled(
     rated = job.append_table("rated_orders")
 
     def write(due: DataFrame, history: Side, batch_id: int) -> None:
-        rated.write(with_rate(due, history.whole), batch_id)
+        rated.write(with_rate(due.drop("ordered_at"), history.whole), batch_id)
 
-    when_caught_up(job, "rated_orders", orders, rates, _TIMES, write, millis(settle))
+    orders = orders.withColumn("ordered_at", from_epoch_ms("order_time"))
+    rates = rates.withColumn("updated_at", from_epoch_ms("update_time"))
+    times = ("ordered_at", "updated_at")
+    when_caught_up(job, "rated_orders", orders, rates, times, write, settle=settle)
     return rated

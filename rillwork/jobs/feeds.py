@@ -144,7 +144,8 @@ def metered_upper_lines(
     the rows it yields must have a ``line``.
     """
     job = Job(spark, source, run)
-    output, metrics = job.append_table("lines"), job.append_table("metrics")
+    # An observation ends with the first attempt, so a failed batch is replayed and not retried.
+    output, metrics = job.append_table("lines", retries=0), job.append_table("metrics")
 
     def process(lines: DataFrame) -> DataFrame:
         if logic is not None:
@@ -156,9 +157,6 @@ def metered_upper_lines(
         results = process(batch.observe(received, F.count("*").alias("lines_in"))).observe(
             sent, F.count("*").alias("lines_out"), F.sum(F.length("line")).alias("chars_out")
         )
-        if batch_id in output.batch_ids():
-            # A replayed batch isn't written again, so its rows have to pass by once to be counted.
-            results.write.format("noop").mode("append").save()
         output.write(results, batch_id)
         figures = {**received.get, **sent.get}
         metrics.write(one_row(spark, {name: n or 0 for name, n in figures.items()}), batch_id)

@@ -7,6 +7,7 @@ from rillwork.frames import aggregate, not_null
 from rillwork.functions import json
 from rillwork.operators import running as fold
 from rillwork.operators.rows import unnest
+from rillwork.session import materialize
 from rillwork.sources.tables import FRIEND_LINES
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.ordered import keep_running
@@ -17,7 +18,7 @@ USER_FIELDS = {
     "name": json.text("name"),
     "gender": json.text("gender"),
     "friends": json.elements("friends"),
-    "friend_count": f"array_size({json.elements('friends')})",
+    "friend_count": json.length("friends"),
 }
 
 
@@ -28,8 +29,8 @@ def friend_pairs(
     job = Job(spark, source, run)
     users = json.decode(job.read(FRIEND_LINES), "line", USER_FIELDS)
     small = users.where(F.col("friend_count") <= max_friends)
-    fid = F.expr(json.integer("fid", document="friend")).alias("fid")
-    fname = F.expr(json.text("name", document="friend")).alias("fname")
+    fid = F.expr(json.integer("fid", within="friend")).alias("fid")
+    fname = F.expr(json.text("name", within="friend")).alias("fname")
     entries = unnest(small, "friends", "friend_no", "friend")
     pairs = entries.select("seq", "friend_no", "uid", "name", "gender", fid, fname)
     return job.report("friendships", pairs)
@@ -57,8 +58,10 @@ def friend_stats_by_gender(
     Unusable lines go to ``rejected_lines``.
     """
     job = Job(spark, source, run)
-    users = json.decode(job.read(FRIEND_LINES), "line", USER_FIELDS)
     size = F.col("friend_count")
+    decoded = json.decode(job.read(FRIEND_LINES), "line", USER_FIELDS)
+    raw_if_unusable = F.when(size.isNull(), F.col("line")).alias("line")
+    users = materialize(decoded.select("seq", "uid", "gender", size, raw_if_unusable))
     job.export("rejected_lines", users.where(size.isNull()).select("seq", "line"))
     figures = {
         "total_friends": F.sum(size),
@@ -95,6 +98,7 @@ def friend_running_stats(spark: SparkSession, source: str, run: Run | None = Non
         ["seq"],
         {**figures, **leaders},
         report=lambda rows: rows.withColumns({name: F.col(name)["uid"] for name in leaders}),
+        cache=True,
     )
     return job.result(stats)
 

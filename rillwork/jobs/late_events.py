@@ -174,7 +174,10 @@ def marker_window_firings(
         seeds = open_windows.before(batch_id)
         has_ended = reach.has_reached(F.unix_millis("window_end"))
         with cached(rows.select(*_USER_WINDOW, "seq", "is_marker")) as on_time:
-            so_far = running(on_time, _USER_WINDOW, ["seq"], ordinary, seeds=seeds)
+            # Only the windows that have a marker need to be put in order.
+            markers = on_time.where("is_marker").select(*_USER_WINDOW).distinct()
+            marked = on_time.join(markers, list(_USER_WINDOW), "left_semi")
+            so_far = running(marked, _USER_WINDOW, ["seq"], ordinary, seeds=seeds)
             totals = final(on_time, _USER_WINDOW, ["seq"], ordinary, seeds=seeds)
             fired = stack(
                 so_far.where("is_marker").withColumn("kind", F.lit("early")),

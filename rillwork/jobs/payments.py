@@ -26,11 +26,13 @@ def unpaid_order_alerts(
     run: Run | None = None,
     *,
     timeout: timedelta = timedelta(seconds=30),
+    max_delay: timedelta | None = None,
 ) -> DataFrame:
     """Alert when a user submits an order and doesn't pay in time.
 
     A payment settles only the user's latest order. Any event of any user moves the clock, so an
-    alert is raised when its deadline passes even if that user sends nothing more.
+    alert is raised when its deadline passes even if that user sends nothing more. Live runs can
+    give the ``max_delay`` of an event on its way here, to be alerted even if nobody does.
     """
     job = Job(spark, source, run)
     events = job.stream(APP_EVENTS).select("seq", "arrived_at", "guid", "event_name")
@@ -40,11 +42,12 @@ def unpaid_order_alerts(
         is_payment = F.col("event_name") == PAYMENT
         rows = stack(remembered, new)
         unpaid = unanswered(rows, ["guid"], "arrived_at", "seq", is_payment, timeout)
-        deadline = F.unix_micros("deadline")
-        due = unpaid.where(clock.has_reached(deadline) & ~clock.had_reached(deadline))
+        due = unpaid.where(clock.has_reached(F.unix_micros("deadline")))
         return due.selectExpr("seq", "guid", "arrived_at AS ordered_at", "deadline AS alert_at")
 
-    alerts = keep_with_memory(job, "alerts", events, "arrived_at", timeout, expire, relevant)
+    alerts = keep_with_memory(
+        job, "alerts", events, "arrived_at", timeout, expire, relevant, max_delay
+    )
     return job.result(alerts)
 
 

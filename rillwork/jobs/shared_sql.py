@@ -57,7 +57,7 @@ def json_integer(path: str, sql_type: str = "BIGINT", doc: str = "doc") -> str:
 
 
 def integer(text: str, sql_type: str = "BIGINT") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '-?[0-9]+'), try_cast({text} AS {sql_type}), NULL)"
 
 
 def sessions(rows: str, keys: str, time: str, gap: int) -> str:

@@ -48,9 +48,11 @@ def route(rows: DataFrame, key: str, channels: int, spread: Spread = "key") -> D
     """Add ``channel``, the one of several outputs that a row is delivered to.
 
     ``key`` sends equal keys to the same channel, ``random`` fills the channels evenly, and
-    ``none`` leaves everything in channel 0. A channel is a folder and not a task: any number of
-    tasks write to it, so a hot key slows nothing down.
+    ``none`` leaves the rows where they are, in channel 0. A channel that is too large for one
+    task is shared among several, so a hot key slows nothing down.
     """
-    deciding = {"key": [key], "random": rows.columns, "none": []}[spread]
-    channel = F.pmod(F.hash(*deciding), F.lit(channels)) if deciding else F.lit(0)
-    return rows.withColumn("channel", channel)
+    if spread == "none":
+        return rows.withColumn("channel", F.lit(0))
+    deciding = {"key": [key], "random": rows.columns}[spread]
+    channel = F.pmod(F.hash(*deciding), F.lit(channels))
+    return rows.withColumn("channel", channel).hint("rebalance", "channel")

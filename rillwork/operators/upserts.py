@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import join_groups, stack
+from rillwork.frames import aggregate, stack
 from rillwork.operators.ranking import RANK, top_n
 
 DELETED = "_deleted"
-SIGN = "_sign"
 
 
 def as_upserts(rows: DataFrame) -> DataFrame:
@@ -36,9 +35,12 @@ def changes_between(old: DataFrame | None, new: DataFrame, keys: Sequence[str])
     """The fewest changes that turn one table with unique keys into another."""
     if old is None:
         return as_upserts(new)
-    changed = join_groups(new, old.select(new.columns), new.columns, "left_anti")
-    vanished = join_groups(old.select(*keys), new.select(*keys), keys, "left_anti")
-    return stack(as_upserts(changed), tombstones(vanished))
+    values = F.struct(*(column for column in new.columns if column not in keys))
+    both = stack(old.select(*keys, values.alias("_old")), new.select(*keys, values.alias("_new")))
+    paired = aggregate(both, keys, {side: F.any_value(side, True) for side in ("_old", "_new")})
+    changed = paired.where(~F.col("_old").eqNullSafe(F.col("_new")))
+    changes = changed.select(*keys, "_new.*", F.isnull("_new").alias(DELETED))
+    return changes.select(*new.columns, DELETED)
 
 
 def from_captured(changes: DataFrame, keys: Sequence[str], version: str, after: str) -> DataFrame:
@@ -49,9 +51,3 @@ def from_captured(changes: DataFrame, keys: Sequence[str], version: str, after:
     """
     deleted = (F.col("op") == "d") | F.isnull(after)
     return changes.select(*keys, version, f"{after}.*", deleted.alias(DELETED))
-
-
-def signed_difference(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Old rows with ``_sign`` -1 and new ones with +1, for updating sums and counts."""
-    retracted = None if old is None else old.withColumn(SIGN, F.lit(-1))
-    return stack(retracted, new.withColumn(SIGN, F.lit(1)))

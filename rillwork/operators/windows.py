@@ -1,12 +1,13 @@
 """Time windows. They are aligned to the epoch, and include their start but not their end."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate
+from rillwork.frames import Transform, aggregate
 from rillwork.functions.times import duration, micros
 
 BOUNDS = ("window_start", "window_end")
@@ -55,6 +56,19 @@ def period_start(time: str, period: timedelta) -> Column:
     return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(period))))
 
 
+def by_panes(
+    rows: DataFrame, time: str, size: timedelta, slide: timedelta, merge: Transform
+) -> DataFrame:
+    """Like ``windowed``, for rows that ``merge`` can reduce within equal window bounds.
+
+    The rows are reduced once, in the panes that sliding windows are made of, and only the panes'
+    summaries are copied into each window.
+    """
+    pane = timedelta(microseconds=math.gcd(micros(size), micros(slide)))
+    panes = merge(windowed(rows, time, pane)).withColumnRenamed("window_start", "_pane")
+    return windowed(panes, "_pane", size, slide).drop("_pane")
+
+
 def cumulate(
     steps: DataFrame, keys: Sequence[str], sums: Sequence[str], step: timedelta, period: timedelta
 ) -> DataFrame:

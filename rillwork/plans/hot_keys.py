@@ -15,8 +15,8 @@ _MAX_SHARES = 16_384
 _HOT_SPAN = _SHARES_PER_TASK // 2 + 1
 
 
-def quantiles(rows: DataFrame, columns: Sequence[Column]) -> list[list[int]]:
-    """For each integer column, the values that cut the rows into equal shares.
+def quantiles(rows: DataFrame, columns: Sequence[Column]) -> list[list[float]]:
+    """For each numeric column, the values that cut the rows into equal shares.
 
     This is one pass without a shuffle. The size of the answer depends on the number of tasks,
     not on the data.
@@ -24,13 +24,12 @@ def quantiles(rows: DataFrame, columns: Sequence[Column]) -> list[list[int]]:
     shares = min(_SHARES_PER_TASK * task_count(rows.sparkSession), _MAX_SHARES)
     measured = rows.select([column.alias(f"_{n}") for n, column in enumerate(columns)])
     levels = [n / shares for n in range(1, shares)]
-    found = measured.approxQuantile(measured.columns, levels, 1 / (4 * shares))
-    return [[min(int(cut), 2**63 - 1) for cut in cuts] for cuts in found]
+    return measured.approxQuantile(measured.columns, levels, 1 / (4 * shares)) if columns else []
 
 
-def hot_values(cuts: Sequence[int]) -> list[int]:
-    """The values that fill a large part of a column, given its quantiles."""
-    return [value for value, span in Counter(cuts).items() if span >= _HOT_SPAN]
+def hot_values(cuts: Sequence[float]) -> list[int]:
+    """The integers that fill a large part of a column, given its quantiles."""
+    return [int(value) for value, span in Counter(cuts).items() if span >= _HOT_SPAN]
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -38,9 +37,5 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.hash(*keys) if keys else F.lit(0)
 
 
-def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    return hot_values(quantiles(rows, [key_hash(keys)])[0])
-
-
-def is_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
-    return key_hash(keys).isin(*hashes) if hashes else F.lit(False)
+def is_among(keys: Sequence[str], hashes: Collection[float]) -> Column:
+    return key_hash(keys).isin(*map(int, hashes)) if hashes else F.lit(False)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.frames import not_null
-from rillwork.plans.hot_keys import hot_hashes, is_among
+from rillwork.plans.hot_keys import hot_values, is_among, key_hash, quantiles
 from rillwork.session import task_count
 
 _CELLS_PER_TASK = 4
@@ -23,16 +23,15 @@ def salted_join(
     column, and the other side is repeated for each part. Every match is made in exactly one cell.
     """
     left, right = not_null(left, *keys), not_null(right, *keys)
-    hot_left, hot_right = hot_hashes(left, keys), hot_hashes(right, keys)
-    if not hot_left and not hot_right:
-        return left.join(right, list(keys))
-
     tasks = task_count(left.sparkSession)
     cells = _CELLS_PER_TASK * tasks
-    on_left, on_right = is_among(keys, hot_left), is_among(keys, hot_right)
-    square = F.when(on_left & on_right, math.isqrt(cells) + 1)
-    left_parts = square.when(on_left, cells).otherwise(1)
-    right_parts = square.when(on_right, cells).otherwise(1)
+    (left_cuts,), (right_cuts,) = (quantiles(side, [key_hash(keys)]) for side in (left, right))
+    # Matches multiply, so a key that merely shows on both sides outweighs one that is hot on one.
+    square = F.when(is_among(keys, set(left_cuts) & set(right_cuts)), math.isqrt(cells) + 1)
+    left_parts, right_parts = (
+        square.when(is_among(keys, hot_values(cuts)), cells).otherwise(1)
+        for cuts in (left_cuts, right_cuts)
+    )
 
     cell = [*keys, "_left_part", "_right_part"]
     left = left.withColumn("_left_part", _one_of(left_parts, left_id))
@@ -40,8 +39,8 @@ def salted_join(
     right = right.withColumn("_right_part", _one_of(right_parts, right_id))
     right = right.withColumn("_left_part", _each_of(left_parts))
     # A fixed number of partitions keeps cells with small inputs from being merged into one task.
-    joined = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
-    return joined.drop("_left_part", "_right_part")
+    left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)
+    return left.join(right.hint("merge"), cell).drop("_left_part", "_right_part")
 
 
 def _one_of(parts: Column, identity: str) -> Column:

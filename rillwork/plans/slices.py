@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.plans.hot_keys import hot_values, is_among, key_hash, quantiles
-from rillwork.plans.search import count_at_or_below
 
 SLICE = "_slice"
 
-# Slice numbers combine one digit per order column, and four such digits fit in 64 bits.
+# A slice number has one digit per order column, and four such digits fit in 64 bits.
 _MAX_LEVELS = 4
 
+# Cuts are doubles. Beyond this, one of them stands for several integers and can't mark a tie.
+_EXACT_LIMIT = 2**53
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -23,21 +27,25 @@ class Slices:
 
     The cuts are constants, so a retried task puts every row in the same slice again. Poor cuts
     cost balance, never correctness. Keys that aren't hot stay whole, in slice 0.
+
+    Attributes:
+        hot: The hashes of the keys that are cut.
+        levels: The leading order columns, each with its quantiles.
     """
 
     keys: Sequence[str]
     hot: Sequence[int]
-    levels: Sequence[tuple[Column, list[int]]]
+    levels: Sequence[tuple[Column, list[float]]]
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Measure the rows. ``order`` names integer or timestamp columns without nulls."""
-        positions = [position(rows, column) for column in order[:_MAX_LEVELS]]
-        if keys:
-            hashes, *cuts = quantiles(rows, [key_hash(keys), *positions])
-            return cls(keys, hot_values(hashes), list(zip(positions, cuts, strict=True)))
-        cuts = quantiles(rows, positions)
-        return cls(keys, [0] if cuts[0] else [], list(zip(positions, cuts, strict=True)))
+        first, *others = (position(rows, column) for column in order[:_MAX_LEVELS])
+        cuts, hashes = quantiles(rows, [first, key_hash(keys)])
+        levels = [(first, cuts)]
+        if hot_values(hashes) and _ties(cuts):
+            levels += zip(others, quantiles(rows, others), strict=True)
+        return cls(keys, hot_values(hashes), levels)
 
     @property
     def is_hot(self) -> Column:
@@ -45,20 +53,20 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number. Rows that tie massively in one column are cut by the next."""
-        rows = rows.withColumns({SLICE: F.lit(0).cast("long"), "_tied": F.lit(True)})
-        for value, found in self.levels:
-            cuts, ties = sorted(set(found)), hot_values(found)
-            constant = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
-            rows = rows.withColumns({"_cuts": constant, "_position": value})
-            rows = count_at_or_below(rows, "_digit", "_cuts", "_position", len(cuts))
+        number, tied, columns = F.lit(0), F.lit(True), rows.columns
+        for level, (value, cuts) in enumerate(self.levels if self.hot else []):
+            splits = [-math.inf, *sorted(set(cuts)), math.inf]
+            lookup = Bucketizer(splits=splits, inputCol="_position", outputCol=f"_digit_{level}")
+            rows = lookup.transform(rows.withColumn("_position", value))
             # A tied value is the lowest of its slice, so the other rows there go after it.
-            digit = F.when(F.col("_tied"), F.col("_digit")).otherwise(len(cuts) + 1)
-            rows = rows.withColumn(SLICE, F.col(SLICE) * (len(cuts) + 2) + digit)
-            if not ties:
-                break
-            rows = rows.withColumn("_tied", F.col("_tied") & F.col("_position").isin(ties))
-        rows = rows.withColumn(SLICE, F.when(self.is_hot, F.col(SLICE)).otherwise(0))
-        return rows.drop("_tied", "_cuts", "_position", "_digit")
+            digit = F.when(tied, F.col(f"_digit_{level}").cast("long")).otherwise(len(splits) - 1)
+            number = number * len(splits) + digit
+            tied &= value.isin(_ties(cuts))
+        return rows.select(*columns, F.when(self.is_hot, number).otherwise(0).alias(SLICE))
+
+
+def _ties(cuts: Sequence[float]) -> list[int]:
+    return [value for value in hot_values(cuts) if abs(value) < _EXACT_LIMIT]
 
 
 def position(rows: DataFrame, column: str) -> Column:

@@ -87,6 +87,8 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) ->
 
     They stay in the caller's job group, so stopping a streaming query cancels them.
     """
+    if len(actions) == 1:
+        return actions[0]()
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in started:

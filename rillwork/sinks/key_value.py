@@ -8,6 +8,8 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rillwork.frames import run_through
+
 ENTRY_COLUMNS = ("cache_key", "json_value", "hash_name", "hash_value", "ttl_seconds")
 
 
@@ -25,8 +27,7 @@ class KeyValueStore:
     connect: Callable[[], Any]
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        sent = rows.select(*ENTRY_COLUMNS).mapInArrow(self._send, "entries bigint")
-        sent.write.format("noop").mode("append").save()
+        run_through(rows.select(*ENTRY_COLUMNS).mapInArrow(self._send, "entries bigint"))
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(self.connect()) as client:

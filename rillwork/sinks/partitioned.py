@@ -2,11 +2,13 @@
 
 import hashlib
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.session import side_by_side
 from rillwork.sinks.tables import BATCH
 from rillwork.storage import Folder
 
@@ -50,9 +52,9 @@ class PartitionedTable:
     def mark_complete(self, partitions: DataFrame) -> None:
         """Put a success file into the folder of each of the partitions."""
         wanted = {tuple(row) for row in partitions.select(self.partition_by).collect()}
-        for path in self.folder.glob(self._pattern) if wanted else []:
-            if self._values(path) in wanted:
-                (self.folder / path).touch(SUCCESS_FILE)
+        paths = self.folder.glob(self._pattern) if wanted else []
+        folders = [self.folder / path for path in paths if self._values(path) in wanted]
+        side_by_side(self._spark, [partial(folder.touch, SUCCESS_FILE) for folder in folders])
 
     def complete_partitions(self) -> DataFrame:
         """The partitions that have a success file."""

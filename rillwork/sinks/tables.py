@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import join_groups, stack
+from rillwork.frames import join_groups, run_through, stack
 from rillwork.operators.upserts import as_upserts, latest, live
 from rillwork.session import side_by_side
 from rillwork.storage import Folder
@@ -52,7 +52,10 @@ class AppendTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._schema = rows.schema
         target = self.folder / f"{BATCH}={batch_id}"
-        if not target.exists():
+        if target.exists():
+            # Stateful operators and metrics upstream must see a replayed batch too.
+            run_through(rows)
+        else:
             self._stage(rows).rename_to(target)
         # A table has one writer, which therefore has to list the folder only once.
         self._written = {*self.batch_ids(), batch_id}

@@ -5,33 +5,21 @@ In order of preference: ``keep_aggregate`` where Spark can aggregate the stream
 rows themselves are needed again. Each revises only the groups that a batch touches.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import Transform, aggregate, cached, stack, summing, unchanged
-from rillwork.operators.sessions import merge_sessions, session_pieces
-from rillwork.operators.upserts import (
-    SIGN,
-    as_upserts,
-    changes_between,
-    latest,
-    signed_difference,
-    tombstones,
-)
+from rillwork.frames import Transform, cached, stack, summing, unchanged
+from rillwork.operators.upserts import DELETED, as_upserts, changes_between, latest, tombstones
 from rillwork.sinks.tables import AppendTable, KeyedTable
 from rillwork.streaming.job import Job
-from rillwork.streaming.progress import HighWaterMark
 
 
-def keep_aggregate(
-    job: Job, name: str, totals: DataFrame, keys: Sequence[str], closing: bool = False
-) -> KeyedTable:
-    """Store a streaming aggregate: as it changes or, if ``closing``, when its window closes."""
+def keep_aggregate(job: Job, name: str, totals: DataFrame, keys: Sequence[str]) -> KeyedTable:
+    """Store each group of a streaming aggregate whenever it changes."""
     table = job.keyed_table(name, keys)
-    job.each_batch(name, totals, table.write, "append" if closing else "update")
+    job.each_batch(name, totals, table.write, "update")
     return table
 
 
@@ -58,8 +46,12 @@ def keep_latest(
 
 def merge_into(table: KeyedTable, news: DataFrame, merge: Transform, batch_id: int) -> None:
     """Replace each group that has news by ``merge`` of its stored rows and the news."""
-    earlier = table.before(batch_id, among=news.select(table.keys))
-    table.write(_replacing(earlier, merge(stack(earlier, news)), table.keys), batch_id)
+    if not table.batch_ids(before=batch_id):
+        table.write(merge(news), batch_id)
+        return
+    with cached(merge(news)) as summary:
+        earlier = table.before(batch_id, among=summary.select(table.keys))
+        table.write(merge(stack(earlier, summary)), batch_id)
 
 
 def merge_groups(
@@ -80,60 +72,6 @@ def merge_groups(
     return table
 
 
-def merge_windows(
-    job: Job,
-    name: str,
-    rows: DataFrame | AppendTable,
-    keys: Sequence[str],
-    merge: Transform,
-    summarize: Transform,
-    time: Column,
-    close_after: timedelta | None,
-) -> AppendTable:
-    """``merge_groups`` for summaries that have a ``window_end``, optionally closing the windows.
-
-    With ``close_after``, a window is written once, when the newest ``time`` of the rows is that
-    far past its end. Rows of later batches don't count in it, and only open windows are kept.
-    """
-    if close_after is None:
-        return merge_groups(job, name, rows, keys, merge, summarize)
-    closed, still_open = job.append_table(name), job.state_table(name)
-    newest = HighWaterMark(job, name, "event_time")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        reach = newest.advance(batch.select(time.alias("event_time")), batch_id)
-        closes_at = F.unix_micros(F.col("window_end") + F.lit(close_after))
-        accepted = summarize(batch).where(~reach.had_reached(closes_at))
-        with cached(merge(stack(still_open.before(batch_id), accepted))) as windows:
-            is_due = reach.has_reached(closes_at)
-            job.commit(
-                batch_id, {closed: windows.where(is_due)}, {still_open: windows.where(~is_due)}
-            )
-
-    job.each_batch(name, rows, update)
-    return closed
-
-
-def keep_sessions(
-    job: Job,
-    name: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    gap: timedelta,
-    sums: Mapping[str, Column],
-) -> KeyedTable:
-    """Keep each key's sessions. A late row may extend one, or join two into one."""
-    return merge_groups(
-        job,
-        name,
-        rows,
-        keys,
-        merge=lambda pieces: merge_sessions(pieces, keys, list(sums)),
-        summarize=lambda batch: session_pieces(batch, keys, time, gap, sums),
-    )
-
-
 def recompute_groups(
     job: Job, name: str, rows: DataFrame, keys: Sequence[str], compute: Transform
 ) -> KeyedTable:
@@ -146,8 +84,10 @@ def recompute_groups(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         earlier = retained.before(batch_id, among=batch.select(*keys))
-        changes = _replacing(earlier, compute(stack(earlier, batch)), keys)
-        job.commit(batch_id, {table: changes}, {retained: batch})
+        # A group that had a result may have none now, so it is cleared as well.
+        cleared = None if earlier is None else tombstones(earlier.select(*keys).distinct())
+        results = as_upserts(compute(stack(earlier, batch)))
+        job.commit(batch_id, {table: stack(results, cleared)}, {retained: batch})
 
     job.each_batch(name, rows, update)
     return table
@@ -191,22 +131,17 @@ def keep_value_counts(
     """
     table = job.keyed_table(name, columns)
 
-    def merge(counts: DataFrame) -> DataFrame:
-        return summing(columns, "row_count")(counts).where(F.col("row_count") > 0)
+    def counted(rows: DataFrame | None, weight: int) -> DataFrame | None:
+        return None if rows is None else rows.withColumn("row_count", F.lit(weight))
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return summing(columns, "row_count")(counts).withColumn(DELETED, F.col("row_count") == 0)
 
     def update(changes: DataFrame, batch_id: int) -> None:
         touched = changes.select(upstream.keys)
         old = upstream.before(batch_id, among=touched)
         new = upstream.before(batch_id + 1, among=None if old is None else touched)
-        growth = aggregate(signed_difference(old, new), columns, {"row_count": F.sum(SIGN)})
-        merge_into(table, growth, merge, batch_id)
+        merge_into(table, stack(counted(old, -1), counted(new, 1)), add_up, batch_id)
 
     upstream.follow(update)
     return table
-
-
-def _replacing(earlier: DataFrame | None, results: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Changes that also clear the earlier groups, in case some of them now have no result."""
-    if earlier is None or not keys:
-        return results
-    return stack(as_upserts(results), tombstones(earlier.select(*keys).distinct()))

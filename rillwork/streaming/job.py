@@ -9,6 +9,7 @@ from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from rillwork.frames import cached, empty
 from rillwork.functions.times import duration
@@ -81,6 +82,7 @@ class Job:
         self.output = Folder(spark, self.run.output)
         self.checkpoint = Folder(spark, self.run.checkpoint)
         self._is_scratch = run is None
+        self._spark_can_drain = True
         self._writers: dict[str, DataStreamWriter] = {}
         self._afterwards: list[Callable[[], None]] = []
         self._unused_mirrors = dict(self.run.mirrors)
@@ -96,6 +98,15 @@ class Job:
             return self.read(table)
         return table.stream(self.spark, self.source, self.run.files_per_batch)
 
+    def stream_python_source(
+        self, name: str, schema: StructType | str, **options: str | int
+    ) -> DataFrame:
+        """The rows of a registered Python data source as they arrive."""
+        # Spark can't drain such a source by itself: after a crash it would only redo one batch.
+        self._spark_can_drain = False
+        reader = self.spark.read if self.run.as_batch else self.spark.readStream
+        return reader.format(name).schema(schema).options(**options).load()
+
     def ticks(self) -> DataFrame:
         """A stream that has a row at every trigger, for work that no input sets off."""
         if self.run.as_batch:
@@ -233,17 +244,22 @@ class Job:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", (self.checkpoint / "progress" / name).path)
-        if self.run.every is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=duration(self.run.every)).start()
+        if self.run.every is not None:
+            writer = writer.trigger(processingTime=duration(self.run.every))
+        elif self._spark_can_drain:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
 
     def _wait_for(self, queries: Sequence[StreamingQuery]) -> None:
-        if self.run.every is None:
+        if self.run.every is not None:
+            while queries and not any(query.awaitTermination(1) for query in queries):
+                continue
+        elif self._spark_can_drain:
             for query in queries:
                 query.awaitTermination()
         else:
-            while queries and not any(query.awaitTermination(1) for query in queries):
-                continue
+            for query in queries:
+                query.processAllAvailable()
 
 
 def _scratch_run(spark: SparkSession) -> Run:

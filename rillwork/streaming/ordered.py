@@ -7,12 +7,13 @@ must follow arrival order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import Transform, stack, unchanged
+from rillwork.frames import Transform, cached, stack, unchanged
 from rillwork.operators.count_windows import count_windows, last_rows, number_rows
 from rillwork.operators.lateness import with_front
 from rillwork.operators.running import Fold, final, running
@@ -60,17 +61,22 @@ def keep_running(
     order: Sequence[str],
     folds: Mapping[str, Fold],
     report: Transform = unchanged,
+    cache: bool = False,
 ) -> AppendTable:
-    """Append ``report`` of every row with its running results. The state is one row per key."""
+    """Append ``report`` of every row with its running results. The state is one row per key.
+
+    A batch is read several times, so ``cache`` it if its rows are costly to compute.
+    """
     table, totals = job.append_table(name), job.state_table(name, keys)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seeds = totals.before(batch_id, among=batch.select(*keys))
-        job.commit(
-            batch_id,
-            {table: report(running(batch, keys, order, folds, seeds=seeds))},
-            {totals: final(batch, keys, order, folds, seeds=seeds)},
-        )
+        with cached(batch) if cache else nullcontext():
+            seeds = totals.before(batch_id, among=batch.select(*keys))
+            job.commit(
+                batch_id,
+                {table: report(running(batch, keys, order, folds, seeds=seeds))},
+                {totals: final(batch, keys, order, folds, seeds=seeds)},
+            )
 
     each_batch_in_order(job, name, rows, order[0], update)
     return table
@@ -111,13 +117,19 @@ def keep_with_memory(
     lifetime: timedelta,
     compute: Callable[[DataFrame, DataFrame | None, Reach], DataFrame],
     relevant: Column | None = None,
+    max_delay: timedelta | None = None,
 ) -> AppendTable:
     """Append ``compute(new rows, remembered rows, clock)``; rows are forgotten after a lifetime.
 
     ``time`` is the arrival clock. All rows move it, but only ``relevant`` ones are handed on.
+    If rows are known to reach the job within ``max_delay``, the wall clock moves it as well, so
+    that time also passes while the whole stream is silent.
     """
+    if max_delay is not None:
+        heartbeat = (F.current_timestamp() - F.lit(max_delay)).alias(time)
+        rows = stack(rows, job.ticks().select(heartbeat))
     table, memory = job.append_table(name), job.state_table(name)
-    clock = HighWaterMark(job, name, time, ordered=True)
+    clock = HighWaterMark(job, name, time, ordered=max_delay is None)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         reach = clock.advance(batch, batch_id)

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate, cached, not_null, stack
+from rillwork.functions.times import micros
 from rillwork.operators.changelog import DELETE, INSERT
-from rillwork.plans.slices import position
 from rillwork.streaming.job import Job
 from rillwork.streaming.progress import HighWaterMark
 
@@ -95,24 +96,35 @@ def when_caught_up(
     updates: DataFrame,
     times: tuple[str, str],
     handle: Callable[[DataFrame, Side, int], None],
-    margin: int = 0,
+    *,
+    settle: timedelta = timedelta(0),
+    max_wait: timedelta | None = None,
 ) -> None:
     """Hold each fact back until the updates have passed its time, or the input ends.
 
     ``handle`` gets the released facts and all updates. The outcome thus doesn't depend on which
-    stream is ahead. ``margin`` is how far the updates may be out of order, in the unit of the
-    time columns, or in microseconds for timestamps.
+    stream is ahead.
+
+    Args:
+        times: The timestamp columns of the facts and of the updates.
+        settle: How far the updates may be out of order.
+        max_wait: Also release a fact once other facts are this much newer, so that a pause in
+            the updates doesn't hold up the job.
     """
     fact_time, update_time = times
     waiting, history = job.state_table(f"{name}.waiting"), job.state_log(f"{name}.updates")
-    newest_update = HighWaterMark(job, name, update_time)
+    newest_update = HighWaterMark(job, f"{name}.updates", update_time)
+    newest_fact = HighWaterMark(job, f"{name}.facts", fact_time)
+    own_time = F.unix_micros(fact_time)
 
     def release(new_facts: DataFrame, new_updates: DataFrame, batch_id: int) -> None:
         reach = newest_update.advance(new_updates, batch_id)
+        is_due = own_time.isNull() | reach.has_reached(own_time + micros(settle) + 1)
+        if max_wait is not None:
+            reach = newest_fact.advance(new_facts, batch_id)
+            is_due |= reach.has_reached(own_time + micros(max_wait))
         candidates = stack(waiting.before(batch_id), new_facts)
-        passed_at = F.try_add(position(candidates, fact_time), F.lit(margin + 1))
-        must_wait = reach.has_reached(passed_at).eqNullSafe(False)
-        job.commit(batch_id, {}, {waiting: candidates.where(must_wait), history: new_updates})
-        handle(candidates.where(~must_wait), Side(new_updates, history.before(batch_id)), batch_id)
+        job.commit(batch_id, {}, {waiting: candidates.where(~is_due), history: new_updates})
+        handle(candidates.where(is_due), Side(new_updates, history.before(batch_id)), batch_id)
 
     each_batch_of_both(job, name, facts, updates, release)

@@ -2,6 +2,8 @@
 
 import importlib
 import math
+import os
+import time
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -17,6 +19,8 @@ from rillwork.sources.tables import Table
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+_STARTED = time.time()
+
 
 def second(number: float) -> datetime:
     return EPOCH + timedelta(seconds=number)
@@ -28,9 +32,20 @@ def land(source: Path, table: Table, rows: pa.Table | Iterable[dict]) -> None:
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(table.schema)))
     folder = Path(table.path(source))
     folder.mkdir(parents=True, exist_ok=True)
-    name = f"part-{len(list(folder.glob('part-*'))):04d}.parquet"
-    pq.write_table(rows, folder / f".{name}")
-    (folder / f".{name}").rename(folder / name)
+    number = len(list(folder.glob("part-*")))
+    hidden = folder / ".landing"
+    pq.write_table(rows, hidden)
+    # Files are picked up in the order of their times, which therefore must not tie.
+    os.utime(hidden, (_STARTED + number, _STARTED + number))
+    hidden.rename(folder / f"part-{number:04d}.parquet")
+
+
+def forget_last_batch(checkpoint: str) -> None:
+    """Leave a checkpoint as a crash does between writing a batch and recording that."""
+    for commits in Path(checkpoint).glob("progress/*/commits"):
+        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        for file in (commits / str(last), commits / f".{last}.crc"):
+            file.unlink(missing_ok=True)
 
 
 def statement_of(job: Callable) -> str | None:
