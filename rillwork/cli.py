@@ -77,5 +77,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, **settings)
         elif tuple in kinds:
             command.add_argument(flag, nargs="+", **settings)
-        elif reader := next((readers[kind] for kind in kinds if kind in readers), None):
+        elif reader := next((readers[kind] for kind in readers if kind in kinds), None):
             command.add_argument(flag, type=reader, **settings)

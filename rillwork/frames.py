@@ -34,7 +34,7 @@ def stack(*frames: DataFrame | None) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), present)
 
 
-def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer can see to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 

@@ -15,6 +15,7 @@ from rillwork.functions.text import parse_field
 # A null is written as nothing and empty text as "". White space is kept.
 CSV_WRITE_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

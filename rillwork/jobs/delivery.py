@@ -32,7 +32,11 @@ def event_archive_parquet(spark: SparkSession, source: str, run: Run | None = No
     required = list(EVENT_FIELDS.values())
     job.archive("incomplete_events", events.where(F.greatest(*map(F.isnull, required))))
     bucket = hour_bucket("arrived_at").alias("bucket")
-    complete = not_null(events, *required).select("seq", *required, bucket)
+    # No blank is ever written. Having one is what marks a column as required in the files.
+    blanks = {"bigint": F.lit(0), "string": F.lit(""), "map<string,string>": F.create_map()}
+    types = events.select(required).dtypes
+    fields = [F.coalesce(name, blanks[data_type]).alias(name) for name, data_type in types]
+    complete = not_null(events, *required).select("seq", *fields, bucket)
     stored = job.result(job.archive("events", complete, partition_by=["bucket"]))
     return stored.select("seq", "bucket", *_PLAIN, _property_count())
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillwork.frames import empty
 from rillwork.operators.upserts import changes_between, live
@@ -28,7 +29,7 @@ def rescan_changed_files(spark: SparkSession, source: str, run: Run | None = Non
         if paths:
             read = spark.read.text(paths).selectExpr("_metadata.file_name", "value AS line")
         else:
-            read = empty(spark, "file_name string, line string")
+            read = empty(spark, StructType.fromDDL("file_name string, line string"))
         lines.write(read.select(F.lit(batch_id).cast("long").alias("scan_no"), "*"), batch_id)
 
     versions.follow(rescan)

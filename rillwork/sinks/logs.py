@@ -54,5 +54,8 @@ class UpsertLog(AppendTable):
         return current.select(row.alias("row")).select("row.*")
 
     def _encode(self, columns: Sequence[str]) -> Column:
-        row = F.struct(*columns)
-        return F.to_json(row) if self.encoding == "json" else F.to_csv(row, CSV_WRITE_OPTIONS)
+        if self.encoding == "json":
+            return F.to_json(F.struct(*columns))
+        line = F.to_csv(F.struct(*columns), CSV_WRITE_OPTIONS)
+        # A lone null is an empty line, on which to_csv fails.
+        return line if len(columns) > 1 else F.when(F.isnull(*columns), "").otherwise(line)

@@ -21,13 +21,16 @@ BROKEN_JSON = ["", "null", "7", "[{}]", '{"id": 1', '{"id": 1}}', '{"id": 1} x',
 NO_INTEGERS = ["12", 1.5, 2.0, True, 2**64, None]
 
 
-def build(seed: int = 0) -> dict[Table, list[dict]]:
-    """The rows of every table, in arrival order where the table has one."""
+def build(seed: int = 0, start: int = -100) -> dict[Table, list[dict]]:
+    """The rows of every table, in arrival order where the table has one.
+
+    Event and arrival times begin about ``start`` seconds after the epoch.
+    """
     chance = random.Random(seed)
     pick = chance.choice
 
     def arrivals(count: int, steps: list[float]) -> list[dict]:
-        seq, clock, rows = -500, -100.0, []
+        seq, clock, rows = -500, start, []
         for _ in range(count):
             seq, clock = seq + pick([1, 1, 40]), clock + pick(steps)
             rows.append({"seq": seq, "arrived_at": second(clock)})
@@ -74,7 +77,7 @@ def build(seed: int = 0) -> dict[Table, list[dict]]:
             "guid": mostly(pick(GUIDS)),
             "sessionId": pick(TEXTS),
             "eventId": pick(NAMES),
-            "eventTs": mostly(chance.randrange(-4, 40) * 150_000),
+            "eventTs": mostly((start // 150 + chance.randrange(-4, 40)) * 150_000),
             "properties": pick([None, "x", {}, {"pageId": 404}, *[{"pageId": pick(TEXTS)}] * 5]),
         }
         payloads = [b"", "é".encode(), b"x", None]
@@ -97,7 +100,8 @@ def build(seed: int = 0) -> dict[Table, list[dict]]:
         return row | {"rec_key": pick(TEXTS), "rec_value": pick([None, *[json_text(fields)] * 5])}
 
     def friend_line() -> str:
-        friend = {"fid": mostly(3), "name": pick(TEXTS), "info": pick([None, {"addr": pick(TEXTS)}])}
+        info = pick([None, {"addr": pick(TEXTS)}])
+        friend = {"fid": mostly(3), "name": pick(TEXTS), "info": info}
         friends = [pick([friend, friend, None, {}]) for _ in range(chance.randrange(6))]
         user = {"uid": mostly(chance.randrange(99)), "name": pick(TEXTS), "gender": pick(GENDERS)}
         return json_text(user | {"friends": pick([friends] * 6 + [None, "[]", {}])})

@@ -1,21 +1,26 @@
 """Helpers for building small inputs and comparing results."""
 
 import importlib
+import io
 import math
 import os
 import time
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout, suppress
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rillwork import Run
+from rillwork.sinks.tables import AppendTable, KeyedTable
 from rillwork.sources.tables import Table
+from rillwork.storage import Folder
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -48,6 +53,33 @@ def forget_last_batch(checkpoint: str) -> None:
             file.unlink(missing_ok=True)
 
 
+def output(spark: SparkSession, run: Run, name: str) -> DataFrame:
+    """An appended output of a job, as another application would read it."""
+    return AppendTable(Folder(spark, f"{run.output}/{name}")).read()
+
+
+def state(spark: SparkSession, run: Run, name: str) -> DataFrame:
+    """What a job remembers in a state table that each batch replaces as a whole."""
+    return KeyedTable(Folder(spark, f"{run.checkpoint}/state/{name}"), []).read()
+
+
+def eventually(holds: Callable[[], object], seconds: float = 90) -> None:
+    """Wait for something that a live job is to bring about. Its output may not exist yet."""
+    deadline = time.monotonic() + seconds
+    while time.monotonic() < deadline:
+        with suppress(FileNotFoundError):
+            if holds():
+                return
+        time.sleep(0.3)
+    raise TimeoutError("The live job didn't get there.")
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def statement_of(job: Callable) -> str | None:
     """The DuckDB statement of a job's result, or of those of its columns that are fixed."""
     try:
