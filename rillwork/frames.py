@@ -57,6 +57,11 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, map(F.isnotnull, columns))) if columns else rows
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A number that scatters rows, and that a retried task finds again. Maps can't be hashed."""
+    return F.hash(*(name for name, data_type in rows.dtypes if "map<" not in data_type))
+
+
 def computed_once(expensive: Column) -> Column:
     """For ``withColumn``: a value that later filters won't each compute again.
 
@@ -73,6 +78,9 @@ def run_through(rows: DataFrame) -> None:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a block. Lineage stays, so lost partitions are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

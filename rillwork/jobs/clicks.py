@@ -5,19 +5,20 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import not_null, stack, summing
+from rillwork.frames import stack, summing
 from rillwork.functions import json
 from rillwork.functions.times import from_epoch_ms
 from rillwork.jobs.events import named, timed
 from rillwork.operators.lateness import joint_watermark
 from rillwork.operators.windows import BOUNDS, windowed
-from rillwork.sinks.tables import AppendTable, KeyedTable
+from rillwork.sinks.tables import AppendTable
 from rillwork.sources import logs
 from rillwork.sources.logs import POSITION, Offsets, Start
 from rillwork.sources.tables import CLICK_LOG
+from rillwork.streaming.distinct import each_batch_of_new_records, keep_distinct_counts
 from rillwork.streaming.groups import merge_groups
 from rillwork.streaming.job import Job, Run
-from rillwork.streaming.outputs import split_outputs
+from rillwork.streaming.outputs import SplitOutputs
 from rillwork.streaming.windows import merge_windows
 
 CLICK_FIELDS = {
@@ -83,7 +84,7 @@ def clickstream_dashboard(
         return named(rows, event_name).withColumn("total", F.lit(1))
 
     figures = {
-        "visitors": _count_visitors(job, events),
+        "visitors": keep_distinct_counts(job, "visitors", events, [], of="guid", count="total"),
         "page_views": merge_groups(
             job,
             "page_views",
@@ -160,8 +161,11 @@ def _ingest(job: Job, start: Start, strict: bool) -> list[AppendTable]:
         "click_events": lambda rows: rows.where(accepted).drop("rec_value"),
         "rejected_records": lambda rows: rows.where(~accepted),
     }
-    decoded = decode_clicks(logs.without_redeliveries(records))
-    return list(split_outputs(job, "ingest", decoded, views).values())
+    outputs = SplitOutputs(job, views)
+    # Only a rejected record carries its raw value through the shuffle.
+    decoded = decode_clicks(records).withColumn("rec_value", F.when(~accepted, F.col("rec_value")))
+    each_batch_of_new_records(job, "ingest", decoded, outputs.write)
+    return list(outputs.tables.values())
 
 
 def _first_end(job: Job) -> Offsets:
@@ -170,17 +174,3 @@ def _first_end(job: Job) -> Offsets:
     if not saved.batch_ids():
         saved.write(logs.end_offsets(CLICK_LOG.read(job.spark, job.source)), 0)
     return dict(saved.read().collect())
-
-
-def _count_visitors(job: Job, events: AppendTable) -> KeyedTable:
-    total, seen = job.keyed_table("visitors", []), job.state_log("seen_users")
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        users, known = not_null(batch, "guid").select("guid").distinct(), seen.before(batch_id)
-        newcomers = users if known is None else users.join(known, "guid", "left_anti")
-        with job.shared_with_state(newcomers, batch_id):
-            everyone = stack(known, newcomers).agg(F.count("*").alias("total"))
-            job.commit(batch_id, {total: everyone}, {seen: newcomers})
-
-    events.follow(count)
-    return total

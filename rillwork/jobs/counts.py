@@ -1,13 +1,14 @@
 """Joins of the stream of event counts with the stream of profile updates, on the user."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.frames import not_null
 from rillwork.operators.custom import GroupLogic, apply_to_groups
 from rillwork.operators.windows import BOUNDS, windowed
-from rillwork.plans.salting import salted_join
+from rillwork.plans.salting import pair_join
 from rillwork.sources.tables import EVENT_COUNTS, USER_UPDATES
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.two_streams import (
@@ -30,11 +31,12 @@ def counts_updates_join(spark: SparkSession, source: str, run: Run | None = None
     job = Job(spark, source, run)
     pairs = job.append_table("pairs")
     seen_counts, seen_updates = job.state_log("counts"), job.state_log("updates")
+    on_user = partial(pair_join, keys=["guid"], how="inner")
 
     def join(new_counts: DataFrame, new_updates: DataFrame, batch_id: int) -> None:
         counts = Side(new_counts, seen_counts.before(batch_id))
         updates = Side(new_updates, seen_updates.before(batch_id))
-        matches = new_matches(counts, updates, _join_on_user).select(
+        matches = new_matches(counts, updates, on_user).select(
             "count_seq", "update_seq", "guid", "event_name", "cnt", "gender", "city"
         )
         job.commit(batch_id, {pairs: matches}, {seen_counts: new_counts, seen_updates: new_updates})
@@ -58,7 +60,7 @@ def counts_left_join_changelog(
 
     def join(new_counts: DataFrame, updates: Side, batch_id: int) -> None:
         counts = Side(new_counts, seen_counts.before(batch_id))
-        changes = left_join_changes(counts, updates, ["guid"], times, _join_on_user).select(
+        changes = left_join_changes(counts, updates, ["guid"], times).select(
             "count_seq", "update_seq", "kind", "emitted_at", "guid", "event_name", "city"
         )
         job.commit(batch_id, {log: changes}, {seen_counts: new_counts})
@@ -93,7 +95,7 @@ def arrival_window_cogroup(
         left, right = sides_of(rows)
         if logic is not None:
             return apply_to_groups(logic, group, left, right)
-        return left.join(right, group, "left").select(
+        return pair_join(left, right.drop("arrived_at"), group, "left").select(
             "count_seq", "update_seq", "window_start", "guid", "event_name", "age", "city"
         )
 
@@ -111,7 +113,3 @@ def _counts(job: Job, *columns: str) -> DataFrame:
 
 def _updates(job: Job, *columns: str) -> DataFrame:
     return job.stream(USER_UPDATES).selectExpr("guid", "seq AS update_seq", *columns)
-
-
-def _join_on_user(counts: DataFrame, updates: DataFrame) -> DataFrame:
-    return salted_join(counts, updates, ["guid"], "count_seq", "update_seq")

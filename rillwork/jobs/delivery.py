@@ -17,7 +17,7 @@ from rillwork.sources.tables import APP_EVENTS
 from rillwork.storage import Folder
 from rillwork.streaming.groups import keep_latest
 from rillwork.streaming.job import Job, Run
-from rillwork.streaming.outputs import split_outputs
+from rillwork.streaming.outputs import SplitOutputs
 
 _PLAIN = ["guid", "session_id", "event_name", "event_ts"]
 
@@ -192,9 +192,10 @@ def event_side_outputs(
         "launch": lambda rows: named(rows, launch),
         "back": lambda rows: named(rows, back).select(*shared, event_json().alias("payload")),
     }
-    outputs = split_outputs(job, "side_outputs", events, views)
+    outputs = SplitOutputs(job, views)
+    job.each_batch("side_outputs", events, outputs.write)
     job.finish()
-    labelled = [out.read().withColumn("output_name", F.lit(name)) for name, out in outputs.items()]
+    labelled = [outputs.tables[n].read().withColumn("output_name", F.lit(n)) for n in views]
     return stack(*labelled).select("output_name", *shared, "payload")
 
 

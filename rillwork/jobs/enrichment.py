@@ -18,6 +18,7 @@ from rillwork.operators.as_of import as_of_join
 from rillwork.operators.ranking import RANK, top_n
 from rillwork.operators.rows import count_out
 from rillwork.operators.upserts import live
+from rillwork.plans.salting import lookup_join
 from rillwork.sources.tables import APP_EVENTS, EVENT_COUNTS, MEMBERS, USER_UPDATES
 from rillwork.streaming.groups import merge_groups
 from rillwork.streaming.job import Job, Run
@@ -41,7 +42,7 @@ def event_member_lookup(spark: SparkSession, source: str, run: Run | None = None
     enriched = job.append_table("member_events")
 
     def look_up(events: DataFrame, batch_id: int) -> None:
-        matched = events.join(job.read(MEMBERS), "guid")
+        matched = lookup_join(events, job.read(MEMBERS), ["guid"], "inner")
         enriched.write(matched.select(*events.columns, "name", "gender"), batch_id)
 
     events = not_null(job.stream(APP_EVENTS), "guid").select("seq", "guid", "event_name")

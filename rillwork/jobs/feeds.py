@@ -13,7 +13,7 @@ from rillwork.operators.rows import Spread, route, unnest
 from rillwork.sinks.partitioned import PartitionedTable
 from rillwork.sources.tables import APP_EVENTS, EVENT_COUNTS, TEXT_LINES
 from rillwork.streaming.job import Job, Run
-from rillwork.streaming.outputs import split_outputs
+from rillwork.streaming.outputs import SplitOutputs
 
 ACTION_SCHEMA = "guid bigint, event_name string, event_ts bigint, page_id string, duration_ms int"
 ORDER_SCHEMA = "user_id string, order_amount double, dt string, hour string"
@@ -35,11 +35,12 @@ def action_lines_ingest(spark: SparkSession, source: str, run: Run | None = None
         "actions": lambda rows: rows.where("is_valid").drop("line", "is_valid"),
         "rejected_lines": _rejected,
     }
-    outputs = split_outputs(job, "actions", parse_lines(lines, "line", ACTION_SCHEMA), views)
-    actions = job.result(outputs["actions"])
+    outputs = SplitOutputs(job, views)
+    job.each_batch("actions", parse_lines(lines, "line", ACTION_SCHEMA), outputs.write)
+    actions = job.result(outputs.tables["actions"])
     return stack(
         actions.withColumn("is_valid", F.lit(True)),
-        outputs["rejected_lines"].read().withColumn("is_valid", F.lit(False)),
+        outputs.tables["rejected_lines"].read().withColumn("is_valid", F.lit(False)),
     ).select("seq", "is_valid", *actions.drop("seq").columns)
 
 

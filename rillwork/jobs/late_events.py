@@ -21,6 +21,7 @@ from rillwork.operators.lateness import (
 )
 from rillwork.operators.running import final, running
 from rillwork.operators.windows import BOUNDS, windowed
+from rillwork.plans.salting import lookup_join
 from rillwork.sources.tables import APP_EVENTS
 from rillwork.streaming.groups import merge_into
 from rillwork.streaming.job import Job, Run
@@ -176,7 +177,7 @@ def marker_window_firings(
         with cached(rows.select(*_USER_WINDOW, "seq", "is_marker")) as on_time:
             # Only the windows that have a marker need to be put in order.
             markers = on_time.where("is_marker").select(*_USER_WINDOW).distinct()
-            marked = on_time.join(markers, list(_USER_WINDOW), "left_semi")
+            marked = lookup_join(on_time, markers, _USER_WINDOW, "left_semi")
             so_far = running(marked, _USER_WINDOW, ["seq"], ordinary, seeds=seeds)
             totals = final(on_time, _USER_WINDOW, ["seq"], ordinary, seeds=seeds)
             fired = stack(

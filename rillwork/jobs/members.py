@@ -88,7 +88,7 @@ def member_database_import(
     placeholder: str = "?",
     connections: int = 8,
 ) -> DataFrame:
-    """Load the members into a keyed database table, once, and import it by a parallel scan.
+    """Upsert the members into a keyed database table, and import it by a parallel scan.
 
     ``connect`` opens a DB-API connection. By default it is to an SQLite file in the output
     folder, which must then be mounted at the same path on every executor.
@@ -96,7 +96,7 @@ def member_database_import(
     job = Job(spark, source, run)
     connect = connect or _sqlite_in(job.output)
     target = DatabaseTable(connect, table, MEMBER_COLUMNS, ("guid",), placeholder, connections)
-    target.write(job.read(MEMBERS), batch_id=0)
+    target.upsert(job.read(MEMBERS))
     imported = scan_db_api(spark, connect, table, "guid", MEMBER_SCHEMA, connections)
     return job.report("members", imported)
 

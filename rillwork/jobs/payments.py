@@ -1,7 +1,6 @@
 """Orders and their payments, by the receiver's clock."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from rillwork.frames import not_null, stack
 from rillwork.jobs.events import named
 from rillwork.operators.expiry import unanswered
 from rillwork.operators.joins import interval_join
-from rillwork.plans.salting import salted_join
 from rillwork.sources.tables import APP_EVENTS
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.ordered import keep_with_memory
@@ -62,13 +60,12 @@ def order_payment_retained_join(
     job = Job(spark, source, run)
     events = not_null(named(job.stream(APP_EVENTS), ORDER, PAYMENT), "guid")
     reach = retention - timedelta(microseconds=1)
-    salted = partial(salted_join, left_id="order_seq", right_id="payment_seq")
 
     def pair(left: DataFrame, right: DataFrame) -> DataFrame:
         orders = named(left, ORDER).selectExpr("guid", "seq order_seq", "arrived_at ordered_at")
         payments = named(right, PAYMENT).selectExpr("guid", "seq payment_seq", "arrived_at paid_at")
         times = ("ordered_at", "paid_at")
-        pairs = interval_join(orders, payments, ["guid"], times, -reach, reach, salted)
+        pairs = interval_join(orders, payments, ["guid"], times, -reach, reach)
         return pairs.select("order_seq", "payment_seq", "guid", *times)
 
     def join(new: DataFrame, remembered: DataFrame | None, _: Reach) -> DataFrame:

@@ -12,7 +12,8 @@ from rillwork.operators.upserts import DELETED
 from rillwork.sources.logs import POSITION, without_redeliveries
 from rillwork.sources.tables import PERSON_LOG
 from rillwork.storage import Folder
-from rillwork.streaming.groups import keep_aggregate, keep_latest
+from rillwork.streaming.distinct import each_batch_of_new_records, keep_distinct_counts
+from rillwork.streaming.groups import keep_latest, merge_into
 from rillwork.streaming.job import Job, Run
 
 PERSON_FIELDS = {
@@ -38,27 +39,39 @@ def nickname_user_counts(spark: SparkSession, source: str, run: Run | None = Non
     """
     job = Job(spark, source, run)
     uses = not_null(decode_people(job.stream(PERSON_LOG)), "nick").select("nick", "id")
-    counts = aggregate(uses.dropDuplicates(), ["nick"], {"user_cnt": F.count("id")})
+    counts = keep_distinct_counts(job, "counts", uses, ["nick"], of="id", count="user_cnt")
     log = job.upsert_log("nickname_counts", ["nick"], "nick string, user_cnt bigint", "json")
-    job.each_batch("nickname_counts", counts, log.write, "update")
+    counts.follow(log.write)
     return job.result(log)
 
 
 def gender_age_stats(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
-    """Keep the mean and greatest age per gender, by SQL over the log as table ``person_forms``."""
+    """Keep the mean and greatest age per gender, over the log declared as ``person_forms``."""
     job = Job(spark, source, run)
     forms = decode_people(job.stream(PERSON_LOG)).where("is_form")
-    forms = without_redeliveries(forms.select(*POSITION, *PERSON_FIELDS))
-    forms.createOrReplaceTempView("person_forms")
-    stats = spark.sql(
+    forms.select(*POSITION, *PERSON_FIELDS).createOrReplaceTempView("person_forms")
+    tallies = spark.sql(
         """
-        SELECT gender, count(*) AS record_count, avg(age) AS avg_age,
-            int(sum(age) div nullif(count(age), 0)) AS whole_avg_age, max(age) AS max_age
+        SELECT partition_no, offset_no, gender, 1 AS record_count,
+            int(age IS NOT NULL) AS age_count, age AS age_total, age AS max_age
         FROM person_forms
-        GROUP BY gender
         """
     )
-    return job.result(keep_aggregate(job, "age_stats", stats, ["gender"]))
+    stats = job.keyed_table("age_stats", ["gender"])
+    figures = {
+        "record_count": F.sum("record_count"),
+        "avg_age": F.expr("sum(age_total) / nullifzero(sum(age_count))"),
+        "whole_avg_age": F.expr("int(sum(age_total) div nullifzero(sum(age_count)))"),
+        "max_age": F.max("max_age"),
+        "age_count": F.sum("age_count"),
+        "age_total": F.sum("age_total"),
+    }
+
+    def update(news: DataFrame, batch_id: int) -> None:
+        merge_into(stats, news, lambda rows: aggregate(rows, ["gender"], figures), batch_id)
+
+    each_batch_of_new_records(job, "age_stats", tallies, update)
+    return job.result(stats).drop("age_count", "age_total")
 
 
 def person_upsert_snapshot(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:

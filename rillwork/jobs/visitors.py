@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate, cached, stack, summing
+from rillwork.frames import aggregate, stack, summing
 from rillwork.jobs.events import named, timed
 from rillwork.operators.audiences import (
     first_sightings,
@@ -12,6 +12,7 @@ from rillwork.operators.audiences import (
     with_membership,
 )
 from rillwork.sources.tables import APP_EVENTS, MEMBERS
+from rillwork.streaming.distinct import Seen
 from rillwork.streaming.groups import keep_aggregate
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.ordered import each_batch_in_order
@@ -23,17 +24,13 @@ FUNNEL_EVENTS = ("pageload", "adClick", "addcart", "submitOrder", "payOrder")
 def visitors_over_time(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
     """After every event, emit the exact number of distinct users seen so far."""
     job = Job(spark, source, run)
-    counts, seen = job.append_table("visitors"), job.state_log("seen_users")
+    counts, users = job.append_table("visitors"), Seen(job, "users", ["guid"])
 
     def count(events: DataFrame, batch_id: int) -> None:
-        newcomers, known = first_sightings(events, "guid", "seq"), seen.before(batch_id)
-        known_count = 0
-        if known is not None:
-            newcomers, known_count = newcomers.join(known, "guid", "left_anti"), known.count()
-        with cached(newcomers):
+        with users.news(first_sightings(events, "guid", "seq"), batch_id) as newcomers:
             growth = running_distinct(events.select("seq"), newcomers, "seq", "newcomers")
-            totals = growth.select("seq", (F.col("newcomers") + known_count).alias("visitors"))
-            job.commit(batch_id, {counts: totals}, {seen: newcomers.select("guid")})
+            visitors = F.col("newcomers") + users.count_before(batch_id)
+            counts.write(growth.select("seq", visitors.alias("visitors")), batch_id)
 
     each_batch_in_order(job, "visitors", job.stream(APP_EVENTS).select("seq", "guid"), "seq", count)
     return job.result(counts)

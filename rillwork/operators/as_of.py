@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import not_null, stack
+from rillwork.frames import not_null, row_hash, stack
 from rillwork.operators import running as fold
 from rillwork.operators.running import running
 from rillwork.plans.broadcast import count_if_small
@@ -68,12 +68,11 @@ def _search_timelines(
 def _merge_in_time_order(facts: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     # At equal times, facts come after the versions. Facts without a time come before everything.
     # Their order among themselves doesn't matter, so a hash lets a mass of ties be sliced too.
-    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
     placed = facts.withColumns(
         {
             "_time": F.coalesce("_time", F.lit(-(2**63))),
             "_side": F.when(F.isnull("_time"), -1).otherwise(1),
-            "_tie": F.hash(*hashable).cast("long"),
+            "_tie": row_hash(facts).cast("long"),
         }
     )
     merged = stack(placed, history.withColumn("_side", F.lit(0)))

@@ -1,10 +1,11 @@
 """Joins on a key and on time. A null key matches nothing.
 
 Time is always part of the equality key, as a window or a bucket. A busy key is thereby spread
-over tasks, and a row is compared only with rows from about the same time.
+over tasks, and a row is compared only with rows from about the same time. On tables, a burst
+of one key at one time is salted as well.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate, not_null
 from rillwork.operators.windows import period_start, time_window, with_bounds
-
-EquiJoin = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+from rillwork.plans.salting import lookup_join, pair_join
 
 
 def window_join(
@@ -26,16 +26,14 @@ def window_join(
 ) -> DataFrame:
     """Join rows with equal keys in the same tumbling window, and add the window's bounds.
 
-    ``how`` is any of Spark's join types. Two streams need watermarks for all but ``inner``. The
-    time columns are dropped.
+    ``how`` is ``inner``, ``left``, ``right``, ``full``, ``left_semi`` or ``left_anti``. Two streams
+    need watermarks for all but ``inner``. The time columns are dropped.
     """
     left, right = (
         side.withColumn("window", time_window(time, size)).drop(time)
         for side, time in zip((left, right), times, strict=True)
     )
-    if how.endswith(("semi", "anti")) and not right.isStreaming:
-        right = right.select(*keys, "window").distinct()
-    return with_bounds(left.join(right, [*keys, "window"], how))
+    return with_bounds(_equi_join(left, right, [*keys, "window"], how))
 
 
 def not_in_window(
@@ -46,11 +44,12 @@ def not_in_window(
     As with SQL's ``NOT IN``, a null key might be anyone. Spark can only answer that by comparing
     all pairs; here it is an anti join and a join to one summary row per window.
     """
-    unmatched = window_join(left, right, [key], times, size, "left_anti")
-    window_start = period_start(times[1], size).alias("window_start")
-    occupied = aggregate(right, [window_start], {"_has_unknown": F.bool_or(F.isnull(key))})
-    certain = F.isnull("_has_unknown") | (F.isnotnull(key) & ~F.col("_has_unknown"))
-    return unmatched.join(occupied, "window_start", "left").where(certain).drop("_has_unknown")
+    left_window, right_window = (period_start(time, size).alias("_window") for time in times)
+    occupied = aggregate(right, [right_window], {"_has_unknown": F.bool_or(F.isnull(key))})
+    told = lookup_join(left.select("*", left_window), occupied, ["_window"], "left")
+    can_tell = F.isnull("_has_unknown") | (F.isnotnull(key) & ~F.col("_has_unknown"))
+    candidates = told.where(can_tell).select(left.columns)
+    return window_join(candidates, right, [key], times, size, "left_anti")
 
 
 def interval_join(
@@ -60,7 +59,6 @@ def interval_join(
     times: tuple[str, str],
     lower: timedelta,
     upper: timedelta,
-    join: EquiJoin = lambda left, right, keys: left.join(right, keys),
 ) -> DataFrame:
     """Join rows with equal keys whose right time minus left time is from ``lower`` to ``upper``.
 
@@ -76,7 +74,7 @@ def interval_join(
     left = left.withColumn("_bucket", F.explode(F.array(first, first + F.lit(width))))
     right = right.withColumn("_bucket", period_start(times[1], width))
     in_reach = right_time.between(left_time + F.lit(lower), left_time + F.lit(upper))
-    return join(left, right, [*keys, "_bucket"]).where(in_reach).drop("_bucket")
+    return _equi_join(left, right, [*keys, "_bucket"], "inner").where(in_reach).drop("_bucket")
 
 
 def followed_within(
@@ -104,9 +102,14 @@ def followed_within(
         {"_last": F.max(F.when(is_own, right_time)), "_next": F.min(F.when(~is_own, right_time))},
     )
     followed = (F.col("_last") >= left_time) | (F.col("_next") <= left_time + F.lit(span))
-    return (
-        left.withColumn("_bucket", period_start(times[0], span))
-        .join(edges, [*keys, "_bucket"], "left")
-        .withColumn(name, followed.eqNullSafe(True))
-        .drop("_bucket", "_last", "_next")
-    )
+    placed = left.withColumn("_bucket", period_start(times[0], span))
+    joined = lookup_join(placed, edges, [*keys, "_bucket"], "left")
+    return joined.select(*left.columns, followed.eqNullSafe(True).alias(name))
+
+
+def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    if left.isStreaming or right.isStreaming:
+        return left.join(right, keys, how)
+    if how in ("left_semi", "left_anti"):
+        return lookup_join(left, right.select(keys).distinct(), keys, how)
+    return pair_join(left, right, keys, how)

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import stack
+from rillwork.frames import row_hash, stack
 from rillwork.session import task_count
 
 _NUMBERS_PER_CHUNK = 65_536
@@ -53,6 +53,5 @@ def route(rows: DataFrame, key: str, channels: int, spread: Spread = "key") -> D
     """
     if spread == "none":
         return rows.withColumn("channel", F.lit(0))
-    deciding = {"key": [key], "random": rows.columns}[spread]
-    channel = F.pmod(F.hash(*deciding), F.lit(channels))
+    channel = F.pmod({"key": F.hash(key), "random": row_hash(rows)}[spread], F.lit(channels))
     return rows.withColumn("channel", channel).hint("rebalance", "channel")

@@ -1,4 +1,9 @@
-"""Many-to-many joins in which the matches of one key are shared among tasks."""
+"""Equi-joins in which the rows of a hot key are shared among tasks. A null key matches nothing.
+
+Adaptive execution isn't enough for this. It judges skew by input bytes, so it misses a key whose
+few thousand rows a side make millions of matches. It also can't split a full join, or a join to
+an aggregate.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,45 +11,104 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import not_null
+from rillwork.frames import not_null, row_hash, stack
 from rillwork.plans.hot_keys import hot_values, is_among, key_hash, quantiles
 from rillwork.session import task_count
 
 _CELLS_PER_TASK = 4
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
-) -> DataFrame:
-    """An inner equi-join whose hot keys are spread over a grid of cells.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join to a table with unique keys: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    Adaptive execution judges skew by input bytes, and so misses a key whose few thousand rows a
-    side make millions of matches. Here the side on which a key is hot is divided by its id
-    column, and the other side is repeated for each part. Every match is made in exactly one cell.
+    The rows of a hot key are divided into parts, and its one lookup row is repeated for each.
+    Spark still broadcasts the lookup table if it turns out to be small.
     """
-    left, right = not_null(left, *keys), not_null(right, *keys)
-    tasks = task_count(left.sparkSession)
-    cells = _CELLS_PER_TASK * tasks
-    (left_cuts,), (right_cuts,) = (quantiles(side, [key_hash(keys)]) for side in (left, right))
-    # Matches multiply, so a key that merely shows on both sides outweighs one that is hot on one.
-    square = F.when(is_among(keys, set(left_cuts) & set(right_cuts)), math.isqrt(cells) + 1)
-    left_parts, right_parts = (
-        square.when(is_among(keys, hot_values(cuts)), cells).otherwise(1)
-        for cuts in (left_cuts, right_cuts)
+    _check_join(rows, lookup, keys, how, ("inner", "left", "left_semi", "left_anti"))
+    hot = hot_values(_key_quantiles(rows, keys))
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    cells = _CELLS_PER_TASK * task_count(rows.sparkSession)
+    parts = F.when(is_among(keys, hot), cells).otherwise(1)
+    divided = rows.withColumn("_part", _one_of(parts, rows))
+    repeated = lookup.withColumn("_part", _each_of(parts))
+    return divided.join(repeated, [*keys, "_part"], how).drop("_part")
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join tables that both repeat keys: ``inner``, ``left``, ``right`` or ``full``.
+
+    A hot key is spread over a grid. The side on which it is hot is divided into parts, and the
+    other side is repeated for each part, so every match is made in exactly one cell.
+    """
+    _check_join(left, right, keys, how, ("inner", "left", "right", "full"))
+    keys = list(keys)
+    left_cuts, right_cuts = _key_quantiles(left, keys), _key_quantiles(right, keys)
+    hot_left, hot_right = hot_values(left_cuts), hot_values(right_cuts)
+    # Matches multiply, so a key that merely shows on both sides is hot already.
+    hot_both = set(left_cuts) & set(right_cuts)
+
+    cells = _CELLS_PER_TASK * task_count(left.sparkSession)
+    square = F.when(is_among(keys, hot_both), math.isqrt(cells) + 1)
+    parts = [square.when(is_among(keys, hot), cells).otherwise(1) for hot in (hot_left, hot_right)]
+    if how == "inner":
+        return _join_in_cells(left, right, keys, *parts)
+    if not (hot_left or hot_right or hot_both):
+        return _join_in_all_tasks(left, right, keys, how)
+
+    # A cell can't tell whether a row has a match in another one. The hot keys' unmatched rows are
+    # found by broadcasting those keys instead, whose number the quantiles bound.
+    is_hot = is_among(keys, {*hot_left, *hot_right, *hot_both})
+    hot_sides = {"left": left.where(is_hot), "right": right.where(is_hot)}
+    unmatched = [
+        hot_sides[own].join(F.broadcast(hot_sides[other].select(keys).distinct()), keys, "anti")
+        for own, other in (("left", "right"), ("right", "left"))
+        if how in (own, "full")
+    ]
+    return stack(
+        _join_in_all_tasks(left.where(~is_hot), right.where(~is_hot), keys, how),
+        _join_in_cells(*hot_sides.values(), keys, *parts),
+        *unmatched,
     )
 
-    cell = [*keys, "_left_part", "_right_part"]
-    left = left.withColumn("_left_part", _one_of(left_parts, left_id))
-    left = left.withColumn("_right_part", _each_of(right_parts))
-    right = right.withColumn("_right_part", _one_of(right_parts, right_id))
-    right = right.withColumn("_left_part", _each_of(left_parts))
-    # A fixed number of partitions keeps cells with small inputs from being merged into one task.
-    left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)
-    return left.join(right.hint("merge"), cell).drop("_left_part", "_right_part")
+
+def _check_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, supported: Sequence[str]
+) -> None:
+    if how not in supported:
+        raise ValueError(f"The kind of join must be one of {supported}, not {how!r}.")
+    # Hot keys are recognized by their hash, which depends on the type.
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"The keys {keys} must have the same types on both sides.")
+
+
+def _join_in_cells(
+    left: DataFrame, right: DataFrame, keys: list[str], left_parts: Column, right_parts: Column
+) -> DataFrame:
+    left = not_null(left, *keys).withColumn("_left_part", _one_of(left_parts, left))
+    right = not_null(right, *keys).withColumn("_right_part", _one_of(right_parts, right))
+    joined = _join_in_all_tasks(
+        left.withColumn("_right_part", _each_of(right_parts)),
+        right.withColumn("_left_part", _each_of(left_parts)),
+        [*keys, "_left_part", "_right_part"],
+        "inner",
+    )
+    return joined.drop("_left_part", "_right_part")
+
+
+def _join_in_all_tasks(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Small inputs may still make many matches, so they must not be merged into a few tasks."""
+    tasks = task_count(left.sparkSession)
+    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right.hint("merge"), keys, how)
+
+
+def _key_quantiles(rows: DataFrame, keys: Sequence[str]) -> list[float]:
+    return quantiles(rows, [key_hash(keys)])[0]
 
 
-def _one_of(parts: Column, identity: str) -> Column:
-    return F.pmod(F.xxhash64(identity), parts).cast("int")
+def _one_of(parts: Column, rows: DataFrame) -> Column:
+    return F.pmod(row_hash(rows), parts)
 
 
 def _each_of(parts: Column) -> Column:

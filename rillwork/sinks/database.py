@@ -1,7 +1,7 @@
-"""Exactly-once upserts into a relational table, through any DB-API module.
+"""Upserts and deletes in a relational table, through any DB-API module.
 
-Spark's JDBC writer can only append. Here all tasks load a staging table in parallel, and one
-transaction then applies the staged changes and records the batch in a ledger.
+Spark's JDBC writer can only append. The statements used here are plain SQL without a dialect's
+own upsert syntax.
 """
 
 import uuid
@@ -14,21 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.frames import run_through
 from rillwork.operators.upserts import DELETED, as_upserts
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table that is kept equal to a keyed output of one job.
-
-    The table is created if it is missing, along with ``<name>_staging`` and ``<name>_batches``.
+    """A database table that one job keeps current. It is created if it is missing.
 
     Attributes:
         connect: Opens a connection. It is called in tasks too, so it must be picklable.
         columns: Each column's name and SQL type.
-        keys: The columns by which changes replace and delete rows. They can't be null.
+        keys: The columns by which rows are replaced and deleted. They can't be null.
         placeholder: The module's parameter marker, such as ``?`` or ``%s``.
-        connections: The most connections to load through at once.
+        connections: The most connections to write through at once.
     """
 
     connect: Callable[[], Any]
@@ -38,36 +37,57 @@ class DatabaseTable:
     placeholder: str = "?"
     connections: int = 8
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace rows with unique keys, straight from the tasks.
+
+        Readers may see the work half done, but doing any of it again changes nothing.
+        """
+        with self._transaction() as cursor:
+            self._create(cursor, self.name)
+        shares = rows.select(*dict(self.columns)).repartition(self.connections, *self.keys)
+        run_through(shares.mapInArrow(self._replace, "rows bigint"))
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply a batch of upserts and tombstones: all or nothing, and only the first time."""
+        """Apply a micro-batch of upserts and tombstones: all or nothing, and exactly once.
+
+        The tasks load ``<name>_staging`` in parallel. One transaction then applies what is staged
+        and records the batch in the ledger ``<name>_batches``.
+        """
         with self._transaction() as cursor:
-            self._create_tables(cursor)
+            self._create(cursor, self.name, f"{self.name}_staging", f"{self.name}_batches")
             cursor.execute(f"SELECT 1 FROM {self.name}_batches WHERE batch_id = {batch_id:d}")
             if cursor.fetchall():
                 return
         changes = as_upserts(rows).select(F.col(DELETED).cast("int"), *dict(self.columns))
-        loads = changes.repartition(self.connections).mapInArrow(self._load, "load_id string")
+        loads = changes.repartition(self.connections).mapInArrow(self._stage, "load_id string")
         # Spark reports one load per partition, so loads of failed or duplicate tasks are ignored.
         self._apply([row.load_id for row in loads.collect()], batch_id)
 
-    def _create_tables(self, cursor) -> None:
+    def _create(self, cursor, *tables: str) -> None:
         columns = ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns)
         definitions = {
             self.name: f"{columns}, PRIMARY KEY ({', '.join(self.keys)})",
             f"{self.name}_staging": f"load_id CHAR(32), is_delete INTEGER, {columns}",
             f"{self.name}_batches": "batch_id BIGINT PRIMARY KEY",
         }
-        for table, definition in definitions.items():
-            cursor.execute(f"CREATE TABLE IF NOT EXISTS {table} ({definition})")
+        for table in tables:
+            cursor.execute(f"CREATE TABLE IF NOT EXISTS {table} ({definitions[table]})")
 
-    def _load(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _replace(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        same_key = " AND ".join(f"{key} = {self.placeholder}" for key in self.keys)
+        for batch in batches:
+            keys = _values(batch.select(self.keys))
+            with self._transaction() as cursor:
+                cursor.executemany(f"DELETE FROM {self.name} WHERE {same_key}", keys)
+                cursor.executemany(self._insert(self.name), _values(batch))
+            yield pa.record_batch({"rows": [batch.num_rows]})
+
+    def _stage(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load_id = uuid.uuid4().hex
-        markers = ", ".join([self.placeholder] * (len(self.columns) + 1))
-        insert = f"INSERT INTO {self.name}_staging VALUES ('{load_id}', {markers})"
+        insert = self._insert(f"{self.name}_staging", "load_id", "is_delete")
         for batch in batches:
-            values = zip(*(column.to_pylist() for column in batch.columns), strict=True)
             with self._transaction() as cursor:
-                cursor.executemany(insert, list(values))
+                cursor.executemany(insert, [(load_id, *row) for row in _values(batch)])
         yield pa.record_batch({"load_id": [load_id]})
 
     def _apply(self, load_ids: Sequence[str], batch_id: int) -> None:
@@ -85,9 +105,18 @@ class DatabaseTable:
             )
             cursor.execute(f"DELETE FROM {self.name}_staging")
 
+    def _insert(self, table: str, *leading: str) -> str:
+        columns = [*leading, *dict(self.columns)]
+        markers = ", ".join([self.placeholder] * len(columns))
+        return f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({markers})"
+
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
         """A cursor whose work is committed on success. Closing without a commit rolls back."""
         with closing(self.connect()) as connection:
             yield connection.cursor()
             connection.commit()
+
+
+def _values(batch: pa.RecordBatch) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in batch.columns), strict=True))

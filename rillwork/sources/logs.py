@@ -14,9 +14,8 @@ Start = Literal["earliest", "latest"] | Offsets
 
 
 def without_redeliveries(records: DataFrame) -> DataFrame:
-    """Each record once. On a stream, the state is the position of every record seen."""
-    # Redeliveries are exact copies, and whole rows can be told apart without sorting them.
-    return records.dropDuplicates(POSITION) if records.isStreaming else records.distinct()
+    """Each record once. Redeliveries are exact copies, so any columns with the position do."""
+    return records.distinct()
 
 
 def header(name: str) -> Column:

@@ -5,19 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from rillwork.frames import Transform, cached
-from rillwork.sinks.tables import AppendTable
 from rillwork.streaming.job import Job
 
 
-def split_outputs(
-    job: Job, name: str, rows: DataFrame, outputs: Mapping[str, Transform]
-) -> dict[str, AppendTable]:
-    """Append each named view of the rows to a table of its own. The input is read once."""
-    tables = {output: job.append_table(output) for output in outputs}
+class SplitOutputs:
+    """A sink that appends each named view of a batch to a table of its own."""
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            job.commit(batch_id, {tables[output]: view(batch) for output, view in outputs.items()})
+    def __init__(self, job: Job, views: Mapping[str, Transform]):
+        self.tables = {name: job.append_table(name) for name in views}
+        self._job = job
+        self._views = views
 
-    job.each_batch(name, rows, deliver)
-    return tables
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            parts = {self.tables[name]: view(rows) for name, view in self._views.items()}
+            self._job.commit(batch_id, parts)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rillwork.frames import aggregate, cached, not_null, stack
 from rillwork.functions.times import micros
 from rillwork.operators.changelog import DELETE, INSERT
+from rillwork.plans.salting import lookup_join, pair_join
 from rillwork.streaming.job import Job
 from rillwork.streaming.progress import HighWaterMark
 
@@ -38,7 +40,7 @@ def new_matches(left: Side, right: Side, join: Join) -> DataFrame:
 
 
 def left_join_changes(
-    left: Side, right: Side, keys: Sequence[str], times: tuple[str, str], join: Join
+    left: Side, right: Side, keys: Sequence[str], times: tuple[str, str]
 ) -> DataFrame:
     """What a batch adds to the changelog of a left join, with ``kind`` and ``emitted_at``.
 
@@ -51,15 +53,16 @@ def left_join_changes(
     def emit(rows: DataFrame, kind: str, at: Column) -> DataFrame:
         return rows.withColumns({"kind": F.lit(kind), "emitted_at": at}).drop("_matched_at")
 
-    arrivals = left.new.join(aggregate(right.whole, keys, first_match), list(keys), "left")
+    arrivals = lookup_join(left.new, aggregate(right.whole, keys, first_match), keys, "left")
     padded = arrivals.where(~(F.col("_matched_at") <= F.col(left_time)).eqNullSafe(True))
     relieved = not_null(padded, "_matched_at")
     if left.earlier is not None:
         firsts = aggregate(right.new, keys, first_match)
         firsts = firsts.join(right.earlier, list(keys), "left_anti")
-        relieved = stack(relieved, left.earlier.join(firsts, list(keys)))
+        relieved = stack(relieved, lookup_join(left.earlier, firsts, keys, "inner"))
+    matches = new_matches(left, right, partial(pair_join, keys=keys, how="inner"))
     return stack(
-        emit(new_matches(left, right, join), INSERT, F.greatest(*times)),
+        emit(matches, INSERT, F.greatest(*times)),
         emit(padded, INSERT, F.col(left_time)),
         emit(relieved, DELETE, F.col("_matched_at")),
     )

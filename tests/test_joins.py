@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rillwork.operators.as_of import as_of_join
 from rillwork.operators.joins import followed_within, interval_join, not_in_window, window_join
 from rillwork.plans.broadcast import broadcast_limit, count_if_small
-from rillwork.plans.salting import salted_join
+from rillwork.plans.salting import lookup_join, pair_join
 from tests.support import in_order, plan_of, rows_of, second
 
 TIMES = ("left_time", "right_time")
@@ -103,13 +103,43 @@ def test_a_few_long_rows_are_too_large_to_broadcast(spark, setting):
     assert count_if_small(spark.range(3).selectExpr("struct(repeat('x', 1000000)) text")) is None
 
 
-@pytest.mark.parametrize(("hot_left", "hot_right"), [(600, 600), (600, 4), (4, 600)])
-def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, hot_left, hot_right):
-    left = spark.range(1800).selectExpr("id a", f"if(id < {hot_left}, -1, id) key")
-    right = spark.range(1800).selectExpr("id b", f"if(id < {hot_right}, -1, id) key")
+def skewed(spark, name: str, hot: dict[int | None, int]):
+    """1,800 rows, in which the given keys are repeated and all others occur once."""
+    keys = [key for key, count in hot.items() for _ in range(count)]
+    keys += range(len(keys), 1800)
+    return spark.createDataFrame(enumerate(keys), f"{name} int, key int")
 
-    joined = salted_join(left, right, ["key"], "a", "b")
 
-    assert rows_of(joined, "a", "b") == rows_of(left.join(right, "key"), "a", "b")
-    shares = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1))
-    assert max(share for _, share in shares.collect()) < hot_left * hot_right / 3
+def largest_share_of_a_task(joined, key: int) -> float:
+    counts = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == key))
+    shares = [count for _, count in counts.collect()]
+    return max(shares) / sum(shares)
+
+
+@pytest.mark.parametrize("how", ["inner", "full"])
+@pytest.mark.parametrize(("hot_left", "hot_right"), [(200, 200), (600, 4), (4, 600)])
+def test_the_matches_of_a_hot_key_are_spread_over_tasks(spark, hot_left, hot_right, how):
+    left, right = skewed(spark, "a", {-1: hot_left}), skewed(spark, "b", {-1: hot_right})
+    assert largest_share_of_a_task(pair_join(left, right, ["key"], how), -1) < 1 / 3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_salting_changes_no_result_even_for_hot_keys_without_a_match(spark, how):
+    left = skewed(spark, "a", {-1: 150, -2: 300, -3: 300, -4: 2, None: 300})
+    right = skewed(spark, "b", {-1: 150, -2: 2, -4: 300, -5: 300, None: 300})
+    assert rows_of(pair_join(left, right, ["key"], how)) == rows_of(left.join(right, "key", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_spreads_a_hot_key_and_changes_no_result(spark, setting, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, lookup = skewed(spark, "a", {-1: 500, -2: 500, None: 300}), skewed(spark, "b", {-1: 1})
+    joined = lookup_join(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert largest_share_of_a_task(joined, -2 if how == "left_anti" else -1) < 1 / 3
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        pair_join(spark.range(1), spark.range(1).selectExpr("int(id) id"), ["id"], "inner")
