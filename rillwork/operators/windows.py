@@ -12,6 +12,9 @@ from rillwork.functions.times import duration, micros
 
 BOUNDS = ("window_start", "window_end")
 
+# Copying a row into this many windows costs less than the shuffle that panes need.
+_FEW_WINDOWS = 4
+
 
 def time_window(time: Column | str, size: timedelta, slide: timedelta | None = None) -> Column:
     """The tumbling window of a timestamp or, given ``slide``, each of its sliding windows."""
@@ -61,9 +64,11 @@ def by_panes(
 ) -> DataFrame:
     """Like ``windowed``, for rows that ``merge`` can reduce within equal window bounds.
 
-    The rows are reduced once, in the panes that sliding windows are made of, and only the panes'
-    summaries are copied into each window.
+    Where many windows overlap, the rows are reduced once in the panes that the windows are made
+    of, and only the panes' summaries are copied into each window.
     """
+    if size <= slide * _FEW_WINDOWS:
+        return windowed(rows, time, size, slide)
     pane = timedelta(microseconds=math.gcd(micros(size), micros(slide)))
     panes = merge(windowed(rows, time, pane)).withColumnRenamed("window_start", "_pane")
     return windowed(panes, "_pane", size, slide).drop("_pane")

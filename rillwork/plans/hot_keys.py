@@ -10,26 +10,31 @@ from rillwork.session import task_count
 
 _SHARES_PER_TASK = 8
 _MAX_SHARES = 16_384
+_SAMPLES_PER_SHARE = 256
 
-# A key that spans this many quantiles holds at least half of one task's fair share.
+# A key that spans this many quantiles holds about half of one task's fair share, or more.
 _HOT_SPAN = _SHARES_PER_TASK // 2 + 1
 
 
-def quantiles(rows: DataFrame, columns: Sequence[Column]) -> list[list[float]]:
-    """For each numeric column, the values that cut the rows into equal shares.
+def quantiles(rows: DataFrame, columns: Sequence[Column]) -> list[list[int]]:
+    """For each integer column, values that cut the rows into about equal shares.
 
-    This is one pass without a shuffle. The size of the answer depends on the number of tasks,
-    not on the data.
+    They are estimated from a sample whose size depends on the number of tasks and not on the
+    data. They only steer where rows are processed, so no result depends on them.
     """
+    row_count = rows.count()
+    if row_count == 0:
+        return [[] for _ in columns]
     shares = min(_SHARES_PER_TASK * task_count(rows.sparkSession), _MAX_SHARES)
-    measured = rows.select([column.alias(f"_{n}") for n, column in enumerate(columns)])
-    levels = [n / shares for n in range(1, shares)]
-    return measured.approxQuantile(measured.columns, levels, 1 / (4 * shares)) if columns else []
+    sample = rows.sample(min(1.0, shares * _SAMPLES_PER_SHARE / row_count), seed=0)
+    levels = F.expr(f"array({', '.join(f'{n / shares}D' for n in range(1, shares))})")
+    estimates = [F.percentile_approx(column, levels, 4 * shares) for column in columns]
+    return list(sample.agg(*estimates).collect()[0])
 
 
-def hot_values(cuts: Sequence[float]) -> list[int]:
-    """The integers that fill a large part of a column, given its quantiles."""
-    return [int(value) for value, span in Counter(cuts).items() if span >= _HOT_SPAN]
+def hot_values(cuts: Sequence[int]) -> list[int]:
+    """The values that fill a large part of a column, given its quantiles."""
+    return [value for value, span in Counter(cuts).items() if span >= _HOT_SPAN]
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -37,5 +42,5 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.hash(*keys) if keys else F.lit(0)
 
 
-def is_among(keys: Sequence[str], hashes: Collection[float]) -> Column:
-    return key_hash(keys).isin(*map(int, hashes)) if hashes else F.lit(False)
+def is_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
+    return key_hash(keys).isin(*hashes) if hashes else F.lit(False)

@@ -7,13 +7,14 @@ an aggregate.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.frames import not_null, row_hash, stack
 from rillwork.plans.hot_keys import hot_values, is_among, key_hash, quantiles
-from rillwork.session import task_count
+from rillwork.session import side_by_side, task_count
 
 _CELLS_PER_TASK = 4
 
@@ -43,7 +44,8 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     """
     _check_join(left, right, keys, how, ("inner", "left", "right", "full"))
     keys = list(keys)
-    left_cuts, right_cuts = _key_quantiles(left, keys), _key_quantiles(right, keys)
+    measurements = [partial(_key_quantiles, side, keys) for side in (left, right)]
+    left_cuts, right_cuts = side_by_side(left.sparkSession, measurements)
     hot_left, hot_right = hot_values(left_cuts), hot_values(right_cuts)
     # Matches multiply, so a key that merely shows on both sides is hot already.
     hot_both = set(left_cuts) & set(right_cuts)
@@ -103,7 +105,7 @@ def _join_in_all_tasks(left: DataFrame, right: DataFrame, keys: list[str], how:
     return left.join(right.hint("merge"), keys, how)
 
 
-def _key_quantiles(rows: DataFrame, keys: Sequence[str]) -> list[float]:
+def _key_quantiles(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return quantiles(rows, [key_hash(keys)])[0]
 
 

@@ -35,16 +35,18 @@ class Slices:
 
     keys: Sequence[str]
     hot: Sequence[int]
-    levels: Sequence[tuple[Column, list[float]]]
+    levels: Sequence[tuple[Column, list[int]]]
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Measure the rows. ``order`` names integer or timestamp columns without nulls."""
-        first, *others = (position(rows, column) for column in order[:_MAX_LEVELS])
-        cuts, hashes = quantiles(rows, [first, key_hash(keys)])
-        levels = [(first, cuts)]
-        if hot_values(hashes) and _ties(cuts):
-            levels += zip(others, quantiles(rows, others), strict=True)
+        positions = [position(rows, column) for column in order[:_MAX_LEVELS]]
+        hashes, *cuts = quantiles(rows, [key_hash(keys), *positions])
+        levels = []
+        for level in zip(positions, cuts, strict=True):
+            levels.append(level)
+            if not _ties(level[1]):
+                break
         return cls(keys, hot_values(hashes), levels)
 
     @property
@@ -55,7 +57,7 @@ class Slices:
         """Add the slice number. Rows that tie massively in one column are cut by the next."""
         number, tied, columns = F.lit(0), F.lit(True), rows.columns
         for level, (value, cuts) in enumerate(self.levels if self.hot else []):
-            splits = [-math.inf, *sorted(set(cuts)), math.inf]
+            splits = [-math.inf, *sorted(set(map(float, cuts))), math.inf]
             lookup = Bucketizer(splits=splits, inputCol="_position", outputCol=f"_digit_{level}")
             rows = lookup.transform(rows.withColumn("_position", value))
             # A tied value is the lowest of its slice, so the other rows there go after it.
@@ -65,7 +67,7 @@ class Slices:
         return rows.select(*columns, F.when(self.is_hot, number).otherwise(0).alias(SLICE))
 
 
-def _ties(cuts: Sequence[float]) -> list[int]:
+def _ties(cuts: Sequence[int]) -> list[int]:
     return [value for value in hot_values(cuts) if abs(value) < _EXACT_LIMIT]
 
 

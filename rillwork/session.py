@@ -5,12 +5,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.storage import Folder
 
+T = TypeVar("T")
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Results depend on these, so they replace whatever the session holds.
@@ -82,17 +85,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time; wait for all, and raise the first error.
 
     They stay in the caller's job group, so stopping a streaming query cancels them.
     """
     if len(actions) == 1:
-        return actions[0]()
+        return [actions[0]()]
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]
 
 
 def _is_one_machine(spark: SparkSession) -> bool:

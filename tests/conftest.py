@@ -8,19 +8,28 @@ from pyspark.sql import SparkSession
 from rillwork import Run
 from rillwork.session import prepare
 
-pytest.register_assert_rewrite("tests.support")
+# Small inputs spend their time being planned and compiled, which these settings make cheaper.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    work = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.warehouse.dir", str(work / "warehouse"))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=QUICK_PLANNING)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

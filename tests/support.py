@@ -31,6 +31,13 @@ def second(number: float) -> datetime:
     return EPOCH + timedelta(seconds=number)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame that lives in the JVM, so that reading it again starts no Python workers."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(types.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, types))
+
+
 def land(source: Path, table: Table, rows: pa.Table | Iterable[dict]) -> None:
     """Put a new file into a table's landing folder. Columns that a row lacks are null."""
     if not isinstance(rows, pa.Table):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from rillwork.operators.changelog import top_n_changelog, totals_changelog
 from rillwork.operators.upserts import changes_between
-from tests.support import assert_same_rows, in_order, rows_of
+from tests.support import assert_same_rows, frame, in_order, rows_of
 
 CHANGE_SCHEMA = "version int, id int, team string, score double, _deleted boolean"
 
@@ -23,7 +23,7 @@ changes = st.tuples(
 
 
 def totals_log(spark, history: list[tuple]) -> list[tuple]:
-    rows = spark.createDataFrame([(n, *change) for n, change in enumerate(history)], CHANGE_SCHEMA)
+    rows = frame(spark, [(n, *change) for n, change in enumerate(history)], CHANGE_SCHEMA)
     return rows_of(totals_changelog(rows, ["id"], "version", ["team"], "score", 6))
 
 
@@ -60,7 +60,7 @@ def test_a_corrected_mistake_leaves_no_trace_in_the_total(spark, mistake):
 def test_ranking_changelog_equals_ranking_again_after_every_row(spark, n):
     chance = random.Random(n)
     rows = [(seq, chance.choice("aaab"), seq // 40 + chance.randrange(6)) for seq in range(400)]
-    table = spark.createDataFrame(rows, "seq int, team string, score int")
+    table = frame(spark, rows, "seq int, team string, score int")
 
     log = top_n_changelog(table, ["team"], "seq", "score", n)
 
@@ -77,7 +77,7 @@ def test_ranking_changelog_equals_ranking_again_after_every_row(spark, n):
 
 
 def test_changes_between_two_tables_leave_out_what_is_the_same(spark):
-    old = spark.createDataFrame([(None, 1), (1, None), (2, 2), (3, 3)], "key int, value int")
-    new = spark.createDataFrame([(None, 1), (1, None), (2, None), (4, None)], "key int, value int")
+    old = frame(spark, [(None, 1), (1, None), (2, 2), (3, 3)], "key int, value int")
+    new = frame(spark, [(None, 1), (1, None), (2, None), (4, None)], "key int, value int")
     expected = [(2, None, False), (3, None, True), (4, None, False)]
     assert rows_of(changes_between(old, new, ["key"])) == expected

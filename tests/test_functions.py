@@ -8,11 +8,11 @@ from rillwork.functions.delimited import Dialect, parse_lines
 from rillwork.functions.text import tokens
 from rillwork.functions.times import from_epoch_ms, parse_timestamp
 from rillwork.functions.user_defined import register_functions
-from tests.support import rows_of, second
+from tests.support import frame, rows_of, second
 
 
 def texts(spark, values):
-    return spark.createDataFrame(zip(values), "text string")
+    return frame(spark, zip(values), "text string")
 
 
 def test_only_one_complete_json_object_is_a_document(spark):
@@ -74,7 +74,7 @@ def test_timestamps_are_read_strictly(spark):
 
 
 def test_milliseconds_beyond_any_timestamp_are_no_time(spark):
-    rows = spark.createDataFrame(zip([-(2**63), -1000, 2**63 - 1]), "ms bigint")
+    rows = frame(spark, zip([-(2**63), -1000, 2**63 - 1]), "ms bigint")
     assert rows_of(rows.select(from_epoch_ms("ms"))) == [(None,), (None,), (second(-1),)]
 
 

@@ -10,7 +10,7 @@ from rillwork.operators.as_of import as_of_join
 from rillwork.operators.joins import followed_within, interval_join, not_in_window, window_join
 from rillwork.plans.broadcast import broadcast_limit, count_if_small
 from rillwork.plans.salting import lookup_join, pair_join
-from tests.support import in_order, plan_of, rows_of, second
+from tests.support import frame, in_order, plan_of, rows_of, second
 
 TIMES = ("left_time", "right_time")
 
@@ -22,7 +22,7 @@ def sample(count: int, seed: int) -> list[tuple]:
 
 def side(spark, name: str, rows: list[tuple]):
     timed = [(n, key, None if time is None else second(time)) for n, key, time in rows]
-    return spark.createDataFrame(timed, f"{name}_id int, key int, {name}_time timestamp")
+    return frame(spark, timed, f"{name}_id int, key int, {name}_time timestamp")
 
 
 @pytest.mark.parametrize(("lower", "upper"), [(0, 2), (-3, 3), (2, 7), (-5, -1), (0, 0)])
@@ -107,7 +107,7 @@ def skewed(spark, name: str, hot: dict[int | None, int]):
     """1,800 rows, in which the given keys are repeated and all others occur once."""
     keys = [key for key, count in hot.items() for _ in range(count)]
     keys += range(len(keys), 1800)
-    return spark.createDataFrame(enumerate(keys), f"{name} int, key int")
+    return frame(spark, enumerate(keys), f"{name} int, key int")
 
 
 def largest_share_of_a_task(joined, key: int) -> float:

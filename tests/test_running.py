@@ -10,7 +10,7 @@ from rillwork.operators import running as fold
 from rillwork.operators.count_windows import count_windows, number_rows
 from rillwork.operators.running import final, running
 from rillwork.plans.slices import SLICE, Slices
-from tests.support import in_order, rows_of
+from tests.support import frame, in_order, rows_of
 
 SCHEMA = "key string, time bigint, tie int, value int"
 ORDER = ["time", "tie"]
@@ -60,14 +60,14 @@ def one_at_a_time(rows: list[tuple], keyed: bool) -> list[tuple]:
 )
 def test_results_equal_a_loop_over_the_rows(spark, keys, times):
     rows = sample(times)
-    results = running(spark.createDataFrame(rows, SCHEMA), keys, ORDER, folds())
+    results = running(frame(spark, rows, SCHEMA), keys, ORDER, folds())
     assert rows_of(results) == one_at_a_time(rows, bool(keys))
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "global"])
 def test_seeds_continue_where_earlier_rows_ended(spark, keys):
     rows = sample(list(range(100)))
-    table = spark.createDataFrame(rows, SCHEMA)
+    table = frame(spark, rows, SCHEMA)
     seeds = final(table.where("time < 50"), keys, ORDER, folds())
     results = running(table.where("time >= 50"), keys, ORDER, folds(), seeds=seeds)
     assert rows_of(results) == [row for row in one_at_a_time(rows, bool(keys)) if row[1] >= 50]
@@ -77,7 +77,7 @@ def test_seeds_continue_where_earlier_rows_ended(spark, keys):
 def test_results_do_not_depend_on_the_number_of_tasks(spark, setting, tasks):
     setting("spark.sql.shuffle.partitions", tasks)
     rows = sample(list(range(100)))
-    results = running(spark.createDataFrame(rows, SCHEMA), ["key"], ORDER, folds())
+    results = running(frame(spark, rows, SCHEMA), ["key"], ORDER, folds())
     assert rows_of(results) == one_at_a_time(rows, keyed=True)
 
 
@@ -91,13 +91,13 @@ def test_a_key_with_a_third_of_the_rows_is_cut_small(spark, time):
 
 def test_text_cannot_give_the_order(spark):
     with pytest.raises(TypeError, match="integer or a timestamp"):
-        running(spark.createDataFrame([], SCHEMA), [], ["key"], folds())
+        running(frame(spark, [], SCHEMA), [], ["key"], folds())
 
 
 @pytest.mark.parametrize(("size", "slide"), [(1, 1), (5, 5), (5, 2), (2, 5)])
 def test_count_windows_of_any_shape(spark, size, slide):
     values = list(range(10, 33))
-    numbered = number_rows(spark.createDataFrame(zip(values), "value int"), [], ["value"])
+    numbered = number_rows(frame(spark, zip(values), "value int"), [], ["value"])
     windows = count_windows(numbered, [], size, slide, {"total": F.sum("value")})
     ends = range(slide, len(values) + 1, slide)
     assert rows_of(windows) == [(end, sum(values[max(end - size, 0) : end])) for end in ends]

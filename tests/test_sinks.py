@@ -21,7 +21,7 @@ from rillwork.sinks.logs import UpsertLog
 from rillwork.sinks.tables import AppendTable, KeyedTable
 from rillwork.sources.tables import APP_EVENTS, SCORE_CHANGES
 from rillwork.storage import Folder
-from tests.support import forget_last_batch, in_order, land, rows_of
+from tests.support import forget_last_batch, frame, in_order, land, rows_of
 
 SPECIAL = ["", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "\0", "é", r"\N", "null"]
 TEXTS = [None, *sorted({"".join(parts) for parts in itertools.product(SPECIAL, repeat=3)})]
@@ -33,7 +33,7 @@ def folder(spark, tmp_path) -> Folder:
 
 
 def changes(spark, *rows: tuple):
-    return spark.createDataFrame(rows, "key string, value int, _deleted boolean").coalesce(1)
+    return frame(spark, rows, "key string, value int, _deleted boolean").coalesce(1)
 
 
 def failing_rows(spark, attempts: Path, failures: int):
@@ -96,13 +96,13 @@ def test_any_text_is_a_key_of_its_own_in_an_upsert_log(spark, folder, encoding):
     schema = "key string, value string"
     rows = list(zip(TEXTS, reversed(TEXTS), strict=True))
     log = UpsertLog(folder, ["key"], schema, encoding)
-    log.write(spark.createDataFrame(rows, schema), 0)
+    log.write(frame(spark, rows, schema), 0)
     assert rows_of(log.read()) == in_order(rows)
 
 
 def test_any_text_survives_a_csv_export_that_replaces_an_earlier_one(spark, folder):
     rows = list(zip(TEXTS, reversed(TEXTS), strict=True))
-    table = spark.createDataFrame(rows, "a string, b string")
+    table = frame(spark, rows, "a string, b string")
     export_csv(table.limit(5), folder)
     export_csv(table, folder)
     assert rows_of(read_csv(folder, table.schema)) == in_order(rows)
@@ -182,7 +182,7 @@ def test_cache_entries_reach_a_store_with_their_own_hash_and_lifetime(spark, sou
 
 def test_records_take_the_shape_of_the_kafka_writer(spark):
     schema = "seq int, topic string, partition_no int, rec_key string, rec_value string"
-    rows = spark.createDataFrame([(1, "own", 2, "k", None)], schema)
+    rows = frame(spark, [(1, "own", 2, "k", None)], schema)
     routed = KafkaTopic("broker.invalid:9092").records(rows).first().asDict()
     assert routed == {"topic": "own", "partition": 2, "key": "k", "value": None}
     fixed = KafkaTopic("broker.invalid:9092", "fixed").records(rows.select("rec_value"))

@@ -10,7 +10,7 @@ from rillwork.frames import summing
 from rillwork.operators.expiry import live_values, unanswered
 from rillwork.operators.sessions import sessions
 from rillwork.operators.windows import BOUNDS, by_panes, cumulate, evict, window_aggregate, windowed
-from tests.support import rows_of, second
+from tests.support import frame, rows_of, second
 
 
 def seconds(count: float) -> timedelta:
@@ -19,7 +19,7 @@ def seconds(count: float) -> timedelta:
 
 def readings(spark, *rows: tuple):
     numbered = [(n, second(time), value) for n, (time, value) in enumerate(rows)]
-    return spark.createDataFrame(numbered, "seq int, time timestamp, value bigint")
+    return frame(spark, numbered, "seq int, time timestamp, value bigint")
 
 
 def test_sliding_windows_include_their_start_but_not_their_end(spark):
@@ -29,7 +29,7 @@ def test_sliding_windows_include_their_start_but_not_their_end(spark):
     assert rows_of(totals, "window_start", "sum") == [(second(t), sum) for t, sum in expected]
 
 
-@pytest.mark.parametrize(("size", "slide"), [(30, 10), (25, 10), (10, 10)])
+@pytest.mark.parametrize(("size", "slide"), [(30, 5), (45, 10)])
 def test_panes_give_the_same_windows_as_copying_every_row(spark, size, slide):
     rows = readings(spark, *((time * 0.7, time) for time in range(-60, 60)))
     add_up, shape = summing(BOUNDS, "value"), ("time", seconds(size), seconds(slide))
