@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,10 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, map(F.isnotnull, columns))) if columns else rows
 
 
+def any_null(*columns: str) -> Column:
+    return reduce(or_, map(F.isnull, columns))
+
+
 def row_hash(rows: DataFrame) -> Column:
     """A number that scatters rows, and that a retried task finds again. Maps can't be hashed."""
     return F.hash(*(name for name, data_type in rows.dtypes if "map<" not in data_type))

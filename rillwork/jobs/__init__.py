@@ -64,7 +64,11 @@ from rillwork.jobs.enrichment import (
     event_member_lookup,
     event_user_enrichment,
 )
-from rillwork.jobs.exchange import converted_revenue_by_hour, orders_with_rate_as_of
+from rillwork.jobs.exchange import (
+    converted_revenue_by_hour,
+    orders_with_rate_as_of,
+    rate_validity_periods,
+)
 from rillwork.jobs.feeds import (
     action_lines_ingest,
     code_prefix_routing,
@@ -115,6 +119,7 @@ from rillwork.jobs.scores import (
     score_totals_changelog,
     top_two_scores,
 )
+from rillwork.jobs.text_files import receive_text_files, rescan_changed_files
 from rillwork.jobs.user_state import (
     session_event_history,
     session_recent_events,
@@ -128,7 +133,6 @@ from rillwork.jobs.visitors import (
     page_visitors_estimate,
     visitors_over_time,
 )
-from rillwork.jobs.watched_files import rescan_changed_files
 from rillwork.jobs.words import word_count_files, word_count_stream, word_occurrence_numbers
 
 __all__ = [
@@ -202,6 +206,8 @@ __all__ = [
     "person_catalog_table",
     "person_upsert_snapshot",
     "quoted_csv_load",
+    "rate_validity_periods",
+    "receive_text_files",
     "rescan_changed_files",
     "score_leaderboard_sync",
     "score_snapshot",

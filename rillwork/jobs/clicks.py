@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import stack, summing
+from rillwork.frames import any_null, stack, summing
 from rillwork.functions import json
 from rillwork.functions.times import from_epoch_ms
 from rillwork.jobs.events import named, timed
@@ -34,7 +34,7 @@ def decode_clicks(records: DataFrame) -> DataFrame:
     """Add the event's fields and a ``status``: ``ok``, ``incomplete`` or ``malformed``."""
     checks = {"is_object": json.was_object(), "has_properties": json.is_object("properties")}
     decoded = json.decode(records, "rec_value", {**CLICK_FIELDS, **checks})
-    lacks_field = F.greatest(*map(F.isnull, ["guid", "session_id", "event_name", "event_ts"]))
+    lacks_field = any_null("guid", "session_id", "event_name", "event_ts")
     status = (
         F.when(~F.col("is_object"), "malformed")
         .when(lacks_field | ~F.col("has_properties"), "incomplete")

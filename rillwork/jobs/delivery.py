@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import not_null, stack
+from rillwork.frames import any_null, not_null, stack
 from rillwork.functions import json
 from rillwork.functions.text import join_key
 from rillwork.functions.times import hour_bucket
@@ -30,7 +30,7 @@ def event_archive_parquet(spark: SparkSession, source: str, run: Run | None = No
     job = Job(spark, source, run)
     events = job.stream(APP_EVENTS)
     required = list(EVENT_FIELDS.values())
-    job.archive("incomplete_events", events.where(F.greatest(*map(F.isnull, required))))
+    job.archive("incomplete_events", events.where(any_null(*required)))
     bucket = hour_bucket("arrived_at").alias("bucket")
     # No blank is ever written. Having one is what marks a column as required in the files.
     blanks = {"bigint": F.lit(0), "string": F.lit(""), "map<string,string>": F.create_map()}
@@ -206,8 +206,8 @@ def custom_source_replay(
     job = Job(spark, source, run)
     register_event_replay(spark)
     needed = APP_EVENTS.read(spark, job.source).select("seq", *_PLAIN, "properties").schema
-    location = Folder(spark, APP_EVENTS.path(job.source)).uri
-    events = job.stream_python_source(FORMAT, needed, path=location, bytesPerShare=bytes_per_share)
+    reader = job.python_source(FORMAT).schema(needed).option("bytesPerShare", bytes_per_share)
+    events = reader.load(Folder(spark, APP_EVENTS.path(job.source)).uri)
     return job.result(job.archive("events", events.select("seq", *_PLAIN, _property_count())))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillwork.frames import aggregate, stack
 from rillwork.functions.numbers import is_finite
 from rillwork.functions.times import from_epoch_ms, is_epoch_ms
-from rillwork.operators.as_of import as_of_join
+from rillwork.operators.as_of import as_of_join, with_validity
 from rillwork.sinks.tables import AppendTable, KeyedTable
 from rillwork.sources.tables import FX_ORDERS, RATE_CHANGES
 from rillwork.streaming.job import Job, Run
@@ -54,6 +54,18 @@ def converted_revenue_by_hour(
     return job.report("revenue", aggregate(rated, [hour, "currency"], figures))
 
 
+def rate_validity_periods(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
+    """List every rate with the period in which it held, to audit or explain converted orders.
+
+    A correction replaces the rate of the same time, and a delisted currency has a gap.
+    """
+    job = Job(spark, source, run)
+    changes = job.read(RATE_CHANGES)
+    held = with_validity(changes, ["currency"], "update_time", "change_no", until="valid_to")
+    periods = held.where(F.col("op") != "d").withColumnRenamed("update_time", "valid_from")
+    return job.report("periods", periods.select("currency", "valid_from", "valid_to", "rate"))
+
+
 def _rate_and_correct(job: Job, orders: DataFrame, rates: DataFrame) -> KeyedTable:
     """Orders have no key, so they are corrected together by currency and the batch they came in."""
     rated = job.keyed_table("rated_orders", ["currency", "delivery"])

@@ -19,3 +19,11 @@ FROM ({ORDERS_WITH_RATE_AS_OF})
 WHERE order_time IS NOT NULL AND isfinite(price)
 GROUP BY hour_start, currency
 """
+
+RATE_VALIDITY_PERIODS = """
+SELECT currency, update_time AS valid_from,
+    lead(update_time) OVER (PARTITION BY currency ORDER BY update_time, change_no) AS valid_to, rate
+FROM rate_changes
+WHERE update_time IS NOT NULL
+QUALIFY op != 'd' AND valid_from IS DISTINCT FROM valid_to
+"""

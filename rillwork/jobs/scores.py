@@ -14,7 +14,7 @@ from rillwork.operators.ranking import RANK, top_n
 from rillwork.operators.upserts import from_captured, latest, live
 from rillwork.sinks.tables import KeyedTable
 from rillwork.sources.tables import SCORE_CHANGES
-from rillwork.streaming.groups import derive_groups, keep_latest, keep_value_counts
+from rillwork.streaming.groups import derive_groups, keep_changelog, keep_latest, keep_value_counts
 from rillwork.streaming.job import Job, Run
 
 # Totals are rounded so that the order in which scores were added can't decide a tie.
@@ -48,12 +48,13 @@ def score_stats_by_gender(spark: SparkSession, source: str, run: Run | None = No
 
 
 def score_leaderboard_sync(
-    spark: SparkSession, source: str, run: Run | None = None, *, n: int = 2
+    spark: SparkSession, source: str, run: Run | None = None, *, n: int = 2, changelog: bool = False
 ) -> DataFrame:
     """Keep a table of each gender's highest score totals in step with the database.
 
     All totals are kept, not only the leading ones, so that the next student can move up when a
-    leader's score is lowered, moved or deleted.
+    leader's score is lowered, moved or deleted. With ``changelog``, each revision of a rank is
+    also appended to ``leaderboard_changes``.
     """
     job = Job(spark, source, run)
     counts = keep_value_counts(job, "score_counts", _mirror(job), [*_STUDENT, "score"])
@@ -67,13 +68,16 @@ def score_leaderboard_sync(
         return top_n(rows, ["gender"], order, n).select("gender", RANK, "name", "score_amt")
 
     totals = derive_groups(job, "totals", counts, _STUDENT, add_up, _STUDENT)
-    return job.result(derive_groups(job, "leaderboard", totals, ["gender"], rank, ["gender", RANK]))
+    leaderboard = derive_groups(job, "leaderboard", totals, ["gender"], rank, ["gender", RANK])
+    if changelog:
+        keep_changelog(job, "leaderboard_changes", leaderboard)
+    return job.result(leaderboard)
 
 
 def score_totals_changelog(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
     """Emit the inserts, retractions and deletes of each student's total, change by change."""
     job = Job(spark, source, run)
-    changes = score_upserts(job.read(SCORE_CHANGES)).distinct()
+    changes = score_upserts(job.read(SCORE_CHANGES))
     log = totals_changelog(changes, ["score_id"], "change_no", _STUDENT, "score", _DECIMALS)
     return job.report("changelog", log.withColumnRenamed("total", "score_amt"))
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rillwork.frames import not_null, row_hash, stack
 from rillwork.operators import running as fold
-from rillwork.operators.running import running
+from rillwork.operators.running import running, with_next
+from rillwork.operators.upserts import latest
 from rillwork.plans.broadcast import count_if_small
 from rillwork.plans.search import count_at_or_below
 from rillwork.plans.slices import position
@@ -49,6 +50,14 @@ def as_of_join(
     return resolved.select(*facts.columns, "_version.*")
 
 
+def with_validity(
+    versions: DataFrame, keys: Sequence[str], time: str, tie_break: str, until: str
+) -> DataFrame:
+    """The versions that ever held, with the time ``until`` which they did; null for the last."""
+    held = latest(not_null(versions, *keys, time), [*keys, time], [tie_break])
+    return with_next(held, keys, [time], F.col(time), until)
+
+
 def _search_timelines(
     facts: DataFrame, history: DataFrame, keys: Sequence[str], version_count: int
 ) -> DataFrame:

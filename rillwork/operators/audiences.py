@@ -1,6 +1,8 @@
 """Exact counts over sets of user ids."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ def with_membership(
     people: DataFrame, rows: DataFrame, member: str, audiences: Mapping[str, Column]
 ) -> DataFrame:
     """Add a flag per audience: whether any of the person's rows meets its condition."""
-    relevant = rows.where(F.greatest(F.lit(False), *audiences.values()))
+    relevant = rows.where(reduce(or_, audiences.values()))
     flags = aggregate(relevant, [member], {n: F.bool_or(test) for n, test in audiences.items()})
     known = {name: F.col(name).eqNullSafe(True) for name in audiences}
     return people.join(flags, member, "left").withColumns(known)

@@ -13,7 +13,7 @@ from rillwork.frames import not_null, stack
 from rillwork.functions.numbers import ReversibleSum
 from rillwork.operators import running as fold
 from rillwork.operators.ranking import RANK, top_n
-from rillwork.operators.running import running
+from rillwork.operators.running import running, with_previous
 from rillwork.operators.upserts import DELETED
 from rillwork.plans.slices import SLICE, Slices
 from rillwork.session import materialize
@@ -44,20 +44,15 @@ def totals_changelog(
     """The changelog of a count and a sum per group, as a keyed table changes.
 
     Args:
-        changes: Upserts and tombstones, each with a different ``version``.
+        changes: Upserts and tombstones, in the order of ``version``. Repeats count once.
         groups: The columns to total by. A change may move a row from one group to another.
 
     Returns:
         ``version``, the groups, ``kind``, ``row_count`` and ``total``.
     """
     row = F.when(~F.col(DELETED), F.struct(F.struct(*groups).alias("group"), F.col(value)))
-    steps = running(
-        changes.select(*keys, version, row.alias("new")),
-        keys,
-        [version],
-        {"before": fold.last(F.struct(F.col("new").alias("row")))},
-        include_current=False,
-    )
+    rows = materialize(changes.select(*keys, version, row.alias("new")).distinct())
+    steps = with_previous(rows, keys, [version], F.col("new"), "old")
     effects = materialize(_effects_on_groups(steps, version, value))
 
     sums = ReversibleSum.fitting(effects, F.col("added"))
@@ -75,7 +70,7 @@ def totals_changelog(
 
 def _effects_on_groups(steps: DataFrame, version: str, value: str) -> DataFrame:
     """One row per change and group it touches: the growth in rows, and the values in and out."""
-    old, new = F.col("before.row"), F.col("new")
+    old, new = F.col("old"), F.col("new")
     touched = F.array_distinct(F.array_compact(F.array(old["group"], new["group"])))
     leaves, enters = (row["group"].eqNullSafe(F.col("touched")) for row in (old, new))
     return steps.withColumn("touched", F.explode(touched)).select(

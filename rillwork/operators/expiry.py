@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import micros
-from rillwork.operators import running as fold
-from rillwork.operators.running import running
+from rillwork.operators.running import with_next
 from rillwork.operators.windows import period_start
-from rillwork.plans.slices import position
 
 _LIFETIMES_PER_BUCKET = 16
 
@@ -60,14 +58,7 @@ def unanswered(
 
     Every row is a request or an answer. An answer thus settles only the latest request.
     """
-    backwards = {
-        "_time_left": F.bitwise_not(position(rows, time)),
-        "_ties_left": F.bitwise_not(position(rows, tie_break)),
-    }
-    following = {"_next": fold.last(F.struct(F.when(is_answer, F.col(time)).alias("answered_at")))}
-    linked = running(
-        rows.withColumns(backwards), keys, list(backwards), following, include_current=False
-    )
+    linked = with_next(rows, keys, [time, tie_break], F.when(is_answer, F.col(time)), "_answer_at")
     requests = linked.where(~is_answer).withColumn("deadline", F.col(time) + F.lit(timeout))
-    in_time = (F.col("_next.answered_at") < F.col("deadline")).eqNullSafe(True)
+    in_time = (F.col("_answer_at") < F.col("deadline")).eqNullSafe(True)
     return requests.where(~in_time).select(*rows.columns, "deadline")

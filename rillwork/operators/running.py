@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rillwork.frames import stack
-from rillwork.plans.slices import SLICE, Slices
+from rillwork.plans.slices import SLICE, Slices, position
 
 
 @dataclass(frozen=True)
@@ -112,6 +112,25 @@ def final(
     return _reduce(stack(_with_values(rows, folds), seeds), keys, order, folds)
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the value of the key's row before, as ``lag`` does."""
+    # The struct keeps a null value from being skipped.
+    folds = {name: last(F.struct(value.alias("value")))}
+    linked = running(rows, keys, order, folds, include_current=False)
+    return linked.withColumn(name, F.col(name)["value"])
+
+
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the value of the key's row after, as ``lead`` does."""
+    backwards = {f"_against_{column}": F.bitwise_not(position(rows, column)) for column in order}
+    linked = with_previous(rows.withColumns(backwards), keys, list(backwards), value, name)
+    return linked.drop(*backwards)
+
+
 def _carries(
     sliced: DataFrame,
     slices: Slices,

@@ -31,14 +31,18 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return top_n(rows, keys, newest_first, 1, rank=f"_{RANK}").drop(f"_{RANK}")
 
 
+def paired_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of two tables with its other columns as ``_old`` and ``_new``; null if absent."""
+    values = F.struct(*(column for column in new.columns if column not in keys))
+    both = stack(old.select(*keys, values.alias("_old")), new.select(*keys, values.alias("_new")))
+    return aggregate(both, keys, {side: F.any_value(side, True) for side in ("_old", "_new")})
+
+
 def changes_between(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fewest changes that turn one table with unique keys into another."""
     if old is None:
         return as_upserts(new)
-    values = F.struct(*(column for column in new.columns if column not in keys))
-    both = stack(old.select(*keys, values.alias("_old")), new.select(*keys, values.alias("_new")))
-    paired = aggregate(both, keys, {side: F.any_value(side, True) for side in ("_old", "_new")})
-    changed = paired.where(~F.col("_old").eqNullSafe(F.col("_new")))
+    changed = paired_by_key(old, new, keys).where(~F.col("_old").eqNullSafe(F.col("_new")))
     changes = changed.select(*keys, "_new.*", F.isnull("_new").alias(DELETED))
     return changes.select(*new.columns, DELETED)
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillwork.storage import Folder
+
 
 @dataclass(frozen=True)
 class Table:
@@ -22,14 +24,12 @@ class Table:
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(source))
 
-    def stream(
-        self, spark: SparkSession, source: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path must be a folder, while a pattern may match a folder or a single file.
-        return reader.parquet(f"{source}/{{{self.name}}}.parquet")
+    def stream(self, spark: SparkSession, source: str, **options: str | int) -> DataFrame:
+        path = self.path(source)
+        if Folder(spark, path).is_file():
+            # A stream's path must be a folder, unless it is a pattern.
+            path = f"{source}/{{{self.name}}}.parquet"
+        return spark.readStream.schema(self.schema).options(**options).parquet(path)
 
 
 _ARRIVAL = "seq bigint, arrived_at timestamp"

@@ -42,6 +42,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match, relative to it."""
         found = self._files.globStatus((self / pattern)._location) or []

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.frames import Transform, cached, stack, summing, unchanged
-from rillwork.operators.upserts import DELETED, as_upserts, changes_between, latest, tombstones
+from rillwork.operators.changelog import revisions
+from rillwork.operators.upserts import (
+    DELETED,
+    as_upserts,
+    changes_between,
+    latest,
+    paired_by_key,
+    tombstones,
+)
 from rillwork.sinks.tables import AppendTable, KeyedTable
 from rillwork.streaming.job import Job
 
@@ -121,6 +129,24 @@ def derive_groups(
     return table
 
 
+def keep_changelog(job: Job, name: str, upstream: KeyedTable) -> AppendTable:
+    """Append, with its ``kind``, every row that a batch puts into or takes out of another table.
+
+    That table must have one row per key.
+    """
+    log = job.append_table(name)
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        touched = changes.select(upstream.keys)
+        old, new = (upstream.before(n, among=touched) for n in (batch_id, batch_id + 1))
+        steps = paired_by_key(new.limit(0) if old is None else old, new, upstream.keys)
+        emitted = revisions(steps, F.col("_old"), F.col("_new"))
+        log.write(emitted.select("kind", *upstream.keys, "image.*"), batch_id)
+
+    upstream.follow(update)
+    return log
+
+
 def keep_value_counts(
     job: Job, name: str, upstream: KeyedTable, columns: Sequence[str]
 ) -> KeyedTable:

@@ -7,9 +7,8 @@ from datetime import timedelta
 from functools import partial
 from typing import Protocol, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from rillwork.frames import cached, empty
 from rillwork.functions.times import duration
@@ -96,16 +95,19 @@ class Job:
         """The table's rows as they arrive."""
         if self.run.as_batch or table.name in self.run.inputs:
             return self.read(table)
-        return table.stream(self.spark, self.source, self.run.files_per_batch)
+        return table.stream(self.spark, self.source, **self._batch_limit)
 
-    def stream_python_source(
-        self, name: str, schema: StructType | str, **options: str | int
-    ) -> DataFrame:
-        """The rows of a registered Python data source as they arrive."""
+    def reader(self) -> DataFrameReader | DataStreamReader:
+        """For other inputs, the kind of reader that the run asks for."""
+        if self.run.as_batch:
+            return self.spark.read
+        return self.spark.readStream.options(**self._batch_limit)
+
+    def python_source(self, name: str) -> DataFrameReader | DataStreamReader:
+        """A reader for a registered Python data source."""
         # Spark can't drain such a source by itself: after a crash it would only redo one batch.
         self._spark_can_drain = False
-        reader = self.spark.read if self.run.as_batch else self.spark.readStream
-        return reader.format(name).schema(schema).options(**options).load()
+        return self.reader().format(name)
 
     def ticks(self) -> DataFrame:
         """A stream that has a row at every trigger, for work that no input sets off."""
@@ -215,6 +217,11 @@ class Job:
         self.finish()
         return rows if self._is_scratch else self.export(name, rows)
 
+    @property
+    def _batch_limit(self) -> dict[str, int]:
+        limit = self.run.files_per_batch
+        return {} if limit is None else {"maxFilesPerTrigger": limit}
+
     def _mirrored(self, name: str, table: AnyTable) -> AnyTable:
         if name in self._unused_mirrors:
             table.follow(self._unused_mirrors.pop(name).write)

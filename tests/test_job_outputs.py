@@ -209,6 +209,21 @@ def test_a_rank_that_stops_being_kept_gets_a_tombstone(spark, source, run):
     assert records == [(0, "f,1", "f,1,0,,,31"), (1, "f,1", None), (1, "f,2", "f,2,0,,,31")]
 
 
+def test_the_leaderboard_changelog_retracts_a_leader_who_is_deleted(spark, source, run):
+    for change_no, (op, name, score) in enumerate([("c", "A", 5), ("c", "B", 9), ("d", "B", 9)]):
+        change = {"change_no": change_no, "op": op, "score_id": score}
+        row = {"name": name, "gender": "f", "score": score}
+        land(source, tables.SCORE_CHANGES, [change | {"after_row": row}])
+    jobs.score_leaderboard_sync(spark, source, replace(run, files_per_batch=2), changelog=True)
+    assert rows_of(files(spark, run, "leaderboard_changes"), "batch", "rn", "kind", "name") == [
+        (0, 1, "+I", "B"),
+        (0, 2, "+I", "A"),
+        (1, 1, "+U", "A"),
+        (1, 1, "-U", "B"),
+        (1, 2, "-D", "A"),
+    ]
+
+
 def test_the_log_of_joined_users_equals_their_table(spark, awkward, run):
     users = jobs.user_name_join_sync(spark, awkward, run)
     log = UpsertLog(Folder(spark, f"{run.output}/users_log"), ["guid"], users.schema.toDDL(), "csv")

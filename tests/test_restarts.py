@@ -33,6 +33,7 @@ BATCH_JOBS = {
     "nested_name_fields",
     "person_catalog_table",
     "quoted_csv_load",
+    "rate_validity_periods",
     "score_totals_changelog",
     "slowest_input_watermark",
     "top_two_scores",

@@ -1,20 +1,25 @@
 """Sources: every row once, however the reading is divided."""
 
 import json
+import os
 import sqlite3
 from contextlib import closing
+from dataclasses import replace
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rillwork import Run, jobs
+from rillwork import jobs
+from rillwork.sources.captured import from_change_events
 from rillwork.sources.database import scan_db_api, scan_jdbc
-from rillwork.sources.event_replay import FORMAT, register_event_replay
+from rillwork.sources.event_replay import FORMAT, EventReplaySource, register_event_replay
 from rillwork.sources.kafka import KafkaLog, as_records
 from rillwork.sources.logs import header
-from rillwork.sources.tables import APP_EVENTS, CLICK_LOG
+from rillwork.sources.tables import APP_EVENTS, CLICK_LOG, PERSON_LOG
 from tests.support import land, rows_of, second
 
 CLUSTERED_KEYS = [-(2**63), *range(98), 2**63 - 1]
@@ -49,7 +54,7 @@ def test_a_jdbc_table_serves_as_the_lookup_table(spark, source, run, tmp_path):
     assert rows_of(people) == PEOPLE
     assert rows_per_task(people) == [25] * 4
     land(source, APP_EVENTS, [{"seq": 1, "guid": 3}, {"seq": 2, "guid": 500}])
-    run = Run(run.output, run.checkpoint, inputs={"members": people})
+    run = replace(run, inputs={"members": people})
     assert rows_of(jobs.event_member_lookup(spark, source, run), "seq", "name") == [(1, "é '3' ")]
 
 
@@ -87,3 +92,57 @@ def test_a_kafka_partition_without_a_stop_is_read_to_its_end():
     assert json.loads(options["assign"]) == {"clicks": [0, 1]}
     assert json.loads(options["startingOffsets"]) == {"clicks": {"0": 5, "1": 0}}
     assert json.loads(options["endingOffsets"]) == {"clicks": {"0": 9, "1": -1}}
+
+
+def test_text_files_are_numbered_in_order_and_feed_other_jobs(spark, source, run, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2k")
+    landed = []
+    for minute, (feed, count) in enumerate([("codes", 3000), ("chat", 2), ("codes", 5)]):
+        lines = [f"line {minute}-{n}" for n in range(count)]
+        file = source / f"feed={feed}" / f"{9 - minute}.txt"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join(lines))
+        os.utime(file, (60 * minute, 60 * minute))
+        landed += [(second(60 * minute), feed, line) for line in lines]
+        if minute > 0:
+            received = jobs.receive_text_files(spark, source, run)
+
+    assert rows_of(received) == [(seq, *line) for seq, line in enumerate(landed, start=1)]
+    words = jobs.word_count_stream(spark, run.output)
+    assert rows_of(words) == [("1-0", 1), ("1-1", 1), ("LINE", 2)]
+
+
+def test_change_events_from_a_log_can_stand_in_for_the_table(spark, source, run):
+    def row(score_id: int, score: float) -> dict:
+        return {"score_id": score_id, "name": "A", "gender": "f", "score": score}
+
+    events = [
+        {"op": "u", "after": row(1, 9.5), "source": {"lsn": 3}},
+        {"op": "r", "after": row(1, 5.0), "source": {"lsn": 1}},
+        {"op": "c", "after": row(2, 7.0), "source": {"lsn": 2}},
+        {"op": "d", "before": row(2, 7.0), "source": {"lsn": 4}},
+    ]
+    land(source, PERSON_LOG, [{"rec_value": text} for text in [*map(json.dumps, events), None]])
+    schema = "score_id bigint, name string, gender string, score double"
+    records = PERSON_LOG.stream(spark, source)
+    changes = from_change_events(records, schema, "score_id", "lsn")
+
+    mirror = jobs.score_snapshot(spark, source, replace(run, inputs={"score_changes": changes}))
+
+    assert rows_of(mirror) == [(1, 3, "A", "f", 9.5)]
+
+
+def test_a_cancelled_replay_reader_closes_its_file(spark, data):
+    source = EventReplaySource({"path": APP_EVENTS.path(data / "sf0.001")})
+    reader = source.reader(StructType.fromDDL(source.schema()))
+    before = len(os.listdir("/dev/fd"))
+    batches = reader.read(reader.partitions()[0])
+    next(batches)
+    assert len(os.listdir("/dev/fd")) == before + 1
+    batches.close()
+    assert len(os.listdir("/dev/fd")) == before
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, source):
+    with pytest.raises(AnalysisException, match="app_events"):
+        jobs.user_sessions(spark, source)
