@@ -1,5 +1,6 @@
 """Stream analytics for app events on PySpark: windows, joins, rankings, change capture, sinks."""
 
+from rillwork.sinks.tables import read_table
 from rillwork.streaming.job import Job, Run
 
-__all__ = ["Job", "Run"]
+__all__ = ["Job", "Run", "read_table"]

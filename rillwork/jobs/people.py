@@ -133,6 +133,7 @@ def person_catalog_table(
         "USING parquet LOCATION {location}",
         location=location,
     )
+    spark.sql(f"ALTER TABLE {database}.person_records SET LOCATION {{location}}", location=location)
     spark.sql(
         f"""
         CREATE OR REPLACE VIEW {database}.persons AS
@@ -149,7 +150,6 @@ def person_catalog_table(
         f"CREATE VIEW IF NOT EXISTS {database}.person_ages AS "
         f"SELECT id, name, age FROM {database}.persons"
     )
-    spark.catalog.refreshTable(f"{database}.person_records")
     for statement in (f"SHOW TABLES IN {database}", f"DESCRIBE {database}.persons"):
         _log.info("%s: %s", statement, spark.sql(statement).collect())
     return spark.table(f"{database}.persons")

@@ -4,8 +4,11 @@ A batch is written aside and then renamed to ``batch=N``. Readers therefore see
 none, and a replayed batch finds its folder and changes nothing. Because a table can be read as
 it was before any batch, a replay also starts from the same state as the first attempt. Like
 Spark's own checkpoints, this needs storage on which a rename is atomic.
+
+They do for plain Spark what a table format's idempotent append and ``MERGE`` would.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -14,7 +17,7 @@ from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.frames import join_groups, run_through, stack
@@ -24,6 +27,8 @@ from rillwork.storage import Folder
 
 BATCH = "batch"
 
+_KEY_NOTE = "_key.json"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 _log = logging.getLogger(__name__)
@@ -65,7 +70,7 @@ class AppendTable:
             side_by_side(self.folder.spark, actions)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
-        found = self._written or [int(name.split("=")[1]) for name in self.folder.glob("batch=*")]
+        found = self._written or [int(name.split("=")[1]) for name in self.folder.glob("*=*")]
         return sorted(batch_id for batch_id in found if before is None or batch_id < before)
 
     def scan(self, batch_ids: Sequence[int]) -> DataFrame:
@@ -132,6 +137,9 @@ class KeyedTable(AppendTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Apply changes. Rows in which ``_deleted`` is true delete their key."""
+        if not (self.folder / _KEY_NOTE).exists():
+            key = {"keys": self.keys, "version": self.version}
+            self.folder.write_note(_KEY_NOTE, json.dumps(key))
         super().write(as_upserts(rows), batch_id)
         if self.keys and (batch_id + 1) % self.compact_every == 0 and self.batch_ids(batch_id):
             merged = self._merged(batch_id + 1, among=None)
@@ -164,6 +172,13 @@ class KeyedTable(AppendTable):
         )
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of an append or keyed table, also while a job is writing to it."""
+    folder = Folder(spark, path)
+    key = folder.read_note(_KEY_NOTE)
+    return (AppendTable(folder) if key is None else KeyedTable(folder, **json.loads(key))).read()
+
+
 def _limit(rows: DataFrame, among: DataFrame | None) -> DataFrame:
     if among is None or not among.columns:
         return rows

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on shared storage. Only names pass through this class, never data."""
+    """A path on shared storage. Only names and notes pass through this class, never data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -55,6 +57,21 @@ class Folder:
         """Create an empty file in this folder unless it is already there."""
         self._files.createNewFile((self / name)._location)
 
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file in this folder, or None if there is none."""
+        note = self / name
+        if not note.exists():
+            return None
+        with closing(self._files.open(note._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Create a small file in this folder. It appears whole or not at all."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(draft._location)) as stream:
+            stream.write(text.encode())
+        draft.rename_to(self / name)
+
     def rename_to(self, target: Folder) -> None:
         """Move this folder to a name that is still free."""
         if target.exists():

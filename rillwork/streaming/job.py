@@ -1,5 +1,6 @@
 """Where a job reads, writes and saves its progress, and how its streaming queries are run."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
@@ -25,6 +26,7 @@ OPENING_BATCH = -1
 CLOSING_BATCH = 10**12
 
 _ENDED = "input-ended"
+_RUN_ID = "_run_id"
 
 AnyTable = TypeVar("AnyTable", bound=AppendTable)
 
@@ -127,9 +129,9 @@ class Job:
     ) -> UpsertLog:
         return self._mirrored(name, UpsertLog(self.output / name, keys, schema, encoding))
 
-    def state_table(self, name: str, keys: Sequence[str] = (), **options) -> KeyedTable:
+    def state_table(self, name: str, keys: Sequence[str] = ()) -> KeyedTable:
         """State that each batch replaces by key, or as a whole if there are no keys."""
-        return KeyedTable(self.checkpoint / "state" / name, keys, **options)
+        return KeyedTable(self.checkpoint / "state" / name, keys)
 
     def state_log(self, name: str) -> AppendTable:
         """State to which each batch only adds."""
@@ -188,6 +190,8 @@ class Job:
         """Run until the input is worked through or, for a live run, until a query is stopped."""
         if self._unused_mirrors:
             raise ValueError(f"No output table to mirror is named {sorted(self._unused_mirrors)}.")
+        if not self._is_scratch:
+            self._claim_folders()
         prepare_checkpoints(self.checkpoint)
         queries = []
         try:
@@ -214,7 +218,8 @@ class Job:
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """The result of a batch job: exported if the caller gave a ``Run``, else left lazy."""
-        self.finish()
+        if self.run.every is not None or self.run.mirrors:
+            raise ValueError("A batch job can't keep running or be mirrored.")
         return rows if self._is_scratch else self.export(name, rows)
 
     @property
@@ -222,6 +227,21 @@ class Job:
         limit = self.run.files_per_batch
         return {} if limit is None else {"maxFilesPerTrigger": limit}
 
+    def _claim_folders(self) -> None:
+        """Tie the output to the checkpoint, or batches of another run would pass for replays."""
+        is_new = not (self.checkpoint / "progress").exists()
+        if self.checkpoint.read_note(_RUN_ID) is None:
+            self.checkpoint.write_note(_RUN_ID, uuid.uuid4().hex)
+        # A batch saves no progress, so nothing can resume it.
+        run_id = uuid.uuid4().hex if self.run.as_batch else self.checkpoint.read_note(_RUN_ID)
+        if is_new and self.output.read_note(_RUN_ID) is None:
+            self.output.write_note(_RUN_ID, run_id)
+        if self.output.read_note(_RUN_ID) != run_id:
+            raise ValueError(
+                f"{self.output.path} and {self.checkpoint.path} don't belong to one streaming run. "
+                "Resume with both of its folders, or start with two new ones."
+            )
+
     def _mirrored(self, name: str, table: AnyTable) -> AnyTable:
         if name in self._unused_mirrors:
             table.follow(self._unused_mirrors.pop(name).write)

@@ -17,10 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rillwork import Run
-from rillwork.sinks.tables import AppendTable, KeyedTable
+from rillwork import Run, read_table
 from rillwork.sources.tables import Table
-from rillwork.storage import Folder
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -61,13 +59,11 @@ def forget_last_batch(checkpoint: str) -> None:
 
 
 def output(spark: SparkSession, run: Run, name: str) -> DataFrame:
-    """An appended output of a job, as another application would read it."""
-    return AppendTable(Folder(spark, f"{run.output}/{name}")).read()
+    return read_table(spark, f"{run.output}/{name}")
 
 
 def state(spark: SparkSession, run: Run, name: str) -> DataFrame:
-    """What a job remembers in a state table that each batch replaces as a whole."""
-    return KeyedTable(Folder(spark, f"{run.checkpoint}/state/{name}"), []).read()
+    return read_table(spark, f"{run.checkpoint}/state/{name}")
 
 
 def eventually(holds: Callable[[], object], seconds: float = 90) -> None:

@@ -13,7 +13,6 @@ from rillwork import jobs
 from rillwork.cli import main
 from rillwork.jobs.visitors_sql import EXACT_PAGE_VISITORS
 from rillwork.sinks.logs import UpsertLog
-from rillwork.sinks.tables import KeyedTable
 from rillwork.sources import tables
 from rillwork.storage import Folder
 from tests import awkward_tables
@@ -124,7 +123,7 @@ def test_draws_are_even_and_repeatable_and_decide_the_best_copy(spark, source, r
     assert set(draws) == set(range(10, 100)) and all(850 < n < 1150 for n in draws.values())
     best = [max((c for c in copies if c[0] == seq), key=lambda c: (c[2], -c[1])) for seq in (0, 1)]
     assert [copy for copy in copies if copy[3]] == best
-    by_user = KeyedTable(Folder(spark, f"{run.output}/best_by_user"), ["guid"]).read()
+    by_user = output(spark, run, "best_by_user")
     assert rows_of(by_user, "guid", "copy_no") == [copy[:2] for copy in best]
     assert list(Path(run.output).glob("unmatched/*/bucket=1970-01-01--01/*.parquet"))
     assert rows_of(jobs.enrich_and_rank_events(spark, source)) == rows_of(result)

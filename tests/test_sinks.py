@@ -5,6 +5,7 @@ import json
 import sqlite3
 import uuid
 from contextlib import closing
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from rillwork import Run, jobs
+from rillwork import jobs, read_table
 from rillwork.sinks.database import DatabaseTable
 from rillwork.sinks.files import export_csv, read_csv
 from rillwork.sinks.kafka import KafkaTopic
@@ -39,7 +40,7 @@ def changes(spark, *rows: tuple):
 def failing_rows(spark, attempts: Path, failures: int):
     """Rows of which the last can't be computed in the first few attempts."""
 
-    @F.udf("bigint")
+    @F.udf("bigint", useArrow=False)
     def flaky(number: int) -> int:
         if number == 2:
             (attempts / uuid.uuid4().hex).touch()
@@ -62,7 +63,7 @@ def test_a_write_that_keeps_failing_leaves_nothing(spark, folder, tmp_path):
     table.write(spark.range(7, 8), 0)
     with pytest.raises(PythonException, match="disk full"):
         table.write(failing_rows(spark, tmp_path / "attempts", failures=3), 1)
-    assert rows_of(AppendTable(folder).read()) == [(7,)]
+    assert rows_of(read_table(spark, folder.path)) == [(7,)]
 
 
 @pytest.mark.parametrize("compact_every", [2, 100])
@@ -79,7 +80,7 @@ def test_a_batch_replaces_whole_groups_and_history_stays_readable(spark, folder,
         table.write(changes(spark, *rows), batch_id)
     table.write(changes(spark, ("replayed", 0, False)), 4)
 
-    assert rows_of(KeyedTable(folder, ["key"]).read()) == [("a", 7), ("a", 7), ("b", 6)]
+    assert rows_of(read_table(spark, folder.path)) == [("a", 7), ("a", 7), ("b", 6)]
     assert rows_of(table.before(2)) == [(None, 3), ("a", 5)]
     assert rows_of(table.before(3)) == [("a", 5)]
 
@@ -88,7 +89,7 @@ def test_a_compacted_tombstone_still_outranks_an_older_change(spark, folder):
     table = KeyedTable(folder, ["key"], version=["value"], compact_every=2)
     for batch_id, row in enumerate([("a", 1, False), ("a", 3, True), ("a", 2, False)]):
         table.write(changes(spark, row), batch_id)
-    assert table.read().isEmpty()
+    assert read_table(spark, folder.path).isEmpty()
 
 
 @pytest.mark.parametrize("encoding", ["csv", "json"])
@@ -132,7 +133,7 @@ def test_a_database_follows_the_leaderboard_through_a_crash(spark, source, run,
     connect = partial(sqlite3.connect, tmp_path / "test.sqlite", timeout=60)
     columns = (("gender", "TEXT"), ("rn", "INTEGER"), ("name", "TEXT"))
     mirror = DatabaseTable(connect, "leaders", columns, ("gender", "rn"), connections=1)
-    run = Run(run.output, run.checkpoint, mirrors={"leaderboard": mirror})
+    run = replace(run, mirrors={"leaderboard": mirror})
 
     def change(number: int, op: str, name: str, score: int) -> dict:
         row = {"name": name, "gender": "f", "score": score}
@@ -166,7 +167,7 @@ def test_cache_entries_reach_a_store_with_their_own_hash_and_lifetime(spark, sou
 
     events = [{"seq": 1, "event_name": "old"}, {"seq": 2, "event_name": "new", "duration_ms": 60}]
     land(source, APP_EVENTS, [event | {"guid": 5, "page_id": "home"} for event in events])
-    run = Run(run.output, run.checkpoint, mirrors={"cache": KeyValueStore(RecordingClient)})
+    run = replace(run, mirrors={"cache": KeyValueStore(RecordingClient)})
 
     jobs.event_key_value_cache(
         spark, source, run, hash_name=F.col("page_id"), ttl_seconds=F.col("duration_ms")

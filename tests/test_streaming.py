@@ -222,8 +222,19 @@ def test_a_landing_folder_without_files_gives_an_empty_result(spark, source, run
     assert jobs.user_sessions(spark, source, run).count() == 1
 
 
+def test_an_output_cannot_be_continued_by_another_run(spark, source, run, tmp_path):
+    land(source, APP_EVENTS, [event(1, 0)])
+    jobs.event_publish_log(spark, source, run)
+    other = str(tmp_path / "other")
+    for change in ({"checkpoint": other}, {"output": f"{other}-output"}, {"as_batch": True}):
+        with pytest.raises(ValueError, match="don't belong to one streaming run"):
+            jobs.event_publish_log(spark, source, replace(run, **change))
+
+
 def test_settings_that_make_no_sense_are_refused(spark, data, run):
     with pytest.raises(ValueError, match="keeps running"):
         replace(run, every=ONE_SECOND, end_of_input=True)
+    with pytest.raises(ValueError, match="can't keep running"):
+        jobs.member_tags(spark, data / "sf0.001", replace(run, every=ONE_SECOND))
     with pytest.raises(ValueError, match="misspelt"):
         jobs.user_sessions(spark, data / "sf0.001", replace(run, mirrors={"misspelt": Preview("")}))
