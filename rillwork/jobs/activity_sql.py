@@ -49,7 +49,7 @@ GROUP BY guid, start
 """
 
 EVICTED_WINDOW_COUNTS = f"""
-WITH judged AS (
+WITH tagged AS (
     SELECT *, event_ts > max(event_ts) OVER (PARTITION BY guid, start) - 10000
         AND event_name IS DISTINCT FROM 'e0x' AS kept
     FROM {_TUMBLING}
@@ -57,7 +57,7 @@ WITH judged AS (
 )
 SELECT guid, {bounds(30_000)}, count(*) FILTER (kept) AS kept_count,
     count(*) FILTER (NOT kept) AS evicted_count, (sum(duration_ms) FILTER (kept))::BIGINT AS kept_ms
-FROM judged
+FROM tagged
 GROUP BY guid, start
 """
 

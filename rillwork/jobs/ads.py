@@ -147,9 +147,9 @@ def ad_click_through(
     job = Job(spark, source, run)
     events = job.read(APP_EVENTS).withColumn("ad_id", F.col("properties")["adId"])
     shows, clicks = shows_and_clicks(timed(events, "ad_id"), "ad_id")
-    judged = followed_within(shows, clicks, ["guid", "ad_id"], _TIMES, within, "clicked")
+    tagged = followed_within(shows, clicks, ["guid", "ad_id"], _TIMES, within, "clicked")
     counts = aggregate(
-        judged,
+        tagged,
         ["ad_id", F.date_trunc("hour", "shown_at").alias("hour_start")],
         {"show_count": F.count("*"), "clicked_count": F.count_if("clicked")},
     )

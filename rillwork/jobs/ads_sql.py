@@ -44,7 +44,7 @@ WHERE guid NOT IN (SELECT guid FROM c WHERE c.window_start = s.window_start)
 """
 
 AD_CLICK_THROUGH = f"""{_SIDES},
-judged AS (
+tagged AS (
     SELECT ad_id, {at(floor_to("event_ts", 3_600_000))} AS hour_start, EXISTS (
         SELECT 1 FROM c
         WHERE c.guid = s.guid AND c.ad_id = s.ad_id AND c.event_ts - s.event_ts BETWEEN 0 AND 2000
@@ -54,6 +54,6 @@ judged AS (
 )
 SELECT ad_id, hour_start, count(*) AS show_count, count(*) FILTER (clicked) AS clicked_count,
     clicked_count / show_count AS click_rate
-FROM judged
+FROM tagged
 GROUP BY ad_id, hour_start
 """

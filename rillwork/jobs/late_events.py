@@ -1,6 +1,6 @@
 """Which events come too late, and what windows that close on time emit and lose.
 
-Lateness is judged row by row in arrival order, so no result depends on how the stream is batched.
+Lateness is decided row by row in arrival order, so no result depends on how the stream is batched.
 """
 
 from datetime import timedelta
@@ -76,8 +76,8 @@ def cart_windows_on_time(
     def count(events: DataFrame, _: Reach, batch_id: int) -> None:
         adds = windowed(timed(events.where("is_add")), "event_at", size, slide)
         missed = window_had_closed(millis(allowance)).cast("int")
-        judged = adds.withColumns({"on_time_count": 1 - missed, "missed_count": missed})
-        merge_into(counts, judged, add_up, batch_id)
+        tagged = adds.withColumns({"on_time_count": 1 - missed, "missed_count": missed})
+        merge_into(counts, tagged, add_up, batch_id)
 
     is_add = F.col("event_name") == "addcart"
     events = job.stream(APP_EVENTS).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate, stack, summing
+from rillwork.frames import aggregate, cached, stack, summing
 from rillwork.jobs.events import named, timed
 from rillwork.operators.audiences import (
     first_sightings,
@@ -27,7 +27,8 @@ def visitors_over_time(spark: SparkSession, source: str, run: Run | None = None)
     counts, users = job.append_table("visitors"), Seen(job, "users", ["guid"])
 
     def count(events: DataFrame, batch_id: int) -> None:
-        with users.news(first_sightings(events, "guid", "seq"), batch_id) as newcomers:
+        sightings = first_sightings(events, "guid", "seq")
+        with users.news(sightings, batch_id) as newcomers, cached(newcomers):
             growth = running_distinct(events.select("seq"), newcomers, "seq", "newcomers")
             visitors = F.col("newcomers") + users.count_before(batch_id)
             counts.write(growth.select("seq", visitors.alias("visitors")), batch_id)

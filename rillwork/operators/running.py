@@ -81,6 +81,8 @@ def running(
 ) -> DataFrame:
     """Add each fold's result over the key's rows so far, as a column of the fold's name.
 
+    The rows are read more than once, and must be the same each time.
+
     Args:
         keys: The grouping columns; none for one aggregate over all rows. Null is a key.
         order: Integer or timestamp columns without nulls that order a key's rows.

@@ -118,14 +118,14 @@ def evict(
         {"_rows": F.count("*"), **{name: F.sum(value) for name, value in sums.items()}},
     )
     cutoff = F.max(time).over(Window.partitionBy(*group)) - F.lit(keep)
-    judged = tallies.withColumn("_kept", (F.col(time) > cutoff) & ~F.col("_unwanted"))
+    tagged = tallies.withColumn("_kept", (F.col(time) > cutoff) & ~F.col("_unwanted"))
     kept = F.col("_kept")
     figures = {
         "kept_count": F.sum(F.when(kept, F.col("_rows")).otherwise(0)),
         "evicted_count": F.sum(F.when(~kept, F.col("_rows")).otherwise(0)),
         **{name: F.sum(F.when(kept, F.col(name))) for name in sums},
     }
-    return aggregate(judged, group, figures)
+    return aggregate(tagged, group, figures)
 
 
 def join_in_order(text: str, order: Sequence[str], separator: str) -> Column:

@@ -10,7 +10,7 @@ from rillwork.session import task_count
 
 _SHARES_PER_TASK = 8
 _MAX_SHARES = 16_384
-_SAMPLES_PER_SHARE = 256
+_SAMPLES_PER_SHARE = 16
 
 # A key that spans this many quantiles holds about half of one task's fair share, or more.
 _HOT_SPAN = _SHARES_PER_TASK // 2 + 1
@@ -19,17 +19,19 @@ _HOT_SPAN = _SHARES_PER_TASK // 2 + 1
 def quantiles(rows: DataFrame, columns: Sequence[Column]) -> list[list[int]]:
     """For each integer column, values that cut the rows into about equal shares.
 
-    They are estimated from a sample whose size depends on the number of tasks and not on the
-    data. They only steer where rows are processed, so no result depends on them.
+    They are estimated from a sample of one task's worth of rows, which is enlarged if the input
+    turns out to be small. They only steer where rows are processed; no result depends on them.
     """
-    row_count = rows.count()
-    if row_count == 0:
-        return [[] for _ in columns]
-    shares = min(_SHARES_PER_TASK * task_count(rows.sparkSession), _MAX_SHARES)
-    sample = rows.sample(min(1.0, shares * _SAMPLES_PER_SHARE / row_count), seed=0)
+    tasks = task_count(rows.sparkSession)
+    shares = min(_SHARES_PER_TASK * tasks, _MAX_SHARES)
     levels = F.expr(f"array({', '.join(f'{n / shares}D' for n in range(1, shares))})")
     estimates = [F.percentile_approx(column, levels, 4 * shares) for column in columns]
-    return list(sample.agg(*estimates).collect()[0])
+    fraction, enough = 1 / tasks, shares * _SAMPLES_PER_SHARE
+    while True:
+        size, *cuts = rows.sample(fraction, seed=0).agg(F.count("*"), *estimates).collect()[0]
+        if size >= enough or fraction == 1:
+            return [found or [] for found in cuts]
+        fraction = min(1.0, fraction * 4 * enough / max(size, 1))
 
 
 def hot_values(cuts: Sequence[int]) -> list[int]:

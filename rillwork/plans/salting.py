@@ -1,6 +1,6 @@
 """Equi-joins in which the rows of a hot key are shared among tasks. A null key matches nothing.
 
-Adaptive execution isn't enough for this. It judges skew by input bytes, so it misses a key whose
+Adaptive execution isn't enough for this. It measures skew by input bytes, so it misses a key whose
 few thousand rows a side make millions of matches. It also can't split a full join, or a join to
 an aggregate.
 """

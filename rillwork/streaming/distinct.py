@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate, cached, join_groups, summing
+from rillwork.frames import aggregate, join_groups, summing
 from rillwork.sinks.tables import AppendTable, BatchHandler, KeyedTable
 from rillwork.sources.logs import POSITION, without_redeliveries
 from rillwork.streaming.groups import merge_into
@@ -35,13 +35,13 @@ class Seen:
 
     @contextmanager
     def news(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Of rows with unique keys, those whose key is new. They are remembered and cached."""
+        """Of rows with unique keys, those whose key is new. Their keys are remembered."""
         known = self._log.before(batch_id)
         if known is not None:
             if self._rising is not None:
                 known = known.where(F.col(self._rising) >= rows.agg(F.min(self._rising)).scalar())
             rows = join_groups(rows, known, self._keys, "left_anti")
-        with cached(rows):
+        with self._job.shared_with_state(rows, batch_id):
             self._job.commit(batch_id, {}, {self._log: rows.select(*self._keys)})
             yield rows
 
@@ -49,7 +49,7 @@ class Seen:
 def each_batch_of_new_records(
     job: Job, name: str, records: DataFrame, handle: BatchHandler
 ) -> None:
-    """``Job.each_batch`` for a partitioned log, without redelivered records. Batches are cached."""
+    """``Job.each_batch`` for a partitioned log, without redelivered records."""
     seen = Seen(job, name, POSITION, rising="offset_no")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:

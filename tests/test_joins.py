@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from rillwork.operators.as_of import as_of_join
 from rillwork.operators.joins import followed_within, interval_join, not_in_window, window_join
 from rillwork.plans.broadcast import broadcast_limit, count_if_small
 from rillwork.plans.salting import lookup_join, pair_join
-from tests.support import frame, in_order, plan_of, rows_of, second
+from rillwork.sources.tables import APP_EVENTS
+from tests.support import frame, in_order, land, plan_of, rows_of, second
 
 TIMES = ("left_time", "right_time")
+TEN_SECONDS = timedelta(seconds=10)
 
 
 def sample(count: int, seed: int) -> list[tuple]:
@@ -41,8 +44,8 @@ def test_interval_join_includes_both_ends(spark, lower, upper):
 def test_followed_within_needs_no_pairs(spark):
     left, right = sample(150, 3), sample(30, 4)
     sides = side(spark, "left", left), side(spark, "right", right)
-    judged = followed_within(*sides, ["key"], TIMES, timedelta(seconds=3), "followed")
-    assert rows_of(judged, "left_id", "followed") == [
+    tagged = followed_within(*sides, ["key"], TIMES, timedelta(seconds=3), "followed")
+    assert rows_of(tagged, "left_id", "followed") == [
         (n, key is not None and any(k == key and 0 <= t - time <= 3 for _, k, t in right))
         for n, key, time in left
     ]
@@ -62,17 +65,47 @@ def test_followed_within_needs_no_pairs(spark):
 def test_window_join_never_pairs_across_a_boundary(spark, how, keys):
     left = side(spark, "left", [(0, 1, 0), (1, 2, 9.999), (2, None, 5)])
     right = side(spark, "right", [(0, 1, 9), (1, 1, 3), (2, 2, 10), (3, None, 5)])
-    joined = window_join(left, right, ["key"], TIMES, timedelta(seconds=10), how)
+    joined = window_join(left, right, ["key"], TIMES, TEN_SECONDS, how)
     assert rows_of(joined, "key") == list(zip(keys))
 
 
+@pytest.mark.parametrize(
+    ("join", "expected"),
+    [
+        (partial(interval_join, lower=timedelta(0), upper=TEN_SECONDS), [(0, 1)]),
+        (partial(window_join, size=TEN_SECONDS, how="full"), [(None, 3), (0, 1), (2, None)]),
+    ],
+    ids=["interval", "full window"],
+)
+def test_watermarked_streams_are_joined_and_forgotten(spark, setting, source, run, join, expected):
+    setting("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    for batch in ([(0, 1, 101), (1, 1, 102), (2, 2, 103), (3, 3, 104)], [(4, 1, 999), (5, 2, 999)]):
+        rows = [{"seq": n, "guid": key, "arrived_at": second(time)} for n, key, time in batch]
+        land(source, APP_EVENTS, rows)
+    events = APP_EVENTS.stream(spark, source, maxFilesPerTrigger=1)
+    sides = [
+        events.where(F.col("seq") % 2 == parity)
+        .selectExpr(f"seq {name}_id", "guid key", f"arrived_at {name}_time")
+        .withWatermark(f"{name}_time", "1 second")
+        for parity, name in enumerate(["left", "right"])
+    ]
+
+    writer = join(*sides, ["key"], TIMES).writeStream.trigger(availableNow=True)
+    query = writer.start(run.output, checkpointLocation=run.checkpoint)
+    query.awaitTermination()
+
+    assert rows_of(spark.read.parquet(run.output), "left_id", "right_id") == expected
+    first, both, final = (batch.stateOperators[0].numRowsTotal for batch in query.recentProgress)
+    assert final == both - first
+
+
 def test_an_unknown_key_might_be_anyone(spark):
     empty_window, known_window, unknown_window = 1, 11, 21
     left = [(0, None, empty_window), (1, 1, known_window), (2, 2, known_window)]
     left += [(3, None, known_window), (4, 2, unknown_window)]
     right = [(0, 1, known_window), (1, None, unknown_window)]
     sides = side(spark, "left", left), side(spark, "right", right)
-    kept = not_in_window(*sides, "key", TIMES, timedelta(seconds=10))
+    kept = not_in_window(*sides, "key", TIMES, TEN_SECONDS)
     assert rows_of(kept, "left_id") == [(0,), (2,)]
 
 
