@@ -5,6 +5,7 @@ import inspect
 import re
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,6 @@ from pyspark.sql import SparkSession
 from rillwork import Run, jobs
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-_RUN_OPTIONS = ("every", "end_of_input", "as_batch", "files_per_batch", "allow_disorder")
 
 
 def span(text: str) -> timedelta:
@@ -42,9 +42,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     name, source, rows_to_show = options.pop("job"), options.pop("source"), options.pop("show")
-    run = Run(**{option: options.pop(option) for option in ("output", "checkpoint", *_RUN_OPTIONS)})
+    settings = [field.name for field in fields(Run) if field.name in options]
+    try:
+        run = Run(**{setting: options.pop(setting) for setting in settings})
+    except ValueError as conflict:
+        parser.error(str(conflict))
     spark = SparkSession.builder.appName(f"rillwork {name}").getOrCreate()
     result = getattr(jobs, name)(spark, source, run, **options)
     if rows_to_show:

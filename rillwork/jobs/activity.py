@@ -9,20 +9,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate
+from rillwork.frames import aggregate, summing
 from rillwork.jobs.events import MARKER, timed
 from rillwork.operators.custom import GroupLogic, apply_to_groups
 from rillwork.operators.ranking import RANK, top_n
-from rillwork.operators.windows import (
-    BOUNDS,
-    by_panes,
-    evict,
-    join_in_order,
-    window_aggregate,
-    windowed,
-)
+from rillwork.operators.windows import BOUNDS, by_panes, evict, join_in_order, windowed
 from rillwork.sources.tables import APP_EVENTS
-from rillwork.streaming.groups import derive_groups, keep_aggregate
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.windows import keep_sessions, merge_windows, recompute_windows
 
@@ -127,22 +119,25 @@ def page_top_events_sliding(
     """Find each page's event types with the highest mean duration in sliding windows."""
     job = Job(spark, source, run)
     page_window = ["page_id", *BOUNDS]
-    means = window_aggregate(
-        timed(job.stream(APP_EVENTS), "page_id", "event_name", "duration_ms"),
-        ["page_id", "event_name"],
-        "event_at",
-        {"avg_ms": F.sum("duration_ms") / F.count("*")},
-        size,
-        slide,
-        close_after,
-    )
-    by_event = keep_aggregate(job, "mean_durations", means, [*page_window, "event_name"])
+    events = timed(job.stream(APP_EVENTS), "page_id", "event_name", "duration_ms")
+    add_up = summing([*page_window, "event_name"], "duration_ms", "actions")
 
-    def rank(rows: DataFrame) -> DataFrame:
-        ranked = top_n(rows, page_window, [F.desc("avg_ms"), "event_name"], n)
+    def rank(totals: DataFrame) -> DataFrame:
+        means = totals.withColumn("avg_ms", F.col("duration_ms") / F.col("actions"))
+        ranked = top_n(means, page_window, [F.desc("avg_ms"), "event_name"], n)
         return ranked.select(*page_window, RANK, "event_name", "avg_ms")
 
-    top = derive_groups(job, "top_events", by_event, page_window, rank, [*page_window, RANK])
+    top = merge_windows(
+        job,
+        "top_events",
+        events.selectExpr("page_id", "event_name", "event_at", "duration_ms", "1 AS actions"),
+        page_window,
+        summarize=lambda batch: by_panes(batch, "event_at", size, slide, add_up),
+        merge=add_up,
+        report=rank,
+        time="event_at",
+        close_after=close_after,
+    )
     return job.result(top)
 
 

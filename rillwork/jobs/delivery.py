@@ -200,13 +200,13 @@ def event_side_outputs(
 
 
 def custom_source_replay(
-    spark: SparkSession, source: str, run: Run | None = None, *, bytes_per_share: int = 16 * 2**20
+    spark: SparkSession, source: str, run: Run | None = None, *, readers: int = 4
 ) -> DataFrame:
-    """Read the events through the ``event_replay`` source, with a parallel reader per share."""
+    """Read the events through the ``event_replay`` source, with at least that many readers."""
     job = Job(spark, source, run)
     register_event_replay(spark)
     needed = APP_EVENTS.read(spark, job.source).select("seq", *_PLAIN, "properties").schema
-    reader = job.python_source(FORMAT).schema(needed).option("bytesPerShare", bytes_per_share)
+    reader = job.python_source(FORMAT).schema(needed).option("readers", readers)
     events = reader.load(Folder(spark, APP_EVENTS.path(job.source)).uri)
     return job.result(job.archive("events", events.select("seq", *_PLAIN, _property_count())))
 

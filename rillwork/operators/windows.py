@@ -55,6 +55,8 @@ def window_aggregate(
 
 def period_start(time: str, period: timedelta) -> Column:
     """The start of the tumbling period that a timestamp falls in."""
+    if period <= timedelta(0):
+        raise ValueError(f"A length of time must be positive, not {period}.")
     instant = F.unix_micros(time)
     return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(period))))
 

@@ -40,6 +40,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     if spark.conf.get(STATE_STORE_SETTING, None) is None:
         for key, value in STATE_STORE_DEFAULTS.items():
             _set_default(spark, key, value)
+    # Spark's default encoding of timestamps has no statistics by which old rows could be skipped.
+    _set_default(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     if _is_one_machine(spark):
         cores = max(spark.sparkContext.defaultParallelism, 8)
         _set_default(spark, "spark.sql.shuffle.partitions", str(cores))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,9 @@ class PartitionedTable:
     def complete_partitions(self) -> DataFrame:
         """The partitions that have a success file."""
         found = [self._values(path) for path in self.folder.glob(f"{self._pattern}/{SUCCESS_FILE}")]
-        return self._spark.createDataFrame(found, self.read().select(self.partition_by).schema)
+        types = pa.schema((column, pa.string()) for column in self.partition_by)
+        named = [dict(zip(self.partition_by, values, strict=True)) for values in found]
+        return self._spark.createDataFrame(pa.Table.from_pylist(named, types))
 
     def read(self) -> DataFrame:
         return self._spark.table(self.name).drop(BATCH)

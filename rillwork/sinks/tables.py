@@ -142,14 +142,19 @@ class KeyedTable(AppendTable):
             self.folder.write_note(_KEY_NOTE, json.dumps(key))
         super().write(as_upserts(rows), batch_id)
         if self.keys and (batch_id + 1) % self.compact_every == 0 and self.batch_ids(batch_id):
-            merged = self._merged(batch_id + 1, among=None)
-            # A versioned tombstone must stay, to outrank older changes that are still to come.
-            self._compacted.write(merged if self.version else as_upserts(live(merged)), batch_id)
+            self._compact(batch_id)
 
     def before(self, batch_id: int | None, among: DataFrame | None = None) -> DataFrame | None:
         merged = self._merged(batch_id, among)
         return None if merged is None else live(merged)
 
+    def _compact(self, batch_id: int) -> None:
+        merged = self._merged(batch_id + 1, among=None)
+        # A versioned tombstone must stay, to outrank older changes that are still to come.
+        kept = merged if self.version else as_upserts(live(merged))
+        times = _times(kept.select(self.keys))
+        self._compacted.write(kept.sort(times) if times else kept, batch_id)
+
     def _merged(self, before: int | None, among: DataFrame | None) -> DataFrame | None:
         batch_ids = self.batch_ids(before)
         if not batch_ids:
@@ -182,8 +187,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def _limit(rows: DataFrame, among: DataFrame | None) -> DataFrame:
     if among is None or not among.columns:
         return rows
+    # A batch mostly touches recent windows, so a bound on their time lets the scan skip the rest.
+    for time in _times(among):
+        rows = rows.where(F.isnull(time) | (F.col(time) >= among.agg(F.min(time)).scalar()))
     return join_groups(rows, among.distinct(), among.columns, "left_semi")
 
 
+def _times(keys: DataFrame) -> list[str]:
+    """The first timestamp column, if there is one."""
+    return [name for name, data_type in keys.dtypes if data_type == "timestamp"][:1]
+
+
 def _was_stopped(error: Exception) -> bool:
     return any(sign in str(error) for sign in ("SPARK_JOB_CANCELLED", "InterruptedException"))

@@ -4,6 +4,7 @@ After ``register_event_replay(spark)``, ``spark.read`` and ``spark.readStream``
 ``format("event_replay")`` with the URI of a Parquet file or folder of app events.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from rillwork.sources.tables import APP_EVENTS
 
 FORMAT = "event_replay"
 
+_MAX_BYTES_PER_SHARE = 128 * 2**20
+
 
 @dataclass
 class Share(InputPartition):
@@ -40,7 +43,7 @@ class _Files:
 
     def __init__(self, options: dict[str, str], schema: StructType):
         self._location = options["path"]
-        self._bytes_per_share = int(options.get("bytesPerShare", 16 * 2**20))
+        self._readers = int(options.get("readers", 1))
         self._types = to_arrow_schema(schema)
 
     def listing(self) -> list[fs.FileInfo]:
@@ -53,7 +56,8 @@ class _Files:
 
     def shares(self, files: list[fs.FileInfo]) -> list[Share]:
         """Divide by size alone, so that planning opens no file."""
-        strides = {file.path: -(-file.size // self._bytes_per_share) for file in files}
+        size = min(sum(file.size for file in files) // self._readers + 1, _MAX_BYTES_PER_SHARE)
+        strides = {file.path: math.ceil(file.size / size) for file in files}
         return [Share(path, n, stride) for path, stride in strides.items() for n in range(stride)]
 
     def read(self, partition: Share | None) -> Iterator[pa.RecordBatch]:
@@ -91,7 +95,10 @@ class _StreamReader(_Files, DataSourceStreamReader):
 
 
 class EventReplaySource(DataSource):
-    """Serves app events. A narrower schema given to the reader limits the columns read."""
+    """Serves app events, in at least as many shares as the option ``readers`` asks for.
+
+    A narrower schema given to the reader limits the columns read.
+    """
 
     @classmethod
     def name(cls) -> str:

@@ -69,14 +69,21 @@ def merge_groups(
     keys: Sequence[str],
     merge: Transform,
     summarize: Transform = unchanged,
+    report: Transform = unchanged,
 ) -> KeyedTable:
-    """Keep ``merge`` of each group's stored result and the summary of its new rows."""
-    table = job.keyed_table(name, keys)
+    """Keep ``report`` of each group's summary, into which the summary of new rows is merged."""
+    table, summaries = job.keyed_table(name, keys), job.state_table(name, keys)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update_in_place(batch: DataFrame, batch_id: int) -> None:
         merge_into(table, summarize(batch), merge, batch_id)
 
-    job.each_batch(name, rows, update)
+    def update_both(batch: DataFrame, batch_id: int) -> None:
+        news = summarize(batch)
+        merged = merge(stack(summaries.before(batch_id, among=news.select(*keys)), news))
+        with job.shared_with_state(merged, batch_id):
+            job.commit(batch_id, {table: report(merged)}, {summaries: merged})
+
+    job.each_batch(name, rows, update_in_place if report is unchanged else update_both)
     return table
 
 

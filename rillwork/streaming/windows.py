@@ -29,13 +29,14 @@ def merge_windows(
     *,
     summarize: Transform,
     merge: Transform,
+    report: Transform = unchanged,
     time: Column | str,
     close_after: timedelta | None,
 ) -> AppendTable:
-    """Keep a summary per window, into which the summary of each batch can be merged."""
+    """Keep ``report`` of a summary per window, into which each batch's summary is merged."""
     if close_after is None:
-        return merge_groups(job, name, rows, keys, merge, summarize)
-    return _emit_when_closed(job, name, rows, time, close_after, summarize=summarize, merge=merge)
+        return merge_groups(job, name, rows, keys, merge, summarize, report)
+    return _emit_when_closed(job, name, rows, time, close_after, summarize, merge, report)
 
 
 def recompute_windows(

@@ -63,9 +63,9 @@ def test_the_replay_source_gives_its_readers_disjoint_shares(spark, data, tmp_pa
     pq.write_table(pq.read_table(APP_EVENTS.path(data / "sf0.001")), file, row_group_size=100)
     register_event_replay(spark)
 
-    served = spark.read.format(FORMAT).load(str(file), bytesPerShare=file.stat().st_size // 3)
+    served = spark.read.format(FORMAT).load(str(file), readers=3)
 
-    assert len(rows_per_task(served)) >= 3
+    assert len(rows_per_task(served)) == 3
     assert served.orderBy("seq").collect() == spark.read.parquet(str(file)).orderBy("seq").collect()
 
 
