@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,9 +15,7 @@ QUICK_PLANNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
@@ -28,7 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.crossJoin.enabled", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config(map=QUICK_PLANNING)
         .getOrCreate()
@@ -43,29 +42,41 @@ def data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+def pytest_collection_modifyitems(items) -> None:
+    """Start the background cases first and ask for them last, with the other tests between."""
+    background = [item for item in items if "together" in item.fixturenames]
+    starters = {item.function: item for item in reversed(background)}.values()
+    items.sort(key=lambda item: 0 if item in starters else 2 if item in background else 1)
+
+
 @pytest.fixture(scope="session")
-def case_pool():
+def background(spark):
+    """Threads, and a session whose settings and streams are apart from the other tests'."""
     pool = ThreadPoolExecutor(4)
-    yield pool, {}
+    yield pool, prepare(spark.newSession()), {}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def together(request, case_pool, tmp_path_factory):
-    """Run ``check(folder, **parameters)`` for the selected cases of a test, several at a time.
+def together(request, background, tmp_path_factory):
+    """Run ``check(spark, folder, **parameters)`` for all selected cases of a test at once.
 
     Small jobs spend their time planning, on one core. Each case still passes or fails by itself.
     """
-    pool, started = case_pool
+    pool, spark, started = background
+
+    def run_case(check) -> None:
+        def bound(case):
+            return partial(check, spark, tmp_path_factory.mktemp("case"), **case.callspec.params)
 
-    def wait_for_own_case(check) -> None:
+        if request.node in started:
+            return started[request.node].result()
         for case in request.session.items:
-            if case.function is request.function and case.nodeid not in started:
-                folder = tmp_path_factory.mktemp("case")
-                started[case.nodeid] = pool.submit(check, folder, **case.callspec.params)
-        started[request.node.nodeid].result()
+            if case.function is request.function and case is not request.node:
+                started[case] = pool.submit(bound(case))
+        return bound(request.node)()
 
-    return wait_for_own_case
+    return run_case
 
 
 @pytest.fixture

@@ -13,32 +13,32 @@ STATED_JOBS = [name for name in jobs.__all__ if statement_of(getattr(jobs, name)
 pytestmark = pytest.mark.parametrize("name", STATED_JOBS)
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> Path:
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Path:
     source = tmp_path_factory.mktemp("awkward")
     for table, rows in awkward_tables.build(seed=1).items():
         land(source, table, reversed(rows))
     return source
 
 
-@pytest.fixture(scope="module")
-def nothing(tmp_path_factory) -> Path:
+@pytest.fixture(scope="session")
+def nothing(spark, tmp_path_factory) -> Path:
     source = tmp_path_factory.mktemp("nothing")
     for table in awkward_tables.build():
         land(source, table, [])
     return source
 
 
-def test_usual_input(spark, data, together, name):
-    def check(_: Path, name: str) -> None:
+def test_usual_input(data, together, name):
+    def check(spark, _: Path, name: str) -> None:
         job, source = getattr(jobs, name), data / "sf0.001"
         assert_matches_sql(job(spark, source), source, statement_of(job))
 
     together(check)
 
 
-def test_awkward_input_as_a_batch(spark, awkward, together, name):
-    def check(folder: Path, name: str) -> None:
+def test_awkward_input_as_a_batch(awkward, together, name):
+    def check(spark, folder: Path, name: str) -> None:
         job = getattr(jobs, name)
         can_be_batch = job is not jobs.exactly_once_line_pairs
         run = Run(f"{folder}/output", f"{folder}/checkpoint", as_batch=can_be_batch)
@@ -47,8 +47,8 @@ def test_awkward_input_as_a_batch(spark, awkward, together, name):
     together(check)
 
 
-def test_empty_input(spark, nothing, together, name):
-    def check(_: Path, name: str) -> None:
+def test_empty_input(nothing, together, name):
+    def check(spark, _: Path, name: str) -> None:
         job = getattr(jobs, name)
         assert_matches_sql(job(spark, nothing), nothing, statement_of(job))
 

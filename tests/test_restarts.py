@@ -12,7 +12,8 @@ from rillwork.sources.tables import MEMBERS
 from tests import awkward_tables
 from tests.support import assert_matches_sql, forget_last_batch, land, statement_of
 
-BATCH_JOBS = {
+# Batch jobs have no progress to resume, and the recovery drill brings its own crash.
+NOT_RESUMED = {
     "ad_click_through",
     "audience_membership",
     "audience_overlap",
@@ -40,7 +41,7 @@ BATCH_JOBS = {
     "word_count_files",
 }
 STREAMING_JOBS = [
-    name for name in jobs.__all__ if name not in BATCH_JOBS and statement_of(getattr(jobs, name))
+    name for name in jobs.__all__ if name not in NOT_RESUMED and statement_of(getattr(jobs, name))
 ]
 
 
@@ -52,8 +53,8 @@ def in_three_parts(rows: list[dict], seed: str) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_job_resumes_without_losing_or_repeating(spark, together, name):
-    def check(folder: Path, name: str) -> None:
+def test_job_resumes_without_losing_or_repeating(together, name):
+    def check(spark, folder: Path, name: str) -> None:
         job = getattr(jobs, name)
         statement = statement_of(job)
         source, run = folder / "source", Run(f"{folder}/output", f"{folder}/checkpoint")

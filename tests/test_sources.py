@@ -6,6 +6,7 @@ import sqlite3
 from contextlib import closing
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,15 +133,20 @@ def test_change_events_from_a_log_can_stand_in_for_the_table(spark, source, run)
     assert rows_of(mirror) == [(1, 3, "A", "f", 9.5)]
 
 
-def test_a_cancelled_replay_reader_closes_its_file(spark, data):
-    source = EventReplaySource({"path": APP_EVENTS.path(data / "sf0.001")})
-    reader = source.reader(StructType.fromDDL(source.schema()))
-    before = len(os.listdir("/dev/fd"))
+@pytest.mark.skipif(not Path("/proc/self/fd").exists(), reason="needs a list of open files")
+def test_a_cancelled_replay_reader_closes_its_file(spark, source):
+    def open_inputs() -> list[str]:
+        targets = map(os.path.realpath, Path("/proc/self/fd").iterdir())
+        return [target for target in targets if target.startswith(str(source))]
+
+    land(source, APP_EVENTS, [{"seq": 1}])
+    replay = EventReplaySource({"path": APP_EVENTS.path(source)})
+    reader = replay.reader(StructType.fromDDL(replay.schema()))
     batches = reader.read(reader.partitions()[0])
     next(batches)
-    assert len(os.listdir("/dev/fd")) == before + 1
+    assert open_inputs()
     batches.close()
-    assert len(os.listdir("/dev/fd")) == before
+    assert not open_inputs()
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, source):

@@ -65,8 +65,8 @@ CLOSING_JOBS = [
 
 
 @pytest.mark.parametrize("name", CLOSING_JOBS)
-def test_closing_loses_nothing_that_comes_in_time(spark, together, name):
-    def check(folder, name: str) -> None:
+def test_closing_loses_nothing_that_comes_in_time(together, name):
+    def check(spark, folder, name: str) -> None:
         job, source = getattr(jobs, name), folder / "source"
         for table, rows in awkward_tables.build(seed=3, start=10**6).items():
             land(source, table, rows[: len(rows) // 2])
