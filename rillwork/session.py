@@ -80,10 +80,10 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, shared).make_temporary(f"rillwork-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once, into the shared folder, for a plan that reads them several times."""
     path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
