@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -20,6 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays take up to fifty times the bytes of the text that they are made from.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:
@@ -38,6 +39,8 @@ def map_batches(
     """Run ``work`` over each partition. It yields the columns of the schema, as any sequences."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
 
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
@@ -65,6 +68,25 @@ def values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def rows_in(batches: Batches) -> Iterator[tuple]:
+    """The rows of the batches, one at a time."""
+    for batch in batches:
+        columns = (c.to_pylist() if c.null_count else values(c).tolist() for c in batch.columns)
+        yield from zip(*columns)
+
+
+def columns_in(rows: Iterator[tuple], size: int = 10_000) -> Iterator[Sequence]:
+    """Gather rows into the columns of batches."""
+    while batch := list(islice(rows, size)):
+        yield [list(column) for column in zip(*batch)]
+
+
+def lists_of(owners: np.ndarray, count: int, **fields: Sequence) -> pa.Array:
+    """``count`` lists of structs. ``owners`` rises, and names the list of each struct."""
+    bounds = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields.values(), fields))
+
+
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indexes of the ranges ``start .. start + length - 1``, one range after another."""
     before = np.cumsum(lengths) - lengths
@@ -72,7 +94,7 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def compress_texts(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``packed_text``, which is a third smaller than a shuffle would make it."""
+    """Replace ``text`` by ``packed_text``, a third smaller than a shuffle would make it."""
 
     def compress(texts: pa.Array) -> Sequence:
         return [list(map(zstandard.ZstdCompressor(1).compress, values(texts.cast(pa.binary()))))]

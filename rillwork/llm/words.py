@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from rillwork.llm.batches import spread, values
+from rillwork.llm.batches import values
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -29,8 +29,8 @@ class Words:
     def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE):
         closed = pc.binary_join_element_wise(texts.cast(pa.string()), "", chr(separators[0]))
         self._text_starts, self._bytes = bytes_of(closed)
-        marks = self._bytes.tobytes().translate(bytes(b not in separators for b in range(256)))
-        self._edges = np.flatnonzero(np.diff(np.frombuffer(marks, bool), prepend=False))
+        in_word = outside(self._bytes.tobytes(), separators)
+        self._edges = np.flatnonzero(np.diff(in_word, prepend=False))
         words_and_gaps = strings_between(self._edges, self._bytes)
         encoded = words_and_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
         self.vocabulary = encoded.dictionary
@@ -49,8 +49,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that is the same in every batch."""
-        words = values(self.vocabulary.cast(pa.large_binary()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[self.codes]
+        return hashes_of(self.vocabulary)[self.codes]
 
     def places(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of words start and end in their texts, in code points."""
@@ -64,45 +63,21 @@ class Words:
         return starts - origin, ends - origin
 
 
-class WordMemo:
-    """Remembers a row of numbers per word. ``compute`` gives the rows of new words as bytes.
+def outside(data: bytes, members: bytes) -> np.ndarray:
+    """For each byte of the data, whether it is none of the members."""
+    return np.frombuffer(data.translate(_marks(members)), bool)
+
+
+def _marks(members: bytes) -> bytes:
+    marks = np.ones(256, bool)
+    marks[np.frombuffer(members, np.uint8)] = False
+    return marks.tobytes()
 
-    It starts afresh once it holds ``capacity`` bytes, so it changes speed and never results.
-    """
 
-    _ENTRY_BYTES = 140
-
-    def __init__(
-        self, compute: Callable[[list[str]], Iterable[bytes]], dtype: str, capacity: int = 48 << 20
-    ):
-        self._compute, self._dtype, self._capacity = compute, np.dtype(dtype), capacity
-        self._known: dict[str, bytes] = {}
-        self._size = 0
-
-    def table(self, vocabulary: pa.Array, width: int) -> np.ndarray:
-        """The rows of distinct words, if all have the same width."""
-        return np.frombuffer(b"".join(self._rows(vocabulary)), self._dtype).reshape(-1, width)
-
-    def chain(self, vocabulary: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of a sequence of words end to end, and the bounds of each word's row."""
-        rows = self._rows(vocabulary)
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows)) // self._dtype.itemsize
-        starts = np.cumsum(lengths) - lengths
-        numbers = np.frombuffer(b"".join(rows), self._dtype)
-        return numbers[spread(starts[codes], lengths[codes])], bounds_of(lengths[codes])
-
-    def _rows(self, vocabulary: pa.Array) -> list[bytes]:
-        if self._size > self._capacity:
-            self._known, self._size = {}, 0
-        words = values(vocabulary)
-        rows = list(map(self._known.get, words))
-        missing = [place for place, row in enumerate(rows) if row is None]
-        if missing:
-            new = words[missing].tolist()
-            for place, word, row in zip(missing, new, self._compute(new), strict=True):
-                rows[place] = self._known[word] = row
-                self._size += self._ENTRY_BYTES + len(word) + len(row)
-        return rows
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the texts end to end, and the number of the text that each is in."""
+    points = np.frombuffer(str(bytes_of(texts)[1], "utf-8").encode("utf-32-le"), "<u4")
+    return points, np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +109,12 @@ def sums_between(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    encoded = values(strings.cast(pa.large_binary()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+
+
 def extend_hash(state: np.ndarray, item: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more item each."""
     state = (state ^ item) * _SCATTER
