@@ -76,7 +76,7 @@ def forward_backward(
     forward = _in_turn(odds * ties, odds, ones)
     backward = _in_turn((odds * np.roll(ties, -1))[::-1], odds[::-1], ones)[::-1]
     both = forward * backward / odds
-    paired = forward[:-1] * ties[1:] * backward[1:]
+    paired = forward[:-1] * (ties * follows)[1:] * backward[1:]
     expected_pairs = np.sum(paired / (1 + forward[:-1] + backward[1:] + paired))
     return both / (1 + both), expected_pairs, np.log1p(forward).sum()
 

@@ -1,4 +1,4 @@
-"""The optimizer that fits the small models."""
+"""Fitting the small models, on samples of bounded size."""
 
 from collections import deque
 from collections.abc import Callable
@@ -6,11 +6,33 @@ from collections.abc import Callable
 import numpy as np
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+Linear = Callable[[np.ndarray], np.ndarray]
 
+_PENALTY = 0.1
 _REMEMBERED_STEPS = 8
 _SMALLEST_STEP = 1e-10
 
 
+def sigmoid(scores: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -scores))
+
+
+def fit_logistic(
+    scores_of: Linear, transposed: Linear, labels: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """Logistic regression on labels from 0 to 1, with weights held loosely to those at the start.
+
+    The features come as the linear map from weights to the examples' scores, and its transpose.
+    """
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores, moved = scores_of(weights), weights - start
+        loss = np.sum(np.logaddexp(0, scores) - labels * scores) + _PENALTY * _dot(moved, moved) / 2
+        return loss, transposed(sigmoid(scores) - labels) + _PENALTY * moved
+
+    return minimize(objective, start, steps=200)
+
+
 def minimize(
     objective: Objective, start: np.ndarray, steps: int = 80, tolerance: float = 1e-5
 ) -> np.ndarray:

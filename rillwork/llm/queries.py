@@ -47,8 +47,8 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's toxicity and offending spans. The labels of a fifth are held out."""
     documents, held_out = read_documents(spark, source), in_fold(0, 5)
-    tokens = toxicity.label_tokens(documents, read_labels(spark, source).where(~held_out))
-    return toxicity.score_toxicity(documents, toxicity.fit_tagger(tokens)).select(
+    model = toxicity.fit_toxicity(documents, read_labels(spark, source).where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

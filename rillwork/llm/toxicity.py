@@ -1,11 +1,12 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 ``fit_tagger`` learns from labelled tokens. Where only whole documents are labelled,
-``label_tokens`` first works out which of their words are to blame. ``score_toxicity`` then tags
-every text in one pass without a shuffle.
+``fit_toxicity`` first works out which of their words are to blame, and also learns how much of such
+words makes a document toxic. ``score_toxicity`` tags every text in one pass without a shuffle.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,67 +14,99 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import stack
+from rillwork.frames import aggregate, stack
 from rillwork.llm.batches import Shared, annotate, lists_of, values
-from rillwork.llm.corpus import row_key, texts_of
+from rillwork.llm.corpus import texts_of
 from rillwork.llm.crf import ChainTagger
+from rillwork.llm.fitting import fit_logistic, sigmoid
+from rillwork.llm.shingles import shingle_sets
 from rillwork.llm.words import NOT_ALPHANUMERIC, Words, bounds_of
 from rillwork.session import materialize, task_count
 
 # Punctuation and spaces outside ASCII that cling to words.
-_CLINGING = " ¡«»¿–—‘’‚“”„…"
+_CLINGING = "\u00a0¡«»¿–—‘’‚“”„…"
 
 _STEM_LENGTHS = (5, 6, 7, 8)
 _WINDOW_WORDS = 12
 
-# A score rests on a text's likeliest words, so that a long text doesn't add up faint doubts.
-_DECIDING_WORDS = 3
-_FAINTEST = 1e-3
+# Lower marginals don't count toward a score, so that a long text doesn't add up faint doubts.
+_FAINTEST = 0.05
 
 
-def label_tokens(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 4000,
-    min_ratio: float = 20.0,
-    min_evidence: float = 12.0,
-    max_words: int = 100_000,
-) -> DataFrame:
-    """Derive labelled tokens (sequence, position, word, toxic) from labels (doc_id, toxic).
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger, and the logistic weights that turn a text's marginals into its score.
+
+    They weigh a constant, the highest marginal, the log of the expected number of toxic words, and
+    the log of that number per hundred words. By default one likely word makes a text toxic.
+    """
+
+    tagger: ChainTagger
+    weights: tuple[float, ...] = (-4.0, 8.0, 0.0, 0.0)
+
 
-    At most ``max_documents`` toxic and as many clean ids are read, chosen by hash. A word or stem
-    is to blame if it is ``min_ratio`` times as frequent in the toxic ones, with a log-likelihood
-    ratio of ``min_evidence``; the ``max_words`` clearest such words are toxic wherever a toxic
-    document has them. A word counts once between the same neighbours, so copies prove nothing.
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, max_documents: int = 4000
+) -> ToxicityModel:
+    """Learn from labels (doc_id, toxic) of whole documents.
 
-    Null labels and null ids are left out. An id with both labels is toxic.
+    At most ``max_documents`` toxic and as many clean ids are read, chosen by hash, with one text
+    each, and near copies count as one. Null labels and null ids are left out. An id with both
+    labels is toxic. If no word tells the two kinds apart, the model finds nothing toxic.
     """
-    verdicts = (
-        labels.where("doc_id IS NOT NULL")
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("blamed"))
+    verdicts = aggregate(
+        labels.where("doc_id IS NOT NULL"),
+        [F.col("doc_id").cast("long").alias("doc_id")],
+        {"blamed": F.max(F.col("toxic").cast("boolean"))},
     )
     chosen = _first_by_hash(verdicts, "blamed", ["doc_id"], max_documents, max_documents)
-    sample = (
-        texts_of(documents, F.xxhash64(row_key()).alias("sequence"))
-        .join(F.broadcast(chosen), "doc_id")
-        .distinct()
+    one_text = {"text": F.min("text")}
+    labelled = texts_of(documents).join(F.broadcast(chosen), "doc_id")
+    texts = aggregate(labelled, ["doc_id", "blamed"], one_text)
+    alike = (
+        annotate(texts, _likeness, "likeness long", keep_text=True)
+        .withColumn("sequence", F.xxhash64("likeness", "blamed"))
         .repartition(task_count(documents.sparkSession), "sequence")
     )
-    sequences = materialize(annotate(sample, _word_lists, "words array<string>"))
+    sample = materialize(aggregate(alike, ["sequence", "blamed"], one_text))
+    tagger = fit_tagger(label_tokens(sample))
+    if tagger.features.empty:
+        return ToxicityModel(tagger)
+    shared = Shared(documents.sparkSession, tagger)
+
+    def summarize(texts: pa.Array) -> Sequence:
+        return [list(_summaries(*_marginals(texts, shared.value)))]
+
+    table = annotate(sample, summarize, "summary array<double>").toArrow().sort_by("sequence")
+    summaries, blamed = np.stack(values(table["summary"])), values(table["blamed"])
+    start = np.array(ToxicityModel.weights)
+    weights = fit_logistic(summaries.dot, summaries.T.dot, blamed, start)
+    return ToxicityModel(tagger, tuple(weights))
+
+
+def label_tokens(
+    sample: DataFrame, min_ratio: float = 20.0, min_evidence: float = 12.0, max_words: int = 100_000
+) -> DataFrame:
+    """Derive tokens (sequence, position, word, toxic) from texts (sequence, blamed, text).
+
+    A word or stem is to blame if it is ``min_ratio`` times as frequent in the blamed texts, with a
+    log-likelihood ratio of ``min_evidence``. The ``max_words`` clearest such words are toxic
+    wherever a blamed text has them. A word counts once between the same neighbours, so a shared
+    passage proves nothing.
+    """
+    sequences = annotate(sample, _word_lists, "words array<string>")
     tokens = sequences.select("*", F.posexplode("words").alias("position", "word"))
 
-    neighbours = (F.get("words", F.col("position") + step) for step in (-1, 1))
-    uses = tokens.groupBy("word", "blamed", F.hash(*neighbours)).agg(F.min("sequence").alias("seen"))
+    neighbours = F.hash(*(F.get("words", F.col("position") + step) for step in (-1, 1)))
+    uses = aggregate(tokens, ["word", "blamed", neighbours], {"seen": F.min("sequence")})
     witness = F.when(F.col("blamed"), F.col("seen"))
-    words = materialize(
-        uses.groupBy("word").agg(
-            F.count_if("blamed").alias("bad"),
-            F.count_if(~F.col("blamed")).alias("good"),
-            F.min(witness).alias("one"),
-            F.max(witness).alias("other"),
-        )
-    )
+    figures = {
+        "bad": F.count_if("blamed"),
+        "good": F.count_if(~F.col("blamed")),
+        "one": F.min(witness),
+        "other": F.max(witness),
+    }
+    words = materialize(aggregate(uses, ["word"], figures))
     guilty = _guilty_words(words, min_ratio, min_evidence).limit(max_words)
     toxic = F.col("blamed") & F.isnotnull("evidence")
     marked = tokens.join(F.broadcast(guilty), "word", "left")
@@ -104,20 +137,18 @@ def fit_tagger(
     return ChainTagger.fit(words.flatten(), values(tags.flatten()), bounds)
 
 
-def score_toxicity(documents: DataFrame, tagger: ChainTagger) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: doc_id, score and spans. Only the text is an input of either.
 
     A span (start, end, probability) is a run of words whose marginals are at least one half; its
-    offsets are code points, with the end excluded. The score joins the three highest marginals by
-    noisy-or, each squared so that one sure word outweighs several doubtful ones. A null or
-    wordless text scores 0. Null and repeated ids are carried as they are.
+    offsets are code points, with the end excluded. A null or wordless text has no spans, and the
+    low score of any text without toxic words. Null and repeated ids are carried as they are.
     """
-    shared = Shared(documents.sparkSession, tagger)
+    shared, weights = Shared(documents.sparkSession, model.tagger), np.array(model.weights)
 
     def tag(texts: pa.Array) -> Sequence:
-        words, vocabulary = _words(texts)
-        marginals = shared.value.marginals(vocabulary, words.codes, words.bounds)
-        return _scores(words, marginals), _spans(words, marginals)
+        words, marginals = _marginals(texts, shared.value)
+        return sigmoid(_summaries(words, marginals) @ weights).round(9), _spans(words, marginals)
 
     spans = "array<struct<start: long, end: long, probability: double>>"
     return annotate(texts_of(documents), tag, f"score double, spans {spans}")
@@ -160,19 +191,29 @@ def _words(texts: pa.Array) -> tuple[Words, pa.Array]:
     return words, pc.utf8_trim(pc.utf8_lower(words.vocabulary), _CLINGING)
 
 
+def _likeness(texts: pa.Array) -> Sequence:
+    """The first of each text's shingles, which most of its near copies share."""
+    return [[own[:1].view(np.int64).sum() for own in shingle_sets(texts, 3)]]
+
+
 def _word_lists(texts: pa.Array) -> Sequence:
     words, vocabulary = _words(texts)
     return [pa.ListArray.from_arrays(words.bounds.astype(np.int32), vocabulary.take(words.codes))]
 
 
-def _scores(words: Words, marginals: np.ndarray) -> np.ndarray:
+def _marginals(texts: pa.Array, tagger: ChainTagger) -> tuple[Words, np.ndarray]:
+    words, vocabulary = _words(texts)
+    return words, tagger.marginals(vocabulary, words.codes, words.bounds)
+
+
+def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """For each text, the four figures that a model weighs."""
     notable = np.flatnonzero(marginals >= _FAINTEST)
-    notable = notable[np.lexsort((-marginals[notable], words.owners[notable]))]
-    owners = words.owners[notable]
-    deciding = np.arange(len(owners)) - np.searchsorted(owners, owners) < _DECIDING_WORDS
-    harmless = np.ones(len(words.counts))
-    np.multiply.at(harmless, owners[deciding], 1 - marginals[notable[deciding]] ** 2)
-    return 1 - harmless
+    owners, peak = words.owners[notable], np.zeros(len(words.counts))
+    np.maximum.at(peak, owners, marginals[notable])
+    expected = np.bincount(owners, marginals[notable], len(peak))
+    per_hundred = 100 * expected / np.maximum(words.counts, 1)
+    return np.column_stack((np.ones_like(peak), peak, np.log1p(expected), np.log1p(per_hundred)))
 
 
 def _spans(words: Words, marginals: np.ndarray) -> pa.Array:
