@@ -6,7 +6,7 @@ how reliable each labeler is. The resulting soft labels train a logistic classif
 a candidate's shape and the word before it. Applying it takes no shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from rillwork.frames import computed_once
 from rillwork.llm.batches import Batches, annotate, map_batches, values
 from rillwork.llm.corpus import texts_of
-from rillwork.llm.fitting import minimize
+from rillwork.llm.fitting import fit_logistic, sigmoid
 from rillwork.llm.pii_candidates import CANDIDATES, find_candidates
 from rillwork.llm.pii_labelers import LABELERS, Labeler
 from rillwork.session import materialize
 
-# A labeler starts as if it had been right this often in so many votes, and is never taken for
+# The reliability that a labeler starts with weighs as much as so many votes. It is never taken for
 # worse than chance or for infallible.
-_PRIOR_RELIABILITY = 0.8
 _PRIOR_VOTES = 20
 _RELIABILITY_RANGE = (0.6, 0.99)
 
@@ -35,7 +34,6 @@ _UNSUPPORTED = 0.02
 
 _SHAPE_MARKS = {r"\p{Ll}+": "a", r"\p{Lu}+": "A", "[0-9]+": "9", "[aA9]{4,}": "x"}
 _FEATURE_SLOTS = 1 << 12
-_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -54,7 +52,7 @@ class SpanClassifier:
 
 
 def fit_classifier(
-    documents: DataFrame, labelers: Sequence[Labeler] = LABELERS, max_examples: int = 50_000
+    documents: DataFrame, labelers: Mapping[Labeler, float] = LABELERS, max_examples: int = 50_000
 ) -> SpanClassifier:
     """Learn from unlabelled documents. Reliabilities rest on all their candidates.
 
@@ -78,24 +76,27 @@ def fit_classifier(
     )
     counted = tallies.toArrow()
     reliabilities = estimate_reliabilities(
-        _matrix(counted["votes"], len(labelers)), values(counted["candidates"])
+        _matrix(counted["votes"], len(labelers)),
+        values(counted["candidates"]),
+        np.array(list(labelers.values())),
     )
     turn = F.pmod(F.xxhash64("features"), "examples")
     ranked = examples.join(tallies, ["kind", "votes"]).orderBy(turn, "kind", "votes", "features")
     sample = ranked.limit(max_examples).toArrow()
     votes = _matrix(sample["votes"], len(labelers))
     slots = _matrix(sample["features"], len(_features(candidate)))
-    return SpanClassifier(labelers, reliabilities, *_fit_weights(votes, slots, reliabilities))
+    return SpanClassifier(list(labelers), reliabilities, *_fit_weights(votes, slots, reliabilities))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, priors: np.ndarray, steps: int = 100
+) -> np.ndarray:
     """How often each labeler is right when it votes, given how often each row of votes occurs."""
-    reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
-    cast = counts @ (votes != 0)
+    reliabilities, cast = priors, counts @ (votes != 0)
     for _ in range(steps):
         personal = _soft_labels(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
-        estimate = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
+        estimate = (right + priors * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
         reliabilities = np.clip(estimate, *_RELIABILITY_RANGE)
     return reliabilities.round(6)
 
@@ -158,7 +159,7 @@ def _features(candidate: Column) -> list[Column]:
 
 
 def _soft_labels(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    return np.where(votes.any(axis=1), _sigmoid(votes @ _log_odds(reliabilities)), _UNSUPPORTED)
+    return np.where(votes.any(axis=1), sigmoid(votes @ _log_odds(reliabilities)), _UNSUPPORTED)
 
 
 def _fit_weights(
@@ -169,14 +170,14 @@ def _fit_weights(
     doubt = -_log_odds(_RELIABILITY_RANGE[0]) / 2
     start = np.concatenate((_log_odds(reliabilities), np.zeros(_FEATURE_SLOTS), [doubt]))
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = votes @ point[:voters] + point[voters:-1][slots].sum(axis=1) + point[-1]
-        errors, moved = _sigmoid(scores) - labels, point - start
+    def scores_of(point: np.ndarray) -> np.ndarray:
+        return votes @ point[:voters] + point[voters:-1][slots].sum(axis=1) + point[-1]
+
+    def transposed(errors: np.ndarray) -> np.ndarray:
         by_slot = np.bincount(slots.ravel(), np.repeat(errors, slots.shape[1]), _FEATURE_SLOTS)
-        loss = np.sum(np.logaddexp(0, scores) - labels * scores) + _PENALTY * np.sum(moved**2) / 2
-        return loss, np.concatenate((errors @ votes, by_slot, [errors.sum()])) + _PENALTY * moved
+        return np.concatenate((errors @ votes, by_slot, [errors.sum()]))
 
-    point = minimize(objective, start, steps=200)
+    point = fit_logistic(scores_of, transposed, labels, start)
     return point[:voters], point[voters:-1], float(point[-1])
 
 
@@ -184,10 +185,6 @@ def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     return values(lists.combine_chunks().flatten()).reshape(-1, width)
 
 
-def _sigmoid(scores: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -scores))
-
-
 def _log_odds(probability):
     return np.log(probability / (1 - probability))
 

@@ -84,15 +84,16 @@ def impersonal_context(candidate: Column) -> Column:
     return -candidate["before"].rlike(_ending_in(IMPERSONAL_CUES)).cast("int")
 
 
-LABELERS: tuple[Labeler, ...] = (
-    strict_format,
-    usual_shape,
-    filler,
-    personal_gazetteer,
-    public_gazetteer,
-    personal_context,
-    impersonal_context,
-)
+# Each labeler, and how often it is taken to be right until the corpus shows otherwise.
+LABELERS: Mapping[Labeler, float] = {
+    strict_format: 0.95,
+    usual_shape: 0.7,
+    filler: 0.9,
+    personal_gazetteer: 0.8,
+    public_gazetteer: 0.9,
+    personal_context: 0.85,
+    impersonal_context: 0.9,
+}
 
 
 def _matches(candidate: Column, field: str, by_kind: Mapping[str, str]) -> Column:
