@@ -126,7 +126,8 @@ def judge_quality(measures: DataFrame, rules: Rules = Rules()) -> DataFrame:
             for band in rules.bands
         ]
         enough = F.when(F.count("*") >= rules.min_group, F.struct(*quartiles))
-        return rows.where("NOT base_failed").groupBy(*keys).agg(enough.alias(name))
+        # Once it is written, Spark knows whether it is small enough to broadcast.
+        return materialize(rows.where("NOT base_failed").groupBy(*keys).agg(enough.alias(name)))
 
     judged = rows
     for keys, name in ((["lang", "script"], "of_language"), (["script"], "of_script")):
