@@ -62,6 +62,8 @@ class Run:
     def __post_init__(self):
         if self.every is not None and (self.end_of_input or self.as_batch):
             raise ValueError("A job that keeps running can't be a batch or have ended its input.")
+        if self.as_batch and any(rows.isStreaming for rows in self.inputs.values()):
+            raise ValueError("A batch saves no state, so none of its inputs can be a stream.")
 
 
 class Readable(Protocol):
@@ -138,7 +140,9 @@ class Job:
         return AppendTable(self.checkpoint / "state" / name)
 
     def is_last(self, batch_id: int) -> bool:
-        """Whether the input ends with this batch."""
+        """Whether the input ends with this batch, so that no state has to be saved."""
+        if self.is_single_batch and 0 < batch_id < CLOSING_BATCH:
+            raise RuntimeError("A second batch came to a job that saved no state; give it a Run.")
         return self.is_single_batch or batch_id == CLOSING_BATCH
 
     def shared_with_state(

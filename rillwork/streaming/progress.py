@@ -40,8 +40,6 @@ class HighWaterMark:
         self._saved = job.state_table(f"{name}.{column}")
 
     def advance(self, batch: DataFrame, batch_id: int) -> Reach:
-        if self._job.is_single_batch:
-            return Reach(None, _BEYOND_EVERYTHING)
         saved = self._saved.before(batch_id)
         previous = None if saved is None else saved.first()["mark"]
         if self._job.is_last(batch_id):
