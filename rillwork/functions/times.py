@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR_BUCKET_FORMAT = "yyyy-MM-dd--HH"
+HOUR = timedelta(hours=1)
 
-# Timestamps are 64-bit microseconds. This limit leaves room to add a window's length.
-_LIMIT_MS = 9 * 10**15
+# Timestamps are signed 64-bit microseconds, and so reach this far to either side of the epoch.
+_LIMIT_MS = 2**63 // 1000
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?"
@@ -27,9 +28,24 @@ def duration(span: timedelta) -> str:
     return f"{millis(span)} milliseconds"
 
 
-def is_epoch_ms(column: str) -> Column:
-    """Whether a number of milliseconds is present and within the range of timestamps."""
-    return F.col(column).between(-_LIMIT_MS, _LIMIT_MS)
+def is_epoch_ms(column: str, spare: timedelta = timedelta(0)) -> Column:
+    """Whether timestamps can hold a number of milliseconds, and the time ``spare`` after it."""
+    return F.col(column).between(-_LIMIT_MS, _LIMIT_MS - millis(spare))
+
+
+def has_windows(column: str, size: timedelta, slide: timedelta | None = None) -> Column:
+    """Whether timestamps can hold the bounds of every window that epoch milliseconds fall in."""
+    length, step = millis(size), millis(slide or size)
+    if min(length, step) <= 0:
+        raise ValueError("A window's size and slide must be a millisecond or more.")
+    earliest = (-_LIMIT_MS - 1) // step * step + length
+    latest = ((_LIMIT_MS - length) // step + 1) * step - 1
+    return F.col(column).between(earliest, latest)
+
+
+def period_number(value: Column, length: int) -> Column:
+    """The number of the period that an integer falls in. It rounds down, and never overflows."""
+    return F.call_function("div", value, F.lit(length)) - (value % length < 0).cast("long")
 
 
 def from_epoch_ms(column: str) -> Column:

@@ -2,6 +2,7 @@
 
 By default a late event revises its windows. Live runs can pass ``close_after``: once the newest
 event is that far past a window's end, the window is final and its state is freed.
+Events in a window that no timestamp can hold are listed in the output ``unwindowed``.
 """
 
 from datetime import timedelta
@@ -9,8 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate, summing
-from rillwork.jobs.events import MARKER, timed
+from rillwork.frames import aggregate, not_null, summing
+from rillwork.jobs.events import MARKER, for_sessions, for_windows
 from rillwork.operators.custom import GroupLogic, apply_to_groups
 from rillwork.operators.ranking import RANK, top_n
 from rillwork.operators.windows import BOUNDS, by_panes, evict, join_in_order, windowed
@@ -36,7 +37,7 @@ def user_activity_sliding(
 ) -> DataFrame:
     """Report each user's action count, durations and longest action in sliding windows."""
     job = Job(spark, source, run)
-    events = timed(job.stream(APP_EVENTS), "guid")
+    events = for_windows(job, _events(job, "guid"), size, slide)
     has_duration = F.isnotnull("duration_ms")
     actions = events.select(
         "guid",
@@ -87,7 +88,7 @@ def longest_actions_sliding(
     """List each user's longest actions in sliding windows. The earlier action wins a tie."""
     job = Job(spark, source, run)
     action = ["seq", "event_name", "page_id", "duration_ms"]
-    events = timed(job.stream(APP_EVENTS), "guid", "duration_ms")
+    events = for_windows(job, _events(job, "guid", "duration_ms"), size, slide)
 
     def rank(rows: DataFrame) -> DataFrame:
         ranked = top_n(rows, _USER_WINDOW, [F.desc("duration_ms"), "seq"], n)
@@ -119,7 +120,7 @@ def page_top_events_sliding(
     """Find each page's event types with the highest mean duration in sliding windows."""
     job = Job(spark, source, run)
     page_window = ["page_id", *BOUNDS]
-    events = timed(job.stream(APP_EVENTS), "page_id", "event_name", "duration_ms")
+    events = for_windows(job, _events(job, "page_id", "event_name", "duration_ms"), size, slide)
     add_up = summing([*page_window, "event_name"], "duration_ms", "actions")
 
     def rank(totals: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def user_window_trails(
     ``logic`` replaces that. It gets the user and the window's bounds, and a table of the rows.
     """
     job = Job(spark, source, run)
-    events = timed(job.stream(APP_EVENTS), "guid", "event_name")
+    events = for_windows(job, _events(job, "guid", "event_name"), size)
     if logic is None:
         events = events.select("seq", "guid", "event_name", "event_at")
 
@@ -182,7 +183,7 @@ def evicted_window_counts(
     """Summarize only the last seconds of activity in each user's window, without the markers."""
     job = Job(spark, source, run)
     is_marker = (F.col("event_name") == MARKER).alias("is_marker")
-    events = timed(job.stream(APP_EVENTS), "guid")
+    events = for_windows(job, _events(job, "guid"), size)
     rows = windowed(events.select("guid", "event_at", "duration_ms", is_marker), "event_at", size)
 
     def summarize(windows: DataFrame) -> DataFrame:
@@ -206,7 +207,7 @@ def user_sessions(
     sessions = keep_sessions(
         job,
         "sessions",
-        timed(job.stream(APP_EVENTS), "guid").select("guid", "event_at", "duration_ms"),
+        for_sessions(job, _events(job, "guid"), gap).select("guid", "event_at", "duration_ms"),
         ["guid"],
         time="event_at",
         gap=gap,
@@ -229,7 +230,7 @@ def site_busy_periods(
     periods = keep_sessions(
         job,
         "busy_periods",
-        timed(job.stream(APP_EVENTS)).select("event_at"),
+        for_sessions(job, _events(job), gap).select("event_at"),
         [],
         time="event_at",
         gap=gap,
@@ -237,3 +238,7 @@ def site_busy_periods(
         close_after=close_after,
     )
     return job.result(periods)
+
+
+def _events(job: Job, *required: str) -> DataFrame:
+    return not_null(job.stream(APP_EVENTS), *required)

@@ -1,7 +1,8 @@
 """Matching the ads that users were shown with their clicks, by event time.
 
 By default a row counts however late it is. Live runs can pass ``close_after`` to forget rows, and
-to drop late ones, once the newest event is that far past their window.
+to drop late ones, once the newest event is that far past their window. Events in a window that
+no timestamp can hold are listed in the output ``unwindowed``.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,9 +11,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate
-from rillwork.functions.times import duration
-from rillwork.jobs.events import named, timed
+from rillwork.frames import aggregate, not_null
+from rillwork.functions.times import HOUR, duration
+from rillwork.jobs.events import for_windows, named
 from rillwork.operators.joins import followed_within, interval_join, not_in_window, window_join
 from rillwork.operators.windows import windowed
 from rillwork.sources.tables import APP_EVENTS
@@ -55,7 +56,8 @@ def ad_window_join(
 ) -> DataFrame:
     """Pair each ad view with the same user's ad clicks in the same window."""
     job = Job(spark, source, run)
-    shows, clicks = shows_and_clicks(timed(job.stream(APP_EVENTS)), close_after=close_after)
+    events = for_windows(job, not_null(_ad_events(job), "guid"), size)
+    shows, clicks = shows_and_clicks(events, close_after=close_after)
     pairs = window_join(shows, clicks, ["guid"], _TIMES, size).select(
         "show_seq", "click_seq", "guid", "window_start", "show_ts", "click_ts", "page_id"
     )
@@ -70,9 +72,17 @@ def ad_click_interval_join(
     within: timedelta = REACTION_TIME,
     close_after: timedelta | None = None,
 ) -> DataFrame:
-    """Pair each ad click with the same user's ad views of the moments before it."""
+    """Pair each ad click with the same user's ad views of the moments before it.
+
+    Any event time counts. Only ``close_after`` needs times that a timestamp can hold.
+    """
     job = Job(spark, source, run)
-    shows, clicks = shows_and_clicks(timed(job.stream(APP_EVENTS)), close_after=close_after)
+    events = not_null(_ad_events(job), "guid", "event_ts")
+    if close_after is None:
+        events = events.withColumn("event_at", F.col("event_ts"))
+    else:
+        events = for_windows(job, events, within + HOUR)
+    shows, clicks = shows_and_clicks(events, close_after=close_after)
     delay = (F.col("click_ts") - F.col("show_ts")).alias("delay_ms")
     pairs = interval_join(shows, clicks, ["guid"], _TIMES, timedelta(0), within).select(
         "show_seq", "click_seq", "guid", "show_ts", delay, "page_id"
@@ -146,7 +156,8 @@ def ad_click_through(
     """Report per ad and hour how many views were soon followed by the viewer's click on that ad."""
     job = Job(spark, source, run)
     events = job.read(APP_EVENTS).withColumn("ad_id", F.col("properties")["adId"])
-    shows, clicks = shows_and_clicks(timed(events, "ad_id"), "ad_id")
+    events = for_windows(job, not_null(named(events, SHOW, CLICK), "ad_id"), HOUR)
+    shows, clicks = shows_and_clicks(events, "ad_id")
     tagged = followed_within(shows, clicks, ["guid", "ad_id"], _TIMES, within, "clicked")
     counts = aggregate(
         tagged,
@@ -157,6 +168,10 @@ def ad_click_through(
     return job.report("click_through", rates)
 
 
+def _ad_events(job: Job) -> DataFrame:
+    return named(job.stream(APP_EVENTS), SHOW, CLICK)
+
+
 def _rejoin_windows(
     job: Job,
     name: str,
@@ -166,7 +181,7 @@ def _rejoin_windows(
     close_after: timedelta | None,
 ) -> DataFrame:
     """Keep a join current in which a late click can take back rows that were already written."""
-    events = timed(named(job.stream(APP_EVENTS), SHOW, CLICK))
+    events = for_windows(job, _ad_events(job), size)
     rows = events.select("seq", "guid", "event_name", "event_ts", "event_at", "page_id")
     table = recompute_windows(
         job,

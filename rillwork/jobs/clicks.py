@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rillwork.frames import any_null, stack, summing
 from rillwork.functions import json
-from rillwork.functions.times import from_epoch_ms
-from rillwork.jobs.events import named, timed
+from rillwork.functions.times import from_epoch_ms, has_windows
+from rillwork.jobs.events import UNWINDOWED, named, timed
 from rillwork.operators.lateness import joint_watermark
 from rillwork.operators.windows import BOUNDS, windowed
 from rillwork.sinks.tables import AppendTable
@@ -73,8 +73,9 @@ def clickstream_dashboard(
 ) -> DataFrame:
     """Keep three figures current: distinct visitors, views per page, and cart adds per window.
 
-    Records that are no JSON object go to ``rejected_records``. Live runs can pass ``close_after``,
-    typically two seconds, to close the cart windows.
+    Records that are no JSON object go to ``rejected_records``, and cart adds in a window that no
+    timestamp can hold to ``unwindowed``. Live runs can pass ``close_after``, typically two seconds,
+    to close the cart windows.
     """
     job = Job(spark, source, run)
     events, _ = _ingest(job, "earliest", strict=False)
@@ -83,6 +84,12 @@ def clickstream_dashboard(
     def tally(rows: DataFrame, event_name: str) -> DataFrame:
         return named(rows, event_name).withColumn("total", F.lit(1))
 
+    def set_aside(rows: DataFrame, batch_id: int) -> None:
+        adds = named(rows, "addcart").select(*POSITION, "event_ts")
+        unwindowed.write(adds.where(~has_windows("event_ts", size, slide)), batch_id)
+
+    unwindowed = job.append_table(UNWINDOWED)
+    events.follow(set_aside)
     figures = {
         "visitors": keep_distinct_counts(job, "visitors", events, [], of="guid", count="total"),
         "page_views": merge_groups(

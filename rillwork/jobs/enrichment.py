@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate, cached, not_null, stack
 from rillwork.functions.numbers import seeded_draw
-from rillwork.functions.times import hour_bucket
-from rillwork.jobs.events import named, timed
+from rillwork.functions.times import HOUR, hour_bucket
+from rillwork.jobs.events import for_windows, named
 from rillwork.operators.as_of import as_of_join
 from rillwork.operators.ranking import RANK, top_n
 from rillwork.operators.rows import count_out
@@ -73,7 +73,7 @@ def city_top_pages(
     """Find each city's most viewed pages per hour, by the city known when a view arrived."""
     job = Job(spark, source, run)
     hour = F.date_trunc("hour", "event_at").alias("hour_start")
-    views = timed(named(job.read(APP_EVENTS), "pageload"), "page_id")
+    views = for_windows(job, not_null(named(job.read(APP_EVENTS), "pageload"), "page_id"), HOUR)
     views = views.select("seq", "arrived_at", "guid", hour, "page_id")
     located = with_profile(views, job.read(USER_UPDATES), ["city"])
     counts = aggregate(located, ["hour_start", "city", "page_id"], {"views": F.count("*")})

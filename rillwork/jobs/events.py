@@ -1,15 +1,21 @@
 """Views of the app's events that several jobs share."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.frames import not_null
 from rillwork.functions import json
-from rillwork.functions.times import from_epoch_ms, is_epoch_ms
+from rillwork.functions.times import from_epoch_ms, has_windows, is_epoch_ms
+from rillwork.streaming.job import Job
 
 # The name of the event that marks a point in a user's stream, and is no action of the user.
 MARKER = "e0x"
 
+# The output for rows in a window that no timestamp can hold, as when a device sends nanoseconds.
+UNWINDOWED = "unwindowed"
+
 # The fields of an event as other systems receive it, and the column behind each.
 EVENT_FIELDS = {
     "guid": "guid",
@@ -30,6 +36,29 @@ def named(events: DataFrame, *names: str) -> DataFrame:
 
 
 def timed(events: DataFrame, *required: str) -> DataFrame:
-    """The events that have a time and the required columns, with that time as ``event_at``."""
+    """The events with the required columns and a time that fits the timestamp ``event_at``."""
     usable = not_null(events, *required).where(is_epoch_ms("event_ts"))
     return usable.withColumn("event_at", from_epoch_ms("event_ts"))
+
+
+def set_aside_unwindowed(
+    job: Job, events: DataFrame, size: timedelta, slide: timedelta | None = None
+) -> None:
+    """Note, once each, the events in a window with a bound that no timestamp can hold."""
+    unwindowed = events.where(~has_windows("event_ts", size, slide))
+    job.set_aside(UNWINDOWED, unwindowed.select("seq", "event_ts"))
+
+
+def for_windows(
+    job: Job, events: DataFrame, size: timedelta, slide: timedelta | None = None
+) -> DataFrame:
+    """The timed events. Those set aside still count in any other sliding window that they have."""
+    set_aside_unwindowed(job, events, size, slide)
+    return timed(events if slide else events.where(has_windows("event_ts", size)))
+
+
+def for_sessions(job: Job, events: DataFrame, gap: timedelta) -> DataFrame:
+    """The timed events. Those whose session would end beyond all timestamps are set aside."""
+    has_end = is_epoch_ms("event_ts", spare=gap)
+    job.set_aside(UNWINDOWED, events.where(~has_end).select("seq", "event_ts"))
+    return timed(events.where(has_end))

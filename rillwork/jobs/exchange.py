@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate, stack
 from rillwork.functions.numbers import is_finite
-from rillwork.functions.times import from_epoch_ms, is_epoch_ms
+from rillwork.functions.times import HOUR, from_epoch_ms, has_windows
+from rillwork.jobs.events import UNWINDOWED
 from rillwork.operators.as_of import as_of_join, with_validity
 from rillwork.sinks.tables import AppendTable, KeyedTable
 from rillwork.sources.tables import FX_ORDERS, RATE_CHANGES
@@ -41,9 +42,14 @@ def orders_with_rate_as_of(
 def converted_revenue_by_hour(
     spark: SparkSession, source: str, run: Run | None = None
 ) -> DataFrame:
-    """Total the converted orders per hour and currency, and count those that had no rate."""
+    """Total the converted orders per hour and currency, and count those that had no rate.
+
+    Orders in an hour that no timestamp can hold go to the output ``unwindowed``.
+    """
     job = Job(spark, source, run)
-    orders = job.read(FX_ORDERS).where(is_epoch_ms("order_time") & is_finite(F.col("price")))
+    priced = job.read(FX_ORDERS).where(is_finite(F.col("price")))
+    job.set_aside(UNWINDOWED, priced.where(~has_windows("order_time", HOUR)))
+    orders = priced.where(has_windows("order_time", HOUR))
     hour = F.date_trunc("hour", F.timestamp_millis("order_time")).alias("hour_start")
     figures = {
         "order_count": F.count("*"),

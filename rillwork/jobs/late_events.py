@@ -1,6 +1,7 @@
 """Which events come too late, and what windows that close on time emit and lose.
 
 Lateness is decided row by row in arrival order, so no result depends on how the stream is batched.
+Events in a window that no timestamp can hold are listed in the output ``unwindowed``.
 """
 
 from datetime import timedelta
@@ -8,9 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import cached, stack, summing
+from rillwork.frames import cached, not_null, stack, summing
 from rillwork.functions.times import millis
-from rillwork.jobs.events import MARKER, timed
+from rillwork.jobs.events import MARKER, set_aside_unwindowed, timed
 from rillwork.operators import running as fold
 from rillwork.operators.lateness import (
     FRONT,
@@ -83,6 +84,7 @@ def cart_windows_on_time(
     events = job.stream(APP_EVENTS).select(
         "seq", "event_ts", is_add.alias("is_add"), F.when(is_add, F.col("page_id")).alias("page_id")
     )
+    set_aside_unwindowed(job, events.where("is_add"), size, slide)
     each_batch_with_front(job, "cart_windows", events, "seq", "event_ts", count)
     return job.result(counts)
 
@@ -110,6 +112,7 @@ def late_event_diversion(
             job.commit(batch_id, {table: _with_overdue(part) for table, part in outputs.items()})
 
     events = job.stream(APP_EVENTS).select("seq", "guid", "event_name", "event_ts")
+    set_aside_unwindowed(job, not_null(events, "guid"), size)
     each_batch_with_front(job, "diversion", events, "seq", "event_ts", divert)
     return job.result(late)
 
@@ -150,6 +153,7 @@ def late_window_firings(
             job.commit(batch_id, outputs, {open_windows: state})
 
     events = job.stream(APP_EVENTS).select("seq", "guid", "event_name", "event_ts")
+    set_aside_unwindowed(job, not_null(events, "guid"), size)
     each_batch_with_front(job, "firings", events, "seq", "event_ts", fire)
     return job.result(firings)
 
@@ -192,6 +196,7 @@ def marker_window_firings(
 
     is_marker = F.col("event_name").eqNullSafe(marker).alias("is_marker")
     events = job.stream(APP_EVENTS).select("seq", "guid", "event_ts", is_marker)
+    set_aside_unwindowed(job, not_null(events, "guid"), size)
     each_batch_with_front(job, "firings", events, "seq", "event_ts", fire)
     return job.result(firings)
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate, cached, stack, summing
-from rillwork.jobs.events import named, timed
+from rillwork.frames import aggregate, cached, not_null, stack, summing
+from rillwork.functions.times import HOUR, millis, period_number
+from rillwork.jobs.events import named
 from rillwork.operators.audiences import (
     first_sightings,
     overlaps,
@@ -82,8 +83,9 @@ def event_hour_grid(
     job = Job(spark, source, run)
     hours = spark.range(24, numPartitions=1).select(F.col("id").cast("int").alias("hour_of_day"))
     cells = hours.withColumn("event_name", F.explode(F.lit(list(names))))
-    events = timed(named(job.read(APP_EVENTS), *names))
-    hits = events.select("event_name", F.hour("event_at").alias("hour_of_day"))
+    events = not_null(named(job.read(APP_EVENTS), *names), "event_ts")
+    hour = F.pmod(period_number(F.col("event_ts"), millis(HOUR)), F.lit(24)).cast("int")
+    hits = events.select("event_name", hour.alias("hour_of_day"))
     tallies = stack(
         cells.withColumn("event_count", F.lit(0)), hits.withColumn("event_count", F.lit(1))
     )

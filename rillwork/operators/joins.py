@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate, not_null
+from rillwork.functions.times import micros, millis, period_number
 from rillwork.operators.windows import period_start, time_window, with_bounds
 from rillwork.plans.salting import lookup_join, pair_join
+from rillwork.plans.slices import position
+
+# Buckets at least this wide have numbers that leave room to add to.
+_NARROWEST_BUCKET = 4
 
 
 def window_join(
@@ -62,18 +67,25 @@ def interval_join(
 ) -> DataFrame:
     """Join rows with equal keys whose right time minus left time is from ``lower`` to ``upper``.
 
-    It works on tables and streams; given watermarks, Spark forgets rows that are out of reach.
+    The times are timestamps, or epoch milliseconds of any size. It works on tables and streams;
+    given watermarks on timestamps, Spark forgets rows that are out of reach.
     """
     if upper < lower:
         raise ValueError("The interval's upper end lies before its lower end.")
-    left_time, right_time = map(F.col, times)
-    width = max(upper - lower, timedelta(milliseconds=1))
+    has_timestamps = dict(left.dtypes)[times[0]] == "timestamp"
+    least, most = map(micros if has_timestamps else millis, (lower, upper))
+    left_time, right_time = position(left, times[0]), position(right, times[1])
+    in_reach = F.try_subtract(right_time, left_time).between(least, most)
+    if has_timestamps and left.isStreaming:
+        # Only from this form can Spark tell when a row is out of reach.
+        in_reach &= F.col(times[1]).between(*(F.col(times[0]) + F.lit(x) for x in (lower, upper)))
+
     # A left row's interval touches at most two buckets, and a right row is in one.
-    left = left.withColumn("_bucket", left_time + F.lit(lower))
-    first = period_start("_bucket", width)
-    left = left.withColumn("_bucket", F.explode(F.array(first, first + F.lit(width))))
-    right = right.withColumn("_bucket", period_start(times[1], width))
-    in_reach = right_time.between(left_time + F.lit(lower), left_time + F.lit(upper))
+    width = max(most - least, _NARROWEST_BUCKET)
+    into_bucket = F.pmod(left_time, F.lit(width)) + least
+    first = period_number(left_time, width) + period_number(into_bucket, width)
+    left = left.withColumn("_bucket", F.explode(F.array(first, first + 1)))
+    right = right.withColumn("_bucket", period_number(right_time, width))
     return _equi_join(left, right, [*keys, "_bucket"], "inner").where(in_reach).drop("_bucket")
 
 
@@ -90,19 +102,18 @@ def followed_within(
     No pairs are formed. With buckets as long as the span, only the last right row of the left
     row's own bucket and the first of the next bucket can decide.
     """
-    left_time, right_time = map(F.col, times)
-    bucket = period_start(times[1], span)
-    nearby = not_null(right, *keys).withColumn(
-        "_bucket", F.explode(F.array(bucket, bucket - F.lit(span)))
-    )
+    left_time, right_time = map(F.unix_micros, times)
+    width = max(micros(span), 1)
+    bucket = period_number(right_time, width)
+    nearby = not_null(right, *keys).withColumn("_bucket", F.explode(F.array(bucket, bucket - 1)))
     is_own = F.col("_bucket") == bucket
     edges = aggregate(
         nearby,
         [*keys, "_bucket"],
         {"_last": F.max(F.when(is_own, right_time)), "_next": F.min(F.when(~is_own, right_time))},
     )
-    followed = (F.col("_last") >= left_time) | (F.col("_next") <= left_time + F.lit(span))
-    placed = left.withColumn("_bucket", period_start(times[0], span))
+    followed = (F.col("_last") >= left_time) | (F.col("_next") - left_time <= micros(span))
+    placed = left.withColumn("_bucket", period_number(left_time, width))
     joined = lookup_join(placed, edges, [*keys, "_bucket"], "left")
     return joined.select(*left.columns, followed.eqNullSafe(True).alias(name))
 

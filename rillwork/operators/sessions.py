@@ -12,19 +12,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate
-from rillwork.operators.windows import period_start
+from rillwork.functions.times import micros, period_number
 
 
 def session_pieces(
     rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, sums: Mapping[str, Column]
 ) -> DataFrame:
     """Short sessions that ``merge_sessions`` joins into whole ones."""
+    if gap <= timedelta(0):
+        raise ValueError(f"The gap must be positive, not {gap}.")
     figures = {
         "window_start": F.min(time),
         "window_end": F.max(time) + F.lit(gap),
         **{name: F.sum(value) for name, value in sums.items()},
     }
-    return aggregate(rows, [*keys, period_start(time, gap).alias("_slot")], figures).drop("_slot")
+    slot = period_number(F.unix_micros(time), micros(gap)).alias("_slot")
+    return aggregate(rows, [*keys, slot], figures).drop("_slot")
 
 
 def merge_sessions(pieces: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:

@@ -30,8 +30,20 @@ def with_bounds(rows: DataFrame) -> DataFrame:
 def windowed(
     rows: DataFrame, time: Column | str, size: timedelta, slide: timedelta | None = None
 ) -> DataFrame:
-    """One row per input row and window it falls in, with the window's bounds."""
-    return with_bounds(rows.withColumn("window", time_window(time, size, slide)))
+    """One row per input row and window it falls in, with the window's bounds.
+
+    A window with a bound that no timestamp can hold gives no row.
+    """
+    length, step = micros(size), micros(slide or size)
+    if not 0 < step <= length:
+        raise ValueError("A window's slide must be positive and at most its size.")
+    instant = F.unix_micros(time)
+    ages = [F.pmod(instant, F.lit(step)) + earlier for earlier in range(0, length, step)]
+    aged = rows.withColumn("_age", F.explode(F.array(*ages)) if len(ages) > 1 else ages[0])
+    start = F.try_subtract(instant, "_age")
+    end = F.try_add(start, F.lit(length))
+    held = aged.where((F.col("_age") < length) & end.isNotNull())
+    return held.withColumns(dict(zip(BOUNDS, map(F.timestamp_micros, (start, end))))).drop("_age")
 
 
 def window_aggregate(
@@ -119,8 +131,8 @@ def evict(
         [*group, time, unwanted.eqNullSafe(True).alias("_unwanted")],
         {"_rows": F.count("*"), **{name: F.sum(value) for name, value in sums.items()}},
     )
-    cutoff = F.max(time).over(Window.partitionBy(*group)) - F.lit(keep)
-    tagged = tallies.withColumn("_kept", (F.col(time) > cutoff) & ~F.col("_unwanted"))
+    age = F.unix_micros(F.max(time).over(Window.partitionBy(*group))) - F.unix_micros(time)
+    tagged = tallies.withColumn("_kept", (age < micros(keep)) & ~F.col("_unwanted"))
     kept = F.col("_kept")
     figures = {
         "kept_count": F.sum(F.when(kept, F.col("_rows")).otherwise(0)),

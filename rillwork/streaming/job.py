@@ -190,6 +190,13 @@ class Job:
             self._afterwards.append(lambda: archive.write_once(rows))
         return archive
 
+    def set_aside(self, name: str, rows: DataFrame) -> None:
+        """Keep rows that a streaming or batch job can't use, in an output of their own."""
+        if rows.isStreaming:
+            self.archive(name, rows)
+        else:
+            export_parquet(rows, self.output / name)
+
     def finish(self) -> None:
         """Run until the input is worked through or, for a live run, until a query is stopped."""
         if self._unused_mirrors:

@@ -9,7 +9,7 @@ from rillwork.frames import one_row
 from rillwork.plans.slices import position
 from rillwork.streaming.job import Job
 
-_BEYOND_EVERYTHING = 2**63 - 1
+_BEYOND_EVERYTHING = 2**65
 
 
 @dataclass(frozen=True)
@@ -19,11 +19,12 @@ class Reach:
     previous: int | None
     current: int | None
 
-    def had_reached(self, point: Column) -> Column:
-        return F.lit(False) if self.previous is None else point <= self.previous
+    def had_reached(self, point: Column, margin: int = 0) -> Column:
+        """Whether earlier batches had come at least ``margin`` past a point."""
+        return _is_past(self.previous, point, margin)
 
-    def has_reached(self, point: Column) -> Column:
-        return F.lit(False) if self.current is None else point <= self.current
+    def has_reached(self, point: Column, margin: int = 0) -> Column:
+        return _is_past(self.current, point, margin)
 
 
 class HighWaterMark:
@@ -55,3 +56,9 @@ class HighWaterMark:
         current = max((mark for mark in (previous, high) if mark is not None), default=None)
         self._saved.write(one_row(self._job.spark, {"mark": current}), batch_id)
         return Reach(previous, current)
+
+
+def _is_past(mark: int | None, point: Column, margin: int) -> Column:
+    if mark is None or mark - margin < -(2**63):
+        return F.lit(False)
+    return point <= min(mark - margin, 2**63 - 1)

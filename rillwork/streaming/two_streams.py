@@ -122,10 +122,10 @@ def when_caught_up(
 
     def release(new_facts: DataFrame, new_updates: DataFrame, batch_id: int) -> None:
         reach = newest_update.advance(new_updates, batch_id)
-        is_due = own_time.isNull() | reach.has_reached(own_time + micros(settle) + 1)
+        is_due = own_time.isNull() | reach.has_reached(own_time, micros(settle) + 1)
         if max_wait is not None:
             reach = newest_fact.advance(new_facts, batch_id)
-            is_due |= reach.has_reached(own_time + micros(max_wait))
+            is_due |= reach.has_reached(own_time, micros(max_wait))
         candidates = stack(waiting.before(batch_id), new_facts)
         job.commit(batch_id, {}, {waiting: candidates.where(~is_due), history: new_updates})
         handle(candidates.where(is_due), Side(new_updates, history.before(batch_id)), batch_id)

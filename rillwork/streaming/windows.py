@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.frames import Transform, cached, stack, unchanged
+from rillwork.functions.times import micros
 from rillwork.operators.sessions import merge_sessions, session_pieces
 from rillwork.operators.upserts import changes_between
 from rillwork.sinks.tables import AppendTable, KeyedTable
@@ -103,13 +104,13 @@ def _emit_when_closed(
 ) -> AppendTable:
     closed, still_open = job.append_table(name), job.state_table(name)
     newest = HighWaterMark(job, name, "time")
-    closes_at = F.unix_micros(F.col("window_end") + F.lit(close_after))
+    closing = F.unix_micros("window_end"), micros(close_after)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         reach = newest.advance(batch.select(time).toDF("time"), batch_id)
-        accepted = summarize(batch).where(~reach.had_reached(closes_at))
+        accepted = summarize(batch).where(~reach.had_reached(*closing))
         windows = merge(stack(still_open.before(batch_id), accepted))
-        is_due = reach.has_reached(closes_at)
+        is_due = reach.has_reached(*closing)
         with job.shared_with_state(windows, batch_id):
             results = report(windows.where(is_due))
             job.commit(batch_id, {closed: results}, {still_open: windows.where(~is_due)})
