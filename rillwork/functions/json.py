@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 DOCUMENT = "_document"
 
+# All from the last number up to the next one outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def parsed(column: str) -> str:
     """A generator of one value: the document if the text is a complete JSON object, else null.
@@ -42,6 +45,17 @@ def text(path: str, within: str | None = None) -> str:
     return value(path, "string", within)
 
 
+def source_text(path: str, column: str) -> str:
+    """Like ``text``, but a number stays as it is written in ``column``: ``1.10``, not ``1.1``.
+
+    A variant keeps only the value, so a record with a number there is parsed again, with all its
+    numbers in quotes.
+    """
+    is_number = f"schema_of_variant({value(path, 'variant')}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    quoted = f"""try_parse_json(regexp_replace({column}, r'{_NEXT_NUMBER}', '$1"$2"'))"""
+    return f"IF({is_number}, {text(path, quoted)}, {text(path)})"
+
+
 def integer(path: str, data_type: str = "bigint", within: str | None = None) -> str:
     """A field written as a JSON integer that fits the type; not ``"7"``, ``7.0`` or ``true``."""
     is_integer = f"schema_of_variant({value(path, 'variant', within)}) = 'BIGINT'"

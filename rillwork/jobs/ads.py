@@ -3,6 +3,9 @@
 By default a row counts however late it is. Live runs can pass ``close_after`` to forget rows, and
 to drop late ones, once the newest event is that far past their window. Events in a window that
 no timestamp can hold are listed in the output ``unwindowed``.
+
+The two inner joins spread the users who stand out in their first input over all tasks. Name any
+others, such as the id of logged-out devices on a topic, as ``busy_users`` in the first run.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,6 +21,7 @@ from rillwork.operators.joins import followed_within, interval_join, not_in_wind
 from rillwork.operators.windows import windowed
 from rillwork.sources.tables import APP_EVENTS
 from rillwork.streaming.job import Job, Run
+from rillwork.streaming.two_streams import fixed_grid
 from rillwork.streaming.windows import recompute_windows
 
 SHOW, CLICK = "adShow", "adClick"
@@ -53,12 +57,14 @@ def ad_window_join(
     *,
     size: timedelta = WINDOW,
     close_after: timedelta | None = None,
+    busy_users: tuple[int, ...] = (),
 ) -> DataFrame:
     """Pair each ad view with the same user's ad clicks in the same window."""
     job = Job(spark, source, run)
     events = for_windows(job, not_null(_ad_events(job), "guid"), size)
     shows, clicks = shows_and_clicks(events, close_after=close_after)
-    pairs = window_join(shows, clicks, ["guid"], _TIMES, size).select(
+    grid = fixed_grid(job, [APP_EVENTS], "guid", busy_users)
+    pairs = window_join(shows, clicks, ["guid"], _TIMES, size, grid=grid).select(
         "show_seq", "click_seq", "guid", "window_start", "show_ts", "click_ts", "page_id"
     )
     return job.result(job.archive("ad_pairs", pairs))
@@ -71,6 +77,7 @@ def ad_click_interval_join(
     *,
     within: timedelta = REACTION_TIME,
     close_after: timedelta | None = None,
+    busy_users: tuple[int, ...] = (),
 ) -> DataFrame:
     """Pair each ad click with the same user's ad views of the moments before it.
 
@@ -84,7 +91,8 @@ def ad_click_interval_join(
         events = for_windows(job, events, within + HOUR)
     shows, clicks = shows_and_clicks(events, close_after=close_after)
     delay = (F.col("click_ts") - F.col("show_ts")).alias("delay_ms")
-    pairs = interval_join(shows, clicks, ["guid"], _TIMES, timedelta(0), within).select(
+    grid = fixed_grid(job, [APP_EVENTS], "guid", busy_users)
+    pairs = interval_join(shows, clicks, ["guid"], _TIMES, timedelta(0), within, grid).select(
         "show_seq", "click_seq", "guid", "show_ts", delay, "page_id"
     )
     return job.result(job.archive("ad_pairs", pairs))

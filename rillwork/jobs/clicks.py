@@ -26,7 +26,7 @@ CLICK_FIELDS = {
     "session_id": json.text("sessionId"),
     "event_name": json.text("eventId"),
     "event_ts": json.integer("eventTs"),
-    "page_id": json.text("properties.pageId"),
+    "page_id": json.source_text("properties.pageId", "rec_value"),
 }
 
 
@@ -79,6 +79,8 @@ def clickstream_dashboard(
     """
     job = Job(spark, source, run)
     events, _ = _ingest(job, "earliest", strict=False)
+    user_fields = {"guid": CLICK_FIELDS["guid"], "is_object": json.was_object()}
+    users = json.decode(job.stream(CLICK_LOG), "rec_value", user_fields).where("is_object")
     page_window = ["page_id", *BOUNDS]
 
     def tally(rows: DataFrame, event_name: str) -> DataFrame:
@@ -91,7 +93,7 @@ def clickstream_dashboard(
     unwindowed = job.append_table(UNWINDOWED)
     events.follow(set_aside)
     figures = {
-        "visitors": keep_distinct_counts(job, "visitors", events, [], of="guid", count="total"),
+        "visitors": keep_distinct_counts(job, "visitors", users, [], of="guid", count="total"),
         "page_views": merge_groups(
             job,
             "page_views",

@@ -1,21 +1,19 @@
 """Joins of the stream of event counts with the stream of profile updates, on the user."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.frames import not_null
 from rillwork.operators.custom import GroupLogic, apply_to_groups
 from rillwork.operators.windows import BOUNDS, windowed
-from rillwork.plans.salting import pair_join
+from rillwork.plans.salting import pair_join, stream_join
 from rillwork.sources.tables import EVENT_COUNTS, USER_UPDATES
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.two_streams import (
     Side,
-    each_batch_of_both,
+    fixed_grid,
     left_join_changes,
-    new_matches,
     sides_of,
     tagged_union,
     when_caught_up,
@@ -23,27 +21,23 @@ from rillwork.streaming.two_streams import (
 from rillwork.streaming.windows import recompute_windows
 
 
-def counts_updates_join(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
+def counts_updates_join(
+    spark: SparkSession, source: str, run: Run | None = None, *, busy_users: tuple[int, ...] = ()
+) -> DataFrame:
     """Pair every count with every update of its user, however far apart they arrive.
 
-    There is no time limit, so both streams are retained whole.
+    There is no time limit, so Spark's state retains both streams whole. Users who stand out in the
+    first input are spread over tasks; name any others as ``busy_users`` in the first run.
     """
     job = Job(spark, source, run)
-    pairs = job.append_table("pairs")
-    seen_counts, seen_updates = job.state_log("counts"), job.state_log("updates")
-    on_user = partial(pair_join, keys=["guid"], how="inner")
-
-    def join(new_counts: DataFrame, new_updates: DataFrame, batch_id: int) -> None:
-        counts = Side(new_counts, seen_counts.before(batch_id))
-        updates = Side(new_updates, seen_updates.before(batch_id))
-        matches = new_matches(counts, updates, on_user).select(
-            "count_seq", "update_seq", "guid", "event_name", "cnt", "gender", "city"
-        )
-        job.commit(batch_id, {pairs: matches}, {seen_counts: new_counts, seen_updates: new_updates})
-
     counts = not_null(_counts(job, "event_name", "cnt"), "guid")
     updates = not_null(_updates(job, "gender", "city"), "guid")
-    each_batch_of_both(job, "pairs", counts, updates, join)
+    grid = fixed_grid(job, [EVENT_COUNTS, USER_UPDATES], "guid", busy_users)
+    matches = stream_join(counts, updates, ["guid"], grid).select(
+        "count_seq", "update_seq", "guid", "event_name", "cnt", "gender", "city"
+    )
+    pairs = job.append_table("pairs")
+    job.each_batch("pairs", matches, pairs.write)
     return job.result(pairs)
 
 
@@ -55,11 +49,11 @@ def counts_left_join_changelog(
     The streams are merged by arrival time. ``max_wait`` limits how long a count waits for that.
     """
     job = Job(spark, source, run)
-    log, seen_counts = job.append_table("changelog"), job.state_log("counts")
+    log, seen_counts = job.append_table("changelog"), job.state_log("counts", ["guid"])
     times = ("counted_at", "updated_at")
 
     def join(new_counts: DataFrame, updates: Side, batch_id: int) -> None:
-        counts = Side(new_counts, seen_counts.before(batch_id))
+        counts = Side(new_counts, seen_counts.before(batch_id, among=updates.new.select("guid")))
         changes = left_join_changes(counts, updates, ["guid"], times).select(
             "count_seq", "update_seq", "kind", "emitted_at", "guid", "event_name", "city"
         )
@@ -67,7 +61,7 @@ def counts_left_join_changelog(
 
     counts = _counts(job, "arrived_at AS counted_at", "event_name")
     updates = _updates(job, "arrived_at AS updated_at", "city")
-    when_caught_up(job, "changelog", counts, updates, times, join, max_wait=max_wait)
+    when_caught_up(job, "changelog", counts, updates, ["guid"], times, join, max_wait=max_wait)
     return job.result(log)
 
 

@@ -1,11 +1,13 @@
 """Attaching what is known about a user to the user's events.
 
 An event waits until the stream of profiles has passed its arrival time. Live runs can pass
-``max_wait``, so that a pause in that stream holds events up for no longer than that.
+``max_wait``, so that a pause in that stream holds events up for no longer than that. Both streams
+must come in arrival order, and a profile is forgotten once no event can need it any more.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from rillwork.streaming.two_streams import Side, when_caught_up
 
 _BY_ARRIVAL = ("arrived_at", "arrived_at")
 
+_with_profiles = partial(when_caught_up, keys=["guid"], times=_BY_ARRIVAL, newest_by="seq")
+
 
 def with_profile(rows: DataFrame, profiles: DataFrame, fields: Sequence[Column | str]) -> DataFrame:
     """Add fields of the user's latest profile that had arrived when the row did."""
@@ -63,7 +67,7 @@ def event_user_enrichment(
 
     events = job.stream(APP_EVENTS).select("seq", "arrived_at", "guid", "event_name")
     updates = job.stream(USER_UPDATES).select("seq", "arrived_at", "guid", "age", "city")
-    when_caught_up(job, "enriched_events", events, updates, _BY_ARRIVAL, enrich, max_wait=max_wait)
+    _with_profiles(job, "enriched_events", events, updates, handle=enrich, max_wait=max_wait)
     return job.result(enriched)
 
 
@@ -126,7 +130,7 @@ def enrich_and_rank_events(
 
     counts = job.stream(EVENT_COUNTS).where(F.col("cnt") >= 1)
     updates = job.stream(USER_UPDATES).select("seq", "arrived_at", "guid", "gender", "city")
-    when_caught_up(job, "copies", counts, updates, _BY_ARRIVAL, expand, max_wait=max_wait)
+    _with_profiles(job, "copies", counts, updates, handle=expand, max_wait=max_wait)
     job.finish()
 
     copies = stack(

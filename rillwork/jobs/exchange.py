@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate, stack
 from rillwork.functions.numbers import is_finite
-from rillwork.functions.times import HOUR, from_epoch_ms, has_windows
+from rillwork.functions.times import HOUR, from_epoch_ms, has_windows, millis, period_number
 from rillwork.jobs.events import UNWINDOWED
 from rillwork.operators.as_of import as_of_join, with_validity
 from rillwork.sinks.tables import AppendTable, KeyedTable
@@ -35,7 +35,7 @@ def orders_with_rate_as_of(
     job = Job(spark, source, run)
     orders, rates = job.stream(FX_ORDERS), job.stream(RATE_CHANGES)
     if settle is None:
-        return job.result(_rate_and_correct(job, orders, rates)).drop("delivery")
+        return job.result(_rate_and_correct(job, orders, rates)).drop("hour_no", "delivery")
     return job.result(_rate_when_settled(job, orders, rates, settle))
 
 
@@ -73,18 +73,35 @@ def rate_validity_periods(spark: SparkSession, source: str, run: Run | None = No
 
 
 def _rate_and_correct(job: Job, orders: DataFrame, rates: DataFrame) -> KeyedTable:
-    """Orders have no key, so they are corrected together by currency and the batch they came in."""
-    rated = job.keyed_table("rated_orders", ["currency", "delivery"])
-    history = job.state_log("rates")
+    """Orders have no key, so they are corrected together by hour, currency and delivery."""
+    rated = job.keyed_table("rated_orders", ["hour_no", "currency", "delivery"])
+    history = job.state_log("rates", ["currency"])
+
+    def hour_of(time: Column) -> Column:
+        return period_number(time, millis(HOUR))
+
+    def outdated(all_rates: DataFrame, new_rates: DataFrame, batch_id: int) -> DataFrame | None:
+        """The written orders that share their key with one whose rate a new version changes."""
+        periods = with_validity(all_rates, ["currency"], "update_time", "change_no", "until")
+        changed = periods.join(new_rates, "change_no", "left_semi")
+        ends = F.coalesce(F.col("until") - 1, F.lit(2**63 - 1))
+        first, last = changed.agg(hour_of(F.min("update_time")), hour_of(F.max(ends))).first()
+        if first is None:
+            return None
+        written = rated.before(batch_id).where(F.col("hour_no").between(first, last))
+        concerned = written.join(new_rates, "currency", "left_semi")
+        checked = with_rate(concerned.withColumnRenamed("rate", "written_rate"), all_rates)
+        stale = checked.where(~F.col("rate").eqNullSafe(F.col("written_rate")))
+        return rated.before(batch_id, among=stale.select(rated.keys)).drop("rate")
 
     def update(new_orders: DataFrame, new_rates: DataFrame, batch_id: int) -> None:
-        due = new_orders.withColumn("delivery", F.lit(batch_id).cast("long"))
-        written = rated.before(batch_id)
-        if written is not None:
-            changed = aggregate(new_rates, ["currency"], {"since": F.min("update_time")})
-            stale = written.join(changed, "currency").where(F.col("order_time") >= F.col("since"))
-            due = stack(due, rated.before(batch_id, among=stale.select(rated.keys)).drop("rate"))
-        all_rates = stack(history.before(batch_id), new_rates)
+        currencies = stack(new_orders.select("currency"), new_rates.select("currency"))
+        all_rates = stack(history.before(batch_id, among=currencies), new_rates)
+        due = new_orders.withColumns(
+            {"hour_no": hour_of(F.col("order_time")), "delivery": F.lit(batch_id).cast("long")}
+        )
+        if rated.batch_ids(batch_id):
+            due = stack(due, outdated(all_rates, new_rates, batch_id))
         job.commit(batch_id, {rated: with_rate(due, all_rates)}, {history: new_rates})
 
     each_batch_of_both(job, "rated_orders", orders, rates, update)
@@ -102,5 +119,5 @@ def _rate_when_settled(
     orders = orders.withColumn("ordered_at", from_epoch_ms("order_time"))
     rates = rates.withColumn("updated_at", from_epoch_ms("update_time"))
     times = ("ordered_at", "updated_at")
-    when_caught_up(job, "rated_orders", orders, rates, times, write, settle=settle)
+    when_caught_up(job, "rated_orders", orders, rates, ["currency"], times, write, settle=settle)
     return rated

@@ -97,6 +97,7 @@ def nested_name_fields(spark: SparkSession, source: str, run: Run | None = None)
         "formal": json.text("name.formal"),
         "nick": json.text("name.nick"),
         "height": json.integer("name.height", "int"),
+        "height_text": json.source_text("name.height", "rec_value"),
         "entries": json.value("name", "map<string, string>"),
     }
     nested = not_null(json.decode(job.read(PERSON_LOG), "rec_value", fields), "entries").select(
@@ -106,7 +107,7 @@ def nested_name_fields(spark: SparkSession, source: str, run: Run | None = None)
         "formal",
         "nick",
         "height",
-        F.col("entries")["height"].alias("height_text"),
+        "height_text",
         F.size("entries").alias("entry_count"),
     )
     return job.report("names", without_redeliveries(nested))

@@ -6,17 +6,13 @@ from pyspark.sql import functions as F
 from rillwork.frames import aggregate, cached, not_null, stack, summing
 from rillwork.functions.times import HOUR, millis, period_number
 from rillwork.jobs.events import named
-from rillwork.operators.audiences import (
-    first_sightings,
-    overlaps,
-    running_distinct,
-    with_membership,
-)
+from rillwork.operators.audiences import overlaps, running_distinct, with_membership
 from rillwork.sources.tables import APP_EVENTS, MEMBERS
-from rillwork.streaming.distinct import Seen
+from rillwork.streaming.distinct import first_occurrences
 from rillwork.streaming.groups import keep_aggregate
 from rillwork.streaming.job import Job, Run
-from rillwork.streaming.ordered import each_batch_in_order
+from rillwork.streaming.progress import HighWaterMark
+from rillwork.streaming.two_streams import sides_of, tagged_union
 
 # The steps from looking at a page to paying.
 FUNNEL_EVENTS = ("pageload", "adClick", "addcart", "submitOrder", "payOrder")
@@ -25,16 +21,25 @@ FUNNEL_EVENTS = ("pageload", "adClick", "addcart", "submitOrder", "payOrder")
 def visitors_over_time(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
     """After every event, emit the exact number of distinct users seen so far."""
     job = Job(spark, source, run)
-    counts, users = job.append_table("visitors"), Seen(job, "users", ["guid"])
-
-    def count(events: DataFrame, batch_id: int) -> None:
-        sightings = first_sightings(events, "guid", "seq")
-        with users.news(sightings, batch_id) as newcomers, cached(newcomers):
-            growth = running_distinct(events.select("seq"), newcomers, "seq", "newcomers")
-            visitors = F.col("newcomers") + users.count_before(batch_id)
-            counts.write(growth.select("seq", visitors.alias("visitors")), batch_id)
-
-    each_batch_in_order(job, "visitors", job.stream(APP_EVENTS).select("seq", "guid"), "seq", count)
+    counts, so_far = job.append_table("visitors"), job.state_table("so_far")
+    arrivals = HighWaterMark(job, "visitors", "seq", ordered=True)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        saved = so_far.before(batch_id)
+        earlier = 0 if saved is None else saved.first()["visitors"]
+        with cached(batch):
+            events, newcomers = sides_of(batch)
+            arrivals.advance(events, batch_id)
+            growth = running_distinct(events, newcomers, "seq", "newcomers")
+            job.commit(
+                batch_id,
+                {counts: growth.select("seq", (F.col("newcomers") + earlier).alias("visitors"))},
+                {so_far: aggregate(newcomers, [], {"visitors": F.count("*") + earlier})},
+            )
+
+    events = job.stream(APP_EVENTS)
+    sightings = first_occurrences(not_null(events, "guid"), ["guid"], "seq")
+    job.each_batch("visitors", tagged_union(events.select("seq"), sightings), count, "update")
     return job.result(counts)
 
 

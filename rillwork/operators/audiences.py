@@ -14,11 +14,6 @@ from rillwork.operators.running import running
 from rillwork.session import materialize
 
 
-def first_sightings(rows: DataFrame, member: str, order: str) -> DataFrame:
-    """Each non-null member with the ``order`` of the first row that has it."""
-    return aggregate(not_null(rows, member), [member], {order: F.min(order)})
-
-
 def running_distinct(rows: DataFrame, sightings: DataFrame, order: str, name: str) -> DataFrame:
     """Add to each row the number of first sightings up to and including it.
 

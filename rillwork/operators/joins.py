@@ -1,8 +1,8 @@
 """Joins on a key and on time. A null key matches nothing.
 
 Time is always part of the equality key, as a window or a bucket. A busy key is thereby spread
-over tasks, and a row is compared only with rows from about the same time. On tables, a burst
-of one key at one time is salted as well.
+over tasks, and a row is compared only with rows from about the same time. A burst of one key at
+one time is salted as well: on tables by measuring, on streams by the ``grid`` that is given.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillwork.frames import aggregate, not_null
 from rillwork.functions.times import micros, millis, period_number
 from rillwork.operators.windows import period_start, time_window, with_bounds
-from rillwork.plans.salting import lookup_join, pair_join
+from rillwork.plans.salting import Grid, lookup_join, pair_join, stream_join
 from rillwork.plans.slices import position
 
 # Buckets at least this wide have numbers that leave room to add to.
@@ -28,6 +28,7 @@ def window_join(
     times: tuple[str, str],
     size: timedelta,
     how: str = "inner",
+    grid: Grid = Grid(),
 ) -> DataFrame:
     """Join rows with equal keys in the same tumbling window, and add the window's bounds.
 
@@ -38,7 +39,7 @@ def window_join(
         side.withColumn("window", time_window(time, size)).drop(time)
         for side, time in zip((left, right), times, strict=True)
     )
-    return with_bounds(_equi_join(left, right, [*keys, "window"], how))
+    return with_bounds(_equi_join(left, right, [*keys, "window"], how, grid))
 
 
 def not_in_window(
@@ -64,6 +65,7 @@ def interval_join(
     times: tuple[str, str],
     lower: timedelta,
     upper: timedelta,
+    grid: Grid = Grid(),
 ) -> DataFrame:
     """Join rows with equal keys whose right time minus left time is from ``lower`` to ``upper``.
 
@@ -86,7 +88,7 @@ def interval_join(
     first = period_number(left_time, width) + period_number(into_bucket, width)
     left = left.withColumn("_bucket", F.explode(F.array(first, first + 1)))
     right = right.withColumn("_bucket", period_number(right_time, width))
-    return _equi_join(left, right, [*keys, "_bucket"], "inner").where(in_reach).drop("_bucket")
+    return stream_join(left, right, [*keys, "_bucket"], grid).where(in_reach).drop("_bucket")
 
 
 def followed_within(
@@ -118,7 +120,11 @@ def followed_within(
     return joined.select(*left.columns, followed.eqNullSafe(True).alias(name))
 
 
-def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _equi_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, grid: Grid
+) -> DataFrame:
+    if how == "inner":
+        return stream_join(left, right, keys, grid)
     if left.isStreaming or right.isStreaming:
         return left.join(right, keys, how)
     if how in ("left_semi", "left_anti"):

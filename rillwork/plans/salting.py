@@ -8,8 +8,9 @@ an aggregate.
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.frames import not_null, row_hash, stack
@@ -17,6 +18,17 @@ from rillwork.plans.hot_keys import hot_values, is_among, key_hash, quantiles
 from rillwork.session import side_by_side, task_count
 
 _CELLS_PER_TASK = 4
+_CELL = ("_left_part", "_right_part")
+
+
+class Grid(NamedTuple):
+    """The hot values of a join's first key, and into how many parts each side divides them.
+
+    A stream's saved state rests on this, so it must stay the same for the life of a checkpoint.
+    """
+
+    hot: Sequence[int] = ()
+    parts: int = 1
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -51,7 +63,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     hot_both = set(left_cuts) & set(right_cuts)
 
     cells = _CELLS_PER_TASK * task_count(left.sparkSession)
-    square = F.when(is_among(keys, hot_both), math.isqrt(cells) + 1)
+    square = F.when(is_among(keys, hot_both), grid_side(left.sparkSession))
     parts = [square.when(is_among(keys, hot), cells).otherwise(1) for hot in (hot_left, hot_right)]
     if how == "inner":
         return _join_in_cells(left, right, keys, *parts)
@@ -74,6 +86,22 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     )
 
 
+def stream_join(left: DataFrame, right: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
+    """Spark's own inner join of two streams, with hot keys on a grid. Tables measure their own."""
+    if not (left.isStreaming or right.isStreaming):
+        return pair_join(left, right, keys, "inner")
+    if not grid.hot:
+        return left.join(right, list(keys))
+    count = F.when(F.col(keys[0]).isin(*grid.hot), grid.parts).otherwise(1)
+    left, right = _in_cells(left, right, keys, count, count)
+    return left.join(right, [*keys, *_CELL]).drop(*_CELL)
+
+
+def grid_side(spark: SparkSession) -> int:
+    """Into how many parts to divide both sides of a key, for its cells to fill all tasks."""
+    return math.isqrt(_CELLS_PER_TASK * task_count(spark)) + 1
+
+
 def _check_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, supported: Sequence[str]
 ) -> None:
@@ -84,18 +112,22 @@ def _check_join(
         raise TypeError(f"The keys {keys} must have the same types on both sides.")
 
 
-def _join_in_cells(
-    left: DataFrame, right: DataFrame, keys: list[str], left_parts: Column, right_parts: Column
-) -> DataFrame:
+def _in_cells(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_parts: Column, right_parts: Column
+) -> tuple[DataFrame, DataFrame]:
     left = not_null(left, *keys).withColumn("_left_part", _one_of(left_parts, left))
     right = not_null(right, *keys).withColumn("_right_part", _one_of(right_parts, right))
-    joined = _join_in_all_tasks(
+    return (
         left.withColumn("_right_part", _each_of(right_parts)),
         right.withColumn("_left_part", _each_of(left_parts)),
-        [*keys, "_left_part", "_right_part"],
-        "inner",
     )
-    return joined.drop("_left_part", "_right_part")
+
+
+def _join_in_cells(
+    left: DataFrame, right: DataFrame, keys: list[str], left_parts: Column, right_parts: Column
+) -> DataFrame:
+    sides = _in_cells(left, right, keys, left_parts, right_parts)
+    return _join_in_all_tasks(*sides, [*keys, *_CELL], "inner").drop(*_CELL)
 
 
 def _join_in_all_tasks(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -5,22 +5,24 @@ none, and a replayed batch finds its folder and changes nothing. Because a table
 it was before any batch, a replay also starts from the same state as the first attempt. Like
 Spark's own checkpoints, this needs storage on which a rename is atomic.
 
-They do for plain Spark what a table format's idempotent append and ``MERGE`` would.
+They do for plain Spark what a table format's idempotent append and ``MERGE`` would. Rows that later
+batches look up are stored sorted, so that Parquet's own page statistics let a scan skip the rest.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import join_groups, run_through, stack
+from rillwork.frames import Transform, join_groups, run_through, stack, unchanged
 from rillwork.operators.upserts import as_upserts, latest, live
 from rillwork.session import side_by_side
 from rillwork.storage import Folder
@@ -29,6 +31,10 @@ BATCH = "batch"
 
 _KEY_NOTE = "_key.json"
 
+# A lookup reads whole pages. Up to this many keys are handed to the scan one by one.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "200"}
+_FEW_KEYS = 300
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 _log = logging.getLogger(__name__)
@@ -40,20 +46,35 @@ class Sink(Protocol):
 
 
 class AppendTable:
-    """A table that holds every row ever written to it."""
+    """A table that holds every row ever written to it.
+
+    ``lookup_by`` names the columns by which later batches will look rows up.
+    """
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), retries: int = 2):
+    def __init__(
+        self,
+        folder: Folder,
+        partition_by: Sequence[str] = (),
+        retries: int = 2,
+        lookup_by: Sequence[str] = (),
+    ):
         self.folder = folder
         self.partition_by = partition_by
         self.retries = retries
+        self.lookup_by = list(lookup_by)
         self._schema = None
         self._written: set[int] | None = None
+        self._made: dict[int, Folder] = {}
         self._followers: list[BatchHandler] = []
 
     def follow(self, handler: BatchHandler) -> None:
         """Call ``handler`` with the stored rows of each batch, after it has been written."""
         self._followers.append(handler)
 
+    def mirror_to(self, sink: Sink) -> None:
+        """Keep a sink equal to this table."""
+        self.follow(sink.write)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._schema = rows.schema
         target = self.folder / f"{BATCH}={batch_id}"
@@ -62,6 +83,7 @@ class AppendTable:
             run_through(rows)
         else:
             self._stage(rows).rename_to(target)
+            self._made[batch_id] = target
         # A table has one writer, which therefore has to list the folder only once.
         self._written = {*self.batch_ids(), batch_id}
         if self._followers:
@@ -93,27 +115,107 @@ class AppendTable:
         ``among`` limits the result to rows that equal one of its rows in all its columns.
         """
         batch_ids = self.batch_ids(batch_id)
-        return _limit(self.scan(batch_ids), among).drop(BATCH) if batch_ids else None
+        return _limit_to(among)(self.scan(batch_ids)).drop(BATCH) if batch_ids else None
+
+    def expire(self, before: int, needed: Sequence[int]) -> None:
+        """Remove the earlier batches that aren't needed, as far as this run has written them."""
+        for batch_id in [n for n in self._made if n < before and n not in needed]:
+            self._written.discard(batch_id)
+            self._made.pop(batch_id).remove()
 
     def _stage(self, rows: DataFrame) -> Folder:
+        writer = rows.write
+        if self.lookup_by:
+            in_order = rows.sortWithinPartitions(_lookup_order(rows, self.lookup_by))
+            writer = in_order.write.options(**_SMALL_PAGES)
         retries_left = self.retries
         while True:
             staging = self.folder / f"_staging-{uuid.uuid4().hex}"
             try:
-                rows.write.partitionBy(*self.partition_by).parquet(staging.path)
+                writer.partitionBy(*self.partition_by).parquet(staging.path)
                 return staging
             except (Py4JJavaError, PySparkException) as error:
+                staging.remove()
                 if retries_left == 0 or _was_stopped(error):
                     raise
                 retries_left -= 1
                 _log.warning("Writing to %s failed; trying again.", self.folder.path, exc_info=True)
 
 
-class KeyedTable(AppendTable):
+class _CompactedTable(AppendTable):
+    """A table that saves its rows merged every ``compact_every`` batches, for reads to start from.
+
+    With ``expires``, it removes what neither a read nor a replay of the last batch needs any more.
+    That is for tables that have no reader but their writer.
+    """
+
+    def __init__(self, folder: Folder, compact_every: int = 16, expires: bool = False, **options):
+        super().__init__(folder, **options)
+        self.compact_every = compact_every
+        self.expires = expires
+        self._compacted = AppendTable(Folder(folder.spark, f"{folder.path}.compacted"), **options)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        super().write(rows, batch_id)
+        is_due = (batch_id + 1) % self.compact_every == 0 and any(self._parts(batch_id))
+        if is_due and (merged := self._compaction(batch_id)) is not None:
+            order = _lookup_order(merged, self.lookup_by)
+            self._compacted.write(merged.repartitionByRange(*order) if order else merged, batch_id)
+        if self.expires:
+            for table, needed in zip((self._compacted, self), self._parts(batch_id), strict=True):
+                table.expire(batch_id, needed)
+
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The compactions and the batches that together make up the table before a batch."""
+        raise NotImplementedError
+
+    def _compaction(self, batch_id: int) -> DataFrame | None:
+        raise NotImplementedError
+
+
+class StateLog(_CompactedTable):
+    """An append table whose batches are merged by sixteens, those again by sixteens, and so on.
+
+    A read thus opens few folders, and a row is rewritten only a few times in all.
+    """
+
+    def before(self, batch_id: int | None, among: DataFrame | None = None) -> DataFrame | None:
+        rows = self._between(None, batch_id)
+        return None if rows is None else _limit_to(among)(rows)
+
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        compacted = self._compacted.batch_ids(before)
+        merged, single, uncovered = [], [], None
+        for batch_id in sorted({*compacted, *self.batch_ids(before)}, reverse=True):
+            if uncovered is not None and batch_id > uncovered:
+                continue
+            if batch_id in compacted:
+                merged.append(batch_id)
+                uncovered = batch_id - self._span(batch_id)
+            else:
+                single.append(batch_id)
+        return merged, single
+
+    def _compaction(self, batch_id: int) -> DataFrame | None:
+        return self._between(batch_id - self._span(batch_id), batch_id + 1)
+
+    def _between(self, after: int | None, before: int | None) -> DataFrame | None:
+        parts = [[n for n in part if after is None or n > after] for part in self._parts(before)]
+        scans = [table.scan(part) for table, part in zip((self._compacted, self), parts) if part]
+        return stack(*scans).drop(BATCH) if scans else None
+
+    def _span(self, batch_id: int) -> int:
+        """The number of batches that the compaction at this one covers."""
+        span = self.compact_every
+        while (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
+
+
+class KeyedTable(_CompactedTable):
     """A table whose rows are replaced and deleted by key.
 
-    A batch stores only its changes, and reading merges them. Every ``compact_every`` batches the
-    merged rows are saved, so a read never opens more folders than that.
+    A batch stores only its changes, and reading merges them with the last compaction.
 
     Args:
         keys: The key columns. Null is a key. Without any, each batch replaces the whole table.
@@ -121,19 +223,10 @@ class KeyedTable(AppendTable):
             written. Otherwise a key has all the rows of the last batch that mentioned it.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        keys: Sequence[str],
-        version: Sequence[str] = (),
-        retries: int = 2,
-        compact_every: int = 16,
-    ):
-        super().__init__(folder, retries=retries)
+    def __init__(self, folder: Folder, keys: Sequence[str], version: Sequence[str] = (), **options):
+        super().__init__(folder, **options)
         self.keys = list(keys)
         self.version = list(version)
-        self.compact_every = compact_every
-        self._compacted = AppendTable(Folder(folder.spark, f"{folder.path}.compacted"))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Apply changes. Rows in which ``_deleted`` is true delete their key."""
@@ -141,33 +234,48 @@ class KeyedTable(AppendTable):
             key = {"keys": self.keys, "version": self.version}
             self.folder.write_note(_KEY_NOTE, json.dumps(key))
         super().write(as_upserts(rows), batch_id)
-        if self.keys and (batch_id + 1) % self.compact_every == 0 and self.batch_ids(batch_id):
-            self._compact(batch_id)
 
     def before(self, batch_id: int | None, among: DataFrame | None = None) -> DataFrame | None:
         merged = self._merged(batch_id, among)
         return None if merged is None else live(merged)
 
-    def _compact(self, batch_id: int) -> None:
+    def mirror_to(self, sink: Sink) -> None:
+        """Keep a sink equal to this table. It gets no change that a stored version outranks."""
+
+        def deliver(changes: DataFrame, batch_id: int) -> None:
+            stored = self._merged(batch_id, changes.select(self.keys)) if self.version else None
+            if stored is not None:
+                version = F.struct(*self.version)
+                held = stored.select(*self.keys, version.alias("_held"))
+                rivals = join_groups(changes, held, self.keys, "left")
+                changes = rivals.where(F.isnull("_held") | (version > F.col("_held"))).drop("_held")
+            sink.write(changes, batch_id)
+
+        self.follow(deliver)
+
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        if not self.keys:
+            return [], self.batch_ids(before)[-1:]
+        compacted = self._compacted.batch_ids(before)[-1:]
+        return compacted, [n for n in self.batch_ids(before) if not compacted or n > compacted[0]]
+
+    def _compaction(self, batch_id: int) -> DataFrame | None:
+        if not self.keys:
+            return None
         merged = self._merged(batch_id + 1, among=None)
         # A versioned tombstone must stay, to outrank older changes that are still to come.
-        kept = merged if self.version else as_upserts(live(merged))
-        times = _times(kept.select(self.keys))
-        self._compacted.write(kept.sort(times) if times else kept, batch_id)
+        return merged if self.version else as_upserts(live(merged))
 
     def _merged(self, before: int | None, among: DataFrame | None) -> DataFrame | None:
-        batch_ids = self.batch_ids(before)
-        if not batch_ids:
+        compacted, batch_ids = self._parts(before)
+        if not compacted and not batch_ids:
             return None
-        if len(batch_ids) == 1 or not self.keys:
-            return _limit(self.scan(batch_ids[-1:]), among).drop(BATCH)
-
-        compacted = self._compacted.batch_ids(before)[-1:]
-        base_id = compacted[0] if compacted else batch_ids[0]
-        base = _limit((self._compacted if compacted else self).scan([base_id]), among).drop(BATCH)
-        if base_id == batch_ids[-1]:
+        limit = _limit_to(among)
+        first = self._compacted.scan(compacted) if compacted else self.scan([batch_ids.pop(0)])
+        base = limit(first).drop(BATCH)
+        if not batch_ids:
             return base
-        changes = _limit(self.scan([n for n in batch_ids if n > base_id]), among)
+        changes = limit(self.scan(batch_ids))
         if self.version:
             return latest(stack(base, changes.drop(BATCH)), self.keys, self.version)
         newest = changes.groupBy(self.keys).agg(F.max(BATCH).alias(BATCH))
@@ -184,13 +292,32 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return (AppendTable(folder) if key is None else KeyedTable(folder, **json.loads(key))).read()
 
 
-def _limit(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+def _limit_to(among: DataFrame | None) -> Transform:
+    """A filter for the rows that equal one of these, which a scan can act on as far as possible."""
     if among is None or not among.columns:
-        return rows
+        return unchanged
+    wanted, may_match = among.distinct(), F.lit(True)
+    few = wanted.limit(_FEW_KEYS + 1).toArrow()
+    if few.num_rows <= _FEW_KEYS:
+        wanted = F.broadcast(among.sparkSession.createDataFrame(few, among.schema))
+        for name, data_type in among.dtypes:
+            if data_type in ("int", "bigint", "string"):
+                may_match &= _is_one_of(name, few[name].unique().to_pylist())
     # A batch mostly touches recent windows, so a bound on their time lets the scan skip the rest.
     for time in _times(among):
-        rows = rows.where(F.isnull(time) | (F.col(time) >= among.agg(F.min(time)).scalar()))
-    return join_groups(rows, among.distinct(), among.columns, "left_semi")
+        may_match &= F.isnull(time) | (F.col(time) >= wanted.agg(F.min(time)).scalar())
+    return lambda rows: join_groups(rows.where(may_match), wanted, among.columns, "left_semi")
+
+
+def _is_one_of(column: str, values: Sequence) -> Column:
+    """In lists of ten, as Parquet holds pages only against the two extremes of a longer one."""
+    present = [value for value in values if value is not None]
+    tests = [F.col(column).isin(present[n : n + 10]) for n in range(0, len(present), 10)]
+    return reduce(or_, tests, F.isnull(column) if None in values else F.lit(False))
+
+
+def _lookup_order(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*_times(rows.select(*columns)), *columns]))
 
 
 def _times(keys: DataFrame) -> list[str]:

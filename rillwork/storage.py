@@ -80,6 +80,10 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"Could not rename {self.path} to {target.path}.")
 
+    def remove(self) -> None:
+        """Remove this folder. Only for one that the caller has written itself."""
+        self._files.delete(self._location, True)
+
     def make_temporary(self, name: str) -> Folder:
         """Create a new subfolder, which is removed again when the application ends."""
         folder = self / name

@@ -1,74 +1,48 @@
-"""Telling what is new in a batch from what earlier batches had.
+"""Telling what is new in a batch from what earlier batches had, by lookups in Spark's own state."""
 
-``dropDuplicates`` on a stream sends every copy of a row to the same task. Here the copies are
-collapsed where they are read, and only what is left is checked against the remembered keys.
-"""
-
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate, join_groups, summing
-from rillwork.sinks.tables import AppendTable, BatchHandler, KeyedTable
-from rillwork.sources.logs import POSITION, without_redeliveries
+from rillwork.frames import aggregate, summing
+from rillwork.sinks.tables import BatchHandler, KeyedTable
+from rillwork.sources.logs import POSITION
 from rillwork.streaming.groups import merge_into
 from rillwork.streaming.job import Job
 
 
-class Seen:
-    """Every key that a stream has had. The state grows with the number of keys.
+def first_occurrences(rows: DataFrame, keys: Sequence[str], *least: str) -> DataFrame:
+    """Each key once, with the ``least`` of some columns in its first batch. Run it in update mode.
 
-    ``rising`` names a key column that grows over time, by which old state can be skipped unread.
+    ``dropDuplicates`` would send every copy of a key to the same task. An aggregate collapses them
+    where they are read, and a key is new while its first batch is also its last.
     """
-
-    def __init__(self, job: Job, name: str, keys: Sequence[str], rising: str | None = None):
-        self._job = job
-        self._keys = keys
-        self._rising = rising
-        self._log = job.state_log(f"{name}.seen")
-
-    def count_before(self, batch_id: int) -> int:
-        known = self._log.before(batch_id)
-        return 0 if known is None else known.count()
-
-    @contextmanager
-    def news(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Of rows with unique keys, those whose key is new. Their keys are remembered."""
-        known = self._log.before(batch_id)
-        if known is not None:
-            if self._rising is not None:
-                known = known.where(F.col(self._rising) >= rows.agg(F.min(self._rising)).scalar())
-            rows = join_groups(rows, known, self._keys, "left_anti")
-        with self._job.shared_with_state(rows, batch_id):
-            self._job.commit(batch_id, {}, {self._log: rows.select(*self._keys)})
-            yield rows
+    # On a stream this is the time of the micro-batch, and the same again in a replay.
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    figures = {"_is_new": F.min("_batch") == F.max("_batch"), **{n: F.min(n) for n in least}}
+    return aggregate(stamped, keys, figures).where("_is_new").drop("_is_new")
 
 
 def each_batch_of_new_records(
     job: Job, name: str, records: DataFrame, handle: BatchHandler
 ) -> None:
-    """``Job.each_batch`` for a partitioned log, without redelivered records."""
-    seen = Seen(job, name, POSITION, rising="offset_no")
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        with seen.news(without_redeliveries(batch), batch_id) as new_records:
-            handle(new_records, batch_id)
+    """``Job.each_batch`` for a partitioned log, without redelivered records.
 
-    job.each_batch(name, records, deliver)
+    The state has every position. ``handle`` must read all rows of a batch, and should do so once.
+    """
+    job.each_batch(name, records.dropDuplicates(list(POSITION)), handle)
 
 
 def keep_distinct_counts(
-    job: Job, name: str, rows: DataFrame | AppendTable, keys: Sequence[str], of: str, count: str
+    job: Job, name: str, rows: DataFrame, keys: Sequence[str], of: str, count: str
 ) -> KeyedTable:
     """Keep as ``count`` each group's exact number of distinct non-null values ``of`` a column."""
-    table, seen = job.keyed_table(name, keys), Seen(job, name, [*keys, of])
+    table = job.keyed_table(name, keys)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with seen.news(batch.select(*keys, of).distinct(), batch_id) as news:
-            growth = aggregate(news, keys, {count: F.count(of)})
-            merge_into(table, growth, summing(keys, count), batch_id)
+    def update(news: DataFrame, batch_id: int) -> None:
+        growth = aggregate(news, keys, {count: F.count(of)})
+        merge_into(table, growth, summing(keys, count), batch_id)
 
-    job.each_batch(name, rows, update)
+    job.each_batch(name, first_occurrences(rows, [*keys, of]), update, "update")
     return table

@@ -95,7 +95,7 @@ def recompute_groups(
     This gives outer joins, anti joins and whole-window logic a streaming form in which a late
     row corrects the result instead of being dropped.
     """
-    table, retained = job.keyed_table(name, keys), job.state_log(name)
+    table, retained = job.keyed_table(name, keys), job.state_log(name, keys)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         earlier = retained.before(batch_id, among=batch.select(*keys))
@@ -155,9 +155,9 @@ def keep_changelog(job: Job, name: str, upstream: KeyedTable) -> AppendTable:
 
 
 def keep_value_counts(
-    job: Job, name: str, upstream: KeyedTable, columns: Sequence[str]
+    job: Job, name: str, upstream: KeyedTable, columns: Sequence[str], view: Transform = unchanged
 ) -> KeyedTable:
-    """Keep the ``row_count`` of each combination of values in a table that changes.
+    """Keep the ``row_count`` of each combination of values in a ``view`` of a table that changes.
 
     A replaced or deleted row is subtracted again. Counts cancel exactly, so the sums, means and
     extremes computed from them show no trace of it.
@@ -165,7 +165,7 @@ def keep_value_counts(
     table = job.keyed_table(name, columns)
 
     def counted(rows: DataFrame | None, weight: int) -> DataFrame | None:
-        return None if rows is None else rows.withColumn("row_count", F.lit(weight))
+        return None if rows is None else view(rows).withColumn("row_count", F.lit(weight))
 
     def add_up(counts: DataFrame) -> DataFrame:
         return summing(columns, "row_count")(counts).withColumn(DELETED, F.col("row_count") == 0)

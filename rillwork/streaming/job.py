@@ -1,5 +1,6 @@
 """Where a job reads, writes and saves its progress, and how its streaming queries are run."""
 
+import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
@@ -16,7 +17,7 @@ from rillwork.functions.times import duration
 from rillwork.session import prepare, prepare_checkpoints, scratch_folder, side_by_side
 from rillwork.sinks.files import FileArchive, export_parquet
 from rillwork.sinks.logs import Encoding, UpsertLog
-from rillwork.sinks.tables import AppendTable, BatchHandler, KeyedTable, Sink
+from rillwork.sinks.tables import AppendTable, BatchHandler, KeyedTable, Sink, StateLog
 from rillwork.sources.tables import Table
 from rillwork.storage import Folder
 
@@ -28,6 +29,7 @@ CLOSING_BATCH = 10**12
 _ENDED = "input-ended"
 _RUN_ID = "_run_id"
 
+T = TypeVar("T")
 AnyTable = TypeVar("AnyTable", bound=AppendTable)
 
 
@@ -124,7 +126,9 @@ class Job:
         return self._mirrored(name, AppendTable(self.output / name, **options))
 
     def keyed_table(self, name: str, keys: Sequence[str], **options) -> KeyedTable:
-        return self._mirrored(name, KeyedTable(self.output / name, keys, **options))
+        lookup_by = () if self.is_single_batch else keys
+        table = KeyedTable(self.output / name, keys, lookup_by=lookup_by, **options)
+        return self._mirrored(name, table)
 
     def upsert_log(
         self, name: str, keys: Sequence[str], schema: str, encoding: Encoding
@@ -133,11 +137,17 @@ class Job:
 
     def state_table(self, name: str, keys: Sequence[str] = ()) -> KeyedTable:
         """State that each batch replaces by key, or as a whole if there are no keys."""
-        return KeyedTable(self.checkpoint / "state" / name, keys)
+        return KeyedTable(self.checkpoint / "state" / name, keys, lookup_by=keys, expires=True)
 
-    def state_log(self, name: str) -> AppendTable:
+    def state_log(self, name: str, lookup_by: Sequence[str] = ()) -> StateLog:
         """State to which each batch only adds."""
-        return AppendTable(self.checkpoint / "state" / name)
+        return StateLog(self.checkpoint / "state" / name, lookup_by=lookup_by, expires=True)
+
+    def decide_once(self, name: str, decide: Callable[[], T]) -> T:
+        """A small JSON value, fixed when the job first runs because its state rests on it."""
+        if self.checkpoint.read_note(name) is None:
+            self.checkpoint.write_note(name, json.dumps(decide()))
+        return json.loads(self.checkpoint.read_note(name))
 
     def is_last(self, batch_id: int) -> bool:
         """Whether the input ends with this batch, so that no state has to be saved."""
@@ -255,7 +265,7 @@ class Job:
 
     def _mirrored(self, name: str, table: AnyTable) -> AnyTable:
         if name in self._unused_mirrors:
-            table.follow(self._unused_mirrors.pop(name).write)
+            table.mirror_to(self._unused_mirrors.pop(name))
         return table
 
     def _each_micro_batch(

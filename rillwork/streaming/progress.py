@@ -31,12 +31,14 @@ class HighWaterMark:
     """Remembers the greatest value of a column. The end of the input is beyond every value.
 
     With ``ordered``, the column defines arrival order, and a batch that reaches back before an
-    earlier one is an error: results already emitted would have had to include its rows.
+    earlier one, by more than ``slack``, is an error: results already emitted would have had to
+    include its rows.
     """
 
-    def __init__(self, job: Job, name: str, column: str, ordered: bool = False):
+    def __init__(self, job: Job, name: str, column: str, ordered: bool = False, slack: int = 0):
         self._job = job
         self._column = column
+        self._slack = slack
         self._checks_order = ordered and not job.run.allow_disorder
         self._saved = job.state_table(f"{name}.{column}")
 
@@ -48,7 +50,7 @@ class HighWaterMark:
 
         value = position(batch, self._column)
         low, high = batch.agg(F.min(value), F.max(value)).first()
-        if self._checks_order and None not in (previous, low) and low < previous:
+        if self._checks_order and None not in (previous, low) and low < previous - self._slack:
             raise ValueError(
                 f"Batch {batch_id} is out of order: its {self._column} goes back to {low}, "
                 f"after earlier batches reached {previous}."

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from rillwork.frames import aggregate, cached, not_null, stack
 from rillwork.functions.times import micros
 from rillwork.operators.changelog import DELETE, INSERT
-from rillwork.plans.salting import lookup_join, pair_join
+from rillwork.operators.upserts import latest
+from rillwork.plans.hot_keys import hot_values, quantiles
+from rillwork.plans.salting import Grid, grid_side, lookup_join, pair_join
+from rillwork.session import side_by_side
+from rillwork.sources.tables import Table
 from rillwork.streaming.job import Job
 from rillwork.streaming.progress import HighWaterMark
 
@@ -33,6 +37,22 @@ class Side:
         return stack(self.earlier, self.new)
 
 
+def fixed_grid(job: Job, tables: Sequence[Table], key: str, known: Sequence[int] = ()) -> Grid:
+    """The grid for a join on an integer key, decided when the job first runs.
+
+    Hot are the ``known`` values and those that stand out in what the tables hold by then. An input
+    that is given as a stream can't be measured.
+    """
+
+    def measure() -> Grid:
+        stored = [rows for rows in map(job.read, tables) if not rows.isStreaming]
+        cuts = side_by_side(job.spark, [partial(quantiles, rows, [F.col(key)]) for rows in stored])
+        found = (value for (own,) in cuts for value in hot_values(own))
+        return Grid(sorted({*map(int, known), *found}), grid_side(job.spark))
+
+    return Grid() if job.run.as_batch else Grid(*job.decide_once(f"{key}.grid", measure))
+
+
 def new_matches(left: Side, right: Side, join: Join) -> DataFrame:
     """The rows that a batch adds to an inner join. Over all batches, each match is made once."""
     with_new_right = None if left.earlier is None else join(left.earlier, right.new)
@@ -97,37 +117,55 @@ def when_caught_up(
     name: str,
     facts: DataFrame,
     updates: DataFrame,
+    keys: Sequence[str],
     times: tuple[str, str],
     handle: Callable[[DataFrame, Side, int], None],
     *,
     settle: timedelta = timedelta(0),
     max_wait: timedelta | None = None,
+    newest_by: str | None = None,
 ) -> None:
     """Hold each fact back until the updates have passed its time, or the input ends.
 
-    ``handle`` gets the released facts and all updates. The outcome thus doesn't depend on which
-    stream is ahead.
+    ``handle`` gets the released facts and the updates of the keys that it has news for. The outcome
+    thus doesn't depend on which stream is ahead. Updates that reach back further than ``settle``
+    before an earlier batch fail the job, as facts that needed them may be gone.
 
     Args:
         times: The timestamp columns of the facts and of the updates.
         settle: How far the updates may be out of order.
         max_wait: Also release a fact once other facts are this much newer, so that a pause in
             the updates doesn't hold up the job.
+        newest_by: If a fact needs only the newest update up to its time, the column that breaks
+            ties. Facts must then come in order too, and superseded updates are forgotten.
     """
     fact_time, update_time = times
-    waiting, history = job.state_table(f"{name}.waiting"), job.state_log(f"{name}.updates")
-    newest_update = HighWaterMark(job, f"{name}.updates", update_time)
-    newest_fact = HighWaterMark(job, f"{name}.facts", fact_time)
+    waiting = job.state_table(f"{name}.waiting")
+    history = (job.state_table if newest_by else job.state_log)(f"{name}.updates", keys)
+    newest_update = HighWaterMark(job, f"{name}.updates", update_time, True, micros(settle))
+    newest_fact = HighWaterMark(job, f"{name}.facts", fact_time, ordered=newest_by is not None)
     own_time = F.unix_micros(fact_time)
 
     def release(new_facts: DataFrame, new_updates: DataFrame, batch_id: int) -> None:
-        reach = newest_update.advance(new_updates, batch_id)
-        is_due = own_time.isNull() | reach.has_reached(own_time, micros(settle) + 1)
+        updated = newest_update.advance(new_updates, batch_id)
+        arrived = newest_fact.advance(new_facts, batch_id)
+        is_due = own_time.isNull() | updated.has_reached(own_time, micros(settle) + 1)
         if max_wait is not None:
-            reach = newest_fact.advance(new_facts, batch_id)
-            is_due |= reach.has_reached(own_time, micros(max_wait))
+            is_due |= arrived.has_reached(own_time, micros(max_wait))
         candidates = stack(waiting.before(batch_id), new_facts)
-        job.commit(batch_id, {}, {waiting: candidates.where(~is_due), history: new_updates})
-        handle(candidates.where(is_due), Side(new_updates, history.before(batch_id)), batch_id)
+        due = candidates.where(is_due)
+        touched = stack(due.select(*keys), new_updates.select(*keys))
+        known = Side(new_updates, history.before(batch_id, among=touched))
+
+        kept = new_updates
+        if newest_by is not None:
+            # No fact that waits or is still to come is older than these updates.
+            time = F.unix_micros(update_time)
+            is_past = arrived.has_reached(time) & updated.has_reached(time, micros(settle))
+            in_force = latest(known.whole.where(is_past), keys, [update_time, newest_by])
+            kept = stack(in_force, known.whole.where(~is_past))
+        state = {waiting: candidates.where(~is_due), history: not_null(kept, *keys)}
+        job.commit(batch_id, {}, state)
+        handle(due, known, batch_id)
 
     each_batch_of_both(job, name, facts, updates, release)

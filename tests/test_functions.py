@@ -87,3 +87,13 @@ def test_user_defined_functions_in_sql(spark):
     assert rows_of(spark.sql(pieces.format("INNER"))) == found
     assert rows_of(spark.sql(pieces.format("LEFT"))) == [*found, (2, None), (3, None)]
     assert spark.sql(f"SELECT pooled_mean(nullif(id, 3), 1) FROM {lists}").first()[0] == 1.5
+
+
+def test_a_json_number_can_keep_the_text_that_it_was_written_with(spark):
+    numbers = ["170.0", "1.10", "1e2", "-0", "7", "1" * 50]
+    # The other fields hold digits, quotes and the same name, and one is very long.
+    before = '"x": "1 \\" 2.0", "y": [{"h": 3.0}], "z": "' + "a\\n" * 50_000 + '"'
+    values = {**{number: number for number in numbers}, '"1.50"': "1.50", "null": None}
+    records = [f'{{{before}, "a": {{"h" : {value}}}}}' for value in values]
+    decoded = json.decode(texts(spark, records), "text", {"h": json.source_text("a.h", "text")})
+    assert dict(rows_of(decoded)) == dict(zip(records, values.values()))

@@ -64,6 +64,7 @@ def test_a_write_that_keeps_failing_leaves_nothing(spark, folder, tmp_path):
     with pytest.raises(PythonException, match="disk full"):
         table.write(failing_rows(spark, tmp_path / "attempts", failures=3), 1)
     assert rows_of(read_table(spark, folder.path)) == [(7,)]
+    assert folder.glob("*") == ["batch=0"]
 
 
 @pytest.mark.parametrize("compact_every", [2, 100])
