@@ -1,4 +1,8 @@
-"""Exam scores, from a database's captured changes, which may be repeated or out of order."""
+"""Exam scores, from a database's captured changes, which may be repeated or out of order.
+
+Results per gender are kept by shards first, so a change costs the work of its shard and not of its
+whole gender. The number of ``shards`` is fixed in a job's first run.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -7,11 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate, not_null
-from rillwork.operators.changelog import totals_changelog
+from rillwork.frames import Transform, aggregate, not_null, stack
+from rillwork.operators.changelog import revisions, totals_changelog, totals_over_time
 from rillwork.operators.custom import reduce_groups
+from rillwork.operators.leaders import rank_changes
 from rillwork.operators.ranking import RANK, top_n
-from rillwork.operators.upserts import from_captured, latest, live
+from rillwork.operators.running import with_previous
+from rillwork.operators.upserts import DELETED, changes_between, from_captured, latest, live
+from rillwork.session import materialize
 from rillwork.sinks.tables import KeyedTable
 from rillwork.sources.tables import SCORE_CHANGES
 from rillwork.streaming.groups import derive_groups, keep_changelog, keep_latest, keep_value_counts
@@ -21,6 +28,9 @@ from rillwork.streaming.job import Job, Run
 _DECIMALS = 6
 _STUDENT = ["gender", "name"]
 
+SHARDS = 256
+_SHARD = ["shard", "gender"]
+
 
 def score_upserts(changes: DataFrame) -> DataFrame:
     return from_captured(changes, ["score_id"], "change_no", "after_row")
@@ -32,48 +42,101 @@ def score_snapshot(spark: SparkSession, source: str, run: Run | None = None) ->
     return job.result(_mirror(job))
 
 
-def score_stats_by_gender(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
+def score_stats_by_gender(
+    spark: SparkSession, source: str, run: Run | None = None, *, shards: int = SHARDS
+) -> DataFrame:
     """Keep each gender's count, sum, mean and maximum of scores right under updates and deletes."""
     job = Job(spark, source, run)
-    counts = keep_value_counts(job, "score_counts", _mirror(job), ["gender", "score"])
-    scored_rows = F.sum(F.when(F.isnotnull("score"), F.col("row_count")))
-    figures = {
+    sharded = _sharding(job, "score", shards)
+    counts = keep_value_counts(job, "score_counts", _mirror(job), [*_SHARD, "score"], sharded)
+    in_shard = {
         "row_count": F.sum("row_count"),
+        "scored_count": F.sum(F.when(F.isnotnull("score"), F.col("row_count"))),
         "score_sum": _sum_of_scores(),
-        "avg_score": _sum_of_scores() / scored_rows,
         "max_score": F.max("score"),
     }
-    summarize = partial(aggregate, keys=["gender"], figures=figures)
-    return job.result(derive_groups(job, "stats", counts, ["gender"], summarize, ["gender"]))
+    in_all = {
+        "row_count": F.sum("row_count"),
+        "score_sum": F.sum("score_sum"),
+        "avg_score": F.sum("score_sum") / F.sum("scored_count"),
+        "max_score": F.max("max_score"),
+    }
+
+    def summarize(name: str, upstream: KeyedTable, keys: list[str], figures: dict) -> KeyedTable:
+        compute = partial(aggregate, keys=keys, figures=figures)
+        return derive_groups(job, name, upstream, keys, compute, keys)
+
+    by_shard = summarize("shard_stats", counts, _SHARD, in_shard)
+    return job.result(summarize("stats", by_shard, ["gender"], in_all))
 
 
 def score_leaderboard_sync(
-    spark: SparkSession, source: str, run: Run | None = None, *, n: int = 2, changelog: bool = False
+    spark: SparkSession,
+    source: str,
+    run: Run | None = None,
+    *,
+    n: int = 2,
+    changelog: bool = False,
+    shards: int = SHARDS,
 ) -> DataFrame:
     """Keep a table of each gender's highest score totals in step with the database.
 
-    All totals are kept, not only the leading ones, so that the next student can move up when a
-    leader's score is lowered, moved or deleted. With ``changelog``, each revision of a rank is
-    also appended to ``leaderboard_changes``.
+    All scores are kept, not only the leaders', so that the next student can move up when a leader's
+    score is lowered, moved or deleted. With ``changelog``, what each batch does to a rank is also
+    appended to ``leaderboard_changes``.
     """
     job = Job(spark, source, run)
-    counts = keep_value_counts(job, "score_counts", _mirror(job), [*_STUDENT, "score"])
+    sharded, student = _sharding(job, "name", shards), [*_SHARD, "name"]
+    counts = keep_value_counts(job, "score_counts", _mirror(job), [*student, "score"], sharded)
 
-    def add_up(rows: DataFrame) -> DataFrame:
+    def lead_shard(rows: DataFrame) -> DataFrame:
         total = F.round(_sum_of_scores(), _DECIMALS)
-        return aggregate(not_null(rows, "gender"), _STUDENT, {"score_amt": total})
+        totals = aggregate(not_null(rows, "gender"), student, {"score_amt": total})
+        return top_n(totals, _SHARD, _best_first(), n)
 
     def rank(rows: DataFrame) -> DataFrame:
-        order = [F.desc_nulls_last("score_amt"), F.asc_nulls_last("name")]
-        return top_n(rows, ["gender"], order, n).select("gender", RANK, "name", "score_amt")
+        return top_n(rows, ["gender"], _best_first(), n).select("gender", RANK, "name", "score_amt")
 
-    totals = derive_groups(job, "totals", counts, _STUDENT, add_up, _STUDENT)
-    leaderboard = derive_groups(job, "leaderboard", totals, ["gender"], rank, ["gender", RANK])
+    leaders = derive_groups(job, "shard_leaders", counts, _SHARD, lead_shard, [*_SHARD, RANK])
+    leaderboard = derive_groups(job, "leaderboard", leaders, ["gender"], rank, ["gender", RANK])
     if changelog:
         keep_changelog(job, "leaderboard_changes", leaderboard)
     return job.result(leaderboard)
 
 
+def score_leaderboard_changelog(
+    spark: SparkSession, source: str, run: Run | None = None, *, n: int = 2, shards: int = SHARDS
+) -> DataFrame:
+    """Emit every insert, revision and delete of each gender's highest totals, change by change.
+
+    Applying the rows by change_no, retractions first, gives the leaderboard. Changes that come in
+    order only add rows. One that comes after later ones also revises the rows that it outdates, so
+    the log is always that of the changes so far in their true order.
+    """
+    job = Job(spark, source, run)
+    student = [*_SHARD, "name"]
+
+    def lead_shard(rows: DataFrame) -> DataFrame:
+        """The totals that were ever among their shard's first, the only ones that can lead."""
+        changes, keys = rows.withColumnRenamed("has_left", DELETED), ["shard", "score_id"]
+        totals = totals_over_time(changes, keys, "change_no", student, "score", _DECIMALS)
+        with_amounts = materialize(totals.withColumnRenamed("total", "score_amt"))
+        moves = rank_changes(with_amounts, _SHARD, _best_first(), n)
+        return not_null(moves, "new").select("new.*").distinct()
+
+    def rank(contenders: DataFrame) -> DataFrame:
+        moves = rank_changes(contenders, ["gender"], _best_first(), n)
+        old, new = (F.col(side).dropFields("shard", "since", "until") for side in ("old", "new"))
+        return revisions(moves.withColumnRenamed("at", "change_no"), old, new).select(
+            "change_no", "image.gender", RANK, "kind", "image.name", "image.score_amt"
+        )
+
+    moves = _moves_by_shard(job, _sharding(job, "name", shards))
+    leaders = derive_groups(job, "shard_leaders", moves, ["shard"], lead_shard, [*student, "since"])
+    entry = ["gender", "change_no", RANK, "kind"]
+    return job.result(derive_groups(job, "changelog", leaders, ["gender"], rank, entry))
+
+
 def score_totals_changelog(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
     """Emit the inserts, retractions and deletes of each student's total, change by change."""
     job = Job(spark, source, run)
@@ -113,5 +176,38 @@ def _mirror(job: Job) -> KeyedTable:
     return keep_latest(job, "scores", changes, ["score_id"], ["change_no"])
 
 
+def _sharding(job: Job, column: str, shards: int) -> Transform:
+    count = job.decide_once("shards", lambda: shards)
+    return lambda rows: rows.withColumn("shard", F.pmod(F.hash(column), F.lit(count)))
+
+
+def _moves_by_shard(job: Job, sharded: Transform) -> KeyedTable:
+    """Keep each shard's own history: the changes that put a score into it, or took one out."""
+    table = job.keyed_table("shard_changes", ["shard", "score_id", "change_no"])
+    history = job.state_log("changes", ["score_id"])
+
+    def moves(changes: DataFrame) -> DataFrame:
+        home = F.when(~F.col(DELETED) & F.isnotnull("gender"), F.col("shard"))
+        placed = sharded(changes.distinct()).withColumn("home", home)
+        linked = with_previous(placed, ["score_id"], ["change_no"], F.col("home"), "former")
+        shards = F.array_distinct(F.array_compact(F.array("home", "former")))
+        has_left = ~F.col("shard").eqNullSafe(F.col("home"))
+        return linked.withColumn("shard", F.explode(shards)).select(
+            *table.keys, *_STUDENT, "score", has_left.alias("has_left")
+        )
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        earlier = history.before(batch_id, among=changes.select("score_id"))
+        old, new = None if earlier is None else moves(earlier), moves(stack(earlier, changes))
+        job.commit(batch_id, {table: changes_between(old, new, table.keys)}, {history: changes})
+
+    job.each_batch("changes", score_upserts(job.stream(SCORE_CHANGES)), update)
+    return table
+
+
+def _best_first() -> list[Column]:
+    return [F.desc_nulls_last("score_amt"), F.asc_nulls_last("name")]
+
+
 def _sum_of_scores() -> Column:
     return F.sum(F.col("score") * F.col("row_count"))

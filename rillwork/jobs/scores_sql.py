@@ -67,3 +67,35 @@ SELECT change_no, gender, name, if(old_count = 0, '+I', '+U'), new_count, new
 FROM images
 WHERE new_count > 0
 """
+
+SCORE_LEADERBOARD_CHANGELOG = f"""
+WITH moments AS (
+    SELECT change_no, row_number() OVER (ORDER BY change_no) AS step
+    FROM (SELECT DISTINCT change_no FROM score_changes)
+),
+boards AS (
+    SELECT step, gender, {{'name': name, 'score_amt': round(sum(score), 6)}} AS entry,
+        row_number() OVER (
+            PARTITION BY step, gender ORDER BY round(sum(score), 6) DESC NULLS LAST, name NULLS LAST
+        ) AS rn
+    FROM moments m
+    JOIN {_VERSIONS} v ON v.change_no <= m.change_no AND coalesce(replaced_by > m.change_no, true)
+    WHERE gender IS NOT NULL
+    GROUP BY step, gender, name
+    QUALIFY rn <= 2
+),
+altered AS (
+    SELECT change_no, gender, rn, earlier.entry AS old, boards.entry AS new
+    FROM (SELECT * REPLACE (step + 1 AS step) FROM boards) earlier
+    FULL JOIN boards USING (step, gender, rn)
+    JOIN moments USING (step)
+    WHERE earlier.entry IS DISTINCT FROM boards.entry
+)
+SELECT change_no, gender, rn, if(new IS NULL, '-D', '-U') AS kind, old.name, old.score_amt
+FROM altered
+WHERE old IS NOT NULL
+UNION ALL
+SELECT change_no, gender, rn, if(old IS NULL, '+I', '+U'), new.name, new.score_amt
+FROM altered
+WHERE new IS NOT NULL
+"""

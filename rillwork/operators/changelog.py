@@ -13,7 +13,7 @@ from rillwork.frames import not_null, stack
 from rillwork.functions.numbers import ReversibleSum
 from rillwork.operators import running as fold
 from rillwork.operators.ranking import RANK, top_n
-from rillwork.operators.running import running, with_previous
+from rillwork.operators.running import running, with_next, with_previous
 from rillwork.operators.upserts import DELETED
 from rillwork.plans.slices import SLICE, Slices
 from rillwork.session import materialize
@@ -50,14 +50,8 @@ def totals_changelog(
     Returns:
         ``version``, the groups, ``kind``, ``row_count`` and ``total``.
     """
-    row = F.when(~F.col(DELETED), F.struct(F.struct(*groups).alias("group"), F.col(value)))
-    rows = materialize(changes.select(*keys, version, row.alias("new")).distinct())
-    steps = with_previous(rows, keys, [version], F.col("new"), "old")
-    effects = materialize(_effects_on_groups(steps, version, value))
-
-    sums = ReversibleSum.fitting(effects, F.col("added"))
-    added, removed = sums.parts(F.col("added")), sums.parts(F.col("removed"))
-    deltas = {"row_count": F.col("growth"), **{part: added[part] - removed[part] for part in added}}
+    effects = _effects(changes, keys, version, groups, value)
+    sums, deltas = _deltas(effects)
     totals = running(effects, groups, [version], {n: fold.total(d) for n, d in deltas.items()})
 
     figures = F.struct("row_count", sums.total(decimals).alias("total"))
@@ -68,20 +62,56 @@ def totals_changelog(
     return emitted.select(version, *groups, "kind", "image.*")
 
 
-def _effects_on_groups(steps: DataFrame, version: str, value: str) -> DataFrame:
+def totals_over_time(
+    changes: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    groups: Sequence[str],
+    value: str,
+    decimals: int,
+) -> DataFrame:
+    """Every ``total`` that a group of a changing table had, ``since`` and ``until`` which version.
+
+    The arguments are those of ``totals_changelog``. The total of a group with only null values is
+    null, and so is ``until`` for a total that still holds.
+    """
+    effects = _effects(changes, keys, version, groups, value)
+    sums, deltas = _deltas(effects)
+    deltas["_values"] = F.isnotnull("added").cast("int") - F.isnotnull("removed").cast("int")
+    totals = running(effects, groups, [version], {n: fold.total(d) for n, d in deltas.items()})
+    total = F.when(F.col("_values") > 0, sums.total(decimals)).alias("total")
+    steps = materialize(totals.select(*groups, F.col(version).alias("since"), "row_count", total))
+    spells = with_next(steps, groups, ["since"], F.col("since"), "until")
+    return spells.where("row_count > 0").drop("row_count")
+
+
+def _effects(
+    changes: DataFrame, keys: Sequence[str], version: str, groups: Sequence[str], value: str
+) -> DataFrame:
     """One row per change and group it touches: the growth in rows, and the values in and out."""
+    row = F.when(~F.col(DELETED), F.struct(F.struct(*groups).alias("group"), F.col(value)))
+    rows = materialize(changes.select(*keys, version, row.alias("new")).distinct())
+    steps = with_previous(rows, keys, [version], F.col("new"), "old")
     old, new = F.col("old"), F.col("new")
     touched = F.array_distinct(F.array_compact(F.array(old["group"], new["group"])))
-    leaves, enters = (row["group"].eqNullSafe(F.col("touched")) for row in (old, new))
-    return steps.withColumn("touched", F.explode(touched)).select(
-        version,
-        "touched.*",
-        (enters.cast("long") - leaves.cast("long")).alias("growth"),
-        F.when(enters, new[value]).alias("added"),
-        F.when(leaves, old[value]).alias("removed"),
+    leaves, enters = (side["group"].eqNullSafe(F.col("touched")) for side in (old, new))
+    return materialize(
+        steps.withColumn("touched", F.explode(touched)).select(
+            version,
+            "touched.*",
+            (enters.cast("long") - leaves.cast("long")).alias("growth"),
+            F.when(enters, new[value]).alias("added"),
+            F.when(leaves, old[value]).alias("removed"),
+        )
     )
 
 
+def _deltas(effects: DataFrame) -> tuple[ReversibleSum, dict[str, Column]]:
+    sums = ReversibleSum.fitting(effects, F.col("added"))
+    added, removed = sums.parts(F.col("added")), sums.parts(F.col("removed"))
+    return sums, {"row_count": F.col("growth"), **{n: added[n] - removed[n] for n in added}}
+
+
 def top_n_changelog(
     rows: DataFrame, keys: Sequence[str], order: str, score: str, n: int
 ) -> DataFrame:
