@@ -113,12 +113,14 @@ from rillwork.jobs.profiles import (
 )
 from rillwork.jobs.recovery import exactly_once_line_pairs, line_pairs
 from rillwork.jobs.scores import (
+    score_leaderboard_changelog,
     score_leaderboard_sync,
     score_snapshot,
     score_stats_by_gender,
     score_totals_changelog,
     top_two_scores,
 )
+from rillwork.jobs.shopping import ad_click_attribution, cart_reminders
 from rillwork.jobs.text_files import receive_text_files, rescan_changed_files
 from rillwork.jobs.user_state import (
     session_event_history,
@@ -137,6 +139,7 @@ from rillwork.jobs.words import word_count_files, word_count_stream, word_occurr
 
 __all__ = [
     "action_lines_ingest",
+    "ad_click_attribution",
     "ad_click_interval_join",
     "ad_click_through",
     "ad_window_full_join",
@@ -150,6 +153,7 @@ __all__ = [
     "bid_turnover_day_to_date",
     "bid_turnover_sliding",
     "bid_turnover_tumbling",
+    "cart_reminders",
     "cart_windows_on_time",
     "city_top_pages",
     "click_log_backfill",
@@ -209,6 +213,7 @@ __all__ = [
     "rate_validity_periods",
     "receive_text_files",
     "rescan_changed_files",
+    "score_leaderboard_changelog",
     "score_leaderboard_sync",
     "score_snapshot",
     "score_stats_by_gender",

@@ -98,7 +98,6 @@ def friend_running_stats(spark: SparkSession, source: str, run: Run | None = Non
         ["seq"],
         {**figures, **leaders},
         report=lambda rows: rows.withColumns({name: F.col(name)["uid"] for name in leaders}),
-        cache=True,
     )
     return job.result(stats)
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import micros
-from rillwork.operators.running import with_next
+from rillwork.operators import running as fold
+from rillwork.operators.running import running, with_next, with_previous
 from rillwork.operators.windows import period_start
 
 _LIFETIMES_PER_BUCKET = 16
@@ -46,6 +47,33 @@ def live_values(
     )
 
 
+def recall(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: tuple[str, str],
+    value: str,
+    lifetime: timedelta,
+    prolong: bool = False,
+) -> DataFrame:
+    """Fill the null ``value`` of a row with the last one that its key stored, unless that expired.
+
+    A value expires ``lifetime`` after it was stored or, with ``prolong``, last found. Nothing
+    revives it. ``order`` names a timestamp and what breaks its ties.
+    """
+    time = F.unix_micros(order[0])
+    folds = {"_stored": fold.last(F.when(F.isnotnull(value), F.struct(time.alias("at"), value)))}
+    linked, is_alive = rows, time - F.col("_stored.at") < micros(lifetime)
+    if prolong:
+        # Every row prolongs a living value, so only a gap between two rows lets it expire.
+        linked = with_previous(rows, keys, order, time, "_previous")
+        follows_gap = time - F.col("_previous") >= micros(lifetime)
+        folds["_gap_end"] = fold.greatest(F.when(follows_gap, time))
+        is_alive = F.isnull("_gap_end") | (F.col("_gap_end") <= F.col("_stored.at"))
+    recalled = running(linked, keys, order, folds)
+    found = F.when(is_alive, F.col("_stored")[value])
+    return recalled.withColumn(value, found).select(rows.columns)
+
+
 def unanswered(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,52 +1,64 @@
-"""A caller's own row-by-row logic per key, with remembered state and a wall-clock timer.
+"""A caller's ``KeyedLogic`` on a stream, by a recorded clock or by the job's own."""
 
-This is the last resort, for logic that is no associative ``Fold``: each key is worked through by
-one task, in Python, and a key's rows of one micro-batch must fit in memory to be put in order.
-Choose keys and a batch size that keep that small.
-"""
-
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
+from rillwork.frames import stack
 from rillwork.functions.times import millis
-
-
-@dataclass
-class Memory:
-    """What the logic may read and change for the key at hand.
-
-    Attributes:
-        now_ms: The job's clock at the start of the micro-batch.
-        state: Values in the order of the state schema. None forgets the key.
-        wake_at_ms: When ``on_timer`` is to be called. None cancels the timer.
+from rillwork.operators.keyed_logic import (
+    KeyedLogic,
+    Memory,
+    Timers,
+    advance_keys,
+    memories_of,
+    outputs_of,
+)
+from rillwork.sinks.tables import AppendTable
+from rillwork.streaming.job import Job
+from rillwork.streaming.ordered import with_heartbeat
+from rillwork.streaming.progress import HighWaterMark
+
+
+def keep_keyed_logic(
+    job: Job,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: tuple[str, str],
+    logic: KeyedLogic,
+    relevant: Column | None = None,
+    max_delay: timedelta | None = None,
+) -> AppendTable:
+    """Append what ``run_by_key`` would give for all the rows, however they are batched.
+
+    ``order`` names the arrival clock and what breaks its ties. All rows move the clock, but only
+    ``relevant`` ones reach the logic. A batch looks up the keys that have rows or a timer due.
+    See ``with_heartbeat`` for ``max_delay``.
     """
+    table, memories = job.append_table(name), job.state_table(name, keys)
+    clock = HighWaterMark(job, name, order[0], ordered=max_delay is None)
 
-    key: tuple
-    now_ms: int
-    state: tuple | None
-    wake_at_ms: int | None
+    def update(batch: DataFrame, batch_id: int) -> None:
+        reach = clock.advance(batch, batch_id)
+        news = batch if relevant is None else batch.where(relevant)
+        remembered = memories.before(batch_id)
+        if remembered is not None:
+            woken = remembered.where(reach.has_reached(F.col("_due")))
+            remembered = memories.before(batch_id, stack(news.select(*keys), woken.select(*keys)))
+        now = float("-inf") if reach.current is None else reach.current
+        advanced = advance_keys(news, remembered, keys, *order, logic, now)
+        with job.shared_with_state(advanced, batch_id):
+            job.commit(batch_id, {table: outputs_of(advanced)}, {memories: memories_of(advanced)})
 
-
-class KeyedLogic(ABC):
-    """Subclass this and declare ``state_schema`` and ``output_schema``."""
-
-    state_schema: str
-    output_schema: str
-
-    @abstractmethod
-    def on_row(self, row: Row, memory: Memory) -> Iterable[tuple]:
-        """Handle a key's next row, and yield any number of output rows."""
-
-    def on_timer(self, memory: Memory) -> Iterable[tuple]:
-        """Handle the key's timer, which also goes off while no rows arrive."""
-        return ()
+    job.each_batch(name, with_heartbeat(job, rows, order[0], max_delay), update)
+    return table
 
 
 def process_by_key(
@@ -56,7 +68,11 @@ def process_by_key(
     logic: KeyedLogic,
     forget_after: timedelta | None = None,
 ) -> DataFrame:
-    """Run the logic over a live stream. A key's state expires ``forget_after`` its last use."""
+    """Run the logic over a live stream by the wall clock, with timers exact to the millisecond.
+
+    A key's state expires ``forget_after`` its last use. Its rows of one micro-batch must fit in
+    memory to be put in order, so choose keys and a batch size that keep them few.
+    """
     columns = StructType.fromDDL(logic.output_schema).names
     processor = _Processor(logic, order, columns, forget_after and millis(forget_after))
     grouped = rows.groupBy(*keys)
@@ -76,23 +92,27 @@ class _Processor(StatefulProcessor):
         self._as_row = Row(*self.columns)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        timer = next(iter(self._handle.listTimers()), None)
-        memory = Memory(key, timerValues.getCurrentProcessingTimeInMs(), self._state.get(), timer)
+        now, registered = 1000 * timerValues.getCurrentProcessingTimeInMs(), self._timers()
+        memory = Memory(key, now, self._state.get(), Timers(1000 * ms for ms in registered))
+        yield from (self._as_row(*values) for values in self.logic.fire_timers(memory, now))
+        memory.now = now
         for row in sorted(rows, key=itemgetter(*self.order)):
             yield from (self._as_row(*values) for values in self.logic.on_row(row, memory))
-        self._save(memory, timer)
+        self._save(memory, registered)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        memory = Memory(key, timerValues.getCurrentProcessingTimeInMs(), self._state.get(), None)
-        yield from (self._as_row(*values) for values in self.logic.on_timer(memory))
-        self._save(memory, None)
+        return self.handleInputRows(key, (), timerValues)
+
+    def _timers(self) -> set[int]:
+        return set(self._handle.listTimers())
 
-    def _save(self, memory: Memory, timer: int | None) -> None:
+    def _save(self, memory: Memory, registered: set[int]) -> None:
         if memory.state is None:
             self._state.clear()
         else:
             self._state.update(memory.state)
-        if timer is not None and timer != memory.wake_at_ms:
-            self._handle.deleteTimer(timer)
-        if memory.wake_at_ms not in (None, timer):
-            self._handle.registerTimer(memory.wake_at_ms)
+        wanted = {-(-time // 1000) for time in memory.timers}
+        for ms in registered - wanted:
+            self._handle.deleteTimer(ms)
+        for ms in wanted - registered:
+            self._handle.registerTimer(ms)

@@ -7,7 +7,6 @@ must follow arrival order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +24,16 @@ from rillwork.streaming.progress import HighWaterMark, Reach
 def each_batch_in_order(
     job: Job, name: str, rows: DataFrame, order: str, handle: BatchHandler
 ) -> None:
-    """``Job.each_batch``, after checking that no batch reaches back before an earlier one."""
+    """``Job.each_batch``, after checking that no batch reaches back before an earlier one.
+
+    The batch is checked, measured for slices and then worked on, so it is read once and cached.
+    """
     arrivals = HighWaterMark(job, name, order, ordered=True)
 
     def checked(batch: DataFrame, batch_id: int) -> None:
-        arrivals.advance(batch, batch_id)
-        handle(batch, batch_id)
+        with cached(batch):
+            arrivals.advance(batch, batch_id)
+            handle(batch, batch_id)
 
     job.each_batch(name, rows, checked)
 
@@ -61,22 +64,17 @@ def keep_running(
     order: Sequence[str],
     folds: Mapping[str, Fold],
     report: Transform = unchanged,
-    cache: bool = False,
 ) -> AppendTable:
-    """Append ``report`` of every row with its running results. The state is one row per key.
-
-    A batch is read several times, so ``cache`` it if its rows are costly to compute.
-    """
+    """Append ``report`` of every row with its running results. The state is one row per key."""
     table, totals = job.append_table(name), job.state_table(name, keys)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) if cache else nullcontext():
-            seeds = totals.before(batch_id, among=batch.select(*keys))
-            job.commit(
-                batch_id,
-                {table: report(running(batch, keys, order, folds, seeds=seeds))},
-                {totals: final(batch, keys, order, folds, seeds=seeds)},
-            )
+        seeds = totals.before(batch_id, among=batch.select(*keys))
+        job.commit(
+            batch_id,
+            {table: report(running(batch, keys, order, folds, seeds=seeds))},
+            {totals: final(batch, keys, order, folds, seeds=seeds)},
+        )
 
     each_batch_in_order(job, name, rows, order[0], update)
     return table
@@ -109,6 +107,16 @@ def keep_count_windows(
     return table
 
 
+def with_heartbeat(job: Job, rows: DataFrame, time: str, max_delay: timedelta | None) -> DataFrame:
+    """Add rows with nothing but a ``time``, so that it also passes while the stream is silent.
+
+    They follow the wall clock at ``max_delay``, within which rows must be known to reach the job.
+    """
+    if max_delay is None:
+        return rows
+    return stack(rows, job.ticks().select((F.current_timestamp() - F.lit(max_delay)).alias(time)))
+
+
 def keep_with_memory(
     job: Job,
     name: str,
@@ -122,12 +130,9 @@ def keep_with_memory(
     """Append ``compute(new rows, remembered rows, clock)``; rows are forgotten after a lifetime.
 
     ``time`` is the arrival clock. All rows move it, but only ``relevant`` ones are handed on.
-    If rows are known to reach the job within ``max_delay``, the wall clock moves it as well, so
-    that time also passes while the whole stream is silent.
+    See ``with_heartbeat`` for ``max_delay``.
     """
-    if max_delay is not None:
-        heartbeat = (F.current_timestamp() - F.lit(max_delay)).alias(time)
-        rows = stack(rows, job.ticks().select(heartbeat))
+    rows = with_heartbeat(job, rows, time, max_delay)
     table, memory = job.append_table(name), job.state_table(name)
     clock = HighWaterMark(job, name, time, ordered=max_delay is None)
 

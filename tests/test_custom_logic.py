@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from rillwork import jobs
 from rillwork.operators.custom import GroupLogic, RowLogic, process_rows, reduce_groups
+from rillwork.operators.keyed_logic import KeyedLogic, run_by_key
 from rillwork.sources.tables import APP_EVENTS, EVENT_COUNTS, TEXT_LINES, USER_UPDATES
-from rillwork.streaming.keyed_logic import KeyedLogic, process_by_key
-from tests.support import eventually, land, rows_of, second
+from rillwork.streaming.keyed_logic import process_by_key
+from tests.support import eventually, frame, land, rows_of, second
 
 
 def test_row_logic_yields_any_number_of_rows_and_is_metered(spark, source):
@@ -85,7 +86,9 @@ def test_keyed_logic_keeps_state_and_its_timer_fires_without_input(spark, source
         def on_row(self, row, memory):
             paid = row.event_name == "pay"
             memory.state = None if paid else ((memory.state or [""])[0] + row.event_name,)
-            memory.wake_at_ms = None if paid else memory.now_ms + 500
+            memory.timers.cancel_all()
+            if not paid:
+                memory.timers.set(memory.now + 500_000)
             return ()
 
         def on_timer(self, memory):
@@ -106,3 +109,29 @@ def test_keyed_logic_keeps_state_and_its_timer_fires_without_input(spark, source
         eventually(lambda: rows_of(spark.table(name)) == [(1, "ab"), (1, "abc")])
     finally:
         query.stop()
+
+
+def test_keyed_logic_sets_and_cancels_several_timers_on_a_table(spark):
+    class Alarms(KeyedLogic):
+        state_schema = "rows int"
+        output_schema = "key string, at timestamp, rows int"
+
+        def on_row(self, row, memory):
+            memory.state = ((memory.state or [0])[0] + 1,)
+            (memory.timers.set if row.alarm > 0 else memory.timers.cancel)(abs(row.alarm) * 10**6)
+            return ()
+
+        def on_timer(self, memory):
+            yield *memory.key, memory.now, *memory.state
+            if memory.now == 9 * 10**6:
+                memory.timers.set(20 * 10**6)
+
+    alarms = [("a", 0, 9), ("a", 0, 5), ("a", 1, 7), ("a", 5, -7), (None, 0, 2), (None, 1, 2)]
+    rows = [(key, second(time), seq, alarm) for seq, (key, time, alarm) in enumerate(alarms)]
+    table = frame(spark, reversed(rows), "key string, time timestamp, seq int, alarm int")
+    assert rows_of(run_by_key(table, ["key"], "time", "seq", Alarms())) == [
+        (None, second(2), 2),
+        ("a", second(5), 3),
+        ("a", second(9), 4),
+        ("a", second(20), 4),
+    ]
