@@ -1,6 +1,7 @@
 """Delivering the app's events to archives, exports, logs and keyed stores."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from rillwork.functions.text import join_key
 from rillwork.functions.times import hour_bucket
 from rillwork.jobs.events import EVENT_FIELDS, event_json, named
 from rillwork.session import side_by_side
-from rillwork.sinks.files import export_csv, export_text, read_csv
+from rillwork.sinks.files import export_csv, export_text, in_blocks, read_csv
 from rillwork.sources.event_replay import FORMAT, register_event_replay
 from rillwork.sources.tables import APP_EVENTS
 from rillwork.storage import Folder
@@ -42,19 +43,22 @@ def event_archive_parquet(spark: SparkSession, source: str, run: Run | None = No
 
 
 def event_archive_json_lines(
-    spark: SparkSession, source: str, run: Run | None = None, *, rows_per_file: int = 1_000_000
+    spark: SparkSession, source: str, run: Run | None = None, *, file_bytes: int = 128 * 2**20
 ) -> DataFrame:
     """Archive events as JSON lines in folders of their arrival hour, and read them back.
 
-    Files roll at the run's interval, and after ``rows_per_file`` lines.
+    Files roll at the run's interval, and before they exceed ``file_bytes``.
     """
     job = Job(spark, source, run)
-    fields = [F.col(column).alias(field) for field, column in EVENT_FIELDS.items()]
-    lines = job.stream(APP_EVENTS).select("seq", *fields, hour_bucket("arrived_at").alias("bucket"))
+    events, fields = job.stream(APP_EVENTS), {"seq": "seq", **EVENT_FIELDS}
+    lines = events.select(hour_bucket("arrived_at").alias("bucket"), json.encode(fields))
+    blocks, per_file = in_blocks(lines, file_bytes)
     archive = job.archive(
-        "events", lines, file_format="json", partition_by=["bucket"], rows_per_file=rows_per_file
+        "events", blocks, file_format="text", partition_by=["bucket"], rows_per_file=per_file
     )
-    stored = job.result(archive).withColumnsRenamed(EVENT_FIELDS)
+    layout = events.select(*fields.values()).toDF(*fields).schema.add("bucket", "string")
+    as_json = replace(archive, file_format="json", schema=layout)
+    stored = job.result(as_json).withColumnsRenamed(EVENT_FIELDS)
     return stored.select("seq", "bucket", *_PLAIN, F.col("properties")["note"].alias("note"))
 
 
@@ -206,7 +210,8 @@ def custom_source_replay(
     job = Job(spark, source, run)
     register_event_replay(spark)
     needed = APP_EVENTS.read(spark, job.source).select("seq", *_PLAIN, "properties").schema
-    reader = job.python_source(FORMAT).schema(needed).option("readers", readers)
+    manifests = (job.checkpoint / "manifests").uri
+    reader = job.python_source(FORMAT).schema(needed).options(readers=readers, manifests=manifests)
     events = reader.load(Folder(spark, APP_EVENTS.path(job.source)).uri)
     return job.result(job.archive("events", events.select("seq", *_PLAIN, _property_count())))
 

@@ -1,7 +1,7 @@
 """The member table: its lists, SQL with user-defined functions, and its copy in a database."""
 
 import sqlite3
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillwork.functions.user_defined import register_functions
 from rillwork.operators.rows import unnest
 from rillwork.sinks.database import DatabaseTable
-from rillwork.sources.database import scan_db_api
+from rillwork.sources.database import scan_db_api, scan_jdbc
 from rillwork.sources.tables import MEMBERS
 from rillwork.storage import Folder
 from rillwork.streaming.job import Job, Run
@@ -83,21 +83,30 @@ def member_database_import(
     source: str,
     run: Run | None = None,
     *,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
     connect: Callable[[], Any] | None = None,
     table: str = "members",
     placeholder: str = "?",
     connections: int = 8,
 ) -> DataFrame:
-    """Upsert the members into a keyed database table, and import it by a parallel scan.
+    """Make a keyed database table hold exactly the members, and import it by a parallel scan.
 
-    ``connect`` opens a DB-API connection. By default it is to an SQLite file in the output
-    folder, which must then be mounted at the same path on every executor.
+    With a JDBC ``url``, rows stay in the JVM both ways; create the table with its primary key
+    beforehand. Otherwise ``connect`` opens a DB-API connection. The fallback is an SQLite file in
+    the output folder, which takes its writers in turn and must be mounted on every executor.
     """
     job = Job(spark, source, run)
-    connect = connect or _sqlite_in(job.output)
-    target = DatabaseTable(connect, table, MEMBER_COLUMNS, ("guid",), placeholder, connections)
-    target.upsert(job.read(MEMBERS))
-    imported = scan_db_api(spark, connect, table, "guid", MEMBER_SCHEMA, connections)
+    members = job.read(MEMBERS).select(*dict(MEMBER_COLUMNS))
+    if url is not None:
+        writer = members.repartition(connections, "guid").write.option("truncate", True)
+        writer.jdbc(url, table, "overwrite", dict(properties or {}))
+        imported = scan_jdbc(spark, url, table, "guid", MEMBER_SCHEMA, connections, properties)
+    else:
+        connect = connect or _sqlite_in(job.output)
+        target = DatabaseTable(connect, table, MEMBER_COLUMNS, ("guid",), placeholder, connections)
+        target.replace(members)
+        imported = scan_db_api(spark, connect, table, "guid", MEMBER_SCHEMA, connections)
     return job.report("members", imported)
 
 

@@ -1,47 +1,65 @@
 """Plain text files as input: new ones that land in a folder, and ones that are edited in place."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillwork.frames import empty
-from rillwork.operators import running as fold
-from rillwork.operators.running import final, running
+from rillwork.frames import aggregate, cached, empty
 from rillwork.operators.upserts import changes_between, live
+from rillwork.plans.broadcast import count_if_small
 from rillwork.sources.tables import TEXT_LINES
 from rillwork.streaming.job import Job, Run
 
+_BLOCK = ["arrived_at", "path", "block"]
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def receive_text_files(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
-    """Give the lines of landing text files their arrival number and time.
+    """Number the lines of landing text files, within their file and in arrival order.
 
-    ``source`` has a folder ``feed=<name>`` for each feed. Files count in the order of their
-    modification time, and lines in the order of their file, even if several tasks read it. The
-    result is the table ``text_lines``, so this job's output folder is a source for the feed jobs.
+    Files count in the order of their modification time, then of their path. A line ends at LF, CR
+    or CRLF. The lines are appended to the table ``text_lines``, with their file's time as the time
+    of receipt and its folder (``<feed>`` or ``feed=<feed>``) as the feed. This job's output folder
+    is thus a source for the jobs that read feeds in order.
     """
     job = Job(spark, source, run)
     received, counter = job.append_table(f"{TEXT_LINES.name}.parquet"), job.state_table("counter")
-    order, folds = ["arrived_at", "file", "block", "place"], {"seq": fold.count()}
 
     def number(batch: DataFrame, batch_id: int) -> None:
+        saved = counter.before(batch_id)
+        earlier = 0 if saved is None else saved.first()["lines"]
+        # Several tasks may read a file. Only the sizes of their blocks are put in order.
         lines = batch.withColumn("place", F.monotonically_increasing_id())
-        seeds = counter.before(batch_id)
-        numbered = running(lines, [], order, folds, seeds=seeds)
-        job.commit(
-            batch_id,
-            {received: numbered.select("seq", "arrived_at", "feed", "line")},
-            {counter: final(lines, [], order, folds, seeds=seeds)},
-        )
-
-    files = job.reader().format("text").schema("line string, feed string").load(job.source)
-    lines = files.select(
-        "*",
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.hash("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        sizes = aggregate(lines, _BLOCK, {"first": F.min("place"), "size": F.count("*")})
+
+        def shift(*within: str) -> Column:
+            through = F.sum("size").over(Window.partitionBy(*within).orderBy(*_BLOCK))
+            return through - F.col("size") - F.col("first") + 1
+
+        with cached(sizes.withColumns({"in_all": shift(), "in_file": shift("path")})) as blocks:
+            shifts = blocks if count_if_small(blocks) is None else F.broadcast(blocks)
+            numbered = lines.join(shifts, _BLOCK).select(
+                (F.col("place") + F.col("in_all") + earlier).alias("seq"),
+                *("arrived_at", "feed", "line", "file_name"),
+                (F.col("place") + F.col("in_file")).alias("line_no"),
+            )
+            total = aggregate(blocks, [], {"lines": F.coalesce(F.sum("size"), F.lit(0)) + earlier})
+            job.commit(batch_id, {received: numbered}, {counter: total})
+
+    # By default Spark would pass over a file that is a week older than the newest.
+    reader = job.reader().options(recursiveFileLookup=True, maxFileAge="1000000d")
+    lines = reader.format("text").load(job.source).selectExpr(
+        "value AS line",
+        "_metadata.file_modification_time AS arrived_at",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        f"{_decoded('_metadata.file_name')} AS file_name",
+        f"regexp_extract({_decoded('_metadata.file_path')}, '([^/=]*)/[^/]*$') AS feed",
     )
     job.each_batch("lines", lines, number)
-    return job.result(received)
+    return job.result(received).selectExpr("seq AS arrival_no", "file_name", "line_no", "line")
 
 
 def rescan_changed_files(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
@@ -60,9 +78,10 @@ def rescan_changed_files(spark: SparkSession, source: str, run: Run | None = Non
 
     # What changed is saved before it is read, so a replayed look reads the same files.
     def rescan(changes: DataFrame, batch_id: int) -> None:
-        paths = [row.path for row in live(changes).collect()]
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in live(changes).collect()]
         if paths:
-            read = spark.read.text(paths).selectExpr("_metadata.file_name", "value AS line")
+            name = f"{_decoded('_metadata.file_name')} AS file_name"
+            read = spark.read.text(paths).selectExpr(name, "value AS line")
         else:
             read = empty(spark, StructType.fromDDL("file_name string, line string"))
         lines.write(read.select(F.lit(batch_id).cast("long").alias("scan_no"), "*"), batch_id)
@@ -70,3 +89,8 @@ def rescan_changed_files(spark: SparkSession, source: str, run: Run | None = Non
     versions.follow(rescan)
     job.each_batch("looks", job.ticks(), look)
     return job.result(lines)
+
+
+def _decoded(name: str) -> str:
+    """A file's name or path without the escapes of a URI, in which a plus sign is itself."""
+    return f"url_decode(replace({name}, '+', '%2B'))"

@@ -5,7 +5,7 @@ own upsert syntax.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import run_through
 from rillwork.operators.upserts import DELETED, as_upserts
 
 
@@ -37,15 +36,14 @@ class DatabaseTable:
     placeholder: str = "?"
     connections: int = 8
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows with unique keys, straight from the tasks.
-
-        Readers may see the work half done, but doing any of it again changes nothing.
-        """
+    def replace(self, rows: DataFrame) -> None:
+        """Make the table hold exactly these rows with unique keys: all or nothing."""
+        with self._transaction() as cursor:
+            self._create(cursor, self.name, f"{self.name}_staging")
+        staged = self._load(rows)
         with self._transaction() as cursor:
-            self._create(cursor, self.name)
-        shares = rows.select(*dict(self.columns)).repartition(self.connections, *self.keys)
-        run_through(shares.mapInArrow(self._replace, "rows bigint"))
+            cursor.execute(f"DELETE FROM {self.name}")
+            self._take_over(cursor, staged)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch of upserts and tombstones: all or nothing, and exactly once.
@@ -58,10 +56,13 @@ class DatabaseTable:
             cursor.execute(f"SELECT 1 FROM {self.name}_batches WHERE batch_id = {batch_id:d}")
             if cursor.fetchall():
                 return
-        changes = as_upserts(rows).select(F.col(DELETED).cast("int"), *dict(self.columns))
-        loads = changes.repartition(self.connections).mapInArrow(self._stage, "load_id string")
-        # Spark reports one load per partition, so loads of failed or duplicate tasks are ignored.
-        self._apply([row.load_id for row in loads.collect()], batch_id)
+        staged, keys = self._load(rows), ", ".join(self.keys)
+        with self._transaction() as cursor:
+            cursor.execute(f"INSERT INTO {self.name}_batches VALUES ({batch_id:d})")
+            cursor.execute(
+                f"DELETE FROM {self.name} WHERE ({keys}) IN (SELECT {keys} FROM {staged})"
+            )
+            self._take_over(cursor, staged)
 
     def _create(self, cursor, *tables: str) -> None:
         columns = ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns)
@@ -73,14 +74,13 @@ class DatabaseTable:
         for table in tables:
             cursor.execute(f"CREATE TABLE IF NOT EXISTS {table} ({definitions[table]})")
 
-    def _replace(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        same_key = " AND ".join(f"{key} = {self.placeholder}" for key in self.keys)
-        for batch in batches:
-            keys = _values(batch.select(self.keys))
-            with self._transaction() as cursor:
-                cursor.executemany(f"DELETE FROM {self.name} WHERE {same_key}", keys)
-                cursor.executemany(self._insert(self.name), _values(batch))
-            yield pa.record_batch({"rows": [batch.num_rows]})
+    def _load(self, rows: DataFrame) -> str:
+        """Stage changes from the tasks. Returns the SQL from which to select them."""
+        changes = as_upserts(rows).select(F.col(DELETED).cast("int"), *dict(self.columns))
+        loads = changes.repartition(self.connections).mapInArrow(self._stage, "load_id string")
+        # Spark reports one load per partition, so loads of failed or duplicate tasks are ignored.
+        listed = "', '".join(row.load_id for row in loads.collect())
+        return f"{self.name}_staging WHERE load_id IN ('{listed}')"
 
     def _stage(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load_id = uuid.uuid4().hex
@@ -90,20 +90,12 @@ class DatabaseTable:
                 cursor.executemany(insert, [(load_id, *row) for row in _values(batch)])
         yield pa.record_batch({"load_id": [load_id]})
 
-    def _apply(self, load_ids: Sequence[str], batch_id: int) -> None:
-        columns, keys = ", ".join(dict(self.columns)), ", ".join(self.keys)
-        listed = "', '".join(load_ids)
-        staged = f"{self.name}_staging WHERE load_id IN ('{listed}')"
-        with self._transaction() as cursor:
-            cursor.execute(f"INSERT INTO {self.name}_batches VALUES ({batch_id:d})")
-            cursor.execute(
-                f"DELETE FROM {self.name} WHERE ({keys}) IN (SELECT {keys} FROM {staged})"
-            )
-            cursor.execute(
-                f"INSERT INTO {self.name} ({columns}) "
-                f"SELECT {columns} FROM {staged} AND is_delete = 0"
-            )
-            cursor.execute(f"DELETE FROM {self.name}_staging")
+    def _take_over(self, cursor, staged: str) -> None:
+        columns = ", ".join(dict(self.columns))
+        cursor.execute(
+            f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staged} AND is_delete = 0"
+        )
+        cursor.execute(f"DELETE FROM {self.name}_staging")
 
     def _insert(self, table: str, *leading: str) -> str:
         columns = [*leading, *dict(self.columns)]

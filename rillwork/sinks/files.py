@@ -2,16 +2,22 @@
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rillwork.functions.delimited import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from rillwork.storage import Folder
 
+_BLOCK_BYTES = 2**20
+_BUFFER_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class FileArchive:
@@ -46,6 +52,36 @@ class FileArchive:
         return writer.options(path=self.folder.path, maxRecordsPerFile=self.rows_per_file)
 
 
+def in_blocks(lines: DataFrame, file_bytes: int) -> tuple[DataFrame, int]:
+    """Join (folder, line) rows into blocks, and tell how many of these a text file may have.
+
+    Spark rolls files only by a number of rows. With blocks of a known size as the rows, that is a
+    limit in bytes. Only a line that is longer than a block, a megabyte at most, can break it.
+    """
+    block_bytes = min(file_bytes, _BLOCK_BYTES)
+    types = pa.schema(dict.fromkeys((lines.columns[0], "block"), pa.string()))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filling: dict[str, bytearray] = defaultdict(bytearray)
+
+        def close(*folders: str) -> pa.RecordBatch:
+            # The writer puts the last line break back.
+            blocks = [bytes(filling.pop(folder)[:-1]) for folder in folders]
+            return pa.record_batch([list(folders), blocks], types)
+
+        for batch in batches:
+            columns = (column.to_numpy(False) for column in (batch[0], batch[1].cast(pa.binary())))
+            for folder, line in zip(*columns):
+                if folder in filling and len(filling[folder]) + len(line) >= block_bytes:
+                    yield close(folder)
+                filling[folder] += line + b"\n"
+            if sum(map(len, filling.values())) > _BUFFER_BYTES:
+                yield close(*filling)
+        yield close(*filling)
+
+    return lines.mapInArrow(fill, from_arrow_schema(types)), file_bytes // block_bytes
+
+
 def export_parquet(rows: DataFrame, folder: Folder) -> None:
     """Replace the folder's content by the rows."""
     _replace(folder, rows.write.parquet)

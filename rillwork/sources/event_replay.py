@@ -1,11 +1,15 @@
 """A user-written parallel source, and the pattern for connecting a system Spark can't read.
 
 After ``register_event_replay(spark)``, ``spark.read`` and ``spark.readStream`` accept
-``format("event_replay")`` with the URI of a Parquet file or folder of app events.
+``format("event_replay")`` with the URI of a Parquet file or folder of app events. A stream also
+needs the option ``manifests``: the URI of a folder beside its checkpoint, for the lists of files
+that it has served.
 """
 
+import json
 import math
-from collections.abc import Iterator
+from collections import ChainMap
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -54,10 +58,10 @@ class _Files:
         below = system.get_file_info(fs.FileSelector(root, recursive=True))
         return [file for file in below if file.is_file and not _is_hidden(file.path[len(root) :])]
 
-    def shares(self, files: list[fs.FileInfo]) -> list[Share]:
+    def shares(self, sizes: Mapping[str, int]) -> list[Share]:
         """Divide by size alone, so that planning opens no file."""
-        size = min(sum(file.size for file in files) // self._readers + 1, _MAX_BYTES_PER_SHARE)
-        strides = {file.path: math.ceil(file.size / size) for file in files}
+        size = min(sum(sizes.values()) // self._readers + 1, _MAX_BYTES_PER_SHARE)
+        strides = {path: math.ceil(own / size) for path, own in sizes.items()}
         return [Share(path, n, stride) for path, stride in strides.items() for n in range(stride)]
 
     def read(self, partition: Share | None) -> Iterator[pa.RecordBatch]:
@@ -74,24 +78,53 @@ class _Files:
 
 class _BatchReader(_Files, DataSourceReader):
     def partitions(self) -> list[Share]:
-        return self.shares(self.listing())
+        return self.shares(_sizes(self.listing()))
 
 
 class _StreamReader(_Files, DataSourceStreamReader):
-    """An offset is the modification time and path of the last file served.
+    """An offset is the number of a manifest, which lists the files that were new at that look.
 
-    Files must therefore appear whole, and be newer than all files before them.
+    Each path is served once, whatever its modification time. Files must appear whole.
     """
 
+    def __init__(self, options: dict[str, str], schema: StructType):
+        super().__init__(options, schema)
+        self._manifests = options["manifests"]
+        self._files_per_batch = int(options.get("maxFilesPerTrigger", 0)) or None
+        self._served: set[str] = set()
+        self._latest = 0
+
     def initialOffset(self) -> dict:
-        return {"last_file": [-1, ""]}
+        return {"manifest": 0}
 
     def latestOffset(self) -> dict:
-        return {"last_file": max(map(_place, self.listing()), default=[-1, ""])}
+        while (listed := self._read_manifest(self._latest + 1)) is not None:
+            self._served.update(listed)
+            self._latest += 1
+        new = [file for file in self.listing() if file.path not in self._served]
+        if not new:
+            return {"manifest": self._latest}
+        oldest = sorted(new, key=lambda file: (file.mtime_ns, file.path))[: self._files_per_batch]
+        self._write_manifest(self._latest + 1, _sizes(oldest))
+        return {"manifest": self._latest + 1}
 
     def partitions(self, start: dict, end: dict) -> list[Share]:
-        after, until = start["last_file"], end["last_file"]
-        return self.shares([file for file in self.listing() if after < _place(file) <= until])
+        numbers = range(start["manifest"] + 1, end["manifest"] + 1)
+        return self.shares(ChainMap(*map(self._read_manifest, numbers)))
+
+    def _read_manifest(self, number: int) -> dict[str, int] | None:
+        system, folder = fs.FileSystem.from_uri(self._manifests)
+        if not system.get_file_info(f"{folder}/{number}.json").is_file:
+            return None
+        with system.open_input_stream(f"{folder}/{number}.json") as opened:
+            return json.loads(opened.read())
+
+    def _write_manifest(self, number: int, sizes: dict[str, int]) -> None:
+        system, folder = fs.FileSystem.from_uri(self._manifests)
+        system.create_dir(folder)
+        with system.open_output_stream(f"{folder}/{number}.draft") as opened:
+            opened.write(json.dumps(sizes).encode())
+        system.move(f"{folder}/{number}.draft", f"{folder}/{number}.json")
 
 
 class EventReplaySource(DataSource):
@@ -118,8 +151,8 @@ def register_event_replay(spark: SparkSession) -> None:
     prepare(spark).dataSource.register(EventReplaySource)
 
 
-def _place(file: fs.FileInfo) -> list:
-    return [file.mtime_ns, file.path]
+def _sizes(files: list[fs.FileInfo]) -> dict[str, int]:
+    return {file.path: file.size for file in files}
 
 
 def _is_hidden(relative_path: str) -> bool:

@@ -66,10 +66,15 @@ def test_archived_and_incomplete_events_together_are_the_input(spark, awkward, r
     assert not any(stored.field(name).nullable for name in ("guid", "event_name", "properties"))
 
 
-def test_json_files_roll_at_their_size_limit(spark, awkward, run):
-    jobs.event_archive_json_lines(spark, awkward, run, rows_per_file=100)
-    sizes = [file.read_bytes().count(b"\n") for file in Path(run.output).glob("events/*/*.json")]
-    assert (max(sizes), sum(sizes)) == (100, len(EVENTS))
+@pytest.mark.parametrize("limit", [50_000, 2 * 2**20])
+def test_json_files_roll_at_their_size_limit_however_wide_the_rows(spark, source, run, limit):
+    notes = [{"note": "é" * (10_000 if seq % 4 == 0 else 5)} for seq in range(1000)]
+    events = [{"seq": n, "arrived_at": second(0), "properties": x} for n, x in enumerate(notes)]
+    land(source, tables.APP_EVENTS, events)
+    lines = jobs.event_archive_json_lines(spark, source, run, file_bytes=limit)
+    assert rows_of(lines, "seq", "note") == [(n, own["note"]) for n, own in enumerate(notes)]
+    _, *full = sorted(file.stat().st_size for file in Path(run.output).glob("events/*/part-*"))
+    assert 0.75 * limit < full[0] <= full[-1] <= limit
 
 
 def test_exporting_twice_leaves_each_event_once(spark, awkward, run):

@@ -20,8 +20,8 @@ from rillwork.sources.database import scan_db_api, scan_jdbc
 from rillwork.sources.event_replay import FORMAT, EventReplaySource, register_event_replay
 from rillwork.sources.kafka import KafkaLog, as_records
 from rillwork.sources.logs import header
-from rillwork.sources.tables import APP_EVENTS, CLICK_LOG, PERSON_LOG
-from tests.support import land, rows_of, second
+from rillwork.sources.tables import APP_EVENTS, CLICK_LOG, MEMBERS, PERSON_LOG
+from tests.support import land, output, rows_of, second
 
 CLUSTERED_KEYS = [-(2**63), *range(98), 2**63 - 1]
 PEOPLE = [(key, None if key % 7 == 0 else f"é '{key}' ", "") for key in CLUSTERED_KEYS]
@@ -70,6 +70,41 @@ def test_the_replay_source_gives_its_readers_disjoint_shares(spark, data, tmp_pa
     assert served.orderBy("seq").collect() == spark.read.parquet(str(file)).orderBy("seq").collect()
 
 
+def test_the_replay_source_serves_each_file_once_whatever_its_time(spark, source, run):
+    land(source, APP_EVENTS, [{"seq": 1}])
+    jobs.custom_source_replay(spark, source, run)
+    for seq in (2, 3):
+        land(source, APP_EVENTS, [{"seq": seq}])
+    touched, older, _ = sorted(Path(APP_EVENTS.path(source)).iterdir())
+    os.utime(touched, (2**32, 2**32))
+    os.utime(older, (5, 5))
+
+    served = jobs.custom_source_replay(spark, source, replace(run, files_per_batch=1))
+    assert rows_of(served, "seq") == [(1,), (2,), (3,)]
+    assert len(list(Path(run.checkpoint).glob("progress/events/commits/[0-9]"))) == 3
+
+
+@pytest.mark.parametrize("url", [None, "jdbc:derby:memory:members;create=true"])
+def test_an_import_leaves_out_members_who_are_gone(spark, run, tmp_path, url):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    if url is not None:
+        columns = "guid BIGINT PRIMARY KEY, name CLOB, age INT, gender CLOB"
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+            connection.createStatement().execute(f"CREATE TABLE members ({columns})")
+    for day, guids in enumerate([[1, 2], [2]]):
+        land(tmp_path / f"day-{day}", MEMBERS, [{"guid": guid, "age": day} for guid in guids])
+        imported = jobs.member_database_import(spark, tmp_path / f"day-{day}", run, url=url)
+    assert rows_of(imported) == [(2, None, 1, None)]
+
+
+def test_a_watched_file_may_have_any_name(spark, source, run):
+    names = sorted(["log[1].txt", "log1.txt", "{a,b} *?%20+.txt"])
+    source.mkdir()
+    for name in names:
+        (source / name).write_text(name)
+    assert rows_of(jobs.rescan_changed_files(spark, source, run)) == [(0, n, n) for n in names]
+
+
 def test_invalid_header_bytes_are_replaced(spark):
     payloads = [b"", b"a\xffb", b"\xe2\x82", b"\xf0\x9f\x98x", b"\xc0\xaf", "😀".encode()]
     records = [{"headers": [("h1", b"earlier"), ("h1", raw), ("H1", b"")]} for raw in payloads]
@@ -100,15 +135,20 @@ def test_text_files_are_numbered_in_order_and_feed_other_jobs(spark, source, run
     landed = []
     for minute, (feed, count) in enumerate([("codes", 3000), ("chat", 2), ("codes", 5)]):
         lines = [f"line {minute}-{n}" for n in range(count)]
-        file = source / f"feed={feed}" / f"{9 - minute}.txt"
+        file = source / f"feed={feed}" / f"{9 - minute} +.txt"
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text("\n".join(lines))
         os.utime(file, (60 * minute, 60 * minute))
-        landed += [(second(60 * minute), feed, line) for line in lines]
+        landed += [(second(60 * minute), feed, x, file.name, n) for n, x in enumerate(lines, 1)]
         if minute > 0:
             received = jobs.receive_text_files(spark, source, run)
 
-    assert rows_of(received) == [(seq, *line) for seq, line in enumerate(landed, start=1)]
+    numbered = [(seq, *line) for seq, line in enumerate(landed, start=1)]
+    assert rows_of(output(spark, run, "text_lines.parquet")) == numbered
+    assert rows_of(received)[2999:3001] == [
+        (3000, "9 +.txt", 3000, "line 0-2999"),
+        (3001, "8 +.txt", 1, "line 1-0"),
+    ]
     words = jobs.word_count_stream(spark, run.output)
     assert rows_of(words) == [("1-0", 1), ("1-1", 1), ("LINE", 2)]
 
