@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.frames import not_null, summing
@@ -48,25 +48,35 @@ def line_pairs(spark: SparkSession, source: str, run: Run | None = None) -> Data
 def exactly_once_line_pairs(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
     """Run ``line_pairs`` through a crash and a restart, to prove exactly-once on your storage.
 
-    The feed is delivered in two halves. The job is crashed in the first at the worst moment, with
-    its output written and its progress not yet saved. The restart must replay that half without
-    counting it twice, and pair the second half's first line with the remembered one.
+    The feed is delivered in two halves. The first is committed. The job is crashed in the second at
+    the worst moment, with its output written and its progress not yet saved. The restart must
+    replay that half without counting it twice, and pair the feed's last line, which comes only
+    then, with the remembered one.
     """
     job = Job(spark, source, run)
     if job.run.as_batch or job.checkpoint.exists():
         raise ValueError("A recovery drill needs a streaming run with a new checkpoint folder.")
     lines = _codes(job.read(TEXT_LINES))
-    middle = lines.agg(F.percentile_approx("seq", 0.5, 100)).first()[0]
+    middle, last = lines.agg(F.percentile_approx("seq", 0.5, 100), F.max("seq")).first()
     landing = (job.checkpoint / "landing").path
     drill = replace(job.run, inputs={}, files_per_batch=None)
+    interim = replace(drill, every=None, end_of_input=False)
 
-    lines.where(F.col("seq") <= middle).write.parquet(TEXT_LINES.path(landing))
+    def deliver(part: Column) -> None:
+        lines.where(part).write.parquet(TEXT_LINES.path(landing), mode="append")
+
+    seq = F.col("seq")
+    deliver(seq < middle)
+    line_pairs(spark, landing, interim)
+    deliver((seq >= middle) & (seq < last))
     try:
-        line_pairs(spark, landing, replace(drill, mirrors={"pairs": FailingSink()}))
+        line_pairs(spark, landing, replace(interim, mirrors={"pairs": FailingSink()}))
     except StreamingQueryException as crash:
         if PlannedFailure.__name__ not in str(crash):
             raise
-    lines.where(F.col("seq") > middle).write.parquet(TEXT_LINES.path(landing), mode="append")
+    else:
+        raise RuntimeError("The recovery drill proves nothing: its planned crash didn't happen.")
+    deliver(seq >= last)
     return line_pairs(spark, landing, drill)
 
 
