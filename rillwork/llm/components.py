@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.plans.salting import lookup_join
 from rillwork.session import materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """(node, root) for each linked node other than the root, the smallest of its component.
 
-    Every step is a minimum per node and a join, so no task holds a node's neighbours. Each pass is
+    Every step is a minimum per node and a salted join, so no task gets a hub's neighbours. Each is
     written to the shared folder, and their number grows with the logarithm of a component's size.
     """
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     edges = materialize(links.select(*ends).where("node != root").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -25,14 +26,14 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    moved = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    moved = lookup_join(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours on to the smallest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest(edges), "node")
+    joined = lookup_join(edges, _lowest(edges), ["node"], "inner")
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

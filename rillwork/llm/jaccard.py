@@ -28,6 +28,7 @@ from rillwork.llm.batches import Shared, annotate, compress_texts, expand_texts,
 from rillwork.llm.components import connected_components
 from rillwork.llm.corpus import keep_rows, row_key, texts_of
 from rillwork.llm.shingles import RarityOrder, shingle_sets
+from rillwork.plans.salting import lookup_join
 from rillwork.session import materialize
 
 # One side of a tile holds about this many shingles, and each set counts as some more.
@@ -74,19 +75,13 @@ def jaccard_join(
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .withColumn("set_id", F.col("first.row_no"))
     )
-    prefixes = rows.select(F.col("row_no").alias("set_id"), "size", "prefix")
-    circles = _skip_blocks(prefixes.join(sets.select("set_id"), "set_id", "left_semi"), similarity)
+    circles = _skip_blocks(_shared_entries(rows, sets), similarity)
     answers = _answer(_tiles(circles, sets, tile_shingles), texts, similarity)
 
-    roots = connected_components(answers, "set_id", "connected").withColumnRenamed("node", "set_id")
-    links = answers.groupBy("set_id").agg(F.sum("links").alias("links"))
-    placed = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    heads = placed.groupBy("root").agg(F.min("first")["row_key"].alias("head"))
-    by_set = placed.join(links, "set_id", "left").join(heads, "root").select(
-        "digest", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
+    rows = rows.drop("prefix")
+    worded = lookup_join(rows.where("size > 0"), _groups(sets, answers), ["digest"], "inner")
     wordless = rows.where("size = 0").withColumns({"head": F.col("row_key"), "n_links": F.lit(0)})
-    return stack(rows.where("size > 0").join(by_set, "digest"), wordless).select(
+    return stack(worded, wordless).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("head.doc_id").alias("component_id"),
@@ -145,12 +140,18 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(described.withColumn("row_no", F.monotonically_increasing_id()))
 
 
-def _skip_blocks(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """(circle, set_id, size), such that any two linked sets are in a circle together."""
+def _shared_entries(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The entries (shingle, size, position, set_id) of the lists that more than one row is in."""
     posting = F.posexplode("prefix").alias("position", "shingle")
-    postings = prefixes.select("set_id", "size", posting)
-    shared = postings.groupBy("shingle").count().where("count > 1")
-    entries = materialize(postings.join(shared, "shingle", "left_semi"))
+    postings = rows.select(F.col("row_no").alias("set_id"), "size", posting)
+    # Adaptive execution splits a hot shingle in a join of two tables, but not of an aggregate.
+    shared = materialize(postings.groupBy("shingle").count().where("count > 1").drop("count"))
+    entries = postings.join(shared, "shingle", "left_semi")
+    return materialize(entries.join(sets, "set_id", "left_semi"))
+
+
+def _skip_blocks(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """(circle, set_id, size), such that any two linked sets are in a circle together."""
 
     def can_link(position: Column, size: Column, other_size: Column) -> Column:
         return similarity.reached(size - position, size, other_size)
@@ -176,7 +177,7 @@ def _skip_blocks(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .select("shingle", F.array_min("open.id").alias("circle"), F.inline("open"))
     )
     return materialize(
-        entries.join(blocks, ["shingle", "size"])
+        lookup_join(entries, blocks, ["shingle", "size"], "inner")
         .where(can_link(F.col("position"), F.col("size"), F.col("partner")))
         .select("circle", "set_id", "size")
         .distinct()
@@ -188,7 +189,8 @@ def _tiles(circles: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame
     parts = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / tile_shingles)
     loads = circles.groupBy("circle").agg(F.least(parts, F.count("*")).alias("parts"))
     seat = F.struct("circle", "parts", F.pmod(F.xxhash64("set_id"), "parts").alias("part"))
-    seats = circles.join(loads, "circle").groupBy("set_id").agg(F.collect_list(seat).alias("seats"))
+    seated = lookup_join(circles, loads, ["circle"], "inner")
+    seats = aggregate(seated, ["set_id"], {"seats": F.collect_list(seat)})
     return seats.join(sets.select("set_id", "first.row_key", "copies"), "set_id")
 
 
@@ -207,6 +209,20 @@ def _answer(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), layout))
 
 
+def _groups(sets: DataFrame, answers: DataFrame) -> DataFrame:
+    """For each set's digest: the key of its component's first row, and the links of each copy."""
+    roots = connected_components(answers, "set_id", "connected").withColumnRenamed("node", "set_id")
+    links = aggregate(answers, ["set_id"], {"links": F.sum("links")})
+    placed = materialize(
+        sets.join(roots, "set_id", "left")
+        .join(links, "set_id", "left")
+        .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        .select("digest", "first", "n_links", F.coalesce("root", "set_id").alias("root"))
+    )
+    heads = aggregate(placed, ["root"], {"head": F.min("first")["row_key"]})
+    return lookup_join(placed, heads, ["root"], "inner").select("digest", "head", "n_links")
+
+
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Find the links between a tile's sides. A link counts in the first circle that has both."""
     circle, low, high = (tile[name][0].as_py() for name in ("circle", "low", "high"))
