@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.frames import stack
+from rillwork.frames import aggregate, stack
 from rillwork.llm.batches import Batches, map_batches, slices, values
 from rillwork.llm.corpus import keep_rows, row_key, texts_of
 from rillwork.llm.words import WHITE_SPACE
@@ -78,9 +78,10 @@ def exact_groups(
 
     groups = _group_records(rows.where("record = row_no"), table_bytes)
     rank = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "row_key.text_hash", "row_no")
-    members = rows.drop("content").join(groups, "record")
-    best = members.groupBy("group").agg(F.min(rank).alias("best"), F.count("*").alias("group_size"))
-    return members.join(best, "group").select(
+    by_record = aggregate(rows, ["record"], {"best": F.min(rank), "rows": F.count("*")})
+    figures = {"best": F.min("best"), "group_size": F.sum("rows")}
+    by_group = aggregate(by_record.join(groups, "record"), ["group"], figures)
+    return rows.join(groups.join(by_group, "group"), "record").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
