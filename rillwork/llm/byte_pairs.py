@@ -30,6 +30,7 @@ from rillwork.llm.batches import (
 from rillwork.llm.corpus import row_key, texts_of
 from rillwork.llm.vocabularies import BytePairVocabulary
 from rillwork.llm.words import WHITE_SPACE, bytes_of, extend_hash, outside
+from rillwork.plans.salting import lookup_join
 from rillwork.session import materialize
 
 # Ids are stored as little-endian unsigned 32-bit integers, end to end.
@@ -86,7 +87,7 @@ def encode(
         packed.join(duties, "holder", "left"), encode_duties, "chunk long, ids binary"
     )
     offers = (
-        chunks.join(dictionary.dropDuplicates(["chunk"]), "chunk")
+        lookup_join(chunks, dictionary.dropDuplicates(["chunk"]), ["chunk"], "inner")
         .groupBy("holder")
         .agg(F.array_sort(F.collect_set(F.struct("start", "ids"))).alias("offers"))
     )
