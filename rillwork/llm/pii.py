@@ -104,9 +104,9 @@ def estimate_reliabilities(
 def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """One row per input row: doc_id and spans (kind, start, end, base), by start and then kind.
 
-    Offsets are code points, with the end excluded. Base spans, which have a strict format, always
-    count and may overlap each other. The others count if the classifier finds them likelier than
-    not. A null or empty text has no spans. Null and repeated ids are carried as they are.
+    Offsets are code points, with the end excluded. Spans may overlap. Base spans, which have a
+    strict format, always count; the others if the classifier finds them likelier than not. A null
+    or empty text has no spans. Null and repeated ids are carried as they are.
     """
     return _with_spans(texts_of(documents), classifier, keep_text=False)
 

@@ -79,6 +79,14 @@ LOOSE_FINDERS = (
         r"(?i)\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63})+",
     ),
     Finder("ip", r"(?::[0-9A-Fa-f]{1,4}){7}", r"\b[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}\b"),
+    # The base patterns lose these two when another number follows at once.
+    Finder(
+        "card",
+        r"(?:[0-9][ -]?){13}",
+        r"\b(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b",
+        _is_card,
+    ),
+    Finder("phone", r"\+[0-9]", r"\+[0-9]{1,3} ?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}\b"),
     Finder(
         "phone",
         r"[0-9]{3}[ .-][0-9]{4}",
@@ -96,7 +104,7 @@ LOOSE_FINDERS = (
 
 
 def find_candidates(texts: pa.Array) -> Sequence:
-    """Each text's candidates by start and kind. A loose one may not overlap a base one."""
+    """Each text's candidates by start and kind. A loose one may not lie within base ones."""
     found: list[list[tuple]] = [[] for _ in range(len(texts))]
     taken: dict[int, np.ndarray] = {}
     for finder in BASE_FINDERS:
@@ -107,7 +115,7 @@ def find_candidates(texts: pa.Array) -> Sequence:
             found[row].append((start, KINDS.index(finder.kind), end, True))
     for finder in LOOSE_FINDERS:
         for row, start, end in finder.spans(texts):
-            if row not in taken or not taken[row][start:end].any():
+            if row not in taken or not taken[row][start:end].all():
                 found[row].append((start, KINDS.index(finder.kind), end, False))
     return [[_describe(texts[row].as_py(), own) if own else [] for row, own in enumerate(found)]]
 

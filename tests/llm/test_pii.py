@@ -26,6 +26,7 @@ REDACTED = {
     "We met Maria Quux at (212) 555-0142": "We met <NAME> at <PHONE>",
     "SSN: 219-09-9999": "SSN: <ID_NUMBER>",
     "password=0a1b2c3d4e5f6a7b": "password=<SECRET>",
+    "+1 (212) 555-0142 4539148803436467 9.8.7.6": "<PHONE> <CARD> <IP>",
     "+411111111117 overlaps": "<PHONE> overlaps",
 }
 UNTOUCHED = [
