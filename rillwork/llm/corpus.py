@@ -1,8 +1,10 @@
 """The document table, and how the operators tell its rows apart.
 
 Operators read only the columns that they name, so other columns never clash with their own. A
-null text is an empty one. A ``doc_id`` may be null or repeated; where results must find their way
-back to a row, it is known by its id together with a hash of its text.
+null text is an empty one, and bytes that are no UTF-8 count as U+FFFD. A text of any length is
+processed whole, in one task. A table without rows gives no rows. A ``doc_id`` may be null or
+repeated; where results must find their way back to a row, it is known by its id together with a
+hash of its text.
 """
 
 import uuid
@@ -56,4 +58,4 @@ def _id() -> Column:
 
 
 def _text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))

@@ -62,6 +62,9 @@ def test_every_row_has_a_result_despite_nulls_repeats_and_clashing_columns(toget
         table = pq.read_table(folder / "documents.parquet")
         for clashing in CLASHING:
             table = table.append_column(clashing, pa.array(["other"] * len(table)))
+        # One text is deliberately corrupted, so that it is no UTF-8.
+        raw = [b"\xff a\xe2\x82", *table["text"].cast(pa.binary()).to_pylist()[1:]]
+        table = table.set_column(1, "text", pa.array(raw).view(pa.string()))
         pq.write_table(table, folder / "documents.parquet")
 
         result = getattr(queries, name)(spark, source)
