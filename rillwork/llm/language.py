@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.llm.batches import Batches, Shared, annotate, map_batches, slices, spread, values
-from rillwork.llm.corpus import texts_of
+from rillwork.llm.corpus import row_key, texts_of
 from rillwork.llm.words import Words, bounds_of, code_points, hashes_of, window_hashes
 from rillwork.session import materialize, task_count
 
@@ -25,10 +25,11 @@ MAX_LANGUAGES = 512
 
 _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 
-# The frequency of what a language has never shown, and the most letters of a word that are cut
-# into n-grams at once.
+# The frequency of what a language has never shown.
 _UNSEEN = 1e-7
-_PIECE_LETTERS = 64
+
+# A longer word is known only by its n-grams, which are counted in pieces of this length.
+_LONGEST_WORD = 64
 
 
 class FrequencyTable:
@@ -79,7 +80,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from text and lang. Rows with a null lang are left out.
 
-    A larger language is sampled by a hash of doc_id down to about ``documents_per_language``. The
+    A larger language is sampled by a hash of its rows down to about ``documents_per_language``. The
     model keeps the ``max_entries`` words with the highest frequency in a language, and as many
     n-grams. More than ``MAX_LANGUAGES`` languages are an error.
     """
@@ -90,7 +91,7 @@ def fit_languages(
     names = F.array(*map(F.lit, sizes)).cast("array<string>")
     number = (F.array_position(names, F.col("lang")) - 1).cast("int")
     size = F.get(F.array(*map(F.lit, sizes.values())).cast("array<long>"), number)
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), size) < documents_per_language)
+    sample = rows.where(F.pmod(F.xxhash64(row_key()), size) < documents_per_language)
 
     counted = map_batches(
         sample.select(number.alias("language"), "text"),
@@ -99,7 +100,7 @@ def fit_languages(
     )
     words = materialize(counted.groupBy("language", "feature").agg(F.sum("count").alias("count")))
     spaced = F.concat(F.lit(" "), "feature", F.lit(" "))
-    pieces = F.regexp_extract_all(spaced, F.lit(f".{{1,{_PIECE_LETTERS}}}"), 0)
+    pieces = F.regexp_extract_all(spaced, F.lit(f".{{1,{_LONGEST_WORD}}}"), 0)
     grams = materialize(
         words.repartition(task_count(rows.sparkSession), "feature")
         .withColumn("piece", F.explode(pieces))
@@ -110,7 +111,8 @@ def fit_languages(
         .agg(F.sum("count").alias("count"))
     )
 
-    top_words = _most_frequent(words, ["language"], max_entries)
+    short_words = words.where(F.length("feature") <= _LONGEST_WORD)
+    top_words = _most_frequent(short_words, ["language"], max_entries)
     top_grams = _most_frequent(grams, ["language", "size"], max_entries)
     return LanguageModel(
         list(sizes),

@@ -23,6 +23,7 @@ from rillwork.llm.license_templates import TEMPLATES, Template
 from rillwork.llm.words import NOT_ALPHANUMERIC, Words
 
 _OTHER_WORD = -1
+_PROPOSALS_AT_ONCE = 10_000
 _MATCHES = "array<struct<template: int, label: string, first: long, last: long, coverage: double>>"
 
 
@@ -123,9 +124,8 @@ class TemplateIndex:
         proposals = np.unique(proposed, axis=1)
 
         found: list[list[Match]] = [[] for _ in words.counts]
-        for number in np.unique(proposals[0]).tolist():
+        for number, owners, starts in _by_template(proposals):
             template = self._templates[number]
-            _, owners, starts = proposals[:, proposals[0] == number]
             lows, highs = words.bounds[owners], words.bounds[owners + 1]
             for at, first, last, coverage in template.align(text, starts, lows, highs):
                 match = Match(number, template.label, first - lows[at], last - lows[at], coverage)
@@ -138,6 +138,14 @@ class TemplateIndex:
         return [sorted(own, key=lambda match: (match.first, match.template)) for own in found]
 
 
+def _by_template(proposals: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each template's proposed texts and starts, a bounded number at a time."""
+    for number in np.unique(proposals[0]).tolist():
+        own = proposals[1:, proposals[0] == number]
+        for first in range(0, own.shape[1], _PROPOSALS_AT_ONCE):
+            yield number, *own[:, first : first + _PROPOSALS_AT_ONCE]
+
+
 def _inverse_frequencies(texts: DataFrame, known: pa.Array) -> np.ndarray:
     """The smoothed inverse document frequency of each known word, in thousandths."""
 

@@ -29,6 +29,9 @@ _CLINGING = "\u00a0¡«»¿–—‘’‚“”„…"
 _STEM_LENGTHS = (5, 6, 7, 8)
 _WINDOW_WORDS = 12
 
+# Longer words are tagged like any other, but not learned from, which bounds a sample's bytes.
+_LONGEST_WORD = 64
+
 # Lower marginals don't count toward a score, so that a long text doesn't add up faint doubts.
 _FAINTEST = 0.05
 
@@ -125,6 +128,7 @@ def fit_tagger(
     windows = materialize(
         tokens.select("sequence", "position", "word", "toxic")
         .dropna()
+        .where(F.length("word") <= _LONGEST_WORD)
         .withColumn("token", token.cast("struct<position: long, word: string, toxic: boolean>"))
         .groupBy("sequence", F.floor(F.col("position") / _WINDOW_WORDS).alias("window"))
         .agg(F.array_sort(F.collect_set("token")).alias("run"), F.max("token.toxic").alias("any"))
@@ -178,7 +182,7 @@ def _guilty_words(words: DataFrame, min_ratio: float, min_evidence: float) -> Da
     evidence = F.when(telling, surprise(bad, all_bad) + surprise(good, all_good))
     clear = by_cue.groupBy("cue").agg(evidence.alias("evidence"))
     return (
-        by_cue.where("bad > 0")
+        by_cue.where(f"bad > 0 AND length(word) <= {_LONGEST_WORD}")
         .join(clear.where(F.col("evidence") >= min_evidence), "cue")
         .groupBy("word")
         .agg(F.max("evidence").alias("evidence"))
