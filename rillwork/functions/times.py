@@ -53,6 +53,12 @@ def from_epoch_ms(column: str) -> Column:
     return F.when(is_epoch_ms(column), F.timestamp_millis(column))
 
 
+def nearest_timestamp(column: str) -> Column:
+    """The timestamp of epoch milliseconds, or the first or last one if they lie beyond."""
+    edge = F.timestamp_millis(F.signum(column).cast("long") * _LIMIT_MS)
+    return F.coalesce(from_epoch_ms(column), edge)
+
+
 def hour_bucket(column: str) -> Column:
     """The name of the hourly folder that a timestamp belongs in."""
     return F.date_format(column, HOUR_BUCKET_FORMAT)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate, stack
 from rillwork.functions.numbers import is_finite
-from rillwork.functions.times import HOUR, from_epoch_ms, has_windows, millis, period_number
+from rillwork.functions.times import (
+    HOUR,
+    from_epoch_ms,
+    has_windows,
+    millis,
+    nearest_timestamp,
+    period_number,
+)
 from rillwork.jobs.events import UNWINDOWED
 from rillwork.operators.as_of import as_of_join, with_validity
 from rillwork.sinks.tables import AppendTable, KeyedTable
@@ -116,7 +123,7 @@ def _rate_when_settled(
     def write(due: DataFrame, history: Side, batch_id: int) -> None:
         rated.write(with_rate(due.drop("ordered_at"), history.whole), batch_id)
 
-    orders = orders.withColumn("ordered_at", from_epoch_ms("order_time"))
+    orders = orders.withColumn("ordered_at", nearest_timestamp("order_time"))
     rates = rates.withColumn("updated_at", from_epoch_ms("update_time"))
     times = ("ordered_at", "updated_at")
     when_caught_up(job, "rated_orders", orders, rates, ["currency"], times, write, settle=settle)

@@ -205,7 +205,7 @@ class Job:
         if rows.isStreaming:
             self.archive(name, rows)
         else:
-            export_parquet(rows, self.output / name)
+            self._afterwards.append(lambda: export_parquet(rows, self.output / name))
 
     def finish(self) -> None:
         """Run until the input is worked through or, for a live run, until a query is stopped."""
@@ -241,6 +241,8 @@ class Job:
         """The result of a batch job: exported if the caller gave a ``Run``, else left lazy."""
         if self.run.every is not None or self.run.mirrors:
             raise ValueError("A batch job can't keep running or be mirrored.")
+        for step in self._afterwards:
+            step()
         return rows if self._is_scratch else self.export(name, rows)
 
     @property

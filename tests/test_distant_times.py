@@ -1,5 +1,6 @@
 """Event times of any size count where timestamps can hold their window; others are set aside."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -69,14 +70,15 @@ def test_an_event_at_the_edge_counts_in_the_windows_that_it_has(spark, source, r
     assert rows_of(aside) == [(1, last_start + 10_000), (2, 2**63 - 1)]
 
 
+@pytest.mark.parametrize("as_batch", [True, False])
 @pytest.mark.parametrize("name", WINDOW_JOBS)
-def test_only_events_without_a_window_are_set_aside(together, name):
-    def check(spark, folder: Path, name: str) -> None:
+def test_only_events_without_a_window_are_set_aside(together, name, as_batch):
+    def check(spark, folder: Path, name: str, as_batch: bool) -> None:
         source = folder / "source"
         names = {"adShow": 0, "adClick": 0, "addcart": 0, "pageload": 0}
         land_events(source, [*DISTANT, *AT_THE_EDGE, *BEYOND, *DISTANT], names)
         land(source, USER_UPDATES, [])
-        run = Run(f"{folder}/output", f"{folder}/checkpoint", as_batch=True)
+        run = Run(f"{folder}/output", f"{folder}/checkpoint", end_of_input=True, as_batch=as_batch)
         result = getattr(jobs, name)(spark, source, run).toArrow()
         assert (result.num_rows > 0) == (name != "ads_unclicked_in_window")
         aside = rows_of(spark.read.parquet(f"{run.output}/unwindowed"), "event_ts")
@@ -98,3 +100,10 @@ def test_cart_adds_and_orders_without_a_window_are_set_aside(spark, source, run,
     assert rows_of(jobs.converted_revenue_by_hour(spark, source, report), "order_count") == [(1,)]
     aside = spark.read.parquet(f"{report.output}/unwindowed")
     assert rows_of(aside, "order_time") == [(BEYOND[1],)]
+
+
+def test_an_order_beyond_all_timestamps_still_waits_for_its_rate(spark, source, run):
+    land(source, RATE_CHANGES, [{"change_no": 1, "op": "c", "currency": "EUR", "update_time": 0}])
+    land(source, FX_ORDERS, [{"currency": "EUR", "order_time": time} for time in BEYOND])
+    rated = jobs.orders_with_rate_as_of(spark, source, run, settle=timedelta(seconds=1))
+    assert rows_of(rated, "order_time") == [(BEYOND[0],)]
