@@ -71,11 +71,11 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
         return _join_in_all_tasks(left, right, keys, how)
 
     # A cell can't tell whether a row has a match in another one. The hot keys' unmatched rows are
-    # found by broadcasting those keys instead, whose number the quantiles bound.
+    # found by a join to those few keys instead, which Spark broadcasts once it has their size.
     is_hot = is_among(keys, {*hot_left, *hot_right, *hot_both})
     hot_sides = {"left": left.where(is_hot), "right": right.where(is_hot)}
     unmatched = [
-        hot_sides[own].join(F.broadcast(hot_sides[other].select(keys).distinct()), keys, "anti")
+        hot_sides[own].join(hot_sides[other].select(keys).distinct(), keys, "anti")
         for own, other in (("left", "right"), ("right", "left"))
         if how in (own, "full")
     ]
