@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Jobs do this themselves."""
@@ -82,9 +85,16 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once, into the shared folder, for a plan that reads them several times."""
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(folder.path, compression=compression)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _materialized[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files of what ``materialize`` returned, once nothing will read it again."""
+    _materialized.pop(stored).remove()
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
