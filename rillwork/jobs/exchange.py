@@ -1,6 +1,8 @@
 """Orders in foreign currencies, converted at the rate that held at their time."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from rillwork.sources.tables import FX_ORDERS, RATE_CHANGES
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.two_streams import Side, each_batch_of_both, when_caught_up
 
+# Up to this many periods of changed rates are handed to a scan one by one, more as their span.
+_FEW_SPANS = 100
+
 
 def with_rate(orders: DataFrame, rate_changes: DataFrame) -> DataFrame:
     """Add the ``rate`` at the order's time. It is null while the currency isn't listed."""
@@ -84,19 +89,9 @@ def _rate_and_correct(job: Job, orders: DataFrame, rates: DataFrame) -> KeyedTab
     rated = job.keyed_table("rated_orders", ["hour_no", "currency", "delivery"])
     history = job.state_log("rates", ["currency"])
 
-    def hour_of(time: Column) -> Column:
-        return period_number(time, millis(HOUR))
-
-    def outdated(all_rates: DataFrame, new_rates: DataFrame, batch_id: int) -> DataFrame | None:
+    def outdated(all_rates: DataFrame, new_rates: DataFrame, batch_id: int) -> DataFrame:
         """The written orders that share their key with one whose rate a new version changes."""
-        periods = with_validity(all_rates, ["currency"], "update_time", "change_no", "until")
-        changed = periods.join(new_rates, "change_no", "left_semi")
-        ends = F.coalesce(F.col("until") - 1, F.lit(2**63 - 1))
-        first, last = changed.agg(hour_of(F.min("update_time")), hour_of(F.max(ends))).first()
-        if first is None:
-            return None
-        written = rated.before(batch_id).where(F.col("hour_no").between(first, last))
-        concerned = written.join(new_rates, "currency", "left_semi")
+        concerned = rated.before(batch_id).where(_while_they_held(new_rates, all_rates))
         checked = with_rate(concerned.withColumnRenamed("rate", "written_rate"), all_rates)
         stale = checked.where(~F.col("rate").eqNullSafe(F.col("written_rate")))
         return rated.before(batch_id, among=stale.select(rated.keys)).drop("rate")
@@ -105,7 +100,7 @@ def _rate_and_correct(job: Job, orders: DataFrame, rates: DataFrame) -> KeyedTab
         currencies = stack(new_orders.select("currency"), new_rates.select("currency"))
         all_rates = stack(history.before(batch_id, among=currencies), new_rates)
         due = new_orders.withColumns(
-            {"hour_no": hour_of(F.col("order_time")), "delivery": F.lit(batch_id).cast("long")}
+            {"hour_no": _hour_of(F.col("order_time")), "delivery": F.lit(batch_id).cast("long")}
         )
         if rated.batch_ids(batch_id):
             due = stack(due, outdated(all_rates, new_rates, batch_id))
@@ -115,6 +110,25 @@ def _rate_and_correct(job: Job, orders: DataFrame, rates: DataFrame) -> KeyedTab
     return rated
 
 
+def _while_they_held(versions: DataFrame, all_rates: DataFrame) -> Column:
+    """A condition that a scan can act on, true for the currencies and hours of these versions."""
+    periods = with_validity(all_rates, ["currency"], "update_time", "change_no", "until")
+    spans = periods.join(versions, "change_no", "left_semi").select(
+        "currency",
+        _hour_of(F.col("update_time")).alias("first"),
+        _hour_of(F.coalesce(F.col("until") - 1, F.lit(2**63 - 1))).alias("last"),
+    )
+    few, hour = spans.distinct().limit(_FEW_SPANS + 1).collect(), F.col("hour_no")
+    if len(few) > _FEW_SPANS:
+        return hour.between(*spans.agg(F.min("first"), F.max("last")).first())
+    each = [(F.col("currency") == currency) & hour.between(*hours) for currency, *hours in few]
+    return reduce(or_, each, F.lit(False))
+
+
+def _hour_of(epoch_ms: Column) -> Column:
+    return period_number(epoch_ms, millis(HOUR))
+
+
 def _rate_when_settled(
     job: Job, orders: DataFrame, rates: DataFrame, settle: timedelta
 ) -> AppendTable:

@@ -139,6 +139,17 @@ def test_a_back_dated_rate_rewrites_only_the_hours_in_which_it_held(spark, sourc
     assert rows_of(written(spark, run, "rated_orders", 1), "order_id") == [(2,), (3,)]
 
 
+def test_very_many_back_dated_rates_correct_their_orders_too(spark, source, run):
+    times = [hour * 3_600_000 for hour in range(150)]
+    land(source, FX_ORDERS, [{"currency": "EUR", "order_time": time} for time in times])
+    land(source, RATE_CHANGES, [])
+    jobs.orders_with_rate_as_of(spark, source, run)
+    versions = [{"change_no": time, "rate": time, "update_time": time} for time in times[1:]]
+    land(source, RATE_CHANGES, [{"op": "u", "currency": "EUR", **own} for own in versions])
+    rated = rows_of(jobs.orders_with_rate_as_of(spark, source, run), "order_time", "rate")
+    assert rated == [(time, time or None) for time in times]
+
+
 def test_a_score_change_ranks_only_its_own_shard_again(spark, source, run):
     land(source, SCORE_CHANGES, [score(n, n, n, f"student {n}") for n in range(60)])
     jobs.score_leaderboard_sync(spark, source, run, shards=5)
