@@ -28,10 +28,10 @@ from rillwork.llm.batches import (
     slices,
 )
 from rillwork.llm.corpus import row_key, texts_of
+from rillwork.llm.scratch import materialize
 from rillwork.llm.vocabularies import BytePairVocabulary
 from rillwork.llm.words import WHITE_SPACE, bytes_of, extend_hash, outside
 from rillwork.plans.salting import lookup_join
-from rillwork.session import materialize
 
 # Ids are stored as little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")

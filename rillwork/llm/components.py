@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.llm.scratch import materialize
 from rillwork.plans.salting import lookup_join
-from rillwork.session import materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from rillwork.frames import aggregate, stack
 from rillwork.llm.batches import Batches, map_batches, slices, values
 from rillwork.llm.corpus import keep_rows, row_key, texts_of
+from rillwork.llm.scratch import materialize
 from rillwork.llm.words import WHITE_SPACE
-from rillwork.session import materialize, task_count
+from rillwork.session import release, task_count
 
 TABLE_BYTES = 64 << 20
 
@@ -74,9 +75,11 @@ def exact_groups(
         " text_sha256 string, record long, content binary, weight long"
     )
     fold = partial(_fold_copies, ignored=ignored, table_bytes=table_bytes)
-    rows = materialize(map_batches(numbered, fold, layout), "zstd")
+    folded = materialize(map_batches(numbered, fold, layout), "zstd")
+    groups = _group_records(folded.where("record = row_no"), table_bytes)
+    rows = materialize(folded.drop("content", "weight"))
+    release(folded)
 
-    groups = _group_records(rows.where("record = row_no"), table_bytes)
     rank = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "row_key.text_hash", "row_no")
     by_record = aggregate(rows, ["record"], {"best": F.min(rank), "rows": F.count("*")})
     figures = {"best": F.min("best"), "group_size": F.sum("rows")}

@@ -27,9 +27,10 @@ from rillwork.frames import aggregate, computed_once, stack
 from rillwork.llm.batches import Shared, annotate, compress_texts, expand_texts, spread, values
 from rillwork.llm.components import connected_components
 from rillwork.llm.corpus import keep_rows, row_key, texts_of
+from rillwork.llm.scratch import materialize
 from rillwork.llm.shingles import RarityOrder, shingle_sets
 from rillwork.plans.salting import lookup_join
-from rillwork.session import materialize
+from rillwork.session import release
 
 # One side of a tile holds about this many shingles, and each set counts as some more.
 TILE_SHINGLES = 1 << 19
@@ -67,7 +68,8 @@ def jaccard_join(
     but names a component only if it has no other.
     """
     texts = texts_of(documents, row_key())
-    rows = _describe(texts, similarity)
+    described = _describe(texts, similarity)
+    rows = materialize(described.drop("prefix"))
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "row_key", "row_no"))
     sets = materialize(
         rows.where("size > 0")
@@ -75,10 +77,12 @@ def jaccard_join(
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .withColumn("set_id", F.col("first.row_no"))
     )
-    circles = _skip_blocks(_shared_entries(rows, sets), similarity)
+    entries = _shared_entries(described, sets)
+    release(described)
+    circles = _skip_blocks(entries, similarity)
+    release(entries)
     answers = _answer(_tiles(circles, sets, tile_shingles), texts, similarity)
 
-    rows = rows.drop("prefix")
     worded = lookup_join(rows.where("size > 0"), _groups(sets, answers), ["digest"], "inner")
     wordless = rows.where("size = 0").withColumns({"head": F.col("row_key"), "n_links": F.lit(0)})
     return stack(worded, wordless).select(

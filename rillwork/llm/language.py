@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from rillwork.llm.batches import Batches, Shared, annotate, map_batches, slices, spread, values
 from rillwork.llm.corpus import row_key, texts_of
+from rillwork.llm.scratch import materialize
 from rillwork.llm.words import Words, bounds_of, code_points, hashes_of, window_hashes
-from rillwork.session import materialize, task_count
+from rillwork.session import task_count
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512

@@ -30,8 +30,9 @@ from rillwork.llm.batches import (
     values,
 )
 from rillwork.llm.corpus import row_key, texts_of
+from rillwork.llm.scratch import materialize
 from rillwork.llm.words import WHITE_SPACE
-from rillwork.session import materialize, task_count
+from rillwork.session import task_count
 
 _OCCURRENCE = "high long, low long, doc_id long, text_hash long, position int"
 _HASH, _DOCUMENT = itemgetter(0, 1), itemgetter(2, 3)

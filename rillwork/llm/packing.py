@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from rillwork.llm.batches import Batches, Shared, annotate, map_batches, slices, spread, values
 from rillwork.llm.byte_pairs import ID_TYPE
 from rillwork.llm.corpus import row_key, texts_of
+from rillwork.llm.scratch import materialize
 from rillwork.llm.vocabularies import BytePairVocabulary
 from rillwork.llm.words import bounds_of, bytes_of
-from rillwork.session import materialize, task_count
+from rillwork.session import task_count
 
 _SHARDS_PER_TASK = 8
 

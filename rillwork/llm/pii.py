@@ -22,7 +22,7 @@ from rillwork.llm.corpus import texts_of
 from rillwork.llm.fitting import fit_logistic, sigmoid
 from rillwork.llm.pii_candidates import CANDIDATES, find_candidates
 from rillwork.llm.pii_labelers import LABELERS, Labeler
-from rillwork.session import materialize
+from rillwork.llm.scratch import materialize
 
 # The reliability that a labeler starts with weighs as much as so many votes. It is never taken for
 # worse than chance or for infallible.

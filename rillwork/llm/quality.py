@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rillwork.frames import join_groups
 from rillwork.llm.batches import Shared, annotate, values
 from rillwork.llm.corpus import keep_rows, row_key, texts_of
+from rillwork.llm.scratch import materialize
 from rillwork.llm.vocabularies import BytePairVocabulary, PieceVocabulary
 from rillwork.llm.words import (
     WHITE_SPACE,
@@ -30,7 +31,6 @@ from rillwork.llm.words import (
     sums_between,
     window_hashes,
 )
-from rillwork.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8

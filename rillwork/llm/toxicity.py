@@ -19,9 +19,10 @@ from rillwork.llm.batches import Shared, annotate, lists_of, values
 from rillwork.llm.corpus import texts_of
 from rillwork.llm.crf import ChainTagger
 from rillwork.llm.fitting import fit_logistic, sigmoid
+from rillwork.llm.scratch import materialize
 from rillwork.llm.shingles import shingle_sets
 from rillwork.llm.words import NOT_ALPHANUMERIC, Words, bounds_of
-from rillwork.session import materialize, task_count
+from rillwork.session import task_count
 
 # Punctuation and spaces outside ASCII that cling to words.
 _CLINGING = "\u00a0¡«»¿–—‘’‚“”„…"

@@ -1,9 +1,11 @@
 import hashlib
+import itertools
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rillwork.llm import exact_dedup
 from rillwork.llm.exact_dedup import ContentTable, drop_exact_copies, exact_groups
 from tests.llm.corpora import documents, prose, with_ids
 from tests.support import rows_of
@@ -31,8 +33,9 @@ def test_dropping_copies_keeps_all_columns_and_one_of_repeated_rows(spark):
     assert rows_of(drop_exact_copies(rows)) == [(3, "a b", "own"), (7, "A", "own"), (8, "", "own")]
 
 
-def test_buckets_that_do_not_fit_are_spilled_and_dealt_again(spark):
-    chance = random.Random(0)
+def test_buckets_that_do_not_fit_are_spilled_and_dealt_again(spark, monkeypatch):
+    chance, levels = random.Random(0), itertools.count()
+    monkeypatch.setattr(exact_dedup, "count", lambda: levels)
     distinct = [prose(chance, 8) for _ in range(120)] + [prose(chance, 300)]
     texts = [*distinct, *chance.choices(distinct, k=10), *[distinct[0]] * 70]
     # A table takes seven of these texts, and about one bucket in five gets more.
@@ -41,6 +44,7 @@ def test_buckets_that_do_not_fit_are_spilled_and_dealt_again(spark):
     sizes = Counter(texts)
     expected = [(n, texts.index(text), sizes[text]) for n, text in enumerate(texts)]
     assert rows_of(groups, "doc_id", "keep_id", "group_size") == expected
+    assert next(levels) > 2
 
 
 def test_a_table_compares_contents_and_stays_full():
