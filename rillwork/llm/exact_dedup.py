@@ -76,7 +76,8 @@ def exact_groups(
     )
     fold = partial(_fold_copies, ignored=ignored, table_bytes=table_bytes)
     folded = materialize(map_batches(numbered, fold, layout), "zstd")
-    groups = _group_records(folded.where("record = row_no"), table_bytes)
+    # Row numbers compress so well that Spark would take these for small enough to broadcast.
+    groups = _group_records(folded.where("record = row_no"), table_bytes).hint("merge")
     rows = materialize(folded.drop("content", "weight"))
     release(folded)
 
@@ -84,7 +85,7 @@ def exact_groups(
     by_record = aggregate(rows, ["record"], {"best": F.min(rank), "rows": F.count("*")})
     figures = {"best": F.min("best"), "group_size": F.sum("rows")}
     by_group = aggregate(by_record.join(groups, "record"), ["group"], figures)
-    return rows.join(groups.join(by_group, "group"), "record").select(
+    return rows.join(groups.join(by_group, "group").hint("merge"), "record").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
