@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rillwork.llm import exact_dedup, jaccard, packing, pii, quality
 from rillwork.llm.corpus import read_documents
 from rillwork.llm.queries import piece_digests
+from rillwork.llm.scratch import materialize
 from rillwork.llm.vocabularies import load_byte_pairs, load_pieces
-from rillwork.session import materialize
+from rillwork.session import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +57,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in a folder. Each reads the Parquet of the one before."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number > 0:
+            release(given)
     return docs
