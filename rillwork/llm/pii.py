@@ -81,8 +81,8 @@ def fit_classifier(
         np.array(list(labelers.values())),
     )
     turn = F.pmod(F.xxhash64("features"), "examples")
-    ranked = examples.join(tallies, ["kind", "votes"]).orderBy(turn, "kind", "votes", "features")
-    sample = ranked.limit(max_examples).toArrow()
+    tallied = examples.join(F.broadcast(tallies), ["kind", "votes"])
+    sample = tallied.orderBy(turn, "kind", "votes", "features").limit(max_examples).toArrow()
     votes = _matrix(sample["votes"], len(labelers))
     slots = _matrix(sample["features"], len(_features(candidate)))
     return SpanClassifier(list(labelers), reliabilities, *_fit_weights(votes, slots, reliabilities))
