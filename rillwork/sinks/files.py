@@ -27,7 +27,8 @@ class FileArchive:
     a batch's files in the folder's log when all are complete, and reads only the listed ones.
 
     Attributes:
-        partition_by: Columns whose values name subfolders.
+        partition_by: Columns whose values name subfolders. A batch's rows are gathered by
+            subfolder first, so the number of files follows the data and not the tasks.
         rows_per_file: The size at which a file rolls within a batch; 0 for no limit.
     """
 
@@ -38,15 +39,19 @@ class FileArchive:
     rows_per_file: int = 0
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self._configure(rows.writeStream)
+        return self._configure(self._clustered(rows).writeStream)
 
     def write_once(self, rows: DataFrame) -> None:
-        self._configure(rows.write).save()
+        self._configure(self._clustered(rows).write).save()
 
     def read(self) -> DataFrame:
         reader = self.folder.spark.read.format(self.file_format).schema(self.schema)
         return reader.load(self.folder.path).select(self.schema.names)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Unlike a repartition, this shares a large subfolder among tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _configure(self, writer):
         writer = writer.format(self.file_format).partitionBy(*self.partition_by)
         return writer.options(path=self.folder.path, maxRecordsPerFile=self.rows_per_file)

@@ -1,6 +1,7 @@
 """A partitioned catalog table whose partitions can be marked complete for downstream jobs."""
 
 import hashlib
+import re
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote
@@ -15,6 +16,9 @@ from rillwork.storage import Folder
 
 SUCCESS_FILE = "_SUCCESS"
 
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]""")
+
 
 class PartitionedTable:
     """A table that is declared in the catalog and filled by column position.
@@ -51,11 +55,15 @@ class PartitionedTable:
         self._spark.catalog.refreshTable(self.name)
 
     def mark_complete(self, partitions: DataFrame) -> None:
-        """Put a success file into the folder of each of the partitions."""
-        wanted = {tuple(row) for row in partitions.select(self.partition_by).collect()}
-        paths = self.folder.glob(self._pattern) if wanted else []
-        folders = [self.folder / path for path in paths if self._values(path) in wanted]
-        side_by_side(self._spark, [partial(folder.touch, SUCCESS_FILE) for folder in folders])
+        """Put a success file into each of the partitions that has rows. No folder is listed."""
+
+        def mark(values: Sequence[str]) -> None:
+            folder = self.folder / self._path(values)
+            if folder.exists():
+                folder.touch(SUCCESS_FILE)
+
+        wanted = set(partitions.select(self.partition_by).collect())
+        side_by_side(self._spark, [partial(mark, values) for values in wanted])
 
     def complete_partitions(self) -> DataFrame:
         """The partitions that have a success file."""
@@ -71,6 +79,10 @@ class PartitionedTable:
     def _pattern(self) -> str:
         return "/".join(f"{column}=*" for column in self.partition_by)
 
+    def _path(self, values: Sequence[str]) -> str:
+        names = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in values)
+        return "/".join(map("=".join, zip(self.partition_by, names, strict=True)))
+
     def _values(self, path: str) -> tuple[str, ...]:
         folders = path.split("/")[: len(self.partition_by)]
         return tuple(unquote(name.partition("=")[2]) for name in folders)
