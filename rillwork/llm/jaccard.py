@@ -11,11 +11,11 @@ that may be similar, and lists with the same smallest set share a circle.
 with all others are derived from those of the set before by the few shingles in which they differ.
 
 No pairs are ever rows. A large circle is cut into tiles of bounded size, and a tile returns one
-row per linked set: its number of links, and a set to which it is connected.
+row per linked set: its number of links, and a set to which it is connected. Sets near the centre
+of a large circle take their answers from that centre, and no tile pairs them with each other.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.frames import aggregate, computed_once, stack
-from rillwork.llm.batches import Shared, annotate, compress_texts, expand_texts, spread, values
+from rillwork.llm.batches import Shared, annotate, compress_texts, spread, values
+from rillwork.llm.cliques import find_cliques
 from rillwork.llm.components import connected_components
 from rillwork.llm.corpus import keep_rows, row_key, texts_of
 from rillwork.llm.scratch import materialize
-from rillwork.llm.shingles import RarityOrder, shingle_sets
+from rillwork.llm.shingles import RarityOrder, Similarity, shingle_sets, unpack_sets
 from rillwork.plans.salting import lookup_join
 from rillwork.session import release
 
@@ -37,26 +38,6 @@ TILE_SHINGLES = 1 << 19
 _SET_OVERHEAD = 512
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Sets of ``width``-word shingles link when they share ``percent`` of their union or more."""
-
-    width: int = 5
-    percent: int = 80
-
-    def __post_init__(self):
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise ValueError("The width must be positive, and the percentage from 1 to 100.")
-
-    def reached(self, overlap, size, other_size):
-        """Whether an overlap links sets of these sizes. Takes numbers, arrays or columns."""
-        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
-
-    def prefix_size(self, size: int) -> int:
-        """Linked sets have a shingle in common among so many of their first."""
-        return size * (100 - self.percent) // 100 + 1
-
-
 def jaccard_join(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
@@ -81,7 +62,11 @@ def jaccard_join(
     release(described)
     circles = _skip_blocks(entries, similarity)
     release(entries)
-    answers = _answer(_tiles(circles, sets, tile_shingles), texts, similarity)
+    candidates = _candidates(circles, sets, texts, tile_shingles)
+    cliques = find_cliques(candidates.where("parts > 1"), similarity)
+    compared = _answer(_seats(circles, cliques, tile_shingles), candidates, similarity)
+    release(candidates)
+    answers = stack(compared, cliques.withColumnRenamed("clique", "connected"))
 
     worded = lookup_join(rows.where("size > 0"), _groups(sets, answers), ["digest"], "inner")
     wordless = rows.where("size = 0").withColumns({"head": F.col("row_key"), "n_links": F.lit(0)})
@@ -188,25 +173,62 @@ def _skip_blocks(entries: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(circles: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """For each set in a circle: its circles, how many parts each has, and its part in each."""
-    parts = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / tile_shingles)
-    loads = circles.groupBy("circle").agg(F.least(parts, F.count("*")).alias("parts"))
-    seat = F.struct("circle", "parts", F.pmod(F.xxhash64("set_id"), "parts").alias("part"))
+def _candidates(
+    circles: DataFrame, sets: DataFrame, texts: DataFrame, tile_shingles: int
+) -> DataFrame:
+    """Each set that is in a circle, with its text. Its crowd is the largest of its circles."""
+    loads = aggregate(circles, ["circle"], {"shingles": F.sum("size"), "sets": F.count("*")})
+    largest = F.max(F.struct("shingles", "sets", "circle"))
+    parts = _parts(largest["shingles"], largest["sets"], tile_shingles)
     seated = lookup_join(circles, loads, ["circle"], "inner")
-    seats = aggregate(seated, ["set_id"], {"seats": F.collect_list(seat)})
-    return seats.join(sets.select("set_id", "first.row_key", "copies"), "set_id")
+    crowds = aggregate(seated, ["set_id"], {"crowd": largest["circle"], "parts": parts})
+    keyed = crowds.join(sets.select("set_id", "first.row_key", "copies"), "set_id")
+    packed = compress_texts(texts.drop("doc_id")).dropDuplicates(["row_key"])
+    return materialize(keyed.join(packed, "row_key").drop("row_key"))
+
 
+def _parts(shingles: Column, sets: Column, tile_shingles: int) -> Column:
+    return F.least(F.ceil((shingles + sets * _SET_OVERHEAD) / tile_shingles), sets)
 
-def _answer(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+
+def _seats(circles: DataFrame, cliques: DataFrame, tile_shingles: int) -> DataFrame:
+    """For each set: its clique, its circles, its part in each, and how many parts that meets.
+
+    A circle's largest clique is its core, and its other sets are its rim. The rim has the first
+    parts, which meet all. The core's parts meet only those, so a circle without a rim has no tile.
+    """
+    named = circles.join(cliques.drop("links"), "set_id", "left")
+    members = materialize(named.withColumn("clique", F.coalesce("clique", "set_id")))
+    loads = {"shingles": F.sum("size"), "sets": F.count("*")}
+    core = F.max(F.when(F.col("sets") > 1, F.struct(*loads, "clique")))
+    core_loads = [F.zeroifnull(core[name]) for name in loads]
+    rim_loads = [F.sum(name) - load for name, load in zip(loads, core_loads)]
+    layout = {
+        "core": core["clique"],
+        "core_parts": _parts(*core_loads, tile_shingles),
+        "rim_parts": _parts(*rim_loads, tile_shingles),
+    }
+    layouts = aggregate(aggregate(members, ["circle", "clique"], loads), ["circle"], layout)
+
+    in_core, rim_parts = F.col("clique") == F.col("core"), F.col("rim_parts")
+    part = F.when(in_core, rim_parts + F.pmod(F.xxhash64("set_id"), "core_parts"))
+    seat = F.struct(
+        "circle",
+        part.otherwise(F.pmod(F.xxhash64("set_id"), rim_parts)).alias("part"),
+        F.when(in_core, rim_parts).otherwise(rim_parts + F.col("core_parts")).alias("meets"),
+    )
+    seated = lookup_join(members, layouts.where(rim_parts > 0), ["circle"], "inner")
+    return aggregate(seated, ["set_id", "clique"], {"seats": F.collect_list(seat)})
+
+
+def _answer(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring each set's text to its tiles, which pair two parts of a circle, and link them there."""
-    packed = compress_texts(texts.drop("doc_id")).dropDuplicates(["row_key"])
     members = (
-        seats.join(packed, "row_key")
+        seats.join(candidates.select("set_id", "copies", "packed_text"), "set_id")
         .select("*", F.col("seats.circle").alias("circles"), F.inline("seats"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .select("circle", "low", "high", "part", "set_id", "copies", "circles", "packed_text")
+        .drop("seats", "meets", "other")
     )
     tiles = members.groupBy("circle", "low", "high")
     layout = "set_id long, connected long, links long"
@@ -228,14 +250,16 @@ def _groups(sets: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Find the links between a tile's sides. A link counts in the first circle that has both."""
+    """Find the links between a tile's sides, other than those within a clique.
+
+    A link counts in the first circle that has both of its sets.
+    """
     circle, low, high = (tile[name][0].as_py() for name in ("circle", "low", "high"))
-    ids, copies, parts = (values(tile[name]) for name in ("set_id", "copies", "part"))
+    ids, copies, parts, cliques = (values(tile[c]) for c in ("set_id", "copies", "part", "clique"))
     probes, indexed = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
     connected, links = ids.copy(), np.zeros_like(ids)
     if len(probes) and len(indexed):
-        texts = pa.array(expand_texts(tile["packed_text"]), pa.string())
-        sets = shingle_sets(texts, similarity.width)
+        sets = unpack_sets(tile["packed_text"], similarity.width)
         sizes = np.array([len(own) for own in sets])
         earlier = [own[own < circle] for own in values(tile["circles"])]
         met_before = SetIndex([earlier[member] for member in indexed])
@@ -244,7 +268,7 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         index = SetIndex([sets[member] for member in indexed])
         for probe, overlaps in zip(probes, index.overlaps_in_turn(sets[p] for p in probes)):
             linked = similarity.reached(overlaps, sizes[probe], sizes[indexed])
-            linked &= (indexed > probe) | (low != high)
+            linked &= ((indexed > probe) | (low != high)) & (cliques[indexed] != cliques[probe])
             partners = indexed[linked & (met_before.overlaps(earlier[probe]) == 0)]
             links[probe] += copies[partners].sum()
             links[partners] += copies[probe]

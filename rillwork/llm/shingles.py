@@ -1,7 +1,8 @@
-"""Sets of word shingles, and an order of all shingles that puts the rare ones first."""
+"""Sets of word shingles, when two are similar, and an order that puts rare shingles first."""
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from rillwork.llm.batches import Batches, map_batches, rows_in, slices
+from rillwork.llm.batches import Batches, expand_texts, map_batches, rows_in, slices
 from rillwork.llm.words import Words, bounds_of, window_hashes
 
 _LENGTH_BITS = np.uint64(6)
@@ -21,6 +22,35 @@ _COUNTER_PARTS = 64
 _NOISE_DEVIATIONS = 5
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Sets of ``width``-word shingles link when they share ``percent`` of their union or more."""
+
+    width: int = 5
+    percent: int = 80
+
+    def __post_init__(self):
+        if self.width < 1 or not 0 < self.percent <= 100:
+            raise ValueError("The width must be positive, and the percentage from 1 to 100.")
+
+    def reached(self, overlap, size, other_size):
+        """Whether an overlap links sets of these sizes. Takes numbers, arrays or columns."""
+        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
+
+    def prefix_size(self, size: int) -> int:
+        """Linked sets have a shingle in common among so many of their first."""
+        return size * (100 - self.percent) // 100 + 1
+
+    def is_central(self, overlap: int, size: int, centre_size: int) -> bool:
+        """Whether a set is so near a centre that it links with every other such set.
+
+        Two sets share at least the centre without what either lacks of it. That reaches the
+        threshold if each uses no more than half of the slack between equal and linked sets.
+        """
+        lacking, added = centre_size - overlap, size - overlap
+        return 2 * (100 * lacking + self.percent * added) <= (100 - self.percent) * centre_size
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of ``width`` words, with A-Z in lower case, as sorted numbers.
 
@@ -42,6 +72,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [set_of(start, stop) for start, stop in pairwise(words.bounds.tolist())]
 
 
+def unpack_sets(packed: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    """The ``shingle_sets`` of compressed texts."""
+    return shingle_sets(pa.array(expand_texts(packed), pa.string()), width)
+
+
 class RarityOrder:
     """Orders shingles by how many texts hold them, as far as a sketch of fixed size can tell.
 

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rillwork.llm import jaccard
 from rillwork.llm.components import connected_components
 from rillwork.llm.jaccard import SetIndex, Similarity, drop_near_copies, jaccard_join
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_ids
@@ -57,6 +58,33 @@ def test_groups_and_links_are_those_of_comparing_all_pairs(together, width, perc
     together(check)
 
 
+def test_a_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
+    chance = random.Random(0)
+    original = prose(chance, 400)
+    texts = [edited(chance, original, 2) for _ in range(150)]
+    seats_of, seated = jaccard._seats, []
+
+    def counted_seats(circles, *others):
+        seats = seats_of(circles, *others)
+        # Other tests may be joining in the background, in a session of their own.
+        if circles.sparkSession is spark:
+            seated.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(jaccard, "_seats", counted_seats)
+    joined = jaccard_join(documents(spark, texts * 2), tile_shingles=20_000)
+    assert rows_of(joined, "component_id", "n_links") == [(0, 299)] * 300
+    assert seated == [0]
+
+
+@given(st.integers(1, 100), st.lists(st.sets(st.integers(0, 59), max_size=9), max_size=8))
+def test_central_sets_all_link(percent, changes):
+    centre, similarity = set(range(40)), Similarity(percent=percent)
+    sets = [centre ^ changed for changed in changes]
+    central = [s for s in sets if similarity.is_central(len(s & centre), len(s), len(centre))]
+    assert all(100 * len(a & b) >= percent * len(a | b) for a in central for b in central)
+
+
 def test_the_threshold_itself_links_and_one_row_of_a_group_stays(spark):
     def words(first: int, stop: int) -> str:
         return " ".join(map(str, range(first, stop)))
