@@ -33,7 +33,10 @@ def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
 
 def row_key() -> Column:
     """A value that is equal for rows with the same id and text, null ids included."""
-    return F.struct(_id().alias("doc_id"), F.xxhash64(_text()).alias("text_hash")).alias("row_key")
+    # Parquet gives fields back as nullable. With another type here, a join to stored keys would
+    # cast this side and shuffle it anew.
+    key = F.struct(_id(), F.xxhash64(_text())).cast("struct<doc_id: long, text_hash: long>")
+    return key.alias("row_key")
 
 
 def in_fold(remainder: int, folds: int) -> Column:
