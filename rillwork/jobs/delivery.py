@@ -21,6 +21,7 @@ from rillwork.streaming.job import Job, Run
 from rillwork.streaming.outputs import SplitOutputs
 
 _PLAIN = ["guid", "session_id", "event_name", "event_ts"]
+_BY_HOUR = {"partition_by": ["bucket"], "gather": True}
 
 
 def event_archive_parquet(spark: SparkSession, source: str, run: Run | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def event_archive_parquet(spark: SparkSession, source: str, run: Run | None = No
     types = events.select(required).dtypes
     fields = [F.coalesce(name, blanks[data_type]).alias(name) for name, data_type in types]
     complete = not_null(events, *required).select("seq", *fields, bucket)
-    stored = job.result(job.archive("events", complete, partition_by=["bucket"]))
+    stored = job.result(job.archive("events", complete, **_BY_HOUR))
     return stored.select("seq", "bucket", *_PLAIN, _property_count())
 
 
@@ -53,9 +54,7 @@ def event_archive_json_lines(
     events, fields = job.stream(APP_EVENTS), {"seq": "seq", **EVENT_FIELDS}
     lines = events.select(hour_bucket("arrived_at").alias("bucket"), json.encode(fields))
     blocks, per_file = in_blocks(lines, file_bytes)
-    archive = job.archive(
-        "events", blocks, file_format="text", partition_by=["bucket"], rows_per_file=per_file
-    )
+    archive = job.archive("events", blocks, file_format="text", rows_per_file=per_file, **_BY_HOUR)
     layout = events.select(*fields.values()).toDF(*fields).schema.add("bucket", "string")
     as_json = replace(archive, file_format="json", schema=layout)
     stored = job.result(as_json).withColumnsRenamed(EVENT_FIELDS)

@@ -27,9 +27,10 @@ class FileArchive:
     a batch's files in the folder's log when all are complete, and reads only the listed ones.
 
     Attributes:
-        partition_by: Columns whose values name subfolders. A batch's rows are gathered by
-            subfolder first, so the number of files follows the data and not the tasks.
+        partition_by: Columns whose values name subfolders.
         rows_per_file: The size at which a file rolls within a batch; 0 for no limit.
+        gather: Shuffle a batch by subfolder first, so that the number of files follows the data
+            and not the tasks. Otherwise rows stay as the caller has distributed them.
     """
 
     folder: Folder
@@ -37,6 +38,7 @@ class FileArchive:
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     rows_per_file: int = 0
+    gather: bool = False
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         return self._configure(self._clustered(rows).writeStream)
@@ -50,7 +52,7 @@ class FileArchive:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Unlike a repartition, this shares a large subfolder among tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", *self.partition_by) if self.gather else rows
 
     def _configure(self, writer):
         writer = writer.format(self.file_format).partitionBy(*self.partition_by)

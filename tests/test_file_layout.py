@@ -16,7 +16,7 @@ def files_by_hour(spark, tmp_path, hours: int, streaming: bool) -> Counter:
     landed, out = str(tmp_path / "landed"), tmp_path / "archive"
     rows = spark.range(6000, numPartitions=6).withColumn("hour", F.col("id") % hours)
     rows.write.parquet(landed)
-    archive = FileArchive(Folder(spark, out), rows.schema, partition_by=["hour"])
+    archive = FileArchive(Folder(spark, out), rows.schema, partition_by=["hour"], gather=True)
     if streaming:
         writer = archive.stream_writer(spark.readStream.schema(rows.schema).parquet(landed))
         writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
