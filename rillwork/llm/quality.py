@@ -2,12 +2,15 @@
 
 Prose of one language takes a steady number of characters per token, seldom falls back to bytes and
 spreads over many tokens. Markup, symbols, broken encodings and filler don't. The corpus itself
-shows what is usual for each language and script, and texts outside that band are rejected.
+shows what is usual for each language and script, and texts outside that band are rejected. Since
+junk can be what is usual, each script also has absolute limits that hold whatever the corpus is.
 """
 
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,9 @@ from rillwork.llm.words import (
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
+# The script of a text whose words hold no letter, by Unicode's name for that of digits and symbols.
+NO_LETTERS = "Common"
+
 # The scripts that have bands of their own. Letters of any other are counted as "Other".
 SCRIPTS = (
     *("Arabic", "Bengali", "Cyrillic", "Devanagari", "Greek", "Han", "Hangul"),
@@ -53,7 +59,7 @@ class Band:
     """How far a measure may lie below and above the median of its group; None sets no limit.
 
     A ``relative`` band counts in shares of the median. ``fixed`` holds the lowest and highest value
-    for a text whose script has too few others to show what is usual.
+    for any text, whatever its script and the size of its group.
     """
 
     measure: str
@@ -63,12 +69,28 @@ class Band:
     relative: bool = False
 
 
+@dataclass(frozen=True)
+class Limit:
+    """The values of a measure that prose in these scripts can have, whatever its language."""
+
+    measure: str
+    scripts: tuple[str, ...]
+    lowest: float = 0.0
+    highest: float = float("inf")
+
+
+# The vocabularies hold parts of words for the first scripts, and most letters of the second. Prose
+# in the others may fall back to bytes almost throughout, which the bands' fixed limits allow for.
+_BY_SUBWORD = ("Cyrillic", "Latin")
+_BY_LETTER = ("Arabic", "Bengali", "Devanagari", "Greek", "Hebrew", "Tamil", "Thai")
+
+
 @dataclass(frozen=True)
 class Rules:
-    """The limits on words and repeats, and the bands.
+    """The limits on words and repeats, the bands, and the absolute limits by script.
 
-    A group needs ``min_group`` texts to have a median. A band widens to ``spreads`` times the
-    distance from the median to its nearer quartile, and for texts with less than about
+    A group needs ``min_group`` distinct texts to have a median. A band widens to ``spreads`` times
+    the distance from the median to its nearer quartile, and for texts with less than about
     ``steady_tokens`` tokens, whose measures scatter more.
     """
 
@@ -83,6 +105,14 @@ class Rules:
         Band("fallback_share", None, 0.15, (0.0, 1.0)),
         Band("token_entropy", 1.2, None, (1.5, float("inf"))),
     )
+    limits: tuple[Limit, ...] = (
+        Limit("chars_per_token", _BY_SUBWORD, lowest=0.6),
+        Limit("chars_per_token", _BY_LETTER, lowest=0.4),
+        Limit("fallback_share", _BY_SUBWORD, highest=0.45),
+        Limit("fallback_share", _BY_LETTER, highest=0.65),
+        Limit("token_entropy", _BY_SUBWORD, lowest=3.0),
+        Limit("token_entropy", _BY_LETTER, lowest=2.5),
+    )
 
 
 def measure_quality(
@@ -92,7 +122,8 @@ def measure_quality(
 
     Words are runs without ASCII white space. word_chars counts their code points, n_symbols the
     ``SYMBOLS``, n_dup_lines the lines with a word that equal an earlier line, and n_repeat_words
-    the words in runs of eight that occur more than once. The script is that of most letters.
+    the words in runs of eight that occur more than once. The script is that of most letters,
+    or ``NO_LETTERS`` for words without any.
 
     chars_per_token and chars_per_byte_pair are the letters and digits per token of either
     vocabulary. fallback_share and token_entropy are measured on ``pieces``. The entropy is the
@@ -112,28 +143,40 @@ def measure_quality(
 def judge_quality(measures: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add base_failed (too few words or too many repeated), outside (the bands missed) and kept.
 
-    Medians are exact to two decimals, over all texts that pass the base rules. A text is held
-    against those of its language and script, or of its script if they are too few. A null lang is
-    a language of its own. Repeated rows each count, and get the same verdict.
+    Every text is held against the absolute limits; one whose words have no letter misses "script".
+    It is also held against the medians of its language and script, or of its script if those texts
+    are too few. A null lang is a language of its own.
+
+    Medians are exact to two decimals, over all texts that pass the base rules and absolute limits.
+    Equal texts count once in a group, whatever their ids, so copies change no verdict.
     """
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     rows = materialize(measures).withColumn("base_failed", failed)
+    no_letters = F.col("script") == NO_LETTERS
+    unfit = reduce(or_, (_off_limits(band, rules) for band in rules.bands), no_letters)
+    rounded = [F.round(band.measure, 2).alias(band.measure) for band in rules.bands]
+    plausible = rows.where(~F.col("base_failed") & ~unfit)
 
     def usual(keys: list[str], name: str) -> DataFrame:
+        texts = plausible.select(*keys, "row_key.text_hash", *rounded).distinct()
         quartiles = [
-            F.percentile(F.round(band.measure, 2), [0.25, 0.5, 0.75]).alias(band.measure)
+            F.percentile(band.measure, [0.25, 0.5, 0.75]).alias(band.measure)
             for band in rules.bands
         ]
         enough = F.when(F.count("*") >= rules.min_group, F.struct(*quartiles))
         # Once it is written, Spark knows whether it is small enough to broadcast.
-        return materialize(rows.where("NOT base_failed").groupBy(*keys).agg(enough.alias(name)))
+        return materialize(texts.groupBy(*keys).agg(enough.alias(name)))
 
     judged = rows
     for keys, name in ((["lang", "script"], "of_language"), (["script"], "of_script")):
         judged = join_groups(judged, usual(keys, name), keys, "left")
     norm = F.coalesce("of_language", "of_script")
-    missed = [F.when(_misses(b, norm[b.measure], rules), b.measure) for b in rules.bands]
+    missed = [
+        F.when(_off_limits(band, rules) | _misses(band, norm[band.measure], rules), band.measure)
+        for band in rules.bands
+    ]
+    missed.append(F.when(no_letters, "script"))
     return (
         judged.withColumn("outside", F.array_compact(F.array(*missed)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))
@@ -152,6 +195,16 @@ def drop_low_quality(
     return keep_rows(documents, verdicts.where("kept"))
 
 
+def _off_limits(band: Band, rules: Rules) -> Column:
+    value = F.col(band.measure)
+    by_script = (
+        F.col("script").isin(*limit.scripts) & ~value.between(limit.lowest, limit.highest)
+        for limit in rules.limits
+        if limit.measure == band.measure
+    )
+    return reduce(or_, by_script, ~value.between(*band.fixed))
+
+
 def _misses(band: Band, quartiles: Column, rules: Rules) -> Column:
     value, (low, median, high) = F.col(band.measure), (quartiles[n] for n in range(3))
     # The nearer quartile is the one that junk, which lies to one side, has not pulled away.
@@ -165,7 +218,7 @@ def _misses(band: Band, quartiles: Column, rules: Rules) -> Column:
         return distance > slack * F.greatest(spread, limit * unit)
 
     beyond = exceeds(median - value, band.below) | exceeds(value - median, band.above)
-    return F.when(quartiles.isNull(), ~value.between(*band.fixed)).otherwise(beyond)
+    return quartiles.isNotNull() & beyond
 
 
 def _counts(texts: pa.Array, words: Words) -> Sequence:
@@ -208,6 +261,8 @@ def _fertility(
     by_class = np.bincount(owners * width + classes[points], minlength=len(texts) * width)
     by_class = by_class.reshape(-1, width)
     characters = by_class[:, 1:].sum(axis=1)
+    scripts = np.array(["Other", *SCRIPTS], object)[by_class[:, 2:].argmax(axis=1)]
+    scripts[(words.counts > 0) & ~by_class[:, 2:].any(axis=1)] = NO_LETTERS
 
     ids, bounds = pieces.encode(words)
     sizes, kinds = np.diff(bounds), len(pieces.is_fallback)
@@ -215,7 +270,7 @@ def _fertility(
     seen, counts = np.unique(uses, return_counts=True)
     equal_pairs = np.bincount(seen // kinds, counts * (counts - 1.0), len(texts))
     return (
-        np.array(["Other", *SCRIPTS], object)[by_class[:, 2:].argmax(axis=1)],
+        scripts,
         sizes,
         characters / np.maximum(sizes, 1),
         characters / np.maximum([len(byte_pairs.encode(text)) for text in values(texts)], 1),

@@ -64,3 +64,38 @@ def test_verdicts_agree_with_the_labels(spark, data):
     judged = Counter(rows_of(labelled, "quality", "kept"))
     assert judged[1, False] <= 0.01 * judged[1, True]
     assert judged[0, True] <= 0.1 * judged[0, False]
+
+
+def scrawl(chance: random.Random, characters: str) -> str:
+    """150 words of random characters, made up for the tests."""
+    return " ".join("".join(chance.choices(characters, k=5)) for _ in range(150))
+
+
+@pytest.mark.parametrize("count", [14, 15, 200])
+def test_junk_is_rejected_however_much_of_it_there_is(spark, pieces, byte_pairs, count):
+    chance = random.Random(0)
+    texts = [scrawl(chance, "#*$%&|<>@^") for _ in range(count)]
+    # Made-up prose, deliberately corrupted with symbols and table bars.
+    for lang, gap in (("aa", "#%&$*@^#% "), ("cc", " | | ")):
+        texts += [prose(chance, 150, lang).replace(" ", gap) for _ in range(count)]
+    verdicts = judge_quality(measure_quality(unlabelled(spark, texts), pieces, byte_pairs))
+    assert rows_of(verdicts, "base_failed", "kept") == [(False, False)] * len(texts)
+
+
+def test_texts_without_letters_set_no_norm_for_rare_scripts(spark, pieces, byte_pairs):
+    chance = random.Random(0)
+    texts = [scrawl(chance, own) for own in ["የሰውልጅሁሉሲወለድነጻናበክብር", *["0123456789"] * 30]]
+    kept = drop_low_quality(unlabelled(spark, texts), pieces, byte_pairs)
+    assert rows_of(kept, "doc_id") == [(0,)]
+
+
+def test_copies_of_junk_in_a_third_of_the_rows_change_no_verdict(spark, pieces, byte_pairs):
+    chance = random.Random(0)
+    clean = [prose(chance, 150, "aa" if n < 60 else "bb") for n in range(80)]
+    # Made-up prose, corrupted so mildly that only the medians of its language tell it apart.
+    junk = [prose(chance, 150, "bb").replace(" ", "%%%&&& ") for _ in range(4)]
+    lang = F.when(F.col("doc_id") < 60, "aa").otherwise("bb")
+    for copies in (0, 41):
+        rows = documents(spark, [*clean, *junk, *junk[:1] * copies]).withColumn("lang", lang)
+        kept = drop_low_quality(rows, pieces, byte_pairs)
+        assert rows_of(kept, "doc_id") == [(n,) for n in range(80)]
