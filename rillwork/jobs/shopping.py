@@ -4,17 +4,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import not_null, stack
+from rillwork.frames import cached, not_null, stack
 from rillwork.functions.times import micros
 from rillwork.operators.expiry import recall
 from rillwork.operators.keyed_logic import KeyedLogic, Memory
-from rillwork.operators.upserts import latest
+from rillwork.operators.running import running, total
+from rillwork.operators.upserts import DELETED, latest
+from rillwork.sinks.tables import AppendTable
 from rillwork.sources.tables import APP_EVENTS
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.keyed_logic import keep_keyed_logic
+from rillwork.streaming.ordered import with_heartbeat
 from rillwork.streaming.progress import HighWaterMark
 
 _SESSION = ["session_id"]
@@ -65,7 +68,10 @@ def ad_click_attribution(
 
 @dataclass(frozen=True)
 class CartReminder(KeyedLogic):
-    """Reminds a session of each item that no order follows within ``wait``."""
+    """Reminds a session of each item that no order follows within ``wait``.
+
+    This is the rule of ``cart_reminders`` row by row, for callers to build their own logic on.
+    """
 
     wait: timedelta
 
@@ -105,16 +111,87 @@ def cart_reminders(
 ) -> DataFrame:
     """Remind a session of each item that it added to its cart and didn't order in time.
 
-    ``logic`` replaces that, and gets each session's events with these ``names``. Any event of any
-    session moves the clock. Live runs can give the ``max_delay`` of an event on its way here, so
-    that timers fire even if there is none.
+    ``logic`` replaces that, and gets each session's events with these ``names`` in one task. Any
+    event of any session moves the clock. Live runs can give the ``max_delay`` of an event on its
+    way here, so that timers fire even if there is none.
     """
     job = Job(spark, source, run)
     relevant = F.isnotnull("session_id") & F.col("event_name").isin(*names)
     events = job.stream(APP_EVENTS)
     if logic is None:
-        logic = CartReminder(wait)
-        events = events.select(*_SESSION, *_ARRIVAL, "event_name", "properties")
+        return job.result(_keep_reminders(job, events, relevant, wait, max_delay))
     return job.result(
         keep_keyed_logic(job, "reminders", events, _SESSION, _ARRIVAL, logic, relevant, max_delay)
     )
+
+
+def _keep_reminders(
+    job: Job, events: DataFrame, relevant: Column, wait: timedelta, max_delay: timedelta | None
+) -> AppendTable:
+    """The reminders of ``CartReminder`` from running totals, so that tasks share a busy session."""
+    reminders = job.append_table("reminders")
+    carts, waiting = job.state_table("reminders", _SESSION), job.state_table("waiting_items")
+    clock = HighWaterMark(job, "reminders", "arrived_at", ordered=max_delay is None)
+
+    def remind(batch: DataFrame, batch_id: int) -> None:
+        is_due = clock.advance(batch, batch_id).has_reached(F.col("due"))
+        with cached(not_null(batch, "is_order")) as news:
+            pending, sizes = waiting.before(batch_id), carts.before(batch_id)
+            if sizes is not None:
+                woken = None if pending is None else pending.where(is_due)
+                sizes = carts.before(batch_id, stack(news, woken).select(*_SESSION))
+            timeline = _cart_timeline(news, pending, sizes, wait)
+            with job.shared_with_state(timeline, batch_id):
+                timers = timeline.where("is_timer = 1 AND orders = 0")
+                remind_at = F.timestamp_micros("due").alias("remind_at")
+                item = "seq", *_SESSION, "item_id"
+                ends = latest(timeline.where("is_timer = 0"), _SESSION, ("time", "seq"))
+                is_emptied = F.col("is_order").alias(DELETED)
+                job.commit(
+                    batch_id,
+                    {reminders: timers.where(is_due).select(*item, remind_at, "cart_size")},
+                    {
+                        waiting: timers.where(~is_due).select(*item, "due"),
+                        carts: ends.select(*_SESSION, "cart_size", is_emptied),
+                    },
+                )
+
+    name = F.col("event_name")
+    is_order = F.when(relevant & name.isin("addcart", "submitOrder"), name == "submitOrder")
+    item_id = F.col("properties")["itemId"].alias("item_id")
+    rows = events.select(*_SESSION, *_ARRIVAL, item_id, is_order.alias("is_order"))
+    job.each_batch("reminders", with_heartbeat(job, rows, "arrived_at", max_delay), remind)
+    return reminders
+
+
+def _cart_timeline(
+    events: DataFrame, pending: DataFrame | None, sizes: DataFrame | None, wait: timedelta
+) -> DataFrame:
+    """Events and the items' timers, each with the items and orders that its cart has had by then.
+
+    An order closes a cart and opens the next. Cart 0 is the one that earlier batches left open,
+    with its ``sizes`` and ``pending`` timers.
+    """
+    is_order, time, due = F.col("is_order"), F.col("time"), F.col("due")
+    numbered = running(events, _SESSION, _ARRIVAL, {"cart": total(is_order.cast("long"))})
+    cart = F.col("cart") - is_order.cast("long")
+    own = numbered.withColumns({"cart": cart, "time": F.unix_micros("arrived_at")})
+    kinds = F.when(is_order, F.lit([0])).otherwise(F.lit([0, 1]))
+    own = own.select("*", (time + micros(wait)).alias("due"), F.explode(kinds).alias("is_timer"))
+    # A timer goes before the events of its time, but never before its own item.
+    is_later = (F.col("is_timer") == 1) & (due > time)
+    own = own.withColumns(
+        {"turn": (~is_later).cast("int"), "time": F.when(is_later, due).otherwise(time)}
+    )
+    open_cart = F.lit(0).cast("long").alias("cart")
+    if pending is not None:
+        place = {"time": due, "turn": F.lit(0), "is_timer": F.lit(1)}
+        pending = pending.select("*", open_cart).withColumns(place)
+    seeds = None if sizes is None else sizes.select(*_SESSION, open_cart, "cart_size")
+    is_event = F.col("is_timer") == 0
+    folds = {
+        "cart_size": total((is_event & ~is_order).cast("long")),
+        "orders": total((is_event & is_order).cast("long")),
+    }
+    order = "time", "turn", "seq", "is_timer"
+    return running(stack(own, pending), [*_SESSION, "cart"], order, folds, seeds=seeds)

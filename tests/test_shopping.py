@@ -1,10 +1,14 @@
 """Clicks that reading keeps alive, and reminders by timer."""
 
+import random
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillwork import jobs
+from rillwork.jobs.shopping import CartReminder
 from rillwork.sources.tables import APP_EVENTS
 from tests.support import forget_last_batch, land, rows_of, second, state
 
@@ -39,3 +43,24 @@ def test_each_item_has_a_timer_that_other_sessions_set_off_across_restarts(spark
     assert state(spark, run, "reminders").isEmpty()
     last = (6, "s", "item 6", second(80), 1)
     assert reminders_after(event(6, 50, "addcart"), end_of_input=True) == [*fired, last]
+
+
+def test_tasks_share_the_reminders_of_one_busy_session(spark, source, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    land(source, APP_EVENTS, [event(n, n, "addcart") for n in range(4000)])
+    reminders = jobs.cart_reminders(spark, source)
+    assert rows_of(reminders, "seq", "cart_size") == [(n, min(n + 30, 4000)) for n in range(4000)]
+    by_task = reminders.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(rows_of(by_task, "count")) < (2000,)
+
+
+@pytest.mark.parametrize("seconds", [0, 30])
+def test_reminders_over_several_batches_equal_those_row_by_row(spark, source, run, seconds):
+    chance, wait = random.Random(0), timedelta(seconds=seconds)
+    names = ["addcart"] * 12 + ["submitOrder", "search"]
+    events = [event(n, n // 3 * 5, chance.choice(names), chance.choice("aabc")) for n in range(300)]
+    for start in range(0, 300, 100):
+        land(source, APP_EVENTS, events[start : start + 100])
+    expected = rows_of(jobs.cart_reminders(spark, source, logic=CartReminder(wait)))
+    batched = replace(run, files_per_batch=1, end_of_input=True)
+    assert expected and rows_of(jobs.cart_reminders(spark, source, batched, wait=wait)) == expected
