@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillwork.frames import stack
 from rillwork.llm.batches import Batches, Shared, annotate, map_batches, slices, spread, values
 from rillwork.llm.byte_pairs import ID_TYPE
 from rillwork.llm.corpus import row_key, texts_of
@@ -25,6 +26,9 @@ from rillwork.session import task_count
 
 _SHARDS_PER_TASK = 8
 
+# The bits of a fraction that a double holds exactly.
+_FRACTION_BITS = 52
+
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long,"
     " sequence_id long, offset long, ids binary"
@@ -80,8 +84,10 @@ def pack(
 
     ``shares`` sets the target proportions of sources. One that it doesn't name keeps its share of
     the corpus, and all are scaled to add up to one. Every token is packed once: when a source runs
-    dry, the others fill its part in proportion. Beyond the named and the ``max_queues`` largest
-    sources, the rest share one queue. A queue's documents come in the order of a hash.
+    dry, the others fill its part in proportion. A source's documents come in the order of a hash.
+
+    The named and the ``max_queues`` largest sources keep their shares token by token. The rest take
+    turns in one queue document by document, each advancing through its tokens at the same pace.
 
     A null text is empty and gives just ``end_id``. A null source is a source of its own. Repeated
     rows are packed as often as they occur.
@@ -100,6 +106,8 @@ def pack(
     texts = texts_of(documents, source, F.xxhash64(row_key()).alias("rank"))
     encoded = materialize(annotate(texts, tokenize, "doc_tokens long, ids binary"), "zstd")
     queued, rotation = _form_queues(encoded, window, shares, max_queues)
+    if rotation.totals[0]:
+        queued = stack(queued.where("queue != 0"), _paced(queued.where("queue = 0")))
 
     def cut(batches: Batches) -> Iterator[Sequence]:
         for batch in slices(batches, "ids"):
@@ -118,7 +126,7 @@ def pack(
                 pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
             )
 
-    return map_batches(_with_tokens_before(queued), cut, _PIECES)
+    return map_batches(_with_tokens_before(queued, "queue").drop("total"), cut, _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -155,20 +163,37 @@ def _form_queues(
     return encoded.withColumn("queue", queue), Rotation(totals, window * targets / targets.sum())
 
 
-def _with_tokens_before(queued: DataFrame) -> DataFrame:
-    """Add the tokens before each row in its queue, summed by ranges of rank to split big queues."""
+def _paced(rows: DataFrame) -> DataFrame:
+    """Rank documents by how far into their source's tokens they lie, to spread each source evenly.
+
+    A source has its own point within its documents at which they are due. With the same point for
+    all, the sources that have a single document would come in one heap.
+    """
+    # In an array, a null source joins like any other.
+    placed = _with_tokens_before(rows.withColumn("own", F.array("source")), "own")
+    steps = 1 << _FRACTION_BITS
+    point = F.pmod(F.xxhash64("source"), F.lit(steps)) / steps
+    fraction = (F.col("before") + point * F.col("doc_tokens")) / F.col("total")
+    step = F.least(F.floor(fraction * steps), F.lit(steps - 1))
+    rank = F.shiftleft(step - steps // 2, 64 - _FRACTION_BITS)
+    return placed.withColumn("rank", rank).select(rows.columns)
+
+
+def _with_tokens_before(queued: DataFrame, key: str) -> DataFrame:
+    """Add a key's tokens before each row and in total, by ranges of rank to split big keys."""
     bits = (task_count(queued.sparkSession) * _SHARDS_PER_TASK).bit_length()
     sharded = queued.withColumn("shard", F.shiftright("rank", 64 - bits))
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_queue = F.sum("tokens").over(so_far.partitionBy("queue").orderBy("shard"))
+    in_queue = F.sum("tokens").over(so_far.partitionBy(key).orderBy("shard"))
+    total = F.sum("tokens").over(Window.partitionBy(key)).alias("total")
     shard_starts = (
-        sharded.groupBy("queue", "shard")
+        sharded.groupBy(key, "shard")
         .agg(F.sum("doc_tokens").alias("tokens"))
-        .select("queue", "shard", (in_queue - F.col("tokens")).alias("shard_start"))
+        .select(key, "shard", (in_queue - F.col("tokens")).alias("shard_start"), total)
     )
-    in_shard = so_far.partitionBy("queue", "shard").orderBy("rank", "doc_id", "source")
+    in_shard = so_far.partitionBy(key, "shard").orderBy("rank", "doc_id", "source")
     before = F.col("shard_start") + F.sum("doc_tokens").over(in_shard) - F.col("doc_tokens")
-    return sharded.join(shard_starts, ["queue", "shard"]).withColumn("before", before)
+    return sharded.join(shard_starts, [key, "shard"]).withColumn("before", before)
 
 
 def _cut_at_windows(

@@ -92,3 +92,17 @@ def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(
     whole = sequences(pack(rows, byte_pairs, window=8), window=8, pad_id=9)
     ids = [np.frombuffer(own, ID_TYPE).tolist() for _, own in rows_of(whole, "sequence_id", "ids")]
     assert ids == [[257] * 8, tail]
+
+
+@pytest.mark.parametrize(("sources", "max_queues"), [(300, 256), (12, 0)])
+def test_sources_that_share_a_queue_keep_their_shares(spark, byte_pairs, sources, max_queues):
+    names = [None, *map(str, range(1, sources))]
+    rows = [(n, " a" * 3, names[n % sources]) for n in range(12 * sources)]
+    table = frame(spark, rows, "doc_id long, text string, source string")
+    packed = pack(table, byte_pairs, window=sources, max_queues=max_queues)
+    given = dict.fromkeys(names, 0)
+    for _, _, source, length in rows_of(packed, "sequence_id", "offset", "source", "length"):
+        given[source] += length
+        # One document of four tokens, and one token of deficit.
+        assert max(given.values()) - min(given.values()) <= 5
+    assert set(given.values()) == {12 * 4}
