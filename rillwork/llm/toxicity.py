@@ -21,7 +21,7 @@ from rillwork.llm.crf import ChainTagger
 from rillwork.llm.fitting import fit_logistic, sigmoid
 from rillwork.llm.scratch import materialize
 from rillwork.llm.shingles import shingle_sets
-from rillwork.llm.words import NOT_ALPHANUMERIC, Words, bounds_of
+from rillwork.llm.words import NOT_ALPHANUMERIC, Words, bounds_of, extend_hash
 from rillwork.session import task_count
 
 # Punctuation and spaces outside ASCII that cling to words.
@@ -30,6 +30,10 @@ _CLINGING = "\u00a0¡«»¿–—‘’‚“”„…"
 _STEM_LENGTHS = (5, 6, 7, 8)
 _WINDOW_WORDS = 12
 
+# Texts agree in about the share of their minimum hashes that they have of shingles in common.
+_MIN_HASHES = 128
+_NEAR_COPY_SHARE = 0.8
+
 # Longer words are tagged like any other, but not learned from, which bounds a sample's bytes.
 _LONGEST_WORD = 64
 
@@ -55,7 +59,8 @@ def fit_toxicity(
     """Learn from labels (doc_id, toxic) of whole documents.
 
     At most ``max_documents`` toxic and as many clean ids are read, chosen by hash, with one text
-    each, and near copies count as one. Null labels and null ids are left out. An id with both
+    each. Near copies with the same label count as one: texts that agree in 80% of 128 minimum
+    hashes of their three-word shingles. Null labels and null ids are left out. An id with both
     labels is toxic. If no word tells the two kinds apart, the model finds nothing toxic.
     """
     verdicts = aggregate(
@@ -64,15 +69,10 @@ def fit_toxicity(
         {"blamed": F.max(F.col("toxic").cast("boolean"))},
     )
     chosen = _first_by_hash(verdicts, "blamed", ["doc_id"], max_documents, max_documents)
-    one_text = {"text": F.min("text")}
     labelled = texts_of(documents).join(F.broadcast(chosen), "doc_id")
-    texts = aggregate(labelled, ["doc_id", "blamed"], one_text)
-    alike = (
-        annotate(texts, _likeness, "likeness long", keep_text=True)
-        .withColumn("sequence", F.xxhash64("likeness", "blamed"))
-        .repartition(task_count(documents.sparkSession), "sequence")
-    )
-    sample = materialize(aggregate(alike, ["sequence", "blamed"], one_text))
+    keys = [F.col("doc_id").alias("sequence"), "blamed"]
+    texts = aggregate(labelled, keys, {"text": F.min("text")})
+    sample = _without_near_copies(texts.repartition(task_count(documents.sparkSession), "sequence"))
     tagger = fit_tagger(label_tokens(sample))
     if tagger.features.empty:
         return ToxicityModel(tagger)
@@ -196,9 +196,34 @@ def _words(texts: pa.Array) -> tuple[Words, pa.Array]:
     return words, pc.utf8_trim(pc.utf8_lower(words.vocabulary), _CLINGING)
 
 
-def _likeness(texts: pa.Array) -> Sequence:
-    """The first of each text's shingles, which most of its near copies share."""
-    return [[own[:1].view(np.int64).sum() for own in shingle_sets(texts, 3)]]
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """Leave out each text that is a near copy of an earlier one which stays and has its label."""
+    signed = materialize(annotate(texts, _signatures, "signature binary", keep_text=True))
+    table = signed.drop("text").toArrow().sort_by("sequence")
+    copies = []
+    for blamed in (False, True):
+        own = table.filter(pc.field("blamed") == blamed)
+        kept, count = np.empty((len(own), _MIN_HASHES), np.uint32), 0
+        for sequence, packed in zip(own["sequence"].to_pylist(), values(own["signature"])):
+            signature = np.frombuffer(packed, np.uint32)
+            agreeing = (kept[:count] == signature).sum(axis=1, dtype=np.uint16)
+            if (agreeing >= _NEAR_COPY_SHARE * _MIN_HASHES).any():
+                copies.append(sequence)
+            else:
+                kept[count], count = signature, count + 1
+    ids = pa.table({"sequence": pa.array(copies, pa.int64())})
+    left_out = F.broadcast(texts.sparkSession.createDataFrame(ids))
+    return signed.drop("signature").join(left_out, "sequence", "left_anti")
+
+
+def _signatures(texts: pa.Array) -> Sequence:
+    """The minimum hashes of each text's shingles. All texts without words have the same."""
+    sets = [own if len(own) else np.zeros(1, np.uint64) for own in shingle_sets(texts, 3)]
+    shingles, starts = np.concatenate(sets), bounds_of([len(own) for own in sets])[:-1]
+    mixed = extend_hash(shingles, np.uint64(0))
+    odd = np.random.default_rng(0).integers(1 << 64, size=_MIN_HASHES, dtype=np.uint64) | 1
+    lowest = [np.minimum.reduceat(mixed * factor, starts) for factor in odd]
+    return [[own.tobytes() for own in np.column_stack(lowest).astype(np.uint32)]]
 
 
 def _word_lists(texts: pa.Array) -> Sequence:

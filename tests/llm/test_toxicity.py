@@ -67,3 +67,17 @@ def test_held_out_documents_are_scored_well_without_their_labels(spark, data, tm
     judged = rows_of(scores.where("held_out").join(labels, "doc_id"), "toxic", "predicted")
     assert np.mean([predicted for toxic, predicted in judged if toxic]) >= 0.7
     assert np.mean([predicted for toxic, predicted in judged if not toxic]) <= 0.03
+
+
+def test_texts_that_only_share_a_passage_are_all_learned_from(spark):
+    # "grawlix" is made up to stand for an insult, and the footer is made up too.
+    chance = random.Random(0)
+    footer = "see our Telecommunications Interoperability Acknowledgements"
+    texts = [
+        f"{prose(chance, 30)} {'grawlix' * (n < 60)} {prose(chance, 30)} {footer}"
+        for n in range(180)
+    ]
+    labels = frame(spark, [(n, int(n < 60)) for n in range(180)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, texts), labels)
+    scores = rows_of(score_toxicity(documents(spark, texts), model), "doc_id", "score")
+    assert [round(score) for _, score in scores] == [1] * 60 + [0] * 120
