Packing (op7) and pipeline: shuffle lengths, not token ids

Symptom: Packing shuffled more than it read: 532 MB written and 532 MB read for 0.51 GB of documents.
Evidence: One exchange wrote 530 MB of that. It carried every document's ids through a join and two sorts, only to add up the lengths of the documents ahead of it.
Fix: The running total now sees only the narrow columns. The ids, which were already stored once, are stored bucketed by blocks of at most 65,536 rows of the writing task, and the positions are joined back to them there. Nothing new is broadcast. The buckets need a short-lived external table in the default database.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 338 -> 378 s, shuffle 0.63 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 137 -> 69 MB; at 6 GB of input CPU 1815 -> 1865 s, shuffle 6.26 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 10.62 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 137 -> 70 MB; with hot keys, at 0.6 GB of input CPU 216 -> 235 s, shuffle 0.19 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 70 -> 69 MB.

@@ -5,6 +5,9 @@ its share of a window and gives as many whole tokens as it has credit for. The f
 is its deficit, which it carries on. After ``c`` cycles a queue has therefore given
 ``floor(c * quantum)`` tokens, so a task knows the deficits at any point without waiting for the
 tasks before it. The result is that of one sequential pass, however the work is partitioned.
+
+Only the documents' lengths are shuffled into the order of the queues. Their ids stay where they
+were stored, and are cut there.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,6 +25,7 @@ from rillwork.llm.corpus import row_key, texts_of
 from rillwork.llm.scratch import materialize
 from rillwork.llm.vocabularies import BytePairVocabulary
 from rillwork.llm.words import bounds_of, bytes_of
+from rillwork.plans.blocks import BLOCK, in_blocks, join_back
 from rillwork.session import task_count
 
 _SHARDS_PER_TASK = 8
@@ -104,10 +108,13 @@ def pack(
 
     source = F.col("source").cast("string").alias("source")
     texts = texts_of(documents, source, F.xxhash64(row_key()).alias("rank"))
-    encoded = materialize(annotate(texts, tokenize, "doc_tokens long, ids binary"), "zstd")
+    tokenized = annotate(texts, tokenize, "doc_tokens long, ids binary")
+    encoded = materialize(in_blocks(tokenized), "zstd", bucket_by=BLOCK)
     queued, rotation = _form_queues(encoded, window, shares, max_queues)
+    ranked = queued.drop("ids")
     if rotation.totals[0]:
-        queued = stack(queued.where("queue != 0"), _paced(queued.where("queue = 0")))
+        ranked = stack(ranked.where("queue != 0"), _paced(ranked.where("queue = 0")))
+    placed = join_back(queued.drop("rank"), _with_tokens_before(ranked, "queue"), "before")
 
     def cut(batches: Batches) -> Iterator[Sequence]:
         for batch in slices(batches, "ids"):
@@ -126,7 +133,7 @@ def pack(
                 pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
             )
 
-    return map_batches(_with_tokens_before(queued, "queue").drop("total"), cut, _PIECES)
+    return map_batches(placed, cut, _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -181,7 +188,8 @@ def _paced(rows: DataFrame) -> DataFrame:
 
 def _with_tokens_before(queued: DataFrame, key: str) -> DataFrame:
     """Add a key's tokens before each row and in total, by ranges of rank to split big keys."""
-    bits = (task_count(queued.sparkSession) * _SHARDS_PER_TASK).bit_length()
+    tasks = task_count(queued.sparkSession)
+    bits = (tasks * _SHARDS_PER_TASK).bit_length()
     sharded = queued.withColumn("shard", F.shiftright("rank", 64 - bits))
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_queue = F.sum("tokens").over(so_far.partitionBy(key).orderBy("shard"))
@@ -193,7 +201,9 @@ def _with_tokens_before(queued: DataFrame, key: str) -> DataFrame:
     )
     in_shard = so_far.partitionBy(key, "shard").orderBy("rank", "doc_id", "source")
     before = F.col("shard_start") + F.sum("doc_tokens").over(in_shard) - F.col("doc_tokens")
-    return sharded.join(shard_starts, [key, "shard"]).withColumn("before", before)
+    # Adaptive execution goes by compressed size, and would give one task millions of narrow rows.
+    dealt = sharded.repartition(tasks, key, "shard")
+    return dealt.join(shard_starts, [key, "shard"]).withColumn("before", before)
 
 
 def _cut_at_windows(

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,34 +10,47 @@ from pyspark.sql import DataFrame, SparkSession
 from rillwork import session
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
-_writers: Counter[SparkSession] = Counter()
+_writers: Counter[tuple[SparkSession, str]] = Counter()
 _lock = Lock()
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, compression: str | None = None, bucket_by: str | None = None
+) -> DataFrame:
     """Write rows out to be read several times, and free the shuffle files that made them.
 
     Spark would keep those until it next collects garbage, and they add up to several corpora.
     """
-    with _freeing_shuffles(rows.sparkSession):
-        return session.materialize(rows, compression)
+    spark = rows.sparkSession
+    with _freeing_shuffles(spark), _writing_unsorted(spark) if bucket_by else nullcontext():
+        return session.materialize(rows, compression, bucket_by)
+
+
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    return _while_writing(spark, _CLEANUP, "true")
+
+
+def _writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task keep the files of a few buckets open, instead of sorting all its rows first."""
+    return _while_writing(spark, _OPEN_FILES, "8")
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Turn the setting on while any thread writes, unless the session has made its own choice."""
+def _while_writing(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Hold a setting while any thread writes, unless the session has made its own choice."""
     with _lock:
-        is_ours = spark in _writers or spark.conf.get(_CLEANUP, None) is None
+        is_ours = (spark, setting) in _writers or spark.conf.get(setting, None) is None
         if is_ours:
-            _writers[spark] += 1
-            spark.conf.set(_CLEANUP, "true")
+            _writers[spark, setting] += 1
+            spark.conf.set(setting, value)
     try:
         yield
     finally:
         if is_ours:
             with _lock:
-                _writers[spark] -= 1
-                if not _writers[spark]:
-                    del _writers[spark]
-                    spark.conf.unset(_CLEANUP)
+                _writers[spark, setting] -= 1
+                if not _writers[spark, setting]:
+                    del _writers[spark, setting]
+                    spark.conf.unset(setting)

@@ -68,6 +68,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """The number of buckets that stored rows are spread over."""
+    return min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder that every executor can reach and that lasts until the application ends.
 
@@ -83,11 +88,20 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, shared).make_temporary(f"rillwork-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute rows once, into the shared folder, for a plan that reads them several times."""
+def materialize(
+    rows: DataFrame, compression: str | None = None, bucket_by: str | None = None
+) -> DataFrame:
+    """Compute rows once, into the shared folder, for a plan that reads them several times.
+
+    A join on the column ``bucket_by`` shuffles only its other side. A task writes one file to each
+    bucket that it has rows for, so its rows should have few different values there.
+    """
     folder = scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(folder.path, compression=compression)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    if bucket_by is None:
+        rows.write.parquet(folder.path, compression=compression)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    else:
+        stored = _write_buckets(rows, folder, compression, bucket_by)
     _materialized[stored] = folder
     return stored
 
@@ -109,6 +123,20 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     return [action.result() for action in started]
 
 
+def _write_buckets(
+    rows: DataFrame, folder: Folder, compression: str | None, column: str
+) -> DataFrame:
+    """Spark learns of buckets only from its catalog. The files and the frame outlast the entry."""
+    spark, table = rows.sparkSession, f"spark_catalog.default.rillwork_{uuid.uuid4().hex}"
+    codec = compression or spark.conf.get("spark.sql.parquet.compression.codec")
+    writer = rows.write.bucketBy(bucket_count(spark), column)
+    writer.saveAsTable(table, "parquet", path=folder.uri, compression=codec)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def _is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rillwork.llm.byte_pairs import ID_TYPE
+from rillwork.llm.corpus import row_key
 from rillwork.llm.packing import Rotation, pack, sequences
 from tests.llm.corpora import ODD_TEXTS, prose
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def corpus(spark, sources: list):
@@ -106,3 +108,38 @@ def test_sources_that_share_a_queue_keep_their_shares(spark, byte_pairs, sources
         # One document of four tokens, and one token of deficit.
         assert max(given.values()) - min(given.values()) <= 5
     assert set(given.values()) == {12 * 4}
+
+
+@pytest.mark.parametrize("max_queues", [256, 1])
+def test_ids_are_neither_shuffled_nor_sorted_nor_broadcast(spark, byte_pairs, max_queues):
+    packed = pack(corpus(spark, ["a", "b", None])[0], byte_pairs, max_queues=max_queues)
+    above_ids, scan, *other_scans = plan_of(packed).split("FileScan")
+    assert "ids#" in scan.splitlines()[0]
+    assert not any("ids#" in other for other in other_scans)
+    assert not any(step in above_ids for step in ("Exchange", "Sort", "Broadcast"))
+
+
+@pytest.mark.parametrize("max_queues", [256, 0])
+def test_odd_and_repeated_rows_come_in_the_order_of_their_hashes(spark, byte_pairs, max_queues):
+    rows = [
+        (doc_id, text, source)
+        for doc_id in (None, 1, 1, 2)
+        for text in (None, "", "one two", "three four five six seven")
+        for source in (None, "", "a")
+    ]
+    table = frame(spark, rows, "doc_id long, text string, source string").repartition(5)
+    in_turn = table.select(F.xxhash64(row_key()), "source", "doc_id", "text")
+    expected, given = defaultdict(list), defaultdict(list)
+    for _, source, doc_id, text in rows_of(in_turn):
+        expected[source] += [(doc_id, token) for token in [*byte_pairs.encode(text or ""), 1]]
+
+    packed = pack(table, byte_pairs, window=8, max_queues=max_queues)
+    pieces = rows_of(packed, "sequence_id", "offset", "source", "doc_id", "ids")
+    for _, _, source, doc_id, ids in pieces:
+        given[source] += [(doc_id, token) for token in np.frombuffer(ids, ID_TYPE).tolist()]
+    assert given == expected
+
+
+def test_no_documents_give_no_pieces(spark, byte_pairs):
+    nothing = frame(spark, [], "doc_id long, text string, source string")
+    assert rows_of(pack(nothing, byte_pairs)) == []

@@ -2,8 +2,10 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillwork.llm.scratch import materialize
+from rillwork.plans.blocks import BLOCK, in_blocks, join_back
 from rillwork.session import release
 
 
@@ -21,3 +23,19 @@ def test_only_a_table_that_was_materialized_can_be_released(spark):
     assert file.exists()
     release(stored)
     assert not file.exists()
+
+
+def test_writing_buckets_leaves_the_settings_and_the_catalog_as_they_were(spark):
+    before = spark.conf.getAll, spark.catalog.listTables()
+    assert materialize(in_blocks(spark.range(10)), bucket_by=BLOCK).count() == 10
+    assert (spark.conf.getAll, spark.catalog.listTables()) == before
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_results_find_their_rows_when_a_task_fills_several_blocks(spark, tasks):
+    stored = materialize(in_blocks(spark.range(700_000, numPartitions=tasks)), bucket_by=BLOCK)
+    assert stored.select(BLOCK).distinct().count() > tasks
+    results = stored.repartition("id").withColumn("triple", F.col("id") * 3)
+    joined = join_back(stored, results, "triple")
+    right = F.count_if(F.col("triple") == F.col("id") * 3)
+    assert tuple(joined.agg(F.count("*"), right).first()) == (700_000, 700_000)
