page_top_events_sliding: form the windows after the last shuffle

Symptom: The job wrote and read 168 MB of shuffle for 0.04 GB of events (1,515,000 rows).
Evidence: Each event was copied into its three windows first. The copies crossed two exchanges, for the sums (3,331,723 rows, 82 MB) and for the ranking (3,285,958 rows, 85 MB).
Fix: A single batch now sums events per ten-second pane and sends the panes to tasks by page and a span of 32 window lengths. Windows are formed, summed and ranked there. Bursts are still reduced before any shuffle, and a busy page is spread by time. Runs that save state keep their plan and checkpoint layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 386 -> 458 s, shuffle 1.54 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.25 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 436 -> 252 MB; at 6 GB of input CPU 1022 -> 911 s, shuffle 7.51 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.97 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 872 -> 369 MB; with hot keys, at 1 GB of input CPU 327 -> 332 s, shuffle 1.38 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 436 -> 218 MB.

@@ -10,11 +10,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.frames import aggregate, not_null, summing
+from rillwork.frames import Transform, aggregate, not_null, summing
 from rillwork.jobs.events import MARKER, for_sessions, for_windows
 from rillwork.operators.custom import GroupLogic, apply_to_groups
 from rillwork.operators.ranking import RANK, top_n
-from rillwork.operators.windows import BOUNDS, by_panes, evict, join_in_order, windowed
+from rillwork.operators.windows import (
+    BOUNDS,
+    SPAN,
+    by_panes,
+    evict,
+    join_in_order,
+    pays_to_gather,
+    windowed,
+)
 from rillwork.sources.tables import APP_EVENTS
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.windows import keep_sessions, merge_windows, recompute_windows
@@ -121,11 +129,19 @@ def page_top_events_sliding(
     job = Job(spark, source, run)
     page_window = ["page_id", *BOUNDS]
     events = for_windows(job, _events(job, "page_id", "event_name", "duration_ms"), size, slide)
-    add_up = summing([*page_window, "event_name"], "duration_ms", "actions")
+    # Windows that must meet those of earlier batches are shuffled again, gathered or not.
+    gather_by = ["page_id"] if job.is_single_batch and pays_to_gather(size, slide) else None
+    group = [*page_window, SPAN] if gather_by else page_window
+
+    def add_up(keys: list[str]) -> Transform:
+        return summing([*keys, "event_name"], "duration_ms", "actions")
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return by_panes(batch, "event_at", size, slide, add_up(page_window), gather_by)
 
     def rank(totals: DataFrame) -> DataFrame:
         means = totals.withColumn("avg_ms", F.col("duration_ms") / F.col("actions"))
-        ranked = top_n(means, page_window, [F.desc("avg_ms"), "event_name"], n)
+        ranked = top_n(means, group, [F.desc("avg_ms"), "event_name"], n)
         return ranked.select(*page_window, RANK, "event_name", "avg_ms")
 
     top = merge_windows(
@@ -133,8 +149,8 @@ def page_top_events_sliding(
         "top_events",
         events.selectExpr("page_id", "event_name", "event_at", "duration_ms", "1 AS actions"),
         page_window,
-        summarize=lambda batch: by_panes(batch, "event_at", size, slide, add_up),
-        merge=add_up,
+        summarize=summarize,
+        merge=add_up(group),
         report=rank,
         time="event_at",
         close_after=close_after,

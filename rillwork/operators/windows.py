@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.frames import Transform, aggregate
-from rillwork.functions.times import duration, micros
+from rillwork.functions.times import duration, micros, period_number
+from rillwork.session import task_count
 
 BOUNDS = ("window_start", "window_end")
+SPAN = "_span"
 
 # Copying a row into this many windows costs less than the shuffle that panes need.
 _FEW_WINDOWS = 4
 
+# A span is this many windows long. Only the panes in the first also go to the span before it.
+_SPAN_LENGTH = 32
+
+# A span's task holds its windows three times: in both halves of an aggregate, and in a sort.
+_SPAN_TASK_FACTOR = 3
+
 
 def time_window(time: Column | str, size: timedelta, slide: timedelta | None = None) -> Column:
     """The tumbling window of a timestamp or, given ``slide``, each of its sliding windows."""
@@ -74,18 +82,48 @@ def period_start(time: str, period: timedelta) -> Column:
 
 
 def by_panes(
-    rows: DataFrame, time: str, size: timedelta, slide: timedelta, merge: Transform
+    rows: DataFrame,
+    time: str,
+    size: timedelta,
+    slide: timedelta,
+    merge: Transform,
+    gather_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Like ``windowed``, for rows that ``merge`` can reduce within equal window bounds.
 
     Where many windows overlap, the rows are reduced once in the panes that the windows are made
     of, and only the panes' summaries are copied into each window.
+
+    With ``gather_by``, the copies are made only after the last shuffle. The result is partitioned
+    by those columns and ``SPAN``, the stretch of time in which a window starts, so aggregates and
+    rankings that have all of these among their keys need no shuffle of their own.
     """
-    if size <= slide * _FEW_WINDOWS:
+    if gather_by is None and size <= slide * _FEW_WINDOWS:
         return windowed(rows, time, size, slide)
     pane = timedelta(microseconds=math.gcd(micros(size), micros(slide)))
     panes = merge(windowed(rows, time, pane)).withColumnRenamed("window_start", "_pane")
-    return windowed(panes, "_pane", size, slide).drop("_pane")
+    if gather_by is None:
+        return windowed(panes, "_pane", size, slide).drop("_pane")
+    return _windowed_in_spans(panes, gather_by, "_pane", size, slide).drop("_pane")
+
+
+def pays_to_gather(size: timedelta, slide: timedelta) -> bool:
+    """Whether windows overlap, and are few enough whole slides long to keep every span small."""
+    return any(size == slide * count for count in range(2, _SPAN_LENGTH + 1))
+
+
+def _windowed_in_spans(
+    rows: DataFrame, keys: Sequence[str], time: str, size: timedelta, slide: timedelta
+) -> DataFrame:
+    """Send each row to the one or two spans that its windows start in, and copy it there."""
+    length, instant = micros(size) * _SPAN_LENGTH, F.unix_micros(time)
+    own = period_number(instant, length)
+    reaches_back = F.pmod(instant, F.lit(length)) < micros(size)
+    spans = F.when(reaches_back, F.array(own - 1, own)).otherwise(F.array(own))
+    tasks = task_count(rows.sparkSession) * _SPAN_TASK_FACTOR
+    gathered = rows.withColumn(SPAN, F.explode(spans)).repartition(tasks, *keys, SPAN)
+    starts_in = period_number(F.unix_micros("window_start"), length)
+    return windowed(gathered, time, size, slide).where(starts_in == F.col(SPAN))
 
 
 def cumulate(

@@ -3,6 +3,7 @@
 import pytest
 
 from rillwork import jobs
+from rillwork.sinks.tables import AppendTable
 from tests.support import plan_of
 
 
@@ -12,6 +13,24 @@ def plan(spark, data, setting):
     return lambda job: plan_of(job(spark, data / "sf0.001"))
 
 
+@pytest.fixture
+def batch_plan(spark, data, monkeypatch):
+    """The plan by which a streaming job computes its one batch of output."""
+    plans, write = [], AppendTable.write
+
+    def noting_the_plan(table, rows, batch_id):
+        plans.append(plan_of(rows))
+        write(table, rows, batch_id)
+
+    def run(job):
+        job(spark, data / "sf0.001")
+        (only,) = plans
+        return only
+
+    monkeypatch.setattr(AppendTable, "write", noting_the_plan)
+    return run
+
+
 def test_filters_and_column_choice_reach_the_scan(plan):
     (scan,) = [line for line in plan(jobs.event_hour_grid).splitlines() if "FileScan" in line]
     assert "In(event_name" in scan.partition("PushedFilters")[2]
@@ -34,3 +53,9 @@ def test_orders_are_shuffled_only_as_partial_totals(plan):
 
 def test_the_table_function_needs_neither_python_nor_a_shuffle(plan):
     assert not any(step in plan(jobs.member_phone_numbers) for step in ("Python", "Exchange"))
+
+
+def test_page_events_are_summed_before_any_shuffle_and_windowed_after_the_last(batch_plan):
+    after, *_, before = batch_plan(jobs.page_top_events_sliding).split("Exchange")
+    assert "partial_sum" in before and "Generate" not in before
+    assert "Generate" in after and "row_number" in after

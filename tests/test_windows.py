@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from rillwork.frames import summing
 from rillwork.operators.expiry import live_values, unanswered
 from rillwork.operators.sessions import sessions
-from rillwork.operators.windows import BOUNDS, by_panes, cumulate, evict, window_aggregate, windowed
+from rillwork.operators.windows import (
+    BOUNDS,
+    SPAN,
+    by_panes,
+    cumulate,
+    evict,
+    window_aggregate,
+    windowed,
+)
 from tests.support import frame, rows_of, second
 
 
@@ -37,6 +45,30 @@ def test_panes_give_the_same_windows_as_copying_every_row(spark, size, slide):
     assert rows_of(add_up(by_panes(rows, *shape, add_up))) == expected
 
 
+@pytest.mark.parametrize(("size", "slide"), [(30, 10), (45, 10), (10, 10)])
+def test_gathered_panes_give_each_window_whole_in_one_span(spark, size, slide):
+    # Null keys, times and values, repeated rows, and several spans on either side of the epoch.
+    timed = [
+        (key, second(time), None if time % 5 == 0 else time)
+        for key in (None, "", "a", "a")
+        for time in range(-3000, 3000, 7)
+    ]
+    rows = frame(spark, [*timed, ("a", None, 1)], "key string, time timestamp, value bigint")
+    add_up, shape = summing(["key", *BOUNDS], "value"), ("time", seconds(size), seconds(slide))
+    gathered = by_panes(rows, *shape, add_up, gather_by=["key"])
+    in_spans = summing(["key", *BOUNDS, SPAN], "value")(gathered)
+    assert rows_of(in_spans.drop(SPAN)) == rows_of(add_up(windowed(rows, *shape)))
+
+
+def test_gathering_spreads_a_busy_key_and_reduces_its_bursts(spark):
+    time = F.timestamp_seconds(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(100_000).select(F.lit("a").alias("key"), time.alias("time"), "id")
+    add_up = summing(["key", *BOUNDS], "id")
+    gathered = by_panes(rows, "time", seconds(30), seconds(10), add_up, gather_by=["key"])
+    sizes = [size for _, size in rows_of(gathered.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3 * 10_000 and max(sizes) < sum(sizes) / 8
+
+
 def test_cumulate_fills_quiet_steps_and_starts_each_period_afresh(spark):
     rows = readings(spark, (10, 1), (35, 2), (40, 4))
     steps = window_aggregate(rows, [], "time", {"value": F.sum("value")}, seconds(10))
