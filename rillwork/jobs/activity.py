@@ -23,6 +23,7 @@ from rillwork.operators.windows import (
     pays_to_gather,
     windowed,
 )
+from rillwork.plans.hot_keys import hot_hashes
 from rillwork.sources.tables import APP_EVENTS
 from rillwork.streaming.job import Job, Run
 from rillwork.streaming.windows import keep_sessions, merge_windows, recompute_windows
@@ -204,7 +205,9 @@ def evicted_window_counts(
 
     def summarize(windows: DataFrame) -> DataFrame:
         sums = {"kept_ms": F.col("duration_ms")}
-        return evict(windows, ["guid"], "event_at", keep, F.col("is_marker"), sums)
+        # With rows of earlier batches, measuring would repeat the join that looks them up.
+        hot = hot_hashes(windows, _USER_WINDOW) if job.is_single_batch else None
+        return evict(windows, ["guid"], "event_at", keep, F.col("is_marker"), sums, hot)
 
     kept = recompute_windows(job, "kept", rows, _USER_WINDOW, summarize, "event_at", close_after)
     return job.result(kept)

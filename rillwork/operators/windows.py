@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillwork.frames import Transform, aggregate
+from rillwork.frames import Transform, aggregate, stack, summing
 from rillwork.functions.times import duration, micros, period_number
+from rillwork.plans.hot_keys import is_among
 from rillwork.session import task_count
 
 BOUNDS = ("window_start", "window_end")
@@ -23,6 +24,9 @@ _SPAN_LENGTH = 32
 # A span's task holds its windows three times: in both halves of an aggregate, and in a sort.
 _SPAN_TASK_FACTOR = 3
 
+# Rows outnumber their tallies wherever some share an instant, so they get more tasks.
+_UNTALLIED_TASK_FACTOR = 2
+
 
 def time_window(time: Column | str, size: timedelta, slide: timedelta | None = None) -> Column:
     """The tumbling window of a timestamp or, given ``slide``, each of its sliding windows."""
@@ -153,6 +157,7 @@ def evict(
     keep: timedelta,
     unwanted: Column,
     sums: Mapping[str, Column],
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Summarize windowed rows after evicting the old and the unwanted.
 
@@ -160,15 +165,24 @@ def evict(
     rows included. Rows are tallied per instant first, so the size of a group is bounded by the
     window's length and not by its traffic.
 
+    Tallying takes a shuffle of its own, and hardly shrinks a quiet window. Given ``hot``, the
+    ``hot_hashes`` of the keys and bounds, only those windows are tallied. The result is the same.
+
     Returns:
         The keys and bounds, ``kept_count``, ``evicted_count`` and the ``sums`` over kept rows.
     """
     group = [*keys, *BOUNDS]
-    tallies = aggregate(
-        rows,
-        [*group, time, unwanted.eqNullSafe(True).alias("_unwanted")],
-        {"_rows": F.count("*"), **{name: F.sum(value) for name, value in sums.items()}},
-    )
+    own = {"_unwanted": unwanted.eqNullSafe(True), "_rows": F.lit(1), **sums}
+    tallies = rows.select(*group, time, *(value.alias(name) for name, value in own.items()))
+    add_up = summing([*group, time, "_unwanted"], "_rows", *sums)
+    if hot is None:
+        tallies = add_up(tallies)
+    else:
+        if hot:
+            is_hot = is_among(group, hot)
+            tallies = stack(tallies.where(~is_hot), add_up(tallies.where(is_hot)))
+        tasks = task_count(rows.sparkSession) * _UNTALLIED_TASK_FACTOR
+        tallies = tallies.repartition(tasks, *group)
     age = F.unix_micros(F.max(time).over(Window.partitionBy(*group))) - F.unix_micros(time)
     tagged = tallies.withColumn("_kept", (age < micros(keep)) & ~F.col("_unwanted"))
     kept = F.col("_kept")

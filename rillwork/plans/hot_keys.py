@@ -46,3 +46,9 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 def is_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
     return key_hash(keys).isin(*hashes) if hashes else F.lit(False)
+
+
+def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Measure the rows, and list the hashes of the keys that would fill much of a task."""
+    (cuts,) = quantiles(rows, [key_hash(keys)])
+    return hot_values(cuts)

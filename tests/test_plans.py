@@ -4,7 +4,8 @@ import pytest
 
 from rillwork import jobs
 from rillwork.sinks.tables import AppendTable
-from tests.support import plan_of
+from rillwork.sources.tables import APP_EVENTS
+from tests.support import assert_matches_sql, land, plan_of, statement_of
 
 
 @pytest.fixture
@@ -15,15 +16,15 @@ def plan(spark, data, setting):
 
 @pytest.fixture
 def batch_plan(spark, data, monkeypatch):
-    """The plan by which a streaming job computes its one batch of output."""
+    """The plan by which a streaming job computes its one batch of output, which must be right."""
     plans, write = [], AppendTable.write
 
     def noting_the_plan(table, rows, batch_id):
         plans.append(plan_of(rows))
         write(table, rows, batch_id)
 
-    def run(job):
-        job(spark, data / "sf0.001")
+    def run(job, source=data / "sf0.001"):
+        assert_matches_sql(job(spark, source), source, statement_of(job))
         (only,) = plans
         return only
 
@@ -59,3 +60,20 @@ def test_page_events_are_summed_before_any_shuffle_and_windowed_after_the_last(b
     after, *_, before = batch_plan(jobs.page_top_events_sliding).split("Exchange")
     assert "partial_sum" in before and "Generate" not in before
     assert "Generate" in after and "row_number" in after
+
+
+def test_quiet_windows_are_shuffled_once_for_eviction(batch_plan, source):
+    land(source, APP_EVENTS, ({"guid": n % 50, "event_ts": n * 100} for n in range(2000)))
+    assert batch_plan(jobs.evicted_window_counts, source).count("Exchange") == 1
+
+
+def test_a_hot_window_is_tallied_before_any_shuffle_for_eviction(batch_plan, source):
+    names = ["search", "e0x", None]
+    quiet = [{"guid": n % 50, "event_ts": n * 100, "duration_ms": n} for n in range(2000)]
+    burst = [
+        {"guid": 7, "event_ts": n % 20 * 1000, "event_name": names[n % 3], "duration_ms": n}
+        for n in range(500)
+    ]
+    land(source, APP_EVENTS, [*quiet, *burst, {"guid": 7}, {"event_ts": 0}])
+    plan = batch_plan(jobs.evicted_window_counts, source)
+    assert "Union" in plan and "partial_sum" in plan.rpartition("Exchange")[2]

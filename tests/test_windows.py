@@ -18,6 +18,7 @@ from rillwork.operators.windows import (
     window_aggregate,
     windowed,
 )
+from rillwork.plans.hot_keys import key_hash
 from tests.support import frame, rows_of, second
 
 
@@ -93,6 +94,22 @@ def test_an_unwanted_row_is_evicted_but_sets_the_cutoff(spark):
     assert rows_of(kept, "kept_count", "evicted_count", "sum") == [(1, 2, 2)]
 
 
+@pytest.mark.parametrize("hot_count", [None, 0, 1, 3])
+def test_eviction_is_the_same_whichever_windows_are_tallied(spark, hot_count):
+    repeated = [(1, 1), (1, 1), (12, 2), (12, 2), (12, None), (12, -1), (20, -1)]
+    rows = readings(spark, *repeated, (31, None), (31, None), (65, -1))
+    rows = windowed(rows.withColumn("key", F.lit(None).cast("long")), "time", seconds(30))
+    hashes = rows_of(rows.select(key_hash(["key", *BOUNDS])).distinct())
+    hot = None if hot_count is None else [value for (value,) in hashes[:hot_count]]
+    rule = "time", seconds(10), F.col("value") < 0, {"sum": F.col("value")}, hot
+    assert rows_of(evict(rows, ["key"], *rule)) == [
+        (None, second(0), second(30), 3, 4, 4),
+        (None, second(30), second(60), 2, 0, None),
+        (None, second(60), second(90), 0, 1, None),
+    ]
+    assert rows_of(evict(rows.limit(0), ["key"], *rule)) == []
+
+
 def test_values_expire_one_by_one_also_across_buckets(spark):
     rows = readings(spark, (60, 1), (63.5, 2), (64, 3), (64, 4), (67.499, 5), (200, 6))
     live = live_values(rows, [], "time", "seq", "value", seconds(4), "live")
